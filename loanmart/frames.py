@@ -1,6 +1,6 @@
 """Small helpers for building frames without starting Python workers."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import reduce
 
@@ -14,6 +14,13 @@ def column_named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def per_snapshot(values: Mapping[date, int]) -> Column:
+    """The number that `values` gives for the row's `snapshot_date`, or null."""
+    dates = F.lit(list(values)).cast("array<date>")
+    numbers = F.lit(list(values.values())).cast("array<bigint>")
+    return F.map_from_arrays(dates, numbers)[F.col("snapshot_date")]
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame with the given columns and no rows."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]

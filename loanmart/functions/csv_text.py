@@ -1,19 +1,27 @@
-"""Splitting CSV held in a text column into lines and fields.
+"""Splitting CSV held in a text column into its header, records and fields.
 
 `from_csv` needs one schema for all rows, whereas every delivered file brings its own header.
 Records are therefore split into arrays, and columns are picked by their place in that header.
+
+Lines end in LF or CRLF, and those that hold only spaces are skipped.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+# A byte-order mark and blank lines, then the header as group 1, then the end of its line.
+_THROUGH_HEADER = r"(?s)\A﻿?+(?: *+\r?\n)*+(?: *+\z)?+(.*?)(?:\r?\n|\z)"
 _FIELD_AND_COMMA = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 
 
-def csv_lines(text: Column) -> Column:
-    """The lines of a file, without its byte-order mark and without lines of only spaces."""
-    body = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+def csv_header(text: Column) -> Column:
+    """The names in a file's first line, without their quotes."""
+    return F.transform(csv_fields(F.regexp_extract(text, _THROUGH_HEADER, 1)), unquote)
+
+
+def csv_records(text: Column) -> Column:
+    """The lines of a file that follow its header."""
+    body = F.regexp_replace(text, _THROUGH_HEADER, "")
     lines = F.split(F.replace(body, F.lit("\r\n"), F.lit("\n")), "\n")
     return F.filter(lines, lambda line: F.ltrim(line) != "")
 
@@ -26,5 +34,5 @@ def csv_fields(line: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """A field's text. Quotes have a meaning only in a field that starts with one."""
-    inside = F.regexp_replace(field, r'\A"|"\z', "")
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+    inside = F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inside).otherwise(field)

@@ -1,23 +1,24 @@
-"""Delivered ledger files: one row per file with its whole `csv_text`, each with its own header."""
+"""Delivered ledger files: one row per file with its whole `csv_text`, each with its own header.
 
-from collections.abc import Sequence
+Every operator reads the files once and parses them in the task that scans them. Scans are cut by
+bytes, and a file is a single value of bounded size, so no text has to be shuffled to even them out.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanmart.functions.csv_text import csv_fields, csv_lines, unquote
+from loanmart.functions.csv_text import csv_fields, csv_header, csv_records, unquote
 from loanmart.functions.parsing import ascii_lower, parse_date
 from loanmart.schemas import DECLARED
 
-# The records of a larger file are shuffled over the cluster before they are parsed.
-SPREAD_ABOVE_BYTES = 1 << 20
-
 _WHOLE_NUMBER = r"\A[+-]?\d++\z"
 _NUMBER = r"\A\s*+(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN|-?Infinity)\s*+\z"
 
 
 def with_header_check(files: DataFrame) -> DataFrame:
-    """Add what each header lacks, repeats or adds, and whether the file is `accepted`.
+    """Add each file's `header`, what it lacks, repeats or adds, and whether it is `accepted`.
 
     A file is accepted if it names every declared column exactly once, in any order and case.
     """
@@ -29,18 +30,13 @@ def with_header_check(files: DataFrame) -> DataFrame:
     def is_extra(written: Column) -> Column:
         return (written != "") & ~ascii_lower(written).isin(*DECLARED)
 
-    return (
-        _with_header(files)
-        .withColumns(
-            {
-                "accepted": _is_accepted(),
-                "missing_columns": F.filter(declared, lambda name: times_named(name) == 0),
-                "repeated_columns": F.filter(declared, lambda name: times_named(name) > 1),
-                "extra_columns": F.filter("header", is_extra),
-            }
-        )
-        .drop("lines", "header", "names")
-    )
+    findings = {
+        "accepted": _is_accepted(),
+        "missing_columns": F.filter(declared, lambda name: times_named(name) == 0),
+        "repeated_columns": F.filter(declared, lambda name: times_named(name) > 1),
+        "extra_columns": F.filter("header", is_extra),
+    }
+    return _with_header(files).withColumns(findings).drop("names")
 
 
 def rejected_files(files: DataFrame) -> DataFrame:
@@ -50,15 +46,20 @@ def rejected_files(files: DataFrame) -> DataFrame:
 
 def validation_report(files: DataFrame) -> DataFrame:
     """One row per file: the header check, its records, and those with a wrong number of fields."""
-    lines = _record_lines(_with_header(files), F.size("header").alias("width"))
-    counts = lines.groupBy("file_id").agg(
-        F.count("*").alias("record_count"),
-        F.count_if(F.size(csv_fields(F.col("line"))) != F.col("width")).alias("ragged_count"),
-    )
-    checks = with_header_check(files).select(
-        "file_id", "accepted", "missing_columns", "repeated_columns", "extra_columns"
+    ragged = F.filter("records", lambda line: F.size(csv_fields(line)) != F.size("header"))
+    return (
+        with_header_check(files)
+        .withColumn("records", csv_records(F.col("csv_text")))
+        .select(
+            "file_id",
+            "accepted",
+            "missing_columns",
+            "repeated_columns",
+            "extra_columns",
+            F.size("records").cast("bigint").alias("record_count"),
+            F.size(ragged).cast("bigint").alias("ragged_count"),
+        )
     )
-    return checks.join(counts, "file_id", "left").na.fill(0)
 
 
 def accepted_records(files: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:
@@ -67,21 +68,13 @@ def accepted_records(files: DataFrame, extra_columns: Sequence[str] = ()) -> Dat
     `extra_columns` names undeclared columns to keep, in lower case. A column that a file or a
     short record lacks is null, and surplus fields are dropped.
     """
-    wanted = [*DECLARED, *extra_columns]
-    places = F.transform(F.lit(wanted), lambda name: F.array_position("names", name) - 1)
-    lines = _record_lines(_with_header(files).where(_is_accepted()), places.alias("places"))
-    return lines.withColumn("fields", csv_fields(F.col("line"))).select(
-        "file_id",
-        *[
-            unquote(F.get("fields", F.col("places")[index].cast("int"))).alias(name)
-            for index, name in enumerate(wanted)
-        ],
-    )
+    return _records(files, [*DECLARED, *extra_columns], F.explode)
 
 
 def inferred_types(files: DataFrame) -> DataFrame:
     """Per accepted file and declared column, the narrowest type that holds all its values."""
     value = F.col("value")
+    value_count = F.count_if(value != "")
     whole_number = F.when(value.rlike(_WHOLE_NUMBER), value).try_cast("bigint")
     # Patterns go before casts here, since most values fail most types and a failed cast is slow.
     fits = {
@@ -90,33 +83,22 @@ def inferred_types(files: DataFrame) -> DataFrame:
         "double": value.rlike(_NUMBER),
         "date": parse_date(value).isNotNull(),
     }
-    narrowest = F.coalesce(
-        *[F.when(F.count_if(fit) == F.count("*"), name) for name, fit in fits.items()]
-    )
-    found = (
-        accepted_records(files)
+    narrowest = F.when(value_count == 0, "string")
+    for name, fit in fits.items():
+        narrowest = narrowest.when(F.count_if(fit) == value_count, name)
+    # The outer explode gives a file without records one row of nulls, so it is listed as well.
+    return (
+        _records(files, DECLARED, F.explode_outer)
         .unpivot("file_id", list(DECLARED), "column_name", "value")
-        .where(value != "")
         .groupBy("file_id", "column_name")
-        .agg(narrowest.alias("inferred_type"), F.count("*").alias("value_count"))
-    )
-    return (
-        _with_header(files)
-        .where(_is_accepted())
-        .select("file_id", F.explode(F.lit(list(DECLARED))).alias("column_name"))
-        .join(found, ["file_id", "column_name"], "left")
-        .na.fill({"inferred_type": "string", "value_count": 0})
+        .agg(narrowest.otherwise("string").alias("inferred_type"), value_count.alias("value_count"))
     )
 
 
 def _with_header(files: DataFrame) -> DataFrame:
-    """Add a file's `lines`, its `header` as written, and the header's lower-case `names`."""
-    first_line = F.coalesce(F.get("lines", 0), F.lit(""))
-    return (
-        files.withColumn("lines", csv_lines(F.col("csv_text")))
-        .withColumn("header", F.transform(csv_fields(first_line), unquote))
-        .withColumn("names", F.transform("header", ascii_lower))
-    )
+    """Add a file's `header` as written, and the header's lower-case `names`."""
+    headed = files.withColumn("header", csv_header(F.col("csv_text")))
+    return headed.withColumn("names", F.transform("header", ascii_lower))
 
 
 def _is_accepted() -> Column:
@@ -124,13 +106,20 @@ def _is_accepted() -> Column:
     return F.sort_array(named) == F.lit(sorted(DECLARED))
 
 
-def _record_lines(files: DataFrame, per_file: Column) -> DataFrame:
-    """One row per `line` after the header, with its `file_id` and the column `per_file`."""
-
-    def exploded(some_files: DataFrame) -> DataFrame:
-        records = F.slice("lines", 2, F.size("lines"))
-        kept = some_files.select("file_id", per_file, "lines")
-        return kept.withColumn("line", F.explode(records)).drop("lines")
-
-    large = F.octet_length("csv_text") > SPREAD_ABOVE_BYTES
-    return exploded(files.where(~large)).unionByName(exploded(files.where(large)).hint("rebalance"))
+def _records(
+    files: DataFrame, wanted: Sequence[str], explode: Callable[[Column], Column]
+) -> DataFrame:
+    """The `wanted` columns of the accepted files' records, each found by its file's header."""
+    places = F.transform(F.lit(list(wanted)), lambda name: F.array_position("names", name) - 1)
+    picked = [
+        unquote(F.get("fields", F.col("places")[index])).alias(name)
+        for index, name in enumerate(wanted)
+    ]
+    return (
+        _with_header(files)
+        .where(_is_accepted())
+        .withColumn("places", places.cast("array<int>"))
+        .select("file_id", "places", explode(csv_records(F.col("csv_text"))).alias("line"))
+        .withColumn("fields", csv_fields(F.col("line")))
+        .select("file_id", *picked)
+    )

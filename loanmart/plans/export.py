@@ -23,14 +23,10 @@ def export_gzip(store: SnapshotStore, path: str) -> SnapshotStore:
 
 def packing_list(export: SnapshotStore, bad: Column) -> DataFrame:
     """Rows, rows that meet `bad`, and bytes of each exported snapshot that holds any rows."""
-    dates = export.dates()
-    sizes = F.map_from_arrays(
-        F.lit(dates).cast("array<date>"),
-        F.lit([export.byte_count(day) for day in dates]).cast("array<bigint>"),
-    )
+    sizes = {day: export.byte_count(day) for day in export.dates()}
     return (
-        export.read(dates)
+        export.read(sizes)
         .groupBy(F.lit(export.layer.name).alias("layer"), "snapshot_date")
         .agg(F.count("*").alias("row_count"), F.count_if(bad).alias("bad_rows"))
-        .withColumn("byte_count", sizes[F.col("snapshot_date")])
+        .withColumn("byte_count", per_snapshot(sizes))
     )

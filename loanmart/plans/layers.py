@@ -67,7 +67,7 @@ def build_silver(
 ) -> BuildReport:
     """Type the finished bronze snapshots of `dates` into silver. Nothing is shuffled."""
     inputs = bronze.require_finished(as_dates(dates))
-    rows = silver_rows(bronze.read(inputs), extra_types)
+    rows = silver_rows(bronze.scan(inputs), extra_types)
     written = silver.replace(rows, inputs, silver_origins(inputs), attempt)
     return BuildReport(silver, _rows_read(bronze, inputs), written)
 
@@ -81,7 +81,7 @@ def build_gold(
 ) -> BuildReport:
     """Label the finished silver snapshots of `dates`, in place of whatever labels they had."""
     inputs = silver.require_finished(as_dates(dates))
-    labels = label_rows(silver.read(inputs), definition)
+    labels = label_rows(silver.scan(inputs), definition)
     written = gold.replace(labels, inputs, gold_origins(inputs, definition), attempt)
     return BuildReport(gold, _rows_read(silver, inputs), written)
 
@@ -93,7 +93,8 @@ def silver_origins(bronze: Mapping[date, Receipt]) -> dict[date, str]:
 
 def gold_origins(silver: Mapping[date, Receipt], definition: LabelDefinition) -> dict[date, str]:
     """What up-to-date gold snapshots say they were built from."""
-    return {day: f"silver {receipt.version} as {definition.name}" for day, receipt in silver.items()}
+    name = definition.name
+    return {day: f"silver {receipt.version} as {name}" for day, receipt in silver.items()}
 
 
 def _rows_read(store: SnapshotStore, receipts: Mapping[date, Receipt]) -> dict[date, int]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from loanmart.dates import Dates, as_dates
-from loanmart.frames import calendar_frame, stack
+from loanmart.frames import calendar_frame, frame_of_values, per_snapshot, stack
 from loanmart.operators.bronze import bronze_rows, on_dates
 from loanmart.plans.layers import (
     BuildReport,
@@ -49,7 +49,11 @@ class Mart:
     def run(self, source: DataFrame, dates: Dates) -> list[BuildReport]:
         """Build `dates` afresh in all three layers, whatever they held before."""
         dates = as_dates(dates)
-        return [build_bronze(source, self.bronze, dates), *self._catch_up(dates, attempt=1)]
+        return [
+            build_bronze(source, self.bronze, dates),
+            build_silver(self.bronze, self.silver, dates, self.extra_types),
+            build_gold(self.silver, self.gold, dates, self.definition),
+        ]
 
     def resume(self, source: DataFrame, dates: Dates) -> list[BuildReport]:
         """Build only what a stopped run left undone, as told by the stored receipts.
@@ -60,7 +64,8 @@ class Mart:
         earlier = [r.attempt for store in self.stores for r in store.receipts(dates).values()]
         attempt = max(earlier, default=0) + 1
         missing = set(dates) - set(self.bronze.receipts(dates))
-        return [build_bronze(source, self.bronze, missing, attempt), *self._catch_up(dates, attempt)]
+        bronze = build_bronze(source, self.bronze, missing, attempt)
+        return [bronze, *self._catch_up(dates, attempt)]
 
     def refresh(self, source: DataFrame, dates: Dates) -> list[date]:
         """Rebuild those of `dates` whose source rows have changed, and return them.
@@ -71,7 +76,7 @@ class Mart:
         dates = as_dates(dates)
         stored = self.silver.receipts(self.bronze.receipts(dates))
         now = _arrivals(on_dates(bronze_rows(source), dates))
-        then = _arrivals(self.silver.read(stored))
+        then = _arrivals(self.silver.scan(stored))
         stale = [day for day in dates if day not in stored or now.get(day) != then.get(day)]
         log.info("%d of %d snapshots are stale", len(stale), len(dates))
         build_bronze(source, self.bronze, stale)
@@ -101,12 +106,9 @@ class Mart:
 
         def of_layer(store: SnapshotStore) -> DataFrame:
             receipts = store.receipts(dates)
-            attempts = F.map_from_arrays(
-                F.lit(list(receipts)).cast("array<date>"),
-                F.lit([receipt.attempt for receipt in receipts.values()]).cast("array<int>"),
-            )
-            attempt = attempts[F.col("snapshot_date")]
-            stored = store.read(receipts).groupBy("snapshot_date").count()
+            attempts = {day: receipt.attempt for day, receipt in receipts.items()}
+            attempt = per_snapshot(attempts).cast("int")
+            stored = store.scan(receipts).groupBy("snapshot_date").count()
             return (
                 calendar_frame(self.spark, dates)
                 .join(stored, "snapshot_date", "left")
@@ -125,14 +127,11 @@ class Mart:
         described = []
         for store in self.stores:
             store.verify()
-            names, types = zip(*store.read().dtypes)
-            columns = F.explode(F.map_from_arrays(F.lit(list(names)), F.lit(list(types))))
-            described.append(
-                self.spark.range(1, numPartitions=1).select(
-                    F.lit(store.layer.name).alias("layer"), columns.alias("column_name", "data_type")
-                )
-            )
-        return stack(described)
+            described += [[store.layer.name, *column] for column in store.read().dtypes]
+        entry = F.col("entry")
+        return frame_of_values(self.spark, "entry", "array<string>", described).select(
+            entry[0].alias("layer"), entry[1].alias("column_name"), entry[2].alias("data_type")
+        )
 
     def _catch_up(self, dates: list[date], attempt: int) -> list[BuildReport]:
         """Bring silver and then gold in step with the layer below."""

@@ -12,15 +12,22 @@ Result = TypeVar("Result")
 
 PARALLEL_ACTIONS = 8
 
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Noting the Python line behind every column takes most of the time spent on building plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def start_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A quiet session for the command line. The library itself works on any session."""
-    builder = SparkSession.builder.appName("loanmart").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("loanmart")
     if master:
         builder = builder.master(master)
-    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    spark = builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 

@@ -15,7 +15,8 @@ class Folder:
 
     @cached_property
     def _file_system(self):
-        return self._locate().getFileSystem(self._spark._jsparkSession.sessionState().newHadoopConf())
+        settings = self._spark._jsparkSession.sessionState().newHadoopConf()
+        return self._locate().getFileSystem(settings)
 
     def _locate(self, name: str = ""):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -122,13 +122,16 @@ class SnapshotStore:
 
     def read(self, dates: Dates | None = None) -> DataFrame:
         """The given snapshots, or all, as one table. Filters on `snapshot_date` prune folders."""
-        receipts = self.require_finished(self.dates() if dates is None else as_dates(dates))
+        return self.scan(self.require_finished(self.dates() if dates is None else as_dates(dates)))
+
+    def scan(self, receipts: Mapping[date, Receipt]) -> DataFrame:
+        """`read` for a caller that has the receipts at hand. A column that some lack is null."""
         if not receipts:
             return empty_frame(self.spark, self.layer.schema)
         alike = defaultdict(list)
         for day, receipt in receipts.items():
             alike[receipt.schema_json].append(day)
-        return stack([self._scan(days, receipts[days[0]].schema) for days in alike.values()])
+        return stack([self._load(days, receipts[days[0]].schema) for days in alike.values()])
 
     def replace(
         self,
@@ -200,7 +203,7 @@ class SnapshotStore:
 
         in_parallel(self.spark, verify_snapshot, receipts)
 
-    def _scan(self, dates: list[date], schema: StructType) -> DataFrame:
+    def _load(self, dates: list[date], schema: StructType) -> DataFrame:
         require_columns(schema, self.layer.schema, self.snapshot_path(dates[0]))
         with_partition = StructType([*schema, StructField(PARTITION, DateType())])
         reader = self.layer.file_format.reader(self.spark).option("basePath", self.path)
