@@ -5,6 +5,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanmart.frames import per_snapshot
 from loanmart.sources.formats import GZIP_PARQUET
 from loanmart.sources.snapshots import SnapshotStore
 
