@@ -2,7 +2,7 @@
 
 from loanmart.dates import month_starts
 from loanmart.plans.layers import build_bronze, build_gold, build_silver
-from loanmart.plans.mart import Mart
+from loanmart.plans.mart import Mart, run_mart
 from loanmart.policy import LabelDefinition
 from loanmart.sources.ledger_csv import read_ledger_csv
 from loanmart.sources.snapshots import BRONZE, GOLD, SILVER, SnapshotStore
@@ -19,4 +19,5 @@ __all__ = [
     "build_silver",
     "month_starts",
     "read_ledger_csv",
+    "run_mart",
 ]

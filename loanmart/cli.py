@@ -11,16 +11,34 @@ from pyspark.sql import DataFrame
 from loanmart.dates import as_date, month_starts
 from loanmart.operators import curves
 from loanmart.operators.labels import first_labels, store_summary
+from loanmart.plans.deliveries import load_into_bronze
 from loanmart.plans.export import export_gzip
 from loanmart.plans.layers import BuildReport, build_bronze, build_gold, build_silver
 from loanmart.plans.mart import Mart
+from loanmart.plans.quarantine import screen_source
 from loanmart.plans.reconciliation import reconcile
 from loanmart.policy import BAD_DPD, COMPLETED_BEFORE, STANDARD_LABEL, LabelDefinition
 from loanmart.queries.catalog import all_queries
 from loanmart.schemas import SchemaError
 from loanmart.session import start_session
-from loanmart.sources.ledger_csv import read_ledger_csv
+from loanmart.sources.ledger_csv import read_delivery_folder, read_ledger_csv
 from loanmart.sources.snapshots import UnfinishedSnapshotError
+from loanmart.sources.tables import CORRECTIONS, DELIVERIES, LEDGER
+from loanmart.streaming.corrections import CorrectionUpsert
+from loanmart.streaming.first_sightings import OutcomeMatcher, ResendFilter
+from loanmart.streaming.layers import BronzeIngest, LabelFeed
+from loanmart.streaming.monitors import ArrivalMonitor, BadRateCurve, LoanStandings
+
+STREAM_JOBS = {
+    "bronze": (BronzeIngest, DELIVERIES),
+    "labels": (LabelFeed, LEDGER),
+    "bad-rate": (BadRateCurve, LEDGER),
+    "standings": (LoanStandings, LEDGER),
+    "arrivals": (ArrivalMonitor, LEDGER),
+    "drop-resent": (ResendFilter, LEDGER),
+    "outcomes": (OutcomeMatcher, LEDGER),
+    "corrections": (CorrectionUpsert, CORRECTIONS),
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -47,10 +65,24 @@ def _resume(args: Namespace) -> None:
 
 def _refresh(args: Namespace) -> None:
     """Rebuild the snapshots that late rows have made stale."""
-    rebuilt = _labelled_mart(args).refresh(_source(args), _dates(args))
+    rebuilt = _labelled_mart(args).refresh(_source(args), _dates(args), args.by_content)
     print("rebuilt:", ", ".join(map(str, rebuilt)) or "nothing")
 
 
+def _screen(args: Namespace) -> None:
+    """Split the source into passed rows and a quarantine of faulty ones."""
+    screening = screen_source(_source(args), args.to)
+    print(f"{screening.passed.count()} rows passed, {screening.quarantined.count()} quarantined")
+
+
+def _load_files(args: Namespace) -> None:
+    """Load some dates of a folder of CSV files, each with its own header, into bronze."""
+    files = read_delivery_folder(start_session(), args.folder)
+    report = load_into_bronze(files, _mart(args).bronze, _dates(args))
+    _print_reports(report.loaded)
+    print(f"{report.rejected.row_count} rejected files are in {report.rejected.path}")
+
+
 def _bronze(args: Namespace) -> None:
     """Copy some dates of the source into bronze."""
     _print_reports(build_bronze(_source(args), _mart(args).bronze, _dates(args)))
@@ -115,6 +147,16 @@ def _query(args: Namespace) -> None:
     _deliver(all_queries()[args.name](start_session(), args.data), args)
 
 
+def _stream(args: Namespace) -> None:
+    """Let a streaming job take in what has arrived since it last ran."""
+    job_type, table = STREAM_JOBS[args.job]
+    job = job_type(table.stream(start_session(), args.data), args.to)
+    if args.every:
+        job.start(processingTime=args.every).awaitTermination()
+    else:
+        job.catch_up().show(truncate=40)
+
+
 def _mart(args: Namespace) -> Mart:
     return Mart(start_session(), args.mart)
 
@@ -164,7 +206,12 @@ def _parser() -> ArgumentParser:
     whole_run = (_source_options, _mart_option, _date_options, _label_options)
     add("run", _run, *whole_run)
     add("resume", _resume, *whole_run)
-    add("refresh", _refresh, *whole_run)
+    refresh = add("refresh", _refresh, *whole_run)
+    refresh.add_argument("--by-content", action="store_true", help="also notice edited rows")
+    screen = add("screen", _screen, _source_options)
+    screen.add_argument("--to", required=True, help="new folder for the two tables")
+    load_files = add("load-files", _load_files, _mart_option, _date_options)
+    load_files.add_argument("--folder", required=True, help="folder of delivered CSV files")
     add("bronze", _bronze, _source_options, _mart_option, _date_options)
     add("silver", _silver, _mart_option, _date_options)
     add("gold", _gold, _mart_option, _date_options, _label_options)
@@ -175,9 +222,12 @@ def _parser() -> ArgumentParser:
     export = add("export", _export, _mart_option)
     export.add_argument("--to", required=True, help="folder of the export")
     add("queries", _queries)
-    query = add("query", _query, _output_options)
+    query = add("query", _query, _data_option, _output_options)
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="see `queries`")
-    query.add_argument("--data", required=True, help="folder of the Parquet input tables")
+    stream = add("stream", _stream, _data_option)
+    stream.add_argument("job", choices=STREAM_JOBS)
+    stream.add_argument("--to", required=True, help="folder of the job's tables and checkpoint")
+    stream.add_argument("--every", help="keep running at an interval such as '5 minutes'")
     return parser
 
 
@@ -190,6 +240,10 @@ def _source_options(parser: ArgumentParser) -> None:
     )
 
 
+def _data_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--data", required=True, help="folder of the Parquet input tables")
+
+
 def _mart_option(parser: ArgumentParser) -> None:
     parser.add_argument("--mart", required=True, help="folder that holds the three layers")
 

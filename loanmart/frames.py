@@ -21,6 +21,15 @@ def per_snapshot(values: Mapping[date, int]) -> Column:
     return F.map_from_arrays(dates, numbers)[F.col("snapshot_date")]
 
 
+def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is computed once per row, however it is used afterwards.
+
+    The optimizer copies a plain column's expression into every filter and lambda that reads it.
+    It does not look through a generator, so the value comes out of one that yields a single row.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame with the given columns and no rows."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]

@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A byte-order mark and blank lines, then the header as group 1, then the end of its line.
-_THROUGH_HEADER = r"(?s)\A﻿?+(?: *+\r?\n)*+(?: *+\z)?+(.*?)(?:\r?\n|\z)"
+_THROUGH_HEADER = r"(?s)\A\x{FEFF}?+(?: *+\r?\n)*+(?: *+\z)?+(.*?)(?:\r?\n|\z)"
 _FIELD_AND_COMMA = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 
 

@@ -35,17 +35,17 @@ def relations() -> dict[str, Column]:
     def in_installments(money: Column) -> Column:
         return F.try_divide(money, installment)
 
+    def beyond(money: Column, limit: Column) -> Column:
+        """How far an amount lies above its limit or below 0."""
+        return in_installments(F.greatest(money - limit, F.lit(0.0)) + F.least(money, F.lit(0.0)))
+
     return {
         "loan_amt_against_usual": in_installments(amount - usual_amount),
         "tenure_against_usual": tenure - usual_tenure,
         "mob_against_start_date": mob - months_apart("snapshot_date", "loan_start_date"),
         "due_against_schedule": in_installments(due - scheduled),
-        "paid_beyond_owed": in_installments(
-            F.greatest(paid - due - F.col("previous.overdue_amt"), F.lit(0.0)) + F.least(paid, F.lit(0.0))
-        ),
-        "overdue_beyond_billed": in_installments(
-            F.greatest(overdue - (usual_amount - not_yet_due), F.lit(0.0)) + F.least(overdue, F.lit(0.0))
-        ),
+        "paid_beyond_owed": beyond(paid, due + F.col("previous.overdue_amt")),
+        "overdue_beyond_billed": beyond(overdue, usual_amount - not_yet_due),
         "balance_against_schedule": in_installments(balance - overdue - not_yet_due),
         "balance_against_payment": in_installments(balance + paid - F.col("previous.balance")),
     }
@@ -86,17 +86,20 @@ def rank_anomalies(months: DataFrame, model_path: str) -> DataFrame:
     bits = {name: [0.0] * (_OUTERMOST_BIN + _NOT_APPLICABLE + 1) for name in relations()}
     for row in months.sparkSession.read.parquet(str(model_path)).collect():
         bits[row.relation][row.bin + _OUTERMOST_BIN] = row.bits
-    surprise = {name: F.lit(table)[F.col(name) + _OUTERMOST_BIN] for name, table in bits.items()}
-    worst = F.greatest(*[F.struct(v.alias("bits"), F.lit(n).alias("name")) for n, v in surprise.items()])
-    scored = binned.select(
+    surprise = binned.withColumns(
+        {name: F.lit(table)[F.col(name) + _OUTERMOST_BIN] for name, table in bits.items()}
+    )
+    total, worst = sum(map(F.col, bits)), F.col("worst")
+    reason = F.coalesce(*[F.when(F.col(name) == worst, name) for name in bits])
+    scored = surprise.withColumn("worst", F.greatest(*bits)).select(
         *_IDENTITY,
-        (F.floor(sum(surprise.values()) * 100) / 100).alias("anomaly_score"),
-        F.when(worst.bits > 0, worst["name"]).alias("main_reason"),
+        (F.floor(total * 100) / 100).alias("anomaly_score"),
+        F.when(worst > 0, reason).alias("main_reason"),
     )
     # Scores have two places and stay under 64 bits per relation, so few distinct ones exist.
     # Ranking those and broadcasting them spares a sort of the whole book.
     ahead = F.sum("count").over(Window.orderBy(F.desc("anomaly_score"))) - F.col("count")
-    ranks = scored.groupBy("anomaly_score").count().select("anomaly_score", (ahead + 1).alias("review_rank"))
+    ranks = scored.groupBy("anomaly_score").count().withColumn("review_rank", ahead + 1)
     return scored.join(F.broadcast(ranks), "anomaly_score").select(
         *_IDENTITY, "anomaly_score", "review_rank", "main_reason"
     )

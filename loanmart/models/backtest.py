@@ -44,7 +44,9 @@ def model_inputs() -> dict[str, Column]:
     }
 
 
-def run_backtest(months: DataFrame, model_path: str, quarters: Sequence[date] = QUARTERS) -> Backtest:
+def run_backtest(
+    months: DataFrame, model_path: str, quarters: Sequence[date] = QUARTERS
+) -> Backtest:
     """Fit a model per quarter on the labels known before it, and score that quarter's cases.
 
     `quarters` are given by their first days. Each model is stored in `<model_path>/<first day>`.

@@ -1,4 +1,4 @@
-"""Training cases: what was known of a loan in one month, beside what became of it in a later one."""
+"""Training cases: what was known of a loan in one month, beside what became of it later."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

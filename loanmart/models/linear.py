@@ -32,7 +32,8 @@ class LinearModel:
         target: str,
     ) -> Self:
         features = array_to_vector(F.array(*[value.cast("double") for value in inputs.values()]))
-        fitted = estimator.fit(cases.select(features.alias("features"), F.col(target).alias("label")))
+        examples = cases.select(features.alias("features"), F.col(target).alias("label"))
+        fitted = estimator.fit(examples)
         return cls(fitted.intercept, dict(zip(inputs, map(float, fitted.coefficients.toArray()))))
 
     @classmethod

@@ -39,7 +39,9 @@ def fit_scorecard(cases: DataFrame) -> LinearModel | None:
     return LinearModel.fit(estimator, cases, scorecard_inputs(), "label")
 
 
-def train_and_score(months: DataFrame, model_path: str, train_before: date = TRAIN_BEFORE) -> DataFrame:
+def train_and_score(
+    months: DataFrame, model_path: str, train_before: date = TRAIN_BEFORE
+) -> DataFrame:
     """Fit on the cases labelled before `train_before`, store the model, and score all with it.
 
     If no model can be fitted, there are no rows.

@@ -42,7 +42,8 @@ def newest_corrections(corrections: DataFrame) -> DataFrame:
 
 def uncorrected(months: DataFrame) -> DataFrame:
     """Loan-months in the shape of the corrected table, before any correction."""
-    return months.withColumn("change_id", F.lit(None).cast("bigint")).select(*CORRECTED_SCHEMA.names)
+    no_change = F.lit(None).cast("bigint")
+    return months.withColumn("change_id", no_change).select(*CORRECTED_SCHEMA.names)
 
 
 def apply_corrections(table: DataFrame, newest: DataFrame) -> DataFrame:

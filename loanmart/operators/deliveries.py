@@ -9,10 +9,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanmart.frames import with_costly_column
 from loanmart.functions.csv_text import csv_fields, csv_header, csv_records, unquote
-from loanmart.functions.parsing import ascii_lower, parse_date
+from loanmart.functions.parsing import ascii_lower, empty_as_null, parse_date
 from loanmart.schemas import DECLARED
 
+_NUMBER_TYPES = ("int", "bigint", "double")
 _WHOLE_NUMBER = r"\A[+-]?\d++\z"
 _NUMBER = r"\A\s*+(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN|-?Infinity)\s*+\z"
 
@@ -73,32 +75,38 @@ def accepted_records(files: DataFrame, extra_columns: Sequence[str] = ()) -> Dat
 
 def inferred_types(files: DataFrame) -> DataFrame:
     """Per accepted file and declared column, the narrowest type that holds all its values."""
-    value = F.col("value")
-    value_count = F.count_if(value != "")
-    whole_number = F.when(value.rlike(_WHOLE_NUMBER), value).try_cast("bigint")
-    # Patterns go before casts here, since most values fail most types and a failed cast is slow.
-    fits = {
-        "int": whole_number.between(-(2**31), 2**31 - 1),
-        "bigint": whole_number.isNotNull(),
-        "double": value.rlike(_NUMBER),
-        "date": parse_date(value).isNotNull(),
-    }
-    narrowest = F.when(value_count == 0, "string")
-    for name, fit in fits.items():
-        narrowest = narrowest.when(F.count_if(fit) == value_count, name)
+    value = empty_as_null(F.col("value"))
+    number_type = F.get(F.lit(list(_NUMBER_TYPES)), F.max(_number_width(value)))
+    date_type = F.when(F.count(parse_date(value)) == F.count(value), "date")
+    narrowest = F.when(F.count(value) > 0, F.coalesce(number_type, date_type))
     # The outer explode gives a file without records one row of nulls, so it is listed as well.
     return (
         _records(files, DECLARED, F.explode_outer)
         .unpivot("file_id", list(DECLARED), "column_name", "value")
         .groupBy("file_id", "column_name")
-        .agg(narrowest.otherwise("string").alias("inferred_type"), value_count.alias("value_count"))
+        .agg(
+            F.coalesce(narrowest, F.lit("string")).alias("inferred_type"),
+            F.count(value).alias("value_count"),
+        )
+    )
+
+
+def _number_width(value: Column) -> Column:
+    """The place in `_NUMBER_TYPES` of the first type that holds `value`; past its end if none."""
+    whole = value.try_cast("bigint")
+    whole_width = F.when(whole.between(-(2**31), 2**31 - 1), 0).when(whole.isNotNull(), 1)
+    # Patterns go before casts, since most values fail most types and a failed cast is slow.
+    return (
+        F.when(value.rlike(_WHOLE_NUMBER), whole_width.otherwise(2))
+        .when(value.rlike(_NUMBER), 2)
+        .when(value.isNotNull(), len(_NUMBER_TYPES))
     )
 
 
 def _with_header(files: DataFrame) -> DataFrame:
     """Add a file's `header` as written, and the header's lower-case `names`."""
-    headed = files.withColumn("header", csv_header(F.col("csv_text")))
-    return headed.withColumn("names", F.transform("header", ascii_lower))
+    headed = with_costly_column(files, "header", csv_header(F.col("csv_text")))
+    return with_costly_column(headed, "names", F.transform("header", ascii_lower))
 
 
 def _is_accepted() -> Column:
@@ -115,11 +123,10 @@ def _records(
         unquote(F.get("fields", F.col("places")[index])).alias(name)
         for index, name in enumerate(wanted)
     ]
-    return (
+    lines = (
         _with_header(files)
         .where(_is_accepted())
         .withColumn("places", places.cast("array<int>"))
         .select("file_id", "places", explode(csv_records(F.col("csv_text"))).alias("line"))
-        .withColumn("fields", csv_fields(F.col("line")))
-        .select("file_id", *picked)
     )
+    return with_costly_column(lines, "fields", csv_fields(F.col("line"))).select("file_id", *picked)

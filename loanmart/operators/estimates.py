@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanmart.functions.arrears import is_bad
@@ -23,13 +23,13 @@ _MERGE_GROUPS = 256
 def borrower_sketches(silver: DataFrame, min_dpd: int = BAD_DPD) -> DataFrame:
     """Per snapshot, a HyperLogLog sketch of its customers and one of its bad customers."""
     customer = F.col("customer_id")
+    sketched = {"customers": customer, "bad_customers": F.when(is_bad(min_dpd), customer)}
     return (
         silver.where(customer.isNotNull())
+        .groupBy("snapshot_date", _merge_group())
+        .agg(*[F.hll_sketch_agg(ids, _HLL_BITS).alias(name) for name, ids in sketched.items()])
         .groupBy("snapshot_date")
-        .agg(
-            F.hll_sketch_agg(customer, _HLL_BITS).alias("customers"),
-            F.hll_sketch_agg(F.when(is_bad(min_dpd), customer), _HLL_BITS).alias("bad_customers"),
-        )
+        .agg(*[F.hll_union_agg(name).alias(name) for name in sketched])
     )
 
 
@@ -63,20 +63,20 @@ def overdue_quantiles(silver: DataFrame, percentiles: Sequence[int] = PERCENTILE
 def heavy_customers(source: DataFrame, share: float = 0.01) -> DataFrame:
     """Every customer with at least `share` of the rows, and none with less than half of that.
 
-    One pass fills a frequent-items sketch in each task. Its counts are off by less than a
-    twentieth of `share`. Sketches merge in two steps, so no task has to take those of all others.
+    One pass fills a frequent-items sketch, whose counts are off by under a twentieth of `share`.
     """
     tracked, reported = F.lit(ceil(100 / share)), F.lit(ceil(2 / share))
-    sketch, rows = F.col("sketch"), F.col("total_rows")
+    customer, sketch, rows = F.col("customer_id"), F.col("sketch"), F.col("total_rows")
     partly_merged = (
-        source.where(F.col("customer_id") != "")
-        .groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
+        source.where(customer != "")
+        .groupBy(_merge_group())
         .agg(
-            F.call_function("approx_top_k_accumulate", F.col("customer_id"), tracked).alias("sketch"),
+            F.call_function("approx_top_k_accumulate", customer, tracked).alias("sketch"),
             F.count("*").alias("total_rows"),
         )
     )
-    merged = partly_merged.agg(
+    # Without a grouping key, a task that has no sketch to merge fails.
+    merged = partly_merged.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", sketch, tracked).alias("sketch"),
         F.sum(rows).alias("total_rows"),
     )
@@ -91,3 +91,8 @@ def sample_loans(rows: DataFrame, fraction: float = 0.1, seed: int = 0) -> DataF
     """All rows of a repeatable random share of loans, chosen by a hash of the loan id."""
     cell = F.pmod(F.xxhash64(F.lit(seed), "loan_id"), F.lit(_SAMPLE_CELLS))
     return rows.where(cell < fraction * _SAMPLE_CELLS)
+
+
+def _merge_group() -> Column:
+    """Lets the tasks' sketches merge in two steps, so that no task takes those of all others."""
+    return (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")

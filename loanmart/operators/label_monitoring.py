@@ -1,19 +1,30 @@
-"""Watching the share of bad labels over time and across segments of the book."""
+"""Watching labels over time: their bad rate, when they settle, and the loans behind them."""
 
+import math
 from collections.abc import Sequence
 from datetime import date
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanmart.frames import calendar_frame
-from loanmart.functions.arrears import is_bad
+from loanmart.functions.arrears import bad_flag, is_bad
 from loanmart.functions.months import month_number
+from loanmart.operators.loan_months import ranking_through
 from loanmart.policy import CALENDAR, STANDARD_LABEL, LabelDefinition
+from loanmart.schemas import LOAN_MONTH_KEY
 
 # A loan is small below the first amount, medium below the second, and else large.
 SMALL_BELOW = 5_000
 MEDIUM_BELOW = 20_000
+# The tenures at which a new band begins: the usual ten, up to a year, and longer.
+TENURE_BOUNDS = (10, 11, 13)
+
+# Drift is measured against the loans that were labelled before this day.
+BASELINE_BEFORE = date(2023, 7, 1)
+# A band counts as at least this share of the loans, so that an empty one gives a finite index.
+_LEAST_SHARE = 1e-4
 
 
 def rate_trend(labels: DataFrame, dates: Sequence[date] = CALENDAR) -> DataFrame:
@@ -23,7 +34,7 @@ def rate_trend(labels: DataFrame, dates: Sequence[date] = CALENDAR) -> DataFrame
     )
     monthly = calendar_frame(labels.sparkSession, dates).join(counts, "snapshot_date", "left")
 
-    def rate_between(first: int, last: int):
+    def rate_between(first: int, last: int) -> Column:
         # The window spans the calendar, which has one row per date.
         span = Window.orderBy(month_number("snapshot_date")).rangeBetween(first, last)
         return F.try_divide(F.sum("bad_count").over(span), F.sum("label_count").over(span))
@@ -43,13 +54,10 @@ def rate_by_segment(silver: DataFrame, definition: LabelDefinition = STANDARD_LA
 
     Rows are summed per customer and segment first, so that the cube multiplies fewer of them.
     """
-    amount = F.col("loan_amt")
     segments = {
         "start_year": F.coalesce(F.year("loan_start_date").cast("string"), F.lit("unknown")),
         "tenure": F.col("tenure").cast("string"),
-        "size_band": F.when(amount < SMALL_BELOW, "small")
-        .when(amount < MEDIUM_BELOW, "medium")
-        .otherwise("large"),
+        "size_band": _size_band(),
     }
     return (
         silver.where(F.col("mob") == definition.at_mob)
@@ -65,3 +73,87 @@ def rate_by_segment(silver: DataFrame, definition: LabelDefinition = STANDARD_LA
         )
         .na.fill("all", list(segments))
     )
+
+
+def settling(silver: DataFrame, definition: LabelDefinition = STANDARD_LABEL) -> DataFrame:
+    """Per snapshot, how long its labels took to become final, and how many were overturned.
+
+    A label is settled when the row that wins its loan-month has arrived. It is overturned if the
+    loan-month as first reported had the other label or none. This tells how long to go on
+    refreshing a snapshot.
+    """
+    label = F.when(F.col("mob") == definition.at_mob, bad_flag(definition.min_dpd)).alias("label")
+    received, *tie_breaks = ranking_through(["mob"])
+    earliness = (F.col("snapshot_date").cast("timestamp_ntz") - F.col(received)).alias("earliness")
+    wait = F.datediff(F.col("final.received_at").cast("date"), "snapshot_date")
+    overturned = ~F.col("first.label").eqNullSafe(F.col("final.label"))
+    return (
+        silver.where(F.col("loan_id").isNotNull())
+        .groupBy(*LOAN_MONTH_KEY)
+        .agg(
+            F.max(F.struct(earliness, *tie_breaks, label)).alias("first"),
+            F.max(F.struct(received, *tie_breaks, label)).alias("final"),
+        )
+        .where(F.col("final.label").isNotNull())
+        .groupBy("snapshot_date")
+        .agg(
+            F.count("*").alias("label_count"),
+            F.count_if(wait <= 0).alias("settled_on_time"),
+            F.count_if(wait <= 7).alias("settled_in_7_days"),
+            F.count_if(wait <= 30).alias("settled_in_30_days"),
+            F.max(wait).alias("longest_wait_days"),
+            F.count_if(overturned).alias("overturned"),
+        )
+    )
+
+
+def population_drift(
+    silver: DataFrame,
+    baseline_before: date = BASELINE_BEFORE,
+    definition: LabelDefinition = STANDARD_LABEL,
+) -> DataFrame:
+    """Per snapshot and trait, the population stability index of the loans that got a label.
+
+    The index compares their mix with that of the baseline. Beyond about 0.1, a change in the bad
+    rate may stem from other kinds of loan rather than from the same kinds doing worse.
+    """
+    bands = {
+        "loan_amt": _bands("loan_amt", (SMALL_BELOW, MEDIUM_BELOW)),
+        "tenure": _bands("tenure", TENURE_BOUNDS),
+    }
+    counts = [F.array(*map(F.count_if, each)).alias(trait) for trait, each in bands.items()]
+    labels = F.col("labels")
+    # From here on there are a few rows per date, whatever the number of loans.
+    cells = (
+        silver.where(F.col("mob") == definition.at_mob)
+        .groupBy("snapshot_date")
+        .agg(F.count("*").alias("label_count"), *counts)
+        .unpivot(["snapshot_date", "label_count"], list(bands), "trait", "by_band")
+        .select("*", F.posexplode("by_band").alias("band", "labels"))
+    )
+
+    def in_baseline(count: Column) -> Column:
+        early = F.when(F.col("snapshot_date") < baseline_before, count)
+        return F.sum(early).over(Window.partitionBy("trait", "band"))
+
+    def floored(share: Column) -> Column:
+        return F.when(share < _LEAST_SHARE, _LEAST_SHARE).otherwise(share)
+
+    now, then = floored(labels / F.col("label_count")), floored(F.col("baseline_share"))
+    return (
+        cells.withColumn("baseline_share", in_baseline(labels) / in_baseline(F.col("label_count")))
+        .groupBy("snapshot_date", "trait", "label_count")
+        .agg(F.sum((now - then) * F.ln(now / then)).alias("stability_index"))
+    )
+
+
+def _bands(name: str, bounds: Sequence[float]) -> list[Column]:
+    """One condition per band into which ascending `bounds` cut a column; a bound opens its band."""
+    value, edges = F.col(name), [-math.inf, *bounds]
+    return [*[(value >= low) & (value < high) for low, high in pairwise(edges)], value >= edges[-1]]
+
+
+def _size_band() -> Column:
+    amount = F.col("loan_amt")
+    small_or_medium = F.when(amount < SMALL_BELOW, "small").when(amount < MEDIUM_BELOW, "medium")
+    return small_or_medium.otherwise("large")

@@ -14,7 +14,7 @@ def customer_groups(source: DataFrame) -> DataFrame:
     loan's anchor, which connects the same ids with one link per customer.
     """
     customer, anchor = F.col("customer_id"), F.col("anchor")
-    holdings = (
+    holdings = materialize(
         source.where((F.col("loan_id") != "") & (customer != ""))
         .select("loan_id", "customer_id")
         .distinct()

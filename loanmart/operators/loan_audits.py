@@ -57,7 +57,7 @@ def snapshot_gaps(months: DataFrame, label_mob: int = STANDARD_LABEL.at_mob) ->
 
 
 def roll_forward_breaks(months: DataFrame, tolerance: float = MONEY_TOLERANCE) -> DataFrame:
-    """The loan-months whose balance, arrears or month on book do not follow from the month before."""
+    """The loan-months whose balance, arrears or month on book do not follow from the last."""
     due, paid, overdue, balance = (
         F.col(name).cast("double") for name in ("due_amt", "paid_amt", "overdue_amt", "balance")
     )

@@ -38,9 +38,7 @@ def loan_months(silver: DataFrame, needs: Collection[str] = PRECEDENCE) -> DataF
     what else the caller reads. Columns that rank after all of those cannot change the result, so
     they are neither scanned, parsed nor shuffled.
     """
-    needed = {"due_amt", *("installment_num" if name == "mob" else name for name in needs)}
-    depth = max(PRECEDENCE.index(name) for name in needed) + 1
-    compared = [name for name in PRECEDENCE[:depth] if name in silver.columns]
+    compared = [name for name in ranking_through(needs) if name in silver.columns]
     winners = (
         silver.where(F.col("loan_id").isNotNull())
         .groupBy(*LOAN_MONTH_KEY)
@@ -53,6 +51,12 @@ def loan_months(silver: DataFrame, needs: Collection[str] = PRECEDENCE) -> DataF
     return settled.select(*[name for name in _COLUMNS if name in settled.columns])
 
 
+def ranking_through(needs: Collection[str]) -> tuple[str, ...]:
+    """As much of `PRECEDENCE` as it takes to settle the arrears and the columns in `needs`."""
+    needed = {"due_amt", *("installment_num" if name == "mob" else name for name in needs)}
+    return PRECEDENCE[: max(PRECEDENCE.index(name) for name in needed) + 1]
+
+
 def whole_loan() -> WindowSpec:
     """All loan-months of a loan."""
     return Window.partitionBy("loan_id")

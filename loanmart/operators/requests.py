@@ -1,6 +1,6 @@
 """Backfill requests: date ranges typed by hand, expanded into the snapshots to process."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanmart.functions.parsing import parse_date_argument
@@ -16,12 +16,16 @@ def requested_snapshots(requests: DataFrame) -> DataFrame:
     # Whole months are counted and added, since a sequence of dates goes through timestamps.
     last_step = F.months_between(F.trunc(end, "month"), first).cast("int")
     steps = F.when(last_step >= 0, F.sequence(F.lit(0), last_step))
-    return requests.select("request_id", first.alias("first"), F.explode(steps).alias("step")).select(
-        "request_id", F.add_months("first", "step").alias("snapshot_date")
-    )
+    stepped = requests.select("request_id", first.alias("first"), F.explode(steps).alias("step"))
+    return stepped.select("request_id", F.add_months("first", "step").alias("snapshot_date"))
 
 
-def invalid_requests(requests: DataFrame) -> DataFrame:
-    """The requests with a date that is missing or is not a real day written year-month-day."""
+def has_valid_dates() -> Column:
+    """Whether both dates of a request are real days written year-month-day."""
     start, end = (parse_date_argument(F.col(name)) for name in ("start_date", "end_date"))
-    return requests.where(start.isNull() | end.isNull())
+    return start.isNotNull() & end.isNotNull()
+
+
+def invalid_requests(requests: DataFrame) -> DataFrame:
+    """The requests with a date that is missing or written otherwise."""
+    return requests.where(~has_valid_dates())

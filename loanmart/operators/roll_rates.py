@@ -4,6 +4,7 @@ The moves make a Markov chain with seven states. Counting them is the work that
 book; the chain itself is then solved on one small map of maps, `flows[from][to]`, per row.
 """
 
+from collections.abc import Callable
 from datetime import date
 from operator import add
 
@@ -32,7 +33,9 @@ def roll_rates(months: DataFrame, latest: date = LATEST_SNAPSHOT) -> DataFrame:
     return moves.withColumn("roll_rate", F.col("move_count") / leaving)
 
 
-def projected_mix(months: DataFrame, latest: date = LATEST_SNAPSHOT, horizon: int = 12) -> DataFrame:
+def projected_mix(
+    months: DataFrame, latest: date = LATEST_SNAPSHOT, horizon: int = 12
+) -> DataFrame:
     """The expected number of the latest snapshot's loans in each state, month by month ahead."""
     chain = _chains(months, latest)
     flows = F.col("flows")
@@ -127,7 +130,7 @@ def _bypass(flows: Column, state: Column) -> Column:
     return F.transform_values(flows, lambda _, row: _per_state(lambda to: rerouted(row, to)))
 
 
-def _per_state(value) -> Column:
+def _per_state(value: Callable[[Column], Column]) -> Column:
     """A map from every state to `value(state)`."""
     states = F.lit(list(STATES))
     return F.map_from_arrays(states, F.transform(states, value))

@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from loanmart.sources.scratch import materialize
 
 SALT = "salt"
-SALT_VALUES = 4096
+SALT_BITS = 12
 
 
 def salt_of(spread_by: str) -> Column:
     """A number that splits a group by the values of `spread_by`; a retried task gets the same."""
-    return F.pmod(F.xxhash64(spread_by), F.lit(SALT_VALUES)).cast("int")
+    # A remainder could be null as far as Spark knows. The filter that a join infers from that would
+    # keep its two sides from sharing the shuffles below them.
+    return F.shiftrightunsigned(F.xxhash64(spread_by), 64 - SALT_BITS).cast("int")
 
 
 def with_group_totals(

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanmart.dates import Dates, as_dates
 from loanmart.operators.bronze import on_dates
 from loanmart.operators.corrections import (
     apply_corrections,
@@ -15,8 +16,9 @@ from loanmart.operators.corrections import (
     newest_corrections,
     unusable_corrections,
     usable_corrections,
+    version_history,
 )
-from loanmart.policy import STANDARD_LABEL, LabelDefinition
+from loanmart.policy import CALENDAR, STANDARD_LABEL, LabelDefinition
 from loanmart.sources.scratch import materialize
 from loanmart.sources.set_aside import SetAside, set_aside
 from loanmart.sources.snapshots import SnapshotStore, gather_by_snapshot
@@ -65,3 +67,12 @@ def upsert_labels(
     labels.replace(gather_by_snapshot(changed), counts)
     log.info("%d labels changed in %d snapshots", sum(counts.values()), len(counts))
     return changes
+
+
+def write_history(
+    feed: DataFrame, months: DataFrame, path: str, dates: Dates = CALENDAR
+) -> DataFrame:
+    """Write every version that the feed gives a loan-month to a new table, and return the table."""
+    history = version_history(usable_corrections(feed, as_dates(dates)), months)
+    history.write.parquet(str(path))
+    return feed.sparkSession.read.schema(history.schema).parquet(str(path))

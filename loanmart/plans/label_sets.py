@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanmart.dates import Dates, as_dates
-from loanmart.frames import empty_frame, stack
+from loanmart.frames import empty_frame
 from loanmart.operators.bronze import on_dates
 from loanmart.operators.labels import label_rows_for_each
 from loanmart.policy import LabelDefinition
@@ -15,6 +15,8 @@ from loanmart.sources.folders import Folder
 from loanmart.sources.snapshots import GOLD, PARTITION, SnapshotStore
 
 _DEFINITION = "definition"
+# Each level of folders, with the column that it repeats.
+_FOLDERS = {_DEFINITION: "label_def", PARTITION: "snapshot_date"}
 
 
 class LabelSets:
@@ -28,7 +30,9 @@ class LabelSets:
         """The labels of the definition with this name."""
         return SnapshotStore(self.spark, f"{self._folder.path}/{_DEFINITION}={name}", GOLD)
 
-    def build(self, silver: DataFrame, dates: Dates, definitions: Sequence[LabelDefinition]) -> None:
+    def build(
+        self, silver: DataFrame, dates: Dates, definitions: Sequence[LabelDefinition]
+    ) -> None:
         """Replace `dates` under each of `definitions` in one write. Other definitions stay."""
         dates, definitions = as_dates(dates), list(dict.fromkeys(definitions))
         if not definitions:
@@ -38,15 +42,19 @@ class LabelSets:
         row_counts = Counter({(mob, day): count for mob, day, count in sizes.collect()})
         # Rows are gathered first and multiplied by their definitions after the shuffle.
         labels = label_rows_for_each(judged.hint("rebalance", "mob", "snapshot_date"), definitions)
-        partitions = {_DEFINITION: F.col("label_def"), PARTITION: F.col("snapshot_date")}
-        GOLD.file_format.write_partitions(
-            labels.withColumns(partitions), self._folder.path, list(partitions)
-        )
+        filed = labels.withColumns({folder: F.col(name) for folder, name in _FOLDERS.items()})
+        GOLD.file_format.write_partitions(filed, self._folder.path, list(_FOLDERS))
         for definition in definitions:
             counts = {day: row_counts[definition.at_mob, day] for day in dates}
             self.store(definition.name).finish(labels.schema, counts)
 
     def read(self) -> DataFrame:
-        """The labels of all definitions as one table."""
+        """The labels of all definitions. Filters on `label_def` and the date prune folders."""
         stores = [self.store(name) for name in self._folder.partition_values(_DEFINITION)]
-        return stack([empty_frame(self.spark, GOLD.schema), *[store.read() for store in stores]])
+        if not stores:
+            return empty_frame(self.spark, GOLD.schema)
+        for store in stores:
+            store.require_finished(store.dates())
+        rows = GOLD.file_format.reader(self.spark).schema(GOLD.schema).load(self._folder.path)
+        from_folders = {name: F.col(folder) for folder, name in _FOLDERS.items()}
+        return rows.withColumns(from_folders).drop(*_FOLDERS)

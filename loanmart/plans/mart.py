@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from loanmart.dates import Dates, as_dates
-from loanmart.frames import calendar_frame, frame_of_values, per_snapshot, stack
+from loanmart.dates import DateLike, Dates, as_dates, month_starts
+from loanmart.frames import calendar_frame, column_named, frame_of_values, per_snapshot, stack
 from loanmart.operators.bronze import bronze_rows, on_dates
 from loanmart.plans.layers import (
     BuildReport,
@@ -20,6 +20,8 @@ from loanmart.plans.layers import (
     silver_origins,
 )
 from loanmart.policy import STANDARD_LABEL, LabelDefinition
+from loanmart.session import in_parallel
+from loanmart.sources.ledger_csv import read_ledger_csv
 from loanmart.sources.snapshots import BRONZE, GOLD, SILVER, SnapshotStore
 
 log = logging.getLogger(__name__)
@@ -67,16 +69,19 @@ class Mart:
         bronze = build_bronze(source, self.bronze, missing, attempt)
         return [bronze, *self._catch_up(dates, attempt)]
 
-    def refresh(self, source: DataFrame, dates: Dates) -> list[date]:
+    def refresh(self, source: DataFrame, dates: Dates, by_content: bool = False) -> list[date]:
         """Rebuild those of `dates` whose source rows have changed, and return them.
 
-        A snapshot is stale if its row count or its latest `received_at` differs from the source's.
-        Whatever an earlier run left unfinished is completed on the way.
+        A snapshot is stale if its rows differ from the source's in number or in `received_at`,
+        which takes one column of silver to find out. `by_content` compares all of bronze instead,
+        and also notices rows that were edited in place. Whatever an earlier run left unfinished is
+        completed on the way.
         """
         dates = as_dates(dates)
-        stored = self.silver.receipts(self.bronze.receipts(dates))
-        now = _arrivals(on_dates(bronze_rows(source), dates))
-        then = _arrivals(self.silver.scan(stored))
+        store = self.bronze if by_content else self.silver
+        stored = store.receipts(self.bronze.receipts(dates))
+        sides = on_dates(bronze_rows(source), dates), store.scan(stored)
+        now, then = in_parallel(self.spark, lambda rows: _fingerprints(rows, by_content), sides)
         stale = [day for day in dates if day not in stored or now.get(day) != then.get(day)]
         log.info("%d of %d snapshots are stale", len(stale), len(dates))
         build_bronze(source, self.bronze, stale)
@@ -86,18 +91,20 @@ class Mart:
     def counts(self, dates: Dates) -> DataFrame:
         """Per date, the rows in each layer and the bad labels, counted from the stored files."""
         dates = as_dates(dates)
-
-        def counted(store: SnapshotStore, **more) -> DataFrame:
-            figures = {f"{store.layer.name}_rows": F.count("*"), **more}
-            by_date = store.read(dates).groupBy("snapshot_date")
-            return by_date.agg(*[figure.alias(name) for name, figure in figures.items()])
-
+        layer, names = F.col("layer"), [store.layer.name for store in self.stores]
+        rows = [
+            self.bronze.read(dates).select("snapshot_date"),
+            self.silver.read(dates).select("snapshot_date"),
+            self.gold.read(dates).select("snapshot_date", "label"),
+        ]
+        tagged = [each.withColumn("layer", F.lit(name)) for each, name in zip(rows, names)]
         return (
-            calendar_frame(self.spark, dates)
-            .join(counted(self.bronze), "snapshot_date", "left")
-            .join(counted(self.silver), "snapshot_date", "left")
-            .join(counted(self.gold, bad_labels=F.sum("label")), "snapshot_date", "left")
-            .na.fill(0)
+            stack([calendar_frame(self.spark, dates), *tagged])
+            .groupBy("snapshot_date")
+            .agg(
+                *[F.count_if(layer == name).alias(f"{name}_rows") for name in names],
+                F.count_if(F.col("label") == 1).alias("bad_labels"),
+            )
         )
 
     def status(self, dates: Dates) -> DataFrame:
@@ -108,14 +115,12 @@ class Mart:
             receipts = store.receipts(dates)
             attempts = {day: receipt.attempt for day, receipt in receipts.items()}
             attempt = per_snapshot(attempts).cast("int")
-            stored = store.scan(receipts).groupBy("snapshot_date").count()
+            stored = store.scan(receipts).select("snapshot_date", F.lit(True).alias("stored"))
             return (
-                calendar_frame(self.spark, dates)
-                .join(stored, "snapshot_date", "left")
-                .select(
-                    F.lit(store.layer.name).alias("layer"),
-                    "snapshot_date",
-                    F.when(attempt.isNotNull(), F.coalesce("count", F.lit(0))).alias("row_count"),
+                stack([calendar_frame(self.spark, dates), stored])
+                .groupBy(F.lit(store.layer.name).alias("layer"), "snapshot_date")
+                .agg(
+                    F.when(attempt.isNotNull(), F.count("stored")).alias("row_count"),
                     attempt.alias("attempt"),
                 )
             )
@@ -141,8 +146,26 @@ class Mart:
         return [silver, build_gold(self.silver, self.gold, behind, self.definition, attempt)]
 
 
-def _arrivals(rows: DataFrame) -> dict[date, tuple]:
-    """Each snapshot's row count and, where the source tells it, its latest arrival."""
-    latest = [F.max("received_at")] if "received_at" in rows.columns else []
-    summary = rows.groupBy("snapshot_date").agg(F.count("*"), *latest)
+def run_mart(
+    spark: SparkSession,
+    source_csv: str,
+    path: str,
+    start: DateLike,
+    end: DateLike,
+    definition: LabelDefinition = STANDARD_LABEL,
+) -> Mart:
+    """Build every month from `start` to `end` out of a CSV export, in all layers under `path`."""
+    dates = month_starts(start, end)
+    mart = Mart(spark, path, definition)
+    mart.run(read_ledger_csv(spark, source_csv), dates)
+    return mart
+
+
+def _fingerprints(rows: DataFrame, by_content: bool) -> dict[date, tuple]:
+    """Each snapshot's row count and the sum of its rows' hashes, which no order of rows changes."""
+    names = rows.columns if by_content else {"snapshot_date", "received_at"} & set(rows.columns)
+    columns = [column_named(name) for name in sorted(names)]
+    # The hash skips nulls, so it is also told where they are.
+    row_hash = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(20)")
+    summary = rows.groupBy("snapshot_date").agg(F.count("*"), F.sum(row_hash))
     return {day: tuple(figures) for day, *figures in summary.collect()}

@@ -3,7 +3,8 @@ SELECT
     *,
     CASE WHEN installments_missed > 0
         THEN CAST(snapshot_date - to_months(installments_missed) AS DATE) END AS first_missed_date,
-    CAST(CASE WHEN overdue_amt > 0 THEN snapshot_date - first_missed_date ELSE 0 END AS INTEGER) AS dpd
+    CAST(CASE WHEN overdue_amt > 0 THEN snapshot_date - first_missed_date ELSE 0 END AS INTEGER)
+        AS dpd
 FROM (
     SELECT
         typed.* REPLACE (

@@ -10,7 +10,8 @@ WITH exact AS (
 )
 SELECT
     loan_id, snapshot_date, mob, exact_due, exact_overdue, installments_missed, exact_missed, dpd,
-    CAST(snapshot_date - CAST(snapshot_date - to_months(CAST(exact_missed AS INTEGER)) AS DATE) AS INTEGER)
+    CAST(snapshot_date - CAST(snapshot_date - to_months(CAST(exact_missed AS INTEGER)) AS DATE)
+        AS INTEGER)
         AS exact_dpd
 FROM exact
 WHERE exact_due > 0 AND exact_overdue > 0 AND installments_missed <> exact_missed

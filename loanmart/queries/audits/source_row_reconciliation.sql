@@ -1,5 +1,6 @@
 WITH fates AS (
-    SELECT unnest(['no_date', 'out_of_range', 'off_calendar', 'silver_only', 'label_bad', 'label_good'])
+    SELECT unnest(['no_date', 'out_of_range', 'off_calendar', 'silver_only', 'label_bad',
+        'label_good'])
         AS fate
 ),
 judged AS (
@@ -7,7 +8,8 @@ judged AS (
         loan_id,
         CASE
             WHEN snapshot_date IS NULL THEN 'no_date'
-            WHEN snapshot_date NOT BETWEEN DATE '2023-01-01' AND DATE '2024-12-01' THEN 'out_of_range'
+            WHEN snapshot_date NOT BETWEEN DATE '2023-01-01' AND DATE '2024-12-01'
+                THEN 'out_of_range'
             WHEN day(snapshot_date) <> 1 THEN 'off_calendar'
             WHEN mob <> 6 THEN 'silver_only'
             WHEN bad THEN 'label_bad'

@@ -36,7 +36,7 @@ def sql_for(query: Query) -> str | None:
 
 
 def with_common_tables(sql: str) -> str:
-    """Make the tables of `common_tables.sql`, such as `silver` and `loan_months`, known to `sql`."""
+    """Make the tables of `common_tables.sql`, such as `silver`, known to `sql`."""
     typing, arrears = (_template(name) for name in ("typed_columns", "arrears_columns"))
     steps = {}
     for source in ("loan_ledger", "ledger_corrections", "file_records"):

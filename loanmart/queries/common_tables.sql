@@ -3,6 +3,22 @@ WITH calendar AS (
     SELECT CAST(unnest(generate_series(DATE '2023-01-01', DATE '2024-12-01', INTERVAL 1 MONTH))
         AS DATE) AS snapshot_date
 ),
+request_ranges AS (
+    SELECT
+        request_id,
+        TRY_CAST(start_date AS DATE) AS first_day,
+        TRY_CAST(end_date AS DATE) AS last_day
+    FROM backfill_requests
+    WHERE regexp_full_match(start_date, '\d{4}-\d\d?-\d\d?')
+        AND regexp_full_match(end_date, '\d{4}-\d\d?-\d\d?')
+),
+requested_months AS (
+    SELECT
+        request_id,
+        CAST(unnest(generate_series(date_trunc('month', first_day), last_day, INTERVAL 1 MONTH))
+            AS DATE) AS snapshot_date
+    FROM request_ranges
+),
 typed_ledger AS ($typed_loan_ledger),
 ledger_with_arrears AS (
     SELECT *, coalesce(dpd >= 30, false) AS bad FROM ($silver_loan_ledger)
@@ -32,7 +48,8 @@ silver_layer AS (
     FROM silver
 ),
 labels AS (
-    SELECT loan_id, customer_id, CAST(bad AS INTEGER) AS label, '30dpd_6mob' AS label_def, snapshot_date
+    SELECT loan_id, customer_id, CAST(bad AS INTEGER) AS label, '30dpd_6mob' AS label_def,
+        snapshot_date
     FROM silver
     WHERE mob = 6
 ),
@@ -58,10 +75,12 @@ loan_months AS (
     ) = 1
 ),
 moves AS (
-    SELECT this.tenure, this.balance, this.bucket AS from_bucket, coalesce(next.bucket, 'absent') AS to_bucket
+    SELECT this.tenure, this.balance, this.bucket AS from_bucket,
+        coalesce(next.bucket, 'absent') AS to_bucket
     FROM loan_months AS this
     LEFT JOIN loan_months AS next
-        ON next.loan_id = this.loan_id AND next.snapshot_date = this.snapshot_date + INTERVAL 1 MONTH
+        ON next.loan_id = this.loan_id
+            AND next.snapshot_date = this.snapshot_date + INTERVAL 1 MONTH
     WHERE this.snapshot_date < DATE '2024-12-01'
 ),
 completed_by_mob AS (
@@ -82,7 +101,8 @@ definitions AS (
     WHERE min_dpd IS NOT NULL AND at_mob IS NOT NULL
 ),
 corrections AS (
-    SELECT DISTINCT * EXCLUDE (raw, numbers, days), lower(trim(change_kind, ' ')) = 'delete' AS is_deleted
+    SELECT DISTINCT * EXCLUDE (raw, numbers, days),
+        lower(trim(change_kind, ' ')) = 'delete' AS is_deleted
     FROM ($silver_ledger_corrections) SEMI JOIN calendar USING (snapshot_date)
     WHERE lower(trim(change_kind, ' ')) IN ('upsert', 'delete') AND loan_id IS NOT NULL
 ),
@@ -95,7 +115,8 @@ newest_corrections AS (
 corrected_months AS (
     SELECT
         loan_id, customer_id, loan_start_date, tenure, installment_num, loan_amt, due_amt, paid_amt,
-        overdue_amt, balance, snapshot_date, mob, installments_missed, first_missed_date, dpd, change_id
+        overdue_amt, balance, snapshot_date, mob, installments_missed, first_missed_date, dpd,
+        change_id
     FROM (
         SELECT * FROM loan_months ANTI JOIN newest_corrections USING (loan_id, snapshot_date)
         UNION ALL BY NAME
@@ -114,7 +135,8 @@ file_lines AS (
         SELECT file_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no
         FROM (
             SELECT file_id, [
-                line FOR line IN regexp_split_to_array(regexp_replace(csv_text, '\A\x{FEFF}', ''), '\r?\n')
+                line FOR line
+                    IN regexp_split_to_array(regexp_replace(csv_text, '\A\x{FEFF}', ''), '\r?\n')
                 IF trim(line, ' ') <> ''
             ] AS lines
             FROM ledger_files

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanmart.operators.corrections import uncorrected, usable_corrections, version_history
+from loanmart.operators.corrections import uncorrected
 from loanmart.operators.labels import label_rows
-from loanmart.plans.corrections import merge_corrections, upsert_labels
+from loanmart.plans.corrections import merge_corrections, upsert_labels, write_history
 from loanmart.queries.inputs import read_months, stored
-from loanmart.sources.scratch import materialize
+from loanmart.sources.scratch import scratch_folder
 from loanmart.sources.snapshots import CORRECTED, GOLD
 from loanmart.sources.tables import CORRECTIONS
 
@@ -26,5 +26,5 @@ def label_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correction_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versioned trail of corrected loan-months, written as a table and read back."""
-    corrections = usable_corrections(CORRECTIONS.read(spark, data_dir))
-    return materialize(version_history(corrections, read_months(spark, data_dir, needs=[])))
+    feed, months = CORRECTIONS.read(spark, data_dir), read_months(spark, data_dir, needs=[])
+    return write_history(feed, months, f"{scratch_folder(spark)}/history")

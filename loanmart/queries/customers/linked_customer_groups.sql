@@ -16,7 +16,8 @@ members AS (
 SELECT customer_id, group_id, group_customers, group_loans
 FROM members
 JOIN (
-    SELECT group_id, count(DISTINCT customer_id) AS group_customers, count(DISTINCT loan_id) AS group_loans
+    SELECT group_id, count(DISTINCT customer_id) AS group_customers,
+        count(DISTINCT loan_id) AS group_loans
     FROM members JOIN holdings USING (customer_id)
     GROUP BY group_id
 ) USING (group_id)

@@ -3,7 +3,8 @@ SELECT
     accepted,
     missing_columns,
     repeated_columns,
-    [name FOR name IN header IF name <> '' AND NOT list_contains(declared, lower(name))] AS extra_columns,
+    [name FOR name IN header IF name <> '' AND NOT list_contains(declared, lower(name))]
+        AS extra_columns,
     count(line_no) AS record_count,
     count(*) FILTER (len(fields) <> len(header)) AS ragged_count
 FROM file_checks

@@ -1,20 +1,21 @@
 """Approximate answers that cost a fraction of the exact ones."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loanmart.operators import estimates
 from loanmart.operators.curves import bad_counts_by_mob, completed_loans
 from loanmart.operators.loan_months import loan_months
-from loanmart.queries.inputs import read_silver
-from loanmart.sources.scratch import materialize
+from loanmart.policy import CALENDAR
+from loanmart.queries.inputs import new_store, read_silver
+from loanmart.sources.snapshots import SKETCHES
 from loanmart.sources.tables import LEDGER
 
 
 def approx_distinct_borrowers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Borrowers and bad borrowers per month, quarter and year, from stored monthly sketches."""
-    sketches = materialize(estimates.borrower_sketches(read_silver(spark, data_dir)))
-    return estimates.distinct_borrowers(sketches)
+    sketches = new_store(spark, SKETCHES)
+    sketches.replace(estimates.borrower_sketches(read_silver(spark, data_dir)), CALENDAR)
+    return estimates.distinct_borrowers(sketches.read())
 
 
 def approx_overdue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +32,5 @@ def sampled_bad_rate_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bad-rate curve of completed loans, previewed on one loan in ten."""
     sample = estimates.sample_loans(read_silver(spark, data_dir))
     months = completed_loans(loan_months(sample, needs=["mob", "loan_start_date"]))
-    return bad_counts_by_mob(months).select(
-        "mob", F.col("row_count").alias("sampled_rows"), F.col("bad_rate").alias("bad_rate_estimate")
-    )
+    names = {"row_count": "sampled_rows", "bad_rate": "bad_rate_estimate"}
+    return bad_counts_by_mob(months).select("mob", *names).withColumnsRenamed(names)

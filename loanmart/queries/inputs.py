@@ -11,9 +11,16 @@ from loanmart.operators.loan_months import PRECEDENCE, loan_months
 from loanmart.operators.silver import silver_rows
 from loanmart.plans.layers import build_bronze
 from loanmart.policy import CALENDAR
-from loanmart.sources.ledger_csv import read_ledger_csv, write_ledger_csv
+from loanmart.sources.ledger_csv import write_ledger_csv
 from loanmart.sources.scratch import scratch_folder
-from loanmart.sources.snapshots import BRONZE, GOLD, SILVER, Layer, SnapshotStore, gather_by_snapshot
+from loanmart.sources.snapshots import (
+    BRONZE,
+    GOLD,
+    SILVER,
+    Layer,
+    SnapshotStore,
+    gather_by_snapshot,
+)
 from loanmart.sources.tables import LEDGER
 
 
@@ -29,11 +36,11 @@ def read_months(spark: SparkSession, data_dir: str, needs: Sequence[str] = PRECE
     return loan_months(read_silver(spark, data_dir), needs)
 
 
-def ledger_as_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger's rows, unchanged, by way of the CSV export in which a lender hands them over."""
+def ledger_export(spark: SparkSession, data_dir: str) -> str:
+    """The path of the ledger's rows, unchanged, as the CSV in which a lender hands them over."""
     path = f"{scratch_folder(spark)}/ledger"
     write_ledger_csv(LEDGER.read(spark, data_dir), path)
-    return read_ledger_csv(spark, path)
+    return path
 
 
 def new_store(spark: SparkSession, layer: Layer) -> SnapshotStore:

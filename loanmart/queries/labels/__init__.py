@@ -13,6 +13,12 @@ def bad_rate_by_mob(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.bad_rate_curve(curves.completed_loans(stored_silver(spark, data_dir).read()))
 
 
+def bad_rate_before_final(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bad rate of completed loans in the months before their outcome, where labels are set."""
+    rows = curves.completed_loans(read_silver(spark, data_dir))
+    return curves.bad_rate_curve(curves.before_final(rows))
+
+
 def final_installment_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed loans at their final installment in stored silver, flagged if bad."""
     return curves.final_outcomes(curves.completed_loans(stored_silver(spark, data_dir).read()))
@@ -65,5 +71,15 @@ def label_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_monitoring.rate_by_segment(read_silver(spark, data_dir))
 
 
+def label_settling_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each snapshot's labels took to become final, and how many were overturned."""
+    return label_monitoring.settling(read_silver(spark, data_dir))
+
+
+def label_population_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sizes and tenures of each month's labelled loans are from the early ones."""
+    return label_monitoring.population_drift(read_silver(spark, data_dir))
+
+
 def _completed_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.completed_loans(read_months(spark, data_dir, needs=["mob", "loan_start_date"]))

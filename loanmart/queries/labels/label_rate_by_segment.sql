@@ -10,7 +10,8 @@ FROM (
     SELECT
         coalesce(CAST(year(loan_start_date) AS VARCHAR), 'unknown') AS year_text,
         CAST(tenure AS VARCHAR) AS tenure_text,
-        CASE WHEN loan_amt < 5000 THEN 'small' WHEN loan_amt < 20000 THEN 'medium' ELSE 'large' END AS band,
+        CASE WHEN loan_amt < 5000 THEN 'small' WHEN loan_amt < 20000 THEN 'medium' ELSE 'large' END
+            AS band,
         customer_id,
         bad
     FROM silver

@@ -1,7 +1,8 @@
 WITH loans AS (
     SELECT
         bool_or(bad) AS turned_bad,
-        date_diff('month', min(snapshot_date), coalesce(min(snapshot_date) FILTER (bad), max(snapshot_date)))
+        date_diff('month', min(snapshot_date), coalesce(min(snapshot_date) FILTER (bad),
+            max(snapshot_date)))
             AS duration
     FROM loan_months
     GROUP BY loan_id

@@ -15,10 +15,11 @@ from loanmart.operators.silver import silver_rows, typed_rows
 from loanmart.plans.export import export_gzip, packing_list
 from loanmart.plans.label_sets import LabelSets
 from loanmart.plans.layers import build_bronze, build_gold, build_silver
-from loanmart.plans.mart import Mart
+from loanmart.plans.mart import Mart, run_mart
+from loanmart.plans.requests import serve_requests
 from loanmart.policy import CALENDAR, LATEST_SNAPSHOT, LabelDefinition
 from loanmart.queries.inputs import (
-    ledger_as_csv,
+    ledger_export,
     new_store,
     read_months,
     read_silver,
@@ -27,6 +28,7 @@ from loanmart.queries.inputs import (
     stored_silver,
 )
 from loanmart.schemas import DECLARED, DERIVED_TYPES, LOAN_MONTH_KEY
+from loanmart.sources.ledger_csv import read_ledger_csv
 from loanmart.sources.scratch import scratch_folder
 from loanmart.sources.set_aside import set_aside
 from loanmart.sources.snapshots import BRONZE, GOLD, SILVER
@@ -44,13 +46,13 @@ def month_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_snapshot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest snapshot of the source CSV, copied untouched into bronze and read back."""
-    source = ledger_as_csv(spark, data_dir)
+    source = read_ledger_csv(spark, ledger_export(spark, data_dir))
     return build_bronze(source, new_store(spark, BRONZE), LATEST_SNAPSHOT).read_back()
 
 
 def bronze_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source CSV split into all monthly bronze snapshots, and read back."""
-    source = ledger_as_csv(spark, data_dir)
+    source = read_ledger_csv(spark, ledger_export(spark, data_dir))
     return build_bronze(source, new_store(spark, BRONZE), CALENDAR).read_back()
 
 
@@ -124,9 +126,14 @@ def label_store_head(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each layer holds per snapshot after a run from the source CSV through to gold."""
-    mart = Mart(spark, scratch_folder(spark))
-    mart.run(ledger_as_csv(spark, data_dir), CALENDAR)
-    return mart.counts(CALENDAR)
+    source_csv, folder = ledger_export(spark, data_dir), scratch_folder(spark)
+    return run_mart(spark, source_csv, folder, CALENDAR[0], LATEST_SNAPSHOT).counts(CALENDAR)
+
+
+def backfill_requests_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each backfill request's months hold, after one run over all the months asked for."""
+    requests, source = REQUESTS.read(spark, data_dir), LEDGER.read(spark, data_dir)
+    return serve_requests(requests, source, Mart(spark, scratch_folder(spark)))
 
 
 def layer_schemas(spark: SparkSession, data_dir: str) -> DataFrame:

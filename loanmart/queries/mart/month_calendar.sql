@@ -1,11 +1 @@
-WITH valid AS (
-    SELECT request_id, TRY_CAST(start_date AS DATE) AS first_day, TRY_CAST(end_date AS DATE) AS last_day
-    FROM backfill_requests
-    WHERE regexp_full_match(start_date, '\d{4}-\d\d?-\d\d?')
-        AND regexp_full_match(end_date, '\d{4}-\d\d?-\d\d?')
-)
-SELECT
-    request_id,
-    CAST(unnest(generate_series(date_trunc('month', first_day), last_day, INTERVAL 1 MONTH)) AS DATE)
-        AS snapshot_date
-FROM valid
+SELECT * FROM requested_months

@@ -3,7 +3,8 @@ WITH spells AS (
         loan_id,
         min(snapshot_date) AS spell_start,
         max(snapshot_date) AS spell_end,
-        CAST(row_number() OVER (PARTITION BY loan_id ORDER BY min(snapshot_date)) AS INTEGER) AS spell_no,
+        CAST(row_number() OVER (PARTITION BY loan_id ORDER BY min(snapshot_date)) AS INTEGER)
+            AS spell_no,
         CAST(count(*) AS INTEGER) AS month_count,
         max(overdue_amt) AS max_overdue,
         max(dpd) AS max_dpd

@@ -2,7 +2,8 @@ WITH RECURSIVE states AS (
     SELECT unnest(['current', '1-29', '30-59', '60-89', '90+', 'unknown', 'absent']) AS bucket
 ),
 chances AS (
-    SELECT from_bucket, to_bucket, count(*) / sum(count(*)) OVER (PARTITION BY from_bucket) AS chance
+    SELECT from_bucket, to_bucket,
+        count(*) / sum(count(*)) OVER (PARTITION BY from_bucket) AS chance
     FROM moves
     GROUP BY from_bucket, to_bucket
     UNION ALL

@@ -22,5 +22,6 @@ SELECT
     CASE WHEN bucket = '90+' THEN 1 ELSE coalesce(ever, 0) END AS default_probability,
     default_probability * balance AS balance_at_risk
 FROM loan_months
-LEFT JOIN (SELECT tenure, bucket, sum(reached) AS ever FROM first_passage GROUP BY ALL) USING (tenure, bucket)
+LEFT JOIN (SELECT tenure, bucket, sum(reached) AS ever FROM first_passage GROUP BY ALL)
+    USING (tenure, bucket)
 WHERE snapshot_date = DATE '2024-12-01'

@@ -9,6 +9,7 @@ SELECT
 FROM (
     SELECT this.snapshot_date AS today, date_diff('month', past.snapshot_date, today) AS age, past.*
     FROM loan_months AS this
-    JOIN loan_months AS past ON past.loan_id = this.loan_id AND past.snapshot_date <= this.snapshot_date
+    JOIN loan_months AS past ON past.loan_id = this.loan_id
+        AND past.snapshot_date <= this.snapshot_date
 )
 GROUP BY loan_id, today

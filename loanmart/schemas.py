@@ -1,6 +1,7 @@
 """Columns and types of the inputs and of every layer."""
 
 from pyspark.sql.types import (
+    BinaryType,
     DataType,
     DateType,
     FloatType,
@@ -82,3 +83,6 @@ GOLD_SCHEMA = schema_of(
     snapshot_date=DateType(),
 )
 CORRECTED_SCHEMA = schema_of(**DECLARED_TYPES, **DERIVED_TYPES, change_id=LongType())
+SKETCH_SCHEMA = schema_of(
+    snapshot_date=DateType(), customers=BinaryType(), bad_customers=BinaryType()
+)

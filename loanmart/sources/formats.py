@@ -36,6 +36,7 @@ CSV = FileFormat(
         "escape": '"',
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
+        "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
         "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     },
 )

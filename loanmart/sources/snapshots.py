@@ -40,17 +40,22 @@ class UnfinishedSnapshotError(RuntimeError):
 
 @dataclass(frozen=True)
 class Layer:
-    """What a store holds: the columns that every snapshot must have, and their file format."""
+    """What a store holds: the columns that every snapshot must have, and how files are laid out.
+
+    Each file is ordered by `sorted_by`, so that a filter on those columns skips most of its pages.
+    """
 
     name: str
     schema: StructType
     file_format: FileFormat = PARQUET
+    sorted_by: tuple[str, ...] = ()
 
 
 BRONZE = Layer("bronze", schemas.BRONZE_SCHEMA, CSV)
-SILVER = Layer("silver", schemas.SILVER_SCHEMA)
+SILVER = Layer("silver", schemas.SILVER_SCHEMA, sorted_by=("mob",))
 GOLD = Layer("gold", schemas.GOLD_SCHEMA)
 CORRECTED = Layer("corrected loan-months", schemas.CORRECTED_SCHEMA)
+SKETCHES = Layer("borrower sketches", schemas.SKETCH_SCHEMA)
 
 
 @dataclass(frozen=True)
@@ -155,9 +160,9 @@ class SnapshotStore:
         counted = rows.where(day.isin(dates)).observe(
             written, *[F.expr(f"count_if(snapshot_date = DATE '{d}') AS `{d}`") for d in dates]
         )
-        self.layer.file_format.write_partitions(
-            counted.withColumn(PARTITION, day), self.path, [PARTITION]
-        )
+        filed = counted.withColumn(PARTITION, day)
+        ordered = filed.sortWithinPartitions(PARTITION, *self.layer.sorted_by)
+        self.layer.file_format.write_partitions(ordered, self.path, [PARTITION])
         counts = written.get
         row_counts = {d: counts[str(d)] for d in dates}
         self.finish(rows.schema, row_counts, built_from, attempt)

@@ -35,3 +35,4 @@ CORRECTIONS = InputTable("ledger_corrections", schemas.CORRECTION_SCHEMA)
 DELIVERIES = InputTable("ledger_files", schemas.DELIVERY_SCHEMA)
 DEFINITIONS = InputTable("label_definitions", schemas.DEFINITION_SCHEMA)
 REQUESTS = InputTable("backfill_requests", schemas.REQUEST_SCHEMA)
+INPUT_TABLES = (LEDGER, CORRECTIONS, DELIVERIES, DEFINITIONS, REQUESTS)

@@ -31,7 +31,7 @@ class CorrectionUpsert(StreamJob):
         super().__init__(feed, path)
         self.dates = dates
         schema = self._changes(feed).schema
-        self.table = SnapshotStore(self.spark, f"{path}/newest", Layer("newest corrections", schema))
+        self.table = SnapshotStore(self.spark, f"{path}/newest", Layer("corrections", schema))
         self.journal = BatchLog(self.spark, f"{path}/journal", schema)
         self.unusable = BatchLog(
             self.spark, f"{path}/unusable", unusable_corrections(feed, dates).schema
@@ -41,7 +41,7 @@ class CorrectionUpsert(StreamJob):
         self.unusable.append(unusable_corrections(batch, self.dates), batch_id)
         self.journal.append(self._changes(batch), batch_id)
         arrived = self.journal.read(batch_id)
-        touched = {row.snapshot_date for row in arrived.select("snapshot_date").distinct().collect()}
+        touched = {day for (day,) in arrived.select("snapshot_date").distinct().collect()}
         finished = self.table.receipts(touched)
         candidates = [self.table.read(finished), on_dates(arrived, finished)]
         if unfinished := touched - set(finished):

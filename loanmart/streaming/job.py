@@ -1,8 +1,6 @@
 """What all streaming jobs share: a checkpoint, and output that a replayed batch cannot double."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +9,22 @@ from pyspark.sql.types import DateType, LongType, StructType
 
 from loanmart.frames import empty_frame
 from loanmart.schemas import schema_of
+from loanmart.session import default_settings
 from loanmart.sources.folders import Folder
 from loanmart.sources.formats import PARQUET, FileFormat
 from loanmart.sources.snapshots import PARTITION
 
 BATCH = "batch"
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE = "spark.sql.streaming.stateStore"
+# RocksDB keeps state off the heap. With a change log, a batch uploads only what it has changed.
+_LARGE_STATE_SETTINGS = {
+    f"{_STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class BatchLog:
@@ -79,7 +85,7 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
-    # State that grows with the number of loans is kept in RocksDB rather than on the heap.
+    # Whether the job's state grows with the number of loans.
     large_state = False
 
     def __init__(self, rows: DataFrame, path: str):
@@ -103,22 +109,11 @@ class StreamJob(ABC):
             .foreachBatch(self.store)
             .trigger(**trigger)
         )
-        with self._state_store():
+        # A query copies the session's settings as it starts.
+        with default_settings(self.spark, _LARGE_STATE_SETTINGS if self.large_state else {}):
             return writer.start()
 
     def catch_up(self) -> DataFrame:
         """Take in everything that has arrived, stop, and return the result."""
         self.start(availableNow=True).awaitTermination()
         return self.result()
-
-    @contextmanager
-    def _state_store(self) -> Iterator[None]:
-        """Ask for RocksDB while the query starts and copies its settings, unless one is chosen."""
-        choose = self.large_state and self.spark.conf.get(_STATE_STORE_SETTING, None) is None
-        if choose:
-            self.spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-        try:
-            yield
-        finally:
-            if choose:
-                self.spark.conf.unset(_STATE_STORE_SETTING)

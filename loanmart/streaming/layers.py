@@ -36,7 +36,7 @@ class BronzeIngest(StreamJob):
         records = records.observe(undated, F.count_if(~dated).alias("rows"))
         self.bronze.append(records.where(dated), batch_id)
         self.rejected.append(rejected_files(batch), batch_id)
-        log.info("batch %d: %d records have no readable snapshot date", batch_id, undated.get["rows"])
+        log.info("batch %d: %d records have no readable date", batch_id, undated.get["rows"])
 
     def result(self) -> DataFrame:
         """Per snapshot, the records in bronze and the files and loans they stem from."""
