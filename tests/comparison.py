@@ -1,25 +1,35 @@
-"""Comparing a Spark result with what DuckDB makes of a query's SQL."""
+"""Comparing Spark results with each other, and with what DuckDB makes of a query's SQL."""
 
 import math
+from collections import Counter
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from loanmart.sources import tables
+from loanmart.queries.catalog import with_common_tables
+from loanmart.sources.tables import INPUT_TABLES
 
-INPUT_TABLES = (
-    tables.LEDGER,
-    tables.CORRECTIONS,
-    tables.DELIVERIES,
-    tables.DEFINITIONS,
-    tables.REQUESTS,
-)
+
+def values(rows: DataFrame, *names: str) -> Counter:
+    """How often each combination of the named columns, or of all, occurs."""
+    table = rows.select(*names or rows.columns).toArrow()
+    return Counter(tuple(row.values()) for row in table.to_pylist())
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text; after an action, as adaptive execution has left it."""
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def files_below(folder: Path | str) -> dict[Path, int]:
+    """Every file below a folder with its time of change, to show that nothing was touched."""
+    return {file: file.stat().st_mtime_ns for file in Path(folder).rglob("*") if file.is_file()}
 
 
 def run_sql(sql: str, data_dir: str) -> list[dict]:
-    """The rows of a statement over the input tables in `data_dir`."""
-    return _run(sql, data_dir).to_pylist()
+    """The rows of a statement over the input tables in `data_dir` and the common tables."""
+    return _run(with_common_tables(sql), data_dir).to_pylist()
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
