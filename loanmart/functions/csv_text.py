@@ -15,8 +15,8 @@ _FIELD_AND_COMMA = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 
 
 def csv_header(text: Column) -> Column:
-    """The names in a file's first line, without their quotes."""
-    return F.transform(csv_fields(F.regexp_extract(text, _THROUGH_HEADER, 1)), unquote)
+    """The names in a file's first line."""
+    return csv_fields(F.regexp_extract(text, _THROUGH_HEADER, 1))
 
 
 def csv_records(text: Column) -> Column:
@@ -27,12 +27,12 @@ def csv_records(text: Column) -> Column:
 
 
 def csv_fields(line: Column) -> Column:
-    """The fields of a line as written, quotes included."""
-    quote_aware = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, ","))
+    """The fields of a line, without their quotes."""
+    written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+    return F.when(line.contains('"'), F.transform(written, _unquote)).otherwise(F.split(line, ","))
 
 
-def unquote(field: Column) -> Column:
+def _unquote(field: Column) -> Column:
     """A field's text. Quotes have a meaning only in a field that starts with one."""
     inside = F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inside).otherwise(field)

@@ -40,7 +40,7 @@ def model_inputs() -> dict[str, Column]:
         "paid_nothing": ((missed >= 1) & (F.col("paid_amt") <= 0)).cast("double"),
         "short_payment_share": F.col("short_payments_3m") / F.col("months_seen_3m"),
         "tenure": clamped("tenure", 0, 24) / 24,
-        "loan_size": clamped("loan_amt", 0, 50_000) / 50_000,
+        "loan_size": F.log10(clamped("loan_amt", 500, 50_000) / 500) / 2,
     }
 
 

@@ -30,10 +30,12 @@ class LinearModel:
         cases: DataFrame,
         inputs: Mapping[str, Column],
         target: str,
+        case_weight: Column | float = 1.0,
     ) -> Self:
+        """Fit `target` on the input expressions with one of MLlib's linear estimators."""
         features = array_to_vector(F.array(*[value.cast("double") for value in inputs.values()]))
-        examples = cases.select(features.alias("features"), F.col(target).alias("label"))
-        fitted = estimator.fit(examples)
+        examples = cases.select(features, target, F.lit(case_weight))
+        fitted = estimator.setWeightCol("weight").fit(examples.toDF("features", "label", "weight"))
         return cls(fitted.intercept, dict(zip(inputs, map(float, fitted.coefficients.toArray()))))
 
     @classmethod

@@ -29,9 +29,9 @@ class OverdueForecast:
 
 
 def forecast_inputs() -> dict[str, Column]:
-    """Money overdue now and money yet to fall due, each split by how the loan has been paying.
+    """The money overdue now, and the money yet to fall due under how the loan has been paying.
 
-    A weight therefore reads as the share of that money which such loans end up not paying.
+    A weight of the latter reads as the share of that money which such loans end up not paying.
     """
     missed, paying = F.col("installments_missed"), F.col("paid_amt") > 0
     standing = (
@@ -44,12 +44,10 @@ def forecast_inputs() -> dict[str, Column]:
     installments_left = clamped("tenure", FORECAST_MOB, FINAL_MOB) - FORECAST_MOB
     overdue = F.greatest(F.col("overdue_amt").cast("double"), F.lit(0.0))
     upcoming = F.greatest(F.col("due_amt").cast("double"), F.lit(0.0)) * installments_left
-    inputs = {"overdue": overdue}
-    for name in ("clean", "recovered", "paying", "slipping", "stopped"):
-        inputs[f"upcoming_if_{name}"] = F.when(standing == name, upcoming).otherwise(0.0)
-    for name in ("paying", "slipping"):
-        inputs[f"overdue_if_{name}"] = F.when(standing == name, overdue).otherwise(0.0)
-    return inputs
+    return {"overdue": overdue} | {
+        f"upcoming_if_{name}": F.when(standing == name, upcoming).otherwise(0.0)
+        for name in ("clean", "recovered", "paying", "slipping", "stopped")
+    }
 
 
 def forecast_overdue(
@@ -76,9 +74,11 @@ def forecast_overdue(
     training_mean = training.agg(F.avg(actual)).first()[0]
     predicted = F.lit(None).cast("double")
     if training_mean is not None:
+        # Errors grow with the money at stake. Unweighted, a few large loans would decide the fit.
+        weight = 1 / F.greatest(sum(stored_inputs.values()), F.lit(1.0))
         # The normal equations need a single pass over the cases.
         estimator = LinearRegression(solver="normal", regParam=1.0)
-        model = LinearModel.fit(estimator, training, stored_inputs, "actual_overdue")
+        model = LinearModel.fit(estimator, training, stored_inputs, "actual_overdue", weight)
         model.save(months.sparkSession, model_path)
         predicted = F.greatest(model.score(stored_inputs), F.lit(0.0))
 

@@ -32,7 +32,8 @@ def fit_scorecard(cases: DataFrame) -> LinearModel | None:
     """The penalised logistic regression of `label`; None unless both labels occur."""
     if cases.select("label").distinct().count() < 2:
         return None
-    # MLlib's penalty is half of `regParam` times the squared weights.
+    # MLlib's penalty is half of `regParam` times the squared weights. The fit runs to the limit of
+    # double precision, where the optimiser may log that its line search found nothing better.
     estimator = LogisticRegression(
         regParam=2 * WEIGHT_PENALTY, standardization=False, tol=1e-12, maxIter=200
     )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanmart.frames import with_costly_column
-from loanmart.functions.csv_text import csv_fields, csv_header, csv_records, unquote
+from loanmart.functions.csv_text import csv_fields, csv_header, csv_records
 from loanmart.functions.parsing import ascii_lower, empty_as_null, parse_date
 from loanmart.schemas import DECLARED
 
@@ -119,10 +119,7 @@ def _records(
 ) -> DataFrame:
     """The `wanted` columns of the accepted files' records, each found by its file's header."""
     places = F.transform(F.lit(list(wanted)), lambda name: F.array_position("names", name) - 1)
-    picked = [
-        unquote(F.get("fields", F.col("places")[index])).alias(name)
-        for index, name in enumerate(wanted)
-    ]
+    picked = [F.get("fields", F.col("places")[n]).alias(name) for n, name in enumerate(wanted)]
     lines = (
         _with_header(files)
         .where(_is_accepted())

@@ -11,9 +11,11 @@ from loanmart.frames import empty_frame
 from loanmart.operators.bronze import on_dates
 from loanmart.operators.labels import label_rows_for_each
 from loanmart.policy import LabelDefinition
+from loanmart.session import in_parallel
 from loanmart.sources.folders import Folder
 from loanmart.sources.snapshots import GOLD, PARTITION, SnapshotStore
 
+_SMALL_GROUP_ROWS = 100_000
 _DEFINITION = "definition"
 # Each level of folders, with the column that it repeats.
 _FOLDERS = {_DEFINITION: "label_def", PARTITION: "snapshot_date"}
@@ -41,12 +43,15 @@ class LabelSets:
         sizes = judged.groupBy("mob", "snapshot_date").count()
         row_counts = Counter({(mob, day): count for mob, day, count in sizes.collect()})
         # Rows are gathered first and multiplied by their definitions after the shuffle.
-        labels = label_rows_for_each(judged.hint("rebalance", "mob", "snapshot_date"), definitions)
+        labels = label_rows_for_each(_gathered(judged, row_counts), definitions)
         filed = labels.withColumns({folder: F.col(name) for folder, name in _FOLDERS.items()})
         GOLD.file_format.write_partitions(filed, self._folder.path, list(_FOLDERS))
-        for definition in definitions:
+
+        def finish(definition: LabelDefinition) -> None:
             counts = {day: row_counts[definition.at_mob, day] for day in dates}
-            self.store(definition.name).finish(labels.schema, counts)
+            self.store(definition.name).finish(GOLD.schema, counts)
+
+        in_parallel(self.spark, finish, definitions)
 
     def read(self) -> DataFrame:
         """The labels of all definitions. Filters on `label_def` and the date prune folders."""
@@ -58,3 +63,14 @@ class LabelSets:
         rows = GOLD.file_format.reader(self.spark).schema(GOLD.schema).load(self._folder.path)
         from_folders = {name: F.col(folder) for folder, name in _FOLDERS.items()}
         return rows.withColumns(from_folders).drop(*_FOLDERS)
+
+
+def _gathered(judged: DataFrame, row_counts: Counter) -> DataFrame:
+    """Bring the rows of each month on book and date together.
+
+    Small groups get a task each, since their cost lies in opening files. If any is large, adaptive
+    execution splits and merges them by size instead.
+    """
+    if max(row_counts.values(), default=0) <= _SMALL_GROUP_ROWS:
+        return judged.repartition(max(len(row_counts), 1), "mob", "snapshot_date")
+    return judged.hint("rebalance", "mob", "snapshot_date")

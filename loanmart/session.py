@@ -1,8 +1,9 @@
-"""Starting a Spark session, and running independent actions on it side by side."""
+"""Starting a Spark session, adjusting it briefly, and running independent actions side by side."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import RLock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,14 +13,13 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 PARALLEL_ACTIONS = 8
+_settings_lock = RLock()
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Noting the Python line behind every column takes most of the time spent on building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Lets even a small write spread its many snapshot folders over all cores.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
 }
 
 
@@ -36,16 +36,23 @@ def start_session(
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """For the length of a block, apply those of `settings` that the session has not made itself."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    try:
-        for name in unset:
-            spark.conf.set(name, settings[name])
-        yield
-    finally:
-        for name in unset:
+def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply `settings` for the length of a block, and then put back what the session had."""
+    with _settings_lock:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            _apply(spark, settings)
+            yield
+        finally:
+            _apply(spark, before)
+
+
+def _apply(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    for name, value in settings.items():
+        if value is None:
             spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 def in_parallel(

@@ -21,6 +21,9 @@ class Folder:
     def _locate(self, name: str = ""):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def _matches(self, pattern: str):
+        return self._file_system.globStatus(self._locate(pattern)) or []
+
     def exists(self) -> bool:
         return self._file_system.exists(self._locate())
 
@@ -32,9 +35,13 @@ class Folder:
         names = [entry.getPath().getName().partition("=") for entry in entries]
         return sorted(value for key, _, value in names if key == column)
 
+    def holds(self, pattern: str) -> bool:
+        """Whether anything below the folder matches a glob pattern."""
+        return len(self._matches(pattern)) > 0
+
     def byte_count(self, pattern: str) -> int:
         """The total size of the files below the folder that match a glob pattern."""
-        return sum(file.getLen() for file in self._file_system.globStatus(self._locate(pattern)))
+        return sum(file.getLen() for file in self._matches(pattern))
 
     def read_text(self, name: str) -> str | None:
         """The content of a small file below the folder, or None if there is no such file."""

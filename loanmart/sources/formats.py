@@ -1,9 +1,12 @@
 """The file formats of the mart, each with the options that make a round trip exact."""
 
+import csv
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 @dataclass(frozen=True)
@@ -25,10 +28,32 @@ class FileFormat:
         writer = self.writer(rows).partitionBy(*partition_by)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(path)
 
+    def departure(self, spark: SparkSession, path: str, schema: StructType) -> str | None:
+        """The columns of the files in a folder if they differ from `schema`; else None."""
+        found = self.reader(spark).option("mergeSchema", "true").load(path).schema.simpleString()
+        return None if found == schema.simpleString() else found
+
+
+class CsvFormat(FileFormat):
+    """CSV, whose files tell their columns only by the names in their first line."""
+
+    def departure(self, spark: SparkSession, path: str, schema: StructType) -> str | None:
+        headers = (
+            spark.read.text(path)
+            .where("_metadata.file_block_start = 0")
+            .groupBy("_metadata.file_name")
+            .agg(F.first("value").alias("header"))
+        )
+        # If the least and the greatest header are right, all are.
+        for header in headers.agg(F.min("header"), F.max("header")).first():
+            if next(csv.reader([header or ""])) != schema.names:
+                return f"the header {header!r}"
+        return None
+
 
 # RFC 4180: quotes are doubled, and a quoted value may span lines. Values are never trimmed.
 # With `enforceSchema` off, a file whose header differs fails the read instead of shifting columns.
-CSV = FileFormat(
+CSV = CsvFormat(
     "csv",
     read_options={"header": "true", "escape": '"', "multiLine": "true", "enforceSchema": "false"},
     write_options={

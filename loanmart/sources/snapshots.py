@@ -32,6 +32,8 @@ log = logging.getLogger(__name__)
 
 PARTITION = "snapshot"
 RECEIPT_FILE = "_receipt.json"
+# Enough for dates to seldom share a partition. This does not limit the number of writing tasks.
+_GATHER_PARTITIONS = 200
 
 
 class UnfinishedSnapshotError(RuntimeError):
@@ -84,7 +86,7 @@ def gather_by_snapshot(rows: DataFrame) -> DataFrame:
     Rebalancing splits a large snapshot over as many tasks as its size calls for. Rows read from a
     store lie together already and need no such shuffle.
     """
-    return rows.hint("rebalance", "snapshot_date")
+    return rows.hint("rebalance", _GATHER_PARTITIONS, "snapshot_date")
 
 
 class SnapshotStore:
@@ -191,22 +193,16 @@ class SnapshotStore:
             log.info("%s: %d rows in %s", self.layer.name, row_count, self.snapshot_path(day))
 
     def verify(self) -> None:
-        """Open every snapshot by itself, and fail if its files depart from the layer's schema."""
-        receipts = self.require_finished(self.dates())
-        file_format = self.layer.file_format
+        """Look into every snapshot's files, and fail if they depart from the layer's schema."""
+        promised = {day: r.schema for day, r in self.require_finished(self.dates()).items()}
 
         def verify_snapshot(day: date) -> None:
-            path, promised = self.snapshot_path(day), receipts[day].schema
-            require_columns(promised, self.layer.schema, path)
-            found = file_format.reader(self.spark).option("mergeSchema", "true").load(path).schema
-            # A CSV header has names but no types.
-            same_types = file_format is CSV or found.simpleString() == promised.simpleString()
-            if found.names != promised.names or not same_types:
-                raise SchemaError(
-                    f"{path} holds {found.simpleString()}, not {promised.simpleString()}"
-                )
-
-        in_parallel(self.spark, verify_snapshot, receipts)
+            path = self.snapshot_path(day)
+            require_columns(promised[day], self.layer.schema, path)
+            if departure := self.layer.file_format.departure(self.spark, path, promised[day]):
+                raise SchemaError(f"{path} holds {departure}, not {promised[day].simpleString()}")
+
+        in_parallel(self.spark, verify_snapshot, promised)
 
     def _load(self, dates: list[date], schema: StructType) -> DataFrame:
         require_columns(schema, self.layer.schema, self.snapshot_path(dates[0]))

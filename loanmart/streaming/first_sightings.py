@@ -17,14 +17,14 @@ from loanmart.operators.bronze import bronze_rows, on_dates
 from loanmart.operators.silver import silver_rows
 from loanmart.policy import CALENDAR, FINAL_MOB, STANDARD_LABEL, LabelDefinition
 from loanmart.schemas import DECLARED, LOAN_MONTH_KEY
-from loanmart.streaming.job import BatchLog, StreamJob
+from loanmart.streaming.job import LARGE_STATE, BatchLog, StreamJob
 
 
 class FirstSightings(StreamJob):
     """Appends the rows of an aggregate that has been filtered down to what is new."""
 
     output_mode = "update"
-    large_state = True
+    settings = LARGE_STATE
 
     def __init__(self, new_rows: DataFrame, path: str):
         super().__init__(new_rows, path)

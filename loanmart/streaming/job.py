@@ -1,6 +1,7 @@
 """What all streaming jobs share: a checkpoint, and output that a replayed batch cannot double."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql.types import DateType, LongType, StructType
 
 from loanmart.frames import empty_frame
 from loanmart.schemas import schema_of
-from loanmart.session import default_settings
+from loanmart.session import settings_applied
 from loanmart.sources.folders import Folder
 from loanmart.sources.formats import PARQUET, FileFormat
 from loanmart.sources.snapshots import PARTITION
@@ -17,14 +18,17 @@ from loanmart.sources.snapshots import PARTITION
 BATCH = "batch"
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
-# RocksDB keeps state off the heap. With a change log, a batch uploads only what it has changed.
-_LARGE_STATE_SETTINGS = {
+# For state that grows with the book. RocksDB keeps it off the heap, and with a change log a batch
+# uploads only what it has changed.
+LARGE_STATE = {
     f"{_STATE_STORE}.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
+# For state with a row per month or day. Every partition costs checkpoint files in every batch.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
 
 class BatchLog:
@@ -58,8 +62,7 @@ class BatchLog:
 
     def read(self, batch_id: int | None = None) -> DataFrame:
         """The rows of one batch, or of all."""
-        rows = self._numbered()
-        return (rows if batch_id is None else rows.where(F.col(BATCH) == batch_id)).drop(BATCH)
+        return self._numbered(batch_id).drop(BATCH)
 
     def latest(self, *keys: str) -> DataFrame:
         """For a log of updates: each key's row from the last batch that had one."""
@@ -67,11 +70,15 @@ class BatchLog:
         newest = self._numbered().groupBy(*keys).agg(F.max_by(values, BATCH).alias("values"))
         return newest.select(*keys, "values.*")
 
-    def _numbered(self) -> DataFrame:
+    def _numbered(self, batch_id: int | None = None) -> DataFrame:
         schema = StructType([*self._schema, *self._partitions])
-        if not self._folder.exists():
+        # One batch is picked by its folders, so that reading it does not list all earlier ones.
+        parent = f"{PARTITION}=*/" if self._by_snapshot else ""
+        folders = "" if batch_id is None else f"{parent}{BATCH}={batch_id}"
+        if not self._folder.holds(folders):
             return empty_frame(self._spark, schema).drop(PARTITION)
-        rows = self._format.reader(self._spark).schema(schema).load(self._folder.path)
+        reader = self._format.reader(self._spark).option("basePath", self._folder.path)
+        rows = reader.schema(schema).load(f"{self._folder.path}/{folders}")
         if self._by_snapshot:
             rows = rows.withColumn("snapshot_date", F.col(PARTITION)).drop(PARTITION)
         return rows
@@ -85,8 +92,8 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
-    # Whether the job's state grows with the number of loans.
-    large_state = False
+    # Where the job departs from the session. A query copies its settings as it starts.
+    settings: Mapping[str, str] = {}
 
     def __init__(self, rows: DataFrame, path: str):
         self.spark = rows.sparkSession
@@ -109,8 +116,7 @@ class StreamJob(ABC):
             .foreachBatch(self.store)
             .trigger(**trigger)
         )
-        # A query copies the session's settings as it starts.
-        with default_settings(self.spark, _LARGE_STATE_SETTINGS if self.large_state else {}):
+        with settings_applied(self.spark, self.settings):
             return writer.start()
 
     def catch_up(self) -> DataFrame:

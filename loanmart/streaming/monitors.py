@@ -11,7 +11,7 @@ from loanmart.operators.bronze import bronze_rows, on_dates
 from loanmart.operators.curves import bad_counts_by_mob, completed_loans
 from loanmart.operators.silver import silver_rows
 from loanmart.policy import BAD_DPD, CALENDAR, COMPLETED_BEFORE
-from loanmart.streaming.job import BatchLog, StreamJob
+from loanmart.streaming.job import LARGE_STATE, SMALL_STATE, BatchLog, StreamJob
 
 
 class RunningAggregate(StreamJob):
@@ -34,6 +34,8 @@ class RunningAggregate(StreamJob):
 class BadRateCurve(RunningAggregate):
     """The bad rate of completed loans by month on book."""
 
+    settings = SMALL_STATE
+
     def __init__(
         self,
         ledger: DataFrame,
@@ -52,7 +54,7 @@ class LoanStandings(RunningAggregate):
     All figures are minima and maxima, so repeats and the order of arrival cannot change them.
     """
 
-    large_state = True
+    settings = LARGE_STATE
 
     def __init__(self, ledger: DataFrame, path: str, min_dpd: int = BAD_DPD):
         day = F.col("snapshot_date")
@@ -75,6 +77,8 @@ class LoanStandings(RunningAggregate):
 class ArrivalMonitor(RunningAggregate):
     """The feed's volume, late rows and undated rows for each day of arrival."""
 
+    settings = SMALL_STATE
+
     def __init__(self, ledger: DataFrame, path: str):
         lag = F.datediff("arrival_day", "snapshot_date")
         days = (

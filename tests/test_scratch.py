@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from loanmart.session import default_settings
+from loanmart.session import settings_applied
 from loanmart.sources.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
 
 
@@ -26,8 +26,9 @@ def test_only_a_local_session_may_fall_back_on_its_own_disk():
         shared_folder(session_on("yarn"))
 
 
-def test_default_settings_yield_to_the_sessions_own_and_are_taken_back(spark):
+def test_settings_are_taken_back_even_after_a_failure(spark):
     names = ["spark.sql.shuffle.partitions", "spark.sql.pivotMaxValues"]
-    with default_settings(spark, dict.fromkeys(names, "3")):
-        assert [spark.conf.get(name) for name in names] == ["8", "3"]
+    with pytest.raises(LookupError), settings_applied(spark, dict.fromkeys(names, "3")):
+        assert [spark.conf.get(name) for name in names] == ["3", "3"]
+        raise LookupError
     assert [spark.conf.get(name, None) for name in names] == ["8", None]
