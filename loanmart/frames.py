@@ -1,6 +1,6 @@
 """Small helpers for building frames without starting Python workers."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from functools import reduce
 
@@ -9,9 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def column_named(name: str) -> Column:
+def column_named(rows: DataFrame, name: str) -> Column:
     """The column with exactly this name, which may hold dots or back-quotes."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return rows["`" + name.replace("`", "``") + "`"]
+
+
+def is_on(dates: Iterable[date]) -> Column:
+    """Whether `snapshot_date` is among `dates`. They compare as dates, whatever the time zone."""
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in dates)
+    return F.expr(f"snapshot_date IN ({listed})" if listed else "false")
 
 
 def per_snapshot(values: Mapping[date, int]) -> Column:

@@ -1,4 +1,7 @@
-"""Reading ledger text as typed values. Unreadable text gives null and never fails a run."""
+"""Reading ledger text as typed values. Unreadable text gives null and never fails a run.
+
+As in all of Spark's casts, white space and control characters around a value are ignored.
+"""
 
 from string import ascii_lowercase, ascii_uppercase
 
@@ -20,7 +23,7 @@ def ascii_lower(text: Column) -> Column:
 
 
 def parse_date(text: Column) -> Column:
-    """A ledger date: year-month-day, with outer white space and any time of day ignored."""
+    """A ledger date: year-month-day, with any time of day ignored."""
     return F.try_to_date(text)
 
 

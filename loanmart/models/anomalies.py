@@ -10,9 +10,9 @@ low, whereas a misplaced decimal point or swapped columns break several relation
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanmart.functions.months import months_apart
 from loanmart.models.cases import clamped
 from loanmart.operators.loan_months import month_before, whole_loan
+from loanmart.policy import MONEY_TOLERANCE
 from loanmart.sources.scratch import materialize
 
 # Bins double in width away from 0, up to this many on either side. That bounds the model.
@@ -31,6 +31,10 @@ def relations() -> dict[str, Column]:
     installment = F.try_divide(usual_amount, usual_tenure)
     scheduled = F.when(mob.between(1, usual_tenure), installment).otherwise(0.0)
     not_yet_due = installment * F.greatest(usual_tenure - mob, F.lit(0.0))
+    months_since_start = F.floor(F.months_between("snapshot_date", "loan_start_date"))
+    owed_before = F.col("owed_before")
+    paid_off = paid >= owed_before - MONEY_TOLERANCE
+    scheduled_balance = F.when(paid_off, 0.0).otherwise(overdue + not_yet_due)
 
     def in_installments(money: Column) -> Column:
         return F.try_divide(money, installment)
@@ -42,12 +46,13 @@ def relations() -> dict[str, Column]:
     return {
         "loan_amt_against_usual": in_installments(amount - usual_amount),
         "tenure_against_usual": tenure - usual_tenure,
-        "mob_against_start_date": mob - months_apart("snapshot_date", "loan_start_date"),
+        "start_date_missing": F.isnull("loan_start_date").cast("double"),
+        "mob_against_start_date": mob - months_since_start,
         "due_against_schedule": in_installments(due - scheduled),
-        "paid_beyond_owed": beyond(paid, due + F.col("previous.overdue_amt")),
+        "paid_beyond_owed": beyond(paid, owed_before),
         "overdue_beyond_billed": beyond(overdue, usual_amount - not_yet_due),
-        "balance_against_schedule": in_installments(balance - overdue - not_yet_due),
-        "balance_against_payment": in_installments(balance + paid - F.col("previous.balance")),
+        "balance_against_schedule": in_installments(balance - scheduled_balance),
+        "balance_against_payment": in_installments(balance + paid - owed_before),
     }
 
 
@@ -57,7 +62,7 @@ def binned_relations(months: DataFrame) -> DataFrame:
         {
             "usual_amount": F.median("loan_amt").over(whole_loan()),
             "usual_tenure": F.median("tenure").over(whole_loan()),
-            "previous": month_before(F.struct("balance", "overdue_amt")),
+            "owed_before": month_before("balance"),
         }
     )
     return described.select(*_IDENTITY, *[_bin(v).alias(name) for name, v in relations().items()])

@@ -6,8 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanmart.frames import column_named
-from loanmart.functions.parsing import empty_as_null, parse_date
+from loanmart.frames import is_on
+from loanmart.functions.parsing import parse_date
 from loanmart.schemas import DECLARED, SchemaError
 
 
@@ -19,15 +19,9 @@ def source_text(source: DataFrame) -> DataFrame:
     lowered = [name.lower() for name in source.columns]
     if faults := [name for name in DECLARED if lowered.count(name) != 1]:
         raise SchemaError(f"the source must have exactly one column each for {', '.join(faults)}")
-    columns = []
-    for name, data_type in source.dtypes:
-        value = column_named(name)
-        if name.lower() in DECLARED:
-            value = empty_as_null(value.cast("string")).alias(name.lower())
-        elif data_type == "string":
-            value = empty_as_null(value).alias(name)
-        columns.append(value)
-    return source.select(*columns)
+    named = source.toDF(*[n.lower() if n.lower() in DECLARED else n for n in source.columns])
+    typed = [name for name, kind in named.dtypes if name in DECLARED and kind != "string"]
+    return named.withColumns({name: named[name].cast("string") for name in typed}).replace("", None)
 
 
 def bronze_rows(source: DataFrame) -> DataFrame:
@@ -36,5 +30,5 @@ def bronze_rows(source: DataFrame) -> DataFrame:
 
 
 def on_dates(rows: DataFrame, dates: Iterable[date]) -> DataFrame:
-    """The rows of the given snapshots. Dates are compared as dates, so time zones play no part."""
-    return rows.where(F.col("snapshot_date").isin(list(dates)))
+    """The rows of the given snapshots."""
+    return rows.where(is_on(dates))

@@ -45,17 +45,17 @@ def customer_groups(source: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Name the `component` of each `node` that edges `(a, b)` join to another node.
 
-    A component is named after one of its nodes. The method is randomised contraction (Bögeholz,
-    Brand and Todor, "In-database connected component analysis", 2020): each node merges into the
-    neighbour with the least hash. That shrinks the graph by a constant factor, so a chain of any
-    length is gone in a logarithmic number of passes.
+    A component is named after one of its nodes. The method is local contraction (Łącki, Mirrokni
+    and Włodarczyk, "Connected components at scale via local contractions", 2018): each node merges
+    into the one with the least hash within two steps. A hub takes in all its neighbours in one
+    pass, and a chain of any length is gone in a logarithmic number of passes.
 
     Joins here are between stored tables, so adaptive execution splits the edges of a hub.
     """
     edges = materialize(_simple(edges))
     merges = []
     while not edges.isEmpty():
-        merged_into = materialize(_least_neighbours(edges, seed=len(merges)))
+        merged_into = materialize(_least_nearby(edges, seed=len(merges)))
         merges.append(merged_into)
         edges = materialize(_simple(_renamed(_renamed(edges, "a", merged_into), "b", merged_into)))
     if not merges:
@@ -72,13 +72,15 @@ def _simple(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
 
 
-def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """For each `node`, the `component` it joins: itself or a neighbour, whichever hashes lowest."""
+def _least_nearby(edges: DataFrame, seed: int) -> DataFrame:
+    """For each `node`, the `component` it joins: whichever node within two steps hashes lowest."""
     a, b = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in "ab")
+    arcs = edges.union(edges.select("b", "a"))
+    one_step = materialize(arcs.groupBy("b").agg(F.min(F.least(a, b)).alias("lowest")))
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("lower_end"))
-        .groupBy("node")
-        .agg(F.min("lower_end").id.alias("component"))
+        arcs.join(one_step, "b")
+        .groupBy(F.col("a").alias("node"))
+        .agg(F.min("lowest").id.alias("component"))
     )
 
 

@@ -22,7 +22,7 @@ def typed_rows(bronze: DataFrame, extra_types: Mapping[str, DataType] | None = N
     wanted = {**(extra_types or {}), **DECLARED_TYPES}
     return bronze.withColumns(
         {
-            field.name: parse_as(column_named(field.name), wanted[field.name])
+            field.name: parse_as(column_named(bronze, field.name), wanted[field.name])
             for field in bronze.schema
             if field.name in wanted and field.dataType != wanted[field.name]
         }

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, FloatType, IntegerType
 
-from loanmart.frames import frame_of_values
+from loanmart.frames import frame_of_values, is_on
 from loanmart.functions.aggregates import names_where, sum_if
 from loanmart.functions.arrears import exact_missed_count, is_bad
 from loanmart.functions.months import months_before
@@ -79,7 +79,7 @@ def row_fates(
     fate = (
         F.when(day.isNull(), "no_date")
         .when(~day.between(min(dates), max(dates)), "out_of_range")
-        .when(~day.isin(list(dates)), "off_calendar")
+        .when(~is_on(dates), "off_calendar")
         .when(F.col("mob") != definition.at_mob, "silver_only")
         .when(is_bad(definition.min_dpd), "label_bad")
         .otherwise("label_good")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from loanmart.dates import Dates, as_dates
 from loanmart.frames import empty_frame
@@ -60,7 +61,9 @@ class LabelSets:
             return empty_frame(self.spark, GOLD.schema)
         for store in stores:
             store.require_finished(store.dates())
-        rows = GOLD.file_format.reader(self.spark).schema(GOLD.schema).load(self._folder.path)
+        levels = [StructField(level, GOLD.schema[n].dataType) for level, n in _FOLDERS.items()]
+        reader = GOLD.file_format.reader(self.spark).schema(StructType([*GOLD.schema, *levels]))
+        rows = reader.load(self._folder.path)
         from_folders = {name: F.col(folder) for folder, name in _FOLDERS.items()}
         return rows.withColumns(from_folders).drop(*_FOLDERS)
 

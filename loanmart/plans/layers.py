@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from loanmart.dates import Dates, as_dates
+from loanmart.frames import is_on
 from loanmart.operators.bronze import bronze_rows
 from loanmart.operators.labels import label_rows
 from loanmart.operators.silver import silver_rows
@@ -47,11 +48,11 @@ def build_bronze(
     dates = as_dates(dates)
     if not dates:
         return BuildReport(bronze, {}, {})
-    day = F.col("snapshot_date")
+    is_undated = F.isnull("snapshot_date")
     # Undated rows go along as far as the writing stage, where a retry cannot count them twice.
-    gathered = gather_by_snapshot(bronze_rows(source).where(day.isNull() | day.isin(dates)))
+    gathered = gather_by_snapshot(bronze_rows(source).where(is_undated | is_on(dates)))
     undated = Observation()
-    rows = gathered.observe(undated, F.count_if(day.isNull()).alias("rows"))
+    rows = gathered.observe(undated, F.count_if(is_undated).alias("rows"))
     written = bronze.replace(rows, dates, attempt=attempt)
     undated_rows = undated.get["rows"]
     log.info("%d source rows have no readable snapshot date", undated_rows)

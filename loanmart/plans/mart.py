@@ -164,7 +164,7 @@ def run_mart(
 def _fingerprints(rows: DataFrame, by_content: bool) -> dict[date, tuple]:
     """Each snapshot's row count and the sum of its rows' hashes, which no order of rows changes."""
     names = rows.columns if by_content else {"snapshot_date", "received_at"} & set(rows.columns)
-    columns = [column_named(name) for name in sorted(names)]
+    columns = [column_named(rows, name) for name in sorted(names)]
     # The hash skips nulls, so it is also told where they are.
     row_hash = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(20)")
     summary = rows.groupBy("snapshot_date").agg(F.count("*"), F.sum(row_hash))

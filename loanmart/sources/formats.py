@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSessio
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loanmart.session import in_parallel
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -28,27 +30,32 @@ class FileFormat:
         writer = self.writer(rows).partitionBy(*partition_by)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(path)
 
-    def departure(self, spark: SparkSession, path: str, schema: StructType) -> str | None:
-        """The columns of the files in a folder if they differ from `schema`; else None."""
-        found = self.reader(spark).option("mergeSchema", "true").load(path).schema.simpleString()
-        return None if found == schema.simpleString() else found
+    def misfits(self, spark: SparkSession, folders: list[str], schema: StructType) -> list[str]:
+        """Where the files in `folders` have other columns than `schema`; empty if nowhere."""
+
+        def fits(folder: str) -> bool:
+            found = self.reader(spark).option("mergeSchema", "true").load(folder).schema
+            return found.simpleString() == schema.simpleString()
+
+        fitting = in_parallel(spark, fits, folders)
+        return [folder for folder, fit in zip(folders, fitting) if not fit]
 
 
 class CsvFormat(FileFormat):
     """CSV, whose files tell their columns only by the names in their first line."""
 
-    def departure(self, spark: SparkSession, path: str, schema: StructType) -> str | None:
-        headers = (
-            spark.read.text(path)
+    def misfits(self, spark: SparkSession, folders: list[str], schema: StructType) -> list[str]:
+        file_by_header = (
+            spark.read.text(folders)
             .where("_metadata.file_block_start = 0")
-            .groupBy("_metadata.file_name")
+            .groupBy("_metadata.file_path")
             .agg(F.first("value").alias("header"))
+            .groupBy("header")
+            .agg(F.min("file_path"))
         )
-        # If the least and the greatest header are right, all are.
-        for header in headers.agg(F.min("header"), F.max("header")).first():
-            if next(csv.reader([header or ""])) != schema.names:
-                return f"the header {header!r}"
-        return None
+        # One writer gives one header, so if there are several, two are enough to show a wrong one.
+        examples = file_by_header.take(2)
+        return [file for header, file in examples if next(csv.reader([header])) != schema.names]
 
 
 # RFC 4180: quotes are doubled, and a quoted value may span lines. Values are never trimmed.

@@ -22,7 +22,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from loanmart import schemas
 from loanmart.dates import Dates, as_dates
-from loanmart.frames import empty_frame, stack
+from loanmart.frames import empty_frame, is_on, stack
 from loanmart.schemas import SchemaError, require_columns
 from loanmart.session import in_parallel
 from loanmart.sources.folders import Folder
@@ -135,10 +135,7 @@ class SnapshotStore:
         """`read` for a caller that has the receipts at hand. A column that some lack is null."""
         if not receipts:
             return empty_frame(self.spark, self.layer.schema)
-        alike = defaultdict(list)
-        for day, receipt in receipts.items():
-            alike[receipt.schema_json].append(day)
-        return stack([self._load(days, receipts[days[0]].schema) for days in alike.values()])
+        return stack([self._load(*group) for group in self._by_schema(receipts)])
 
     def replace(
         self,
@@ -156,13 +153,12 @@ class SnapshotStore:
         require_columns(rows.schema, self.layer.schema, f"input for {self.layer.name}")
         if not dates:
             return {}
-        day = F.col("snapshot_date")
         # Observed in the stage that writes, where a task that is run again counts only once.
         written = Observation()
-        counted = rows.where(day.isin(dates)).observe(
+        counted = rows.where(is_on(dates)).observe(
             written, *[F.expr(f"count_if(snapshot_date = DATE '{d}') AS `{d}`") for d in dates]
         )
-        filed = counted.withColumn(PARTITION, day)
+        filed = counted.withColumn(PARTITION, F.col("snapshot_date"))
         ordered = filed.sortWithinPartitions(PARTITION, *self.layer.sorted_by)
         self.layer.file_format.write_partitions(ordered, self.path, [PARTITION])
         counts = written.get
@@ -194,21 +190,23 @@ class SnapshotStore:
 
     def verify(self) -> None:
         """Look into every snapshot's files, and fail if they depart from the layer's schema."""
-        promised = {day: r.schema for day, r in self.require_finished(self.dates()).items()}
-
-        def verify_snapshot(day: date) -> None:
-            path = self.snapshot_path(day)
-            require_columns(promised[day], self.layer.schema, path)
-            if departure := self.layer.file_format.departure(self.spark, path, promised[day]):
-                raise SchemaError(f"{path} holds {departure}, not {promised[day].simpleString()}")
+        for folders, schema in self._by_schema(self.require_finished(self.dates())):
+            if misfits := self.layer.file_format.misfits(self.spark, folders, schema):
+                raise SchemaError(f"{', '.join(misfits)} must hold {schema.simpleString()}")
 
-        in_parallel(self.spark, verify_snapshot, promised)
+    def _by_schema(self, receipts: Mapping[date, Receipt]) -> list[tuple[list[str], StructType]]:
+        """The snapshots' folders in groups that share their columns, which must suit the layer."""
+        groups = defaultdict(list)
+        for day, receipt in receipts.items():
+            groups[receipt.schema].append(self.snapshot_path(day))
+        for schema, folders in groups.items():
+            require_columns(schema, self.layer.schema, folders[0])
+        return [(folders, schema) for schema, folders in groups.items()]
 
-    def _load(self, dates: list[date], schema: StructType) -> DataFrame:
-        require_columns(schema, self.layer.schema, self.snapshot_path(dates[0]))
+    def _load(self, folders: list[str], schema: StructType) -> DataFrame:
         with_partition = StructType([*schema, StructField(PARTITION, DateType())])
         reader = self.layer.file_format.reader(self.spark).option("basePath", self.path)
-        rows = reader.schema(with_partition).load([self.snapshot_path(day) for day in dates])
+        rows = reader.schema(with_partition).load(folders)
         return rows.withColumn("snapshot_date", F.col(PARTITION)).drop(PARTITION)
 
     def _read_receipt(self, day: date) -> Receipt | None:

@@ -8,7 +8,10 @@ from random import Random
 from loanmart.schemas import DECLARED
 from tests.rows import HEADER, correction, delivery, loan
 
-_IDS = [None, "", " ", "007", "7", "l1", "L1 ", "é", "é", "～", "\U0001d49c", 'a,"b"']
+_IDS = [
+    *[None, "", " ", "007", "7", "l1", "L1 "],
+    *["\u00e9", "e\u0301", "\uff5e", "\U0001d49c", 'a,"b"'],
+]
 _DATES = [
     *[None, "", " ", "unknown", "01/07/2023", "2023-02-30", "2023-13-01", "2023-07-01x"],
     *["2023-7-1", "2023-09", "2024", "2023-07-01 00:00:00", "2023-08-01T23:59", "\t2024-12-01 "],
@@ -26,7 +29,7 @@ ODD_VALUES = {
 ODD_REMARKS = [
     *["", " ", " padded ", "a,b", '"', '""', '"quoted"', 'say "hi", twice', "\\", '\\"', "end\\"],
     *["two\nlines", "two\r\nlines", "lone\rreturn", "\n", "\r\n", "#hash", "null", "\t"],
-    *["﻿mark", "支払い \U0001f4b8", "next\u0085line ", HEADER, "x" * 70_000],
+    *["\ufeffmark", "\u652f\u6255\u3044 \U0001f4b8", "next\u0085line\u2028", HEADER, "x" * 70_000],
 ]
 
 
@@ -85,7 +88,7 @@ def _corrections(random: Random, ledger: list[dict]) -> list[dict]:
 def _files(random: Random, ledger: list[dict]) -> list[dict]:
     record = "L1,C1,2023-01-01,10,6,1000,100,100,0,400,2023-07-01"
     texts = [
-        *["", "﻿", " \n\n  ", HEADER, f"﻿\n  \r\n{HEADER.upper()}\r\n\r\n{record}\r\n"],
+        *["", "\ufeff", " \n\n  ", HEADER, f"\ufeff\n  \r\n{HEADER.upper()}\r\n\r\n{record}\r\n"],
         f"{HEADER}\n{record}\n{HEADER}\nL2,C2\n{record},surplus\n,,,,,,,,,,\n\t\n",
         f'{HEADER}\nsay "hi",back\\,2023,1,2147483648,1e3,NaN, 5,"",+7,"2023-7-1"',
         f"{HEADER},branch,BRANCH,,Late_Fee\n{record},first,second,,NaN\n{record},,,, 2.5",

@@ -38,7 +38,7 @@ def test_whatever_a_csv_writer_writes_is_read_back_by_its_own_header(spark):
         )
         writer.writeheader()
         for _ in range(10):
-            fields = ["".join(random.choices('a",\\ \t ', k=n % 4)) for n in range(11)]
+            fields = ["".join(random.choices('a",\\ \t\u2028', k=n % 4)) for n in range(11)]
             writer.writerow(dict(zip(DECLARED, fields)))
             written[tuple(fields)] += 1
         texts.append(text.getvalue())
@@ -55,7 +55,7 @@ def test_a_faulty_file_is_described_and_stops_no_other(spark):
     report = validation_report(
         files(
             spark,
-            f"﻿\n  \r\n{HEADER.upper()}",
+            f"\ufeff\n  \r\n{HEADER.upper()}",
             "",
             f'{HEADER.replace("balance", "Tenure")},"Late, Fee",\n{RECORD},1,\n\n{RECORD}',
             f'{HEADER}\n"never closed,{RECORD}',

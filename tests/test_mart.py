@@ -14,9 +14,10 @@ from loanmart.plans.label_sets import LabelSets
 from loanmart.plans.quarantine import screen_source
 from loanmart.plans.reconciliation import reconcile
 from loanmart.plans.requests import serve_requests
+from loanmart.queries.mart import layer_gzip_export
 from loanmart.schemas import DECLARED, DEFINITION_SCHEMA, REQUEST_SCHEMA, SchemaError
 from loanmart.sources.snapshots import UnfinishedSnapshotError
-from tests.comparison import files_below, values
+from tests.comparison import files_below, run_sql, values
 from tests.rows import HEADER, frame, ledger_row
 
 DATES = JUNE, JULY, AUGUST = [date(2023, month, 1) for month in (6, 7, 8)]
@@ -77,7 +78,8 @@ def test_a_csv_export_is_read_by_the_names_in_its_header(spark, tmp_path):
     row = ledger_row("007", overdue_amt=100) | {"a.b": "kept"}
     names = ["a.b", *reversed(DECLARED)]
     header = ",".join(names).replace("customer_id", "Customer_ID")
-    (tmp_path / "export.csv").write_text(f"{header}\r\n{','.join(row[n] for n in names)}\r\n")
+    record = ",".join(row[name] for name in names)
+    (tmp_path / "export.csv").write_text(f"{header}\r\n{record}\r\n", encoding="utf-8-sig")
     mart = run_mart(spark, tmp_path / "export.csv", tmp_path / "mart", "2023-07-20", "2023-07-21")
     assert mart.gold.read().collect() == [("007", "C1", 1, "30dpd_6mob", JULY)]
     assert mart.silver.read().first()["a.b"] == "kept"
@@ -199,6 +201,18 @@ def test_an_export_is_a_gzip_copy_that_is_made_once(mart, tmp_path):
         export_gzip(mart.silver, mart.silver.path)
 
 
+def test_the_packing_list_of_both_layers_agrees_with_the_ledger(spark, data_dirs):
+    sql = """
+        SELECT 'silver', snapshot_date, count(*), count(*) FILTER (bad) FROM silver GROUP BY ALL
+        UNION ALL
+        SELECT 'gold', snapshot_date, count(*), count(*) FILTER (label = 1) FROM labels GROUP BY ALL
+    """
+    expected = [tuple(row.values()) for row in run_sql(sql, data_dirs["odd"])]
+    listed = layer_gzip_export(spark, data_dirs["odd"]).collect()
+    assert sorted(row[:4] for row in listed) == sorted(expected)
+    assert all(row.byte_count > 0 for row in listed)
+
+
 def test_reconciliation_tells_which_layer_is_short(mart, source):
     assert reconcile(source, mart, DATES).balances
     mart.gold.replace(mart.gold.read(JUNE), JULY)

@@ -198,11 +198,14 @@ def test_paths_that_end_alike_still_fill_the_clusters(spark, tmp_path, path_coun
     assert len({(tuple(row.missed_path), row.cluster_no) for row in loans}) == path_count
 
 
-def test_planted_booking_errors_outrank_ordinary_arrears(spark, tmp_path):
+def test_planted_booking_errors_outrank_ordinary_arrears_and_early_repayment(spark, tmp_path):
     random = Random(0)
     histories = [PAID_UP, PAID_UP, [0, 0, 1, 2, 3, 4, 5, 6, 7, 8, 9], [0, 1, 2, 0, 0, 1, 1, 0]]
     rows = [row for n in range(100) for row in loan(f"L{n}", random.choice(histories))]
-    # Booking errors made up for the test. Each is a readable number that no type check refuses.
+    rows += loan("mid-month start", PAID_UP, loan_start_date="2022-12-20")
+    rows += loan("paid off early", PAID_UP[:4])
+    rows[-1] |= {"paid_amt": "800", "balance": "0"}
+    # Booking errors made up for the test. Each is a readable value that no type check refuses.
     errors = {
         "decimal point": {"due_amt": "10000"},
         "swapped columns": {"overdue_amt": "500", "balance": "0"},

@@ -98,6 +98,11 @@ def test_numbers_are_filled_and_dates_and_text_are_not(spark):
     assert tuple(row) == ("007", None, None, 0, 0.0, 0, 0.0)
 
 
+def test_a_source_that_is_typed_already_gives_the_same_silver_rows(spark):
+    bronze = bronze_rows(frame(spark, [ledger_row(due_amt=1.14, overdue_amt=3.42, tenure=None)]))
+    assert values(silver_rows(bronze_rows(typed_rows(bronze)))) == values(silver_rows(bronze))
+
+
 def test_declared_columns_must_each_be_there_once(spark):
     source = frame(spark, [ledger_row()])
     with pytest.raises(SchemaError, match="due_amt"):
