@@ -6,6 +6,7 @@ from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from loanmart.dates import as_date, month_starts
@@ -49,7 +50,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("loanmart").setLevel(logging.INFO if args.verbose else logging.WARNING)
     try:
         return args.command(args) or 0
-    except (SchemaError, UnfinishedSnapshotError) as error:
+    except (AnalysisException, SchemaError, UnfinishedSnapshotError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 

@@ -1,6 +1,7 @@
 """Forecasting in month 6 how much a loan will have overdue at its final installment."""
 
 import logging
+import math
 from dataclasses import dataclass
 from datetime import date
 
@@ -42,8 +43,7 @@ def forecast_inputs() -> dict[str, Column]:
         .otherwise("stopped")
     )
     installments_left = clamped("tenure", FORECAST_MOB, FINAL_MOB) - FORECAST_MOB
-    overdue = F.greatest(F.col("overdue_amt").cast("double"), F.lit(0.0))
-    upcoming = F.greatest(F.col("due_amt").cast("double"), F.lit(0.0)) * installments_left
+    overdue, upcoming = _owed("overdue_amt"), _owed("due_amt") * installments_left
     return {"overdue": overdue} | {
         f"upcoming_if_{name}": F.when(standing == name, upcoming).otherwise(0.0)
         for name in ("clean", "recovered", "paying", "slipping", "stopped")
@@ -70,7 +70,7 @@ def forecast_overdue(
         )
     )
     stored_inputs = {name: F.col(name) for name in inputs}
-    training = cases.where("is_training")
+    training = cases.where(F.col("is_training") & (F.abs(actual) < math.inf))
     training_mean = training.agg(F.avg(actual)).first()[0]
     predicted = F.lit(None).cast("double")
     if training_mean is not None:
@@ -100,3 +100,9 @@ def forecast_overdue(
         "loan_id", "snapshot_date", "is_training", actual, predicted.alias("predicted_overdue")
     )
     return OverdueForecast(forecasts, held_out)
+
+
+def _owed(name: str) -> Column:
+    """The amount, or 0 where it is negative or infinite and thus a booking error."""
+    amount = F.col(name).cast("double")
+    return F.when((amount > 0) & (amount < math.inf), amount).otherwise(0.0)

@@ -84,6 +84,7 @@ def settling(silver: DataFrame, definition: LabelDefinition = STANDARD_LABEL) ->
     """
     label = F.when(F.col("mob") == definition.at_mob, bad_flag(definition.min_dpd)).alias("label")
     received, *tie_breaks = ranking_through(["mob"])
+    # The first report is the earliest row, with ties settled just as for the final one.
     earliness = (F.col("snapshot_date").cast("timestamp_ntz") - F.col(received)).alias("earliness")
     wait = F.datediff(F.col("final.received_at").cast("date"), "snapshot_date")
     overturned = ~F.col("first.label").eqNullSafe(F.col("final.label"))

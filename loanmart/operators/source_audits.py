@@ -76,9 +76,10 @@ def row_fates(
 ) -> DataFrame:
     """Source rows and loans counted by why they were left out, or by how far they got."""
     day = F.col("snapshot_date")
+    in_range = day.between(min(dates), max(dates)) if dates else F.lit(False)
     fate = (
         F.when(day.isNull(), "no_date")
-        .when(~day.between(min(dates), max(dates)), "out_of_range")
+        .when(~in_range, "out_of_range")
         .when(~is_on(dates), "off_calendar")
         .when(F.col("mob") != definition.at_mob, "silver_only")
         .when(is_bad(definition.min_dpd), "label_bad")

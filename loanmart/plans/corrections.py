@@ -14,14 +14,16 @@ from loanmart.operators.corrections import (
     apply_label_changes,
     label_changes,
     newest_corrections,
+    uncorrected,
     unusable_corrections,
     usable_corrections,
     version_history,
 )
+from loanmart.operators.loan_months import loan_months
 from loanmart.policy import CALENDAR, STANDARD_LABEL, LabelDefinition
 from loanmart.sources.scratch import materialize
 from loanmart.sources.set_aside import SetAside, set_aside
-from loanmart.sources.snapshots import SnapshotStore, gather_by_snapshot
+from loanmart.sources.snapshots import CORRECTED, SnapshotStore, gather_by_snapshot
 
 log = logging.getLogger(__name__)
 
@@ -34,12 +36,21 @@ class MergeReport:
     unusable: SetAside
 
 
+def store_loan_months(silver: DataFrame, path: str, dates: Dates = CALENDAR) -> SnapshotStore:
+    """Write the loan-months of `dates`, as yet uncorrected, to the table that merges work on."""
+    dates, table = as_dates(dates), SnapshotStore(silver.sparkSession, path, CORRECTED)
+    months = loan_months(on_dates(silver, dates))
+    table.replace(gather_by_snapshot(uncorrected(months)), dates)
+    return table
+
+
 def merge_corrections(feed: DataFrame, table: SnapshotStore) -> MergeReport:
     """Merge the feed into a stored table of corrected loan-months.
 
     `feed` is the whole feed so far, because a correction outranks whatever the table holds. Each
     snapshot's receipt notes the corrections that it has taken, so merging again rewrites only the
-    snapshots that have new ones.
+    snapshots that have new ones. Should a stop leave a snapshot unfinished, store that date anew
+    and merge again.
     """
     dates = table.dates()
     newest = materialize(newest_corrections(usable_corrections(feed, dates)))

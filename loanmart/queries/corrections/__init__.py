@@ -2,18 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanmart.operators.corrections import uncorrected
 from loanmart.operators.labels import label_rows
-from loanmart.plans.corrections import merge_corrections, upsert_labels, write_history
-from loanmart.queries.inputs import read_months, stored
+from loanmart.plans.corrections import (
+    merge_corrections,
+    store_loan_months,
+    upsert_labels,
+    write_history,
+)
+from loanmart.queries.inputs import read_months, read_silver, stored
 from loanmart.sources.scratch import scratch_folder
-from loanmart.sources.snapshots import CORRECTED, GOLD
+from loanmart.sources.snapshots import GOLD
 from loanmart.sources.tables import CORRECTIONS
 
 
 def silver_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of loan-months after the feed has been merged into it."""
-    table = stored(uncorrected(read_months(spark, data_dir)), CORRECTED)
+    table = store_loan_months(read_silver(spark, data_dir), scratch_folder(spark))
     merge_corrections(CORRECTIONS.read(spark, data_dir), table)
     return table.read()
 

@@ -59,10 +59,17 @@ class CsvFormat(FileFormat):
 
 
 # RFC 4180: quotes are doubled, and a quoted value may span lines. Values are never trimmed.
-# With `enforceSchema` off, a file whose header differs fails the read instead of shifting columns.
 CSV = CsvFormat(
     "csv",
-    read_options={"header": "true", "escape": '"', "multiLine": "true", "enforceSchema": "false"},
+    read_options={
+        "header": "true",
+        "escape": '"',
+        "multiLine": "true",
+        # By default this is NUL, which the reader then drops from quoted values.
+        "charToEscapeQuoteEscaping": '"',
+        # A file whose header differs fails the read instead of shifting columns.
+        "enforceSchema": "false",
+    },
     write_options={
         "header": "true",
         "escape": '"',

@@ -151,6 +151,8 @@ class SnapshotStore:
         """
         dates = as_dates(dates)
         require_columns(rows.schema, self.layer.schema, f"input for {self.layer.name}")
+        if PARTITION in map(str.lower, rows.columns):
+            raise SchemaError(f"the column name {PARTITION} is kept for the partition folders")
         if not dates:
             return {}
         # Observed in the stage that writes, where a task that is run again counts only once.

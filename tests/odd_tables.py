@@ -28,7 +28,7 @@ ODD_VALUES = {
 }
 ODD_REMARKS = [
     *["", " ", " padded ", "a,b", '"', '""', '"quoted"', 'say "hi", twice', "\\", '\\"', "end\\"],
-    *["two\nlines", "two\r\nlines", "lone\rreturn", "\n", "\r\n", "#hash", "null", "\t"],
+    *["two\nlines", "two\r\nlines", "lone\rreturn", "\n", "\r\n", "#hash", "null", "\t", '\0,"\0'],
     *["\ufeffmark", "\u652f\u6255\u3044 \U0001f4b8", "next\u0085line\u2028", HEADER, "x" * 70_000],
 ]
 

@@ -65,12 +65,25 @@ def test_deliveries_are_screened_and_loaded(loanmart, source, mart, tmp_path):
     assert "0 rejected files" in printed
 
 
-def test_mistakes_end_in_a_message_and_not_a_traceback(spark, mart, capsys):
-    for day, status, message in [("2023-02-30", 2, "not a real day"), ("2023-2-1", 1, "finished")]:
-        with pytest.raises(SystemExit) as ending:
-            main(["silver", *mart, "--date", day])
-        assert ending.value.code == status
-        assert message in capsys.readouterr().err
+@pytest.mark.parametrize(
+    ("command", "status", "message"),
+    [
+        ("silver --date 2023-02-30", 2, "not a real day"),
+        ("silver --date 2023-02-01", 1, "has no finished 2023-02-01"),
+        ("run --source missing.csv --date 2023-02-01", 1, "does not exist"),
+    ],
+)
+def test_mistakes_end_in_a_message(spark, mart, capsys, command, status, message):
+    with pytest.raises(SystemExit) as ending:
+        main([*command.split(), *mart])
+    assert ending.value.code == status
+    assert message in capsys.readouterr().err
+
+
+def test_a_reversed_range_has_no_snapshots(loanmart, source, mart):
+    arguments = [*source, *mart, "--months", "2023-07-01", "2023-06-01"]
+    assert loanmart("run", *arguments).count("nothing to do") == 3
+    assert "|out_of_range|3|" in loanmart("reconcile", *arguments).replace(" ", "")
 
 
 def test_queries_and_streams_run_by_name(spark, loanmart, data_dirs, tmp_path):

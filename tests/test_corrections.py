@@ -5,13 +5,16 @@ from datetime import date, datetime
 import pytest
 
 from loanmart import GOLD, SnapshotStore
-from loanmart.operators.corrections import uncorrected
 from loanmart.operators.labels import label_rows
-from loanmart.plans.corrections import merge_corrections, upsert_labels, write_history
+from loanmart.plans.corrections import (
+    merge_corrections,
+    store_loan_months,
+    upsert_labels,
+    write_history,
+)
 from loanmart.schemas import CORRECTION_SCHEMA
-from loanmart.sources.snapshots import CORRECTED
 from tests.comparison import files_below, values
-from tests.rows import correction, frame, ledger_row, months_of
+from tests.rows import correction, frame, ledger_row, months_of, silver_of
 
 DATES = JUNE, JULY, AUGUST = [date(2023, month, 1) for month in (6, 7, 8)]
 LEDGER = [
@@ -43,9 +46,7 @@ def feed(spark):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    store = SnapshotStore(spark, tmp_path / "months", CORRECTED)
-    store.replace(uncorrected(months_of(spark, LEDGER)), DATES)
-    return store
+    return store_loan_months(silver_of(spark, LEDGER), tmp_path / "months", DATES)
 
 
 def test_the_newest_correction_replaces_or_removes_its_row(spark, feed, table):

@@ -154,6 +154,13 @@ def test_a_book_without_bad_loans_gives_no_default_model_and_forecasts_nothing(s
     assert [row.predicted_overdue for row in forecasts.collect()] == [0.0, 0.0]
 
 
+def test_infinite_amounts_leave_the_forecasts_finite(spark, tmp_path):
+    rows = loan("sound", PAID_UP) + loan("late", range(11))
+    rows += loan("garbled", PAID_UP, due_amt="Infinity", overdue_amt="Infinity")
+    forecasts = forecast_overdue(months_of(spark, rows), tmp_path).forecasts.toPandas()
+    assert np.isfinite(forecasts.predicted_overdue).tolist() == [True] * 3
+
+
 def test_without_training_cases_the_forecast_is_null(spark, tmp_path):
     result = forecast_overdue(months_of(spark, loan("new", PAID_UP, date(2024, 1, 1))), tmp_path)
     assert result.forecasts.collect() == [("new", date(2024, 7, 1), False, 0.0, None)]

@@ -96,6 +96,12 @@ def test_rows_without_the_layers_columns_are_refused(spark, tmp_path):
         SnapshotStore(spark, tmp_path, GOLD).replace(silver_of(spark, [ledger_row()]), JULY)
 
 
+def test_a_column_named_like_the_folders_is_refused_and_not_overwritten(spark, tmp_path):
+    rows = silver_of(spark, [ledger_row()]).withColumn("Snapshot", F.lit("nightly"))
+    with pytest.raises(SchemaError, match="partition folders"):
+        SnapshotStore(spark, tmp_path, SILVER).replace(rows, JULY)
+
+
 def test_a_store_that_was_never_written_is_an_empty_table(spark, tmp_path):
     labels = SnapshotStore(spark, tmp_path / "none", GOLD).read()
     assert (labels.schema, labels.count()) == (GOLD.schema, 0)
