@@ -167,7 +167,7 @@ def _labelled_mart(args: Namespace) -> Mart:
 
 
 def _source(args: Namespace) -> DataFrame:
-    return read_ledger_csv(start_session(), args.source, multiline=not args.single_line)
+    return read_ledger_csv(start_session(), args.source, args.multiline)
 
 
 def _dates(args: Namespace) -> list[date]:
@@ -236,8 +236,10 @@ def _source_options(parser: ArgumentParser) -> None:
     parser.add_argument("--source", required=True, help="ledger CSV: a file or a folder of parts")
     parser.add_argument(
         "--single-line",
-        action="store_true",
-        help="no value holds a line break, so a large file may be split over many tasks",
+        dest="multiline",
+        action="store_const",
+        const=False,
+        help="no value holds a line break; spares the scan that finds this out",
     )
 
 

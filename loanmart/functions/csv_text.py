@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 # A byte-order mark and blank lines, then the header as group 1, then the end of its line.
 _THROUGH_HEADER = r"(?s)\A\x{FEFF}?+(?: *+\r?\n)*+(?: *+\z)?+(.*?)(?:\r?\n|\z)"
-_FIELD_AND_COMMA = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_FIELD_AND_COMMA = rf"({_QUOTED}|[^,]*+),"
 
 
 def csv_header(text: Column) -> Column:
@@ -32,6 +33,12 @@ def csv_fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(written, _unquote)).otherwise(F.split(line, ","))
 
 
+def has_loose_quote(line: Column) -> Column:
+    """Whether a line has a quote outside its whole quoted fields, as where a value runs on."""
+    rest = F.regexp_replace(line, rf"(?<![^,]){_QUOTED}(?![^,])", "")
+    return line.contains('"') & rest.contains('"')
+
+
 def _unquote(field: Column) -> Column:
     """A field's text. Quotes have a meaning only in a field that starts with one."""
     inside = F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))

@@ -3,18 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanmart.functions.csv_text import has_loose_quote
 from loanmart.sources.formats import CSV
 
 
-def read_ledger_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_ledger_csv(spark: SparkSession, path: str, multiline: bool | None = None) -> DataFrame:
     """Read an export, one file or a folder of parts, by the names in its header.
 
     Only the header is read up front. Values stay text, so `007` keeps its zeros; just
     `received_at`, where the export has it, becomes a timestamp.
 
-    A file in which values may span lines has to be read by a single task. Deliver a large export
-    in parts, or pass `multiline=False` if no value holds a line break, and Spark splits the file.
+    Spark can split a file over many tasks only if no value spans lines. Unless `multiline` tells,
+    a scan of the bare lines finds out, and stops at the first sign of one. A large export that
+    has such values should be delivered in parts.
     """
+    if multiline is None:
+        multiline = not spark.read.text(str(path)).where(has_loose_quote(F.col("value"))).isEmpty()
     rows = CSV.reader(spark).option("multiLine", multiline).load(str(path))
     for name in rows.columns:
         if name.lower() == "received_at":

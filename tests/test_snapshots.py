@@ -47,6 +47,17 @@ def test_awkward_text_survives_the_source_csv_and_bronze(spark, tmp_path):
     assert values(bronze.read()) == values(bronze_rows(source))
 
 
+@pytest.mark.parametrize("line_breaks", [False, True])
+def test_one_csv_file_is_split_unless_a_value_spans_lines(spark, tmp_path, configure, line_breaks):
+    configure({"spark.sql.files.maxPartitionBytes": "16k"})
+    remarks = [text for text in ODD_REMARKS if line_breaks or not {"\n", "\r"} & set(text)]
+    source = frame(spark, [ledger_row(text, remark=text) for text in remarks])
+    write_ledger_csv(source.coalesce(1), tmp_path / "source")
+    read = read_ledger_csv(spark, tmp_path / "source")
+    assert (read.rdd.getNumPartitions() == 1) == line_breaks
+    assert values(bronze_rows(read)) == values(bronze_rows(source))
+
+
 def test_a_rerun_replaces_its_date_and_touches_no_other(store):
     june_files = files_below(store.snapshot_path(JUNE))
     assert fill(store, [JULY], new=JULY, unasked=JUNE) == {JULY: 1}
