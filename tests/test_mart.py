@@ -1,5 +1,6 @@
 """Runs through all three layers: backfills, reruns, restarts, refreshes and exports."""
 
+import shutil
 from datetime import date, datetime
 from pathlib import Path
 
@@ -42,10 +43,17 @@ def unbuilt(spark, tmp_path):
     return Mart(spark, tmp_path / "mart")
 
 
+@pytest.fixture(scope="module")
+def built_folder(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("built")
+    Mart(spark, folder).run(frame(spark, LEDGER), DATES)
+    return folder
+
+
 @pytest.fixture
-def mart(unbuilt, source):
-    unbuilt.run(source, DATES)
-    return unbuilt
+def mart(spark, built_folder, tmp_path):
+    """The test's own copy of a mart built from `LEDGER`."""
+    return Mart(spark, shutil.copytree(built_folder, tmp_path / "mart"))
 
 
 def files_of(mart: Mart, day: date) -> list[dict]:
