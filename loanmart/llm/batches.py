@@ -15,31 +15,35 @@ SLICE_SIZE = 1 << 19
 SLICE_ROWS = 256
 
 
-def slice_bounds(values: pa.Array) -> Iterator[slice]:
-    """Cut texts or lists into runs of about `SLICE_SIZE` elements. A longer value stays whole."""
+def slice_bounds(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
+    """Cut texts or lists into runs of about `size` bytes or elements. A longer one stays whole."""
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
     totals = offsets_of(measure(values).fill_null(0).to_numpy())
     start = 0
     while start < len(values):
-        fitting = int(np.searchsorted(totals, totals[start] + SLICE_SIZE, "right")) - 1
-        end = min(max(fitting, start + 1), start + SLICE_ROWS)
+        fitting = int(np.searchsorted(totals, totals[start] + size, "right")) - 1
+        end = min(max(fitting, start + 1), start + SLICE_ROWS * size // SLICE_SIZE)
         yield slice(start, end)
         start = end
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+def slices(
+    batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_SIZE
+) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold a slice's worth of `column`."""
     for batch in batches:
-        for bounds in slice_bounds(batch[column]):
+        for bounds in slice_bounds(batch[column], size):
             yield batch[bounds]
 
 
-def by_slice(compute: Callable[[pa.Array], pa.Array], returns: str) -> Callable[[Column], Column]:
+def by_slice(
+    compute: Callable[[pa.Array], pa.Array], returns: str, size: int = SLICE_SIZE
+) -> Callable[[Column], Column]:
     """A column function that applies `compute` to its argument, one slice at a time."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in batches:
-            for bounds in slice_bounds(values):
+            for bounds in slice_bounds(values, size):
                 yield compute(values[bounds])
 
     return F.arrow_udf(apply, returns)
@@ -98,3 +102,8 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def lists_of(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     """One list for each stretch of `values` between two offsets."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
+
+
+def list_offsets(lists: pa.ListArray) -> np.ndarray:
+    """The offsets between the lists in their flattened values. A null list has none of these."""
+    return offsets_of(lists.value_lengths().fill_null(0).to_numpy())

@@ -1,53 +1,31 @@
 """Byte-level BPE: text to token ids by a file of merge ranks, and ids back to bytes."""
 
 import base64
-import struct
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
 from loanmart.frames import column_named
-from loanmart.llm.batches import by_slice, offsets_of
+from loanmart.llm.batches import by_slice, list_offsets, lists_of
 from loanmart.llm.columns import text_of
-from loanmart.llm.encoders import PieceEncoder
+from loanmart.llm.encoders import ENCODER_SLICE, PieceEncoder
+from loanmart.llm.pair_merging import PairMerger
 
 # The pattern that GPT-2 and its relatives split text by. Merges never cross its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_NO_PAIR = 1 << 62
-
-
-def with_token_ids(rows: DataFrame, vocabulary: "ByteBPE", text_col: str = "text") -> DataFrame:
-    """Add `ids`, the tokens of each whole text, without a shuffle.
-
-    A null or empty text has no ids. The names of special tokens are ordinary text. A piece of n
-    bytes takes O(n log n) steps, so a very long text without spaces is no trap. Every row is
-    encoded on its own, also a repeated one.
-    """
-    return rows.withColumn("ids", by_slice(vocabulary.encode, "array<int>")(text_of(rows, text_col)))
-
-
-def with_decoded_bytes(rows: DataFrame, vocabulary: "ByteBPE", ids_col: str = "ids") -> DataFrame:
-    """Add `decoded`, the bytes that the ids stand for. Part of a text may not be valid UTF-8.
-
-    It is null where the array is null or holds an id that is null or not in the vocabulary.
-    """
-    ids = column_named(rows, ids_col)
-    return rows.withColumn("decoded", by_slice(vocabulary.decode, "binary")(ids))
-
 
 class ByteBPE(PieceEncoder):
-    """A vocabulary of byte strings, whose ranks are both their ids and the order of merging."""
+    """A vocabulary of ranked byte strings, and the pattern by which a text is split first."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         super().__init__()
-        if any(bytes([byte]) not in ranks for byte in range(256)):
-            raise ValueError("a byte-level vocabulary needs a rank for each single byte")
-        self.ranks = dict(ranks)
+        self._merger = PairMerger(ranks)
         self._pattern = regex.compile(pattern)
         tokens = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array(map(tokens.get, range(max(tokens) + 1)), pa.binary())
@@ -58,66 +36,40 @@ class ByteBPE(PieceEncoder):
         lines = filter(None, map(bytes.split, Path(path).read_bytes().splitlines()))
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
-    def split(self, text: str) -> list[str]:
-        return self._pattern.findall(text, concurrent=False)
+    def split(self, texts: pa.StringArray) -> pa.ListArray:
+        pieces = (self._pattern.findall(text, concurrent=False) for text in texts.to_pylist())
+        return pa.array(pieces, pa.list_(pa.string()))
 
-    def encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
-        for piece in map(str.encode, pieces):
-            ids = [self.ranks[piece]] if piece in self.ranks else merged_ids(piece, self.ranks)
-            yield struct.pack(f"<{len(ids)}i", *ids)
+    def encode_pieces(self, pieces: pa.StringArray) -> pa.ListArray:
+        """A piece that is a token is that token, whether or not merging would reach it."""
+        whole = pc.index_in(pieces.cast(pa.binary()), self._tokens)
+        singles = lists_of(whole, np.arange(len(whole) + 1))
+        return pc.if_else(whole.is_valid(), singles, self._merger.merge(pieces))
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids."""
         ids = lists.flatten()
         known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self._tokens)))
         tokens = self._tokens.take(pc.if_else(known, ids, None))
-        offsets = pa.array(offsets_of(lists.value_lengths().fill_null(0).to_numpy()), pa.int32())
+        offsets = pa.array(list_offsets(lists), pa.int32())
         return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=lists.is_null()), b"")
 
 
-def merged_ids(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
-    """Merge the bytes of a piece, always the leftmost pair of least rank, until none has a rank.
+def with_token_ids(rows: DataFrame, vocabulary: ByteBPE, text_col: str = "text") -> DataFrame:
+    """Add `ids`, the tokens of each whole text, without a shuffle.
 
-    A segment tree has a leaf for each byte position. Where a live token starts, the leaf holds the
-    rank of that token joined with the next, and in its low bits the position. The root is the
-    minimum, and so names the next merge. A merge changes three leaves and the paths above them.
+    A null or empty text has no ids. The names of special tokens are ordinary text. A piece of n
+    bytes takes O(n log n) steps, so a very long text without spaces is no trap. Every row is
+    encoded on its own, also a repeated one, and an empty table stays empty.
     """
-    length = len(piece)
-    bits = (length - 1).bit_length()
-    leaves = 1 << bits
-    # The live tokens as a linked list of their starts. One step past the end leads out of range.
-    following, preceding = list(range(1, length + 2)), list(range(-1, length))
-
-    def pair_at(start: int) -> int:
-        end = following[following[start]]
-        rank = ranks.get(piece[start:end]) if end <= length else None
-        return _NO_PAIR if rank is None else rank << bits | start
-
-    def update(position: int, least: int) -> None:
-        node = leaves + position
-        while node and tree[node] != least:
-            tree[node] = least
-            if tree[node ^ 1] < least:
-                least = tree[node ^ 1]
-            node >>= 1
-
-    tree = [_NO_PAIR] * (2 * leaves)
-    tree[leaves : leaves + length] = map(pair_at, range(length))
-    for node in range(leaves - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
-
-    while tree[1] != _NO_PAIR:
-        left = tree[1] & (leaves - 1)
-        absorbed = following[left]
-        following[left] = following[absorbed]
-        preceding[following[left]] = left
-        update(absorbed, _NO_PAIR)
-        if left:
-            update(preceding[left], pair_at(preceding[left]))
-        update(left, pair_at(left))
-
-    ids, start = [], 0
-    while start < length:
-        ids.append(ranks[piece[start : following[start]]])
-        start = following[start]
-    return ids
+    encode = by_slice(vocabulary.encode, "array<int>", ENCODER_SLICE)
+    return rows.withColumn("ids", encode(text_of(rows, text_col)))
+
+
+def with_decoded_bytes(rows: DataFrame, vocabulary: ByteBPE, ids_col: str = "ids") -> DataFrame:
+    """Add `decoded`, the bytes that the ids stand for. Part of a text may not be valid UTF-8.
+
+    It is null where the array is null or holds an id that is null or not in the vocabulary.
+    """
+    ids = column_named(rows, ids_col)
+    return rows.withColumn("decoded", by_slice(vocabulary.decode, "binary")(ids))

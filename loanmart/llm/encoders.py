@@ -1,20 +1,27 @@
 """Turning batches of text into token ids with the vocabulary files of public tokenizers."""
 
 import os
+import string
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from tokenizers import Tokenizer
 
-from loanmart.llm.batches import by_slice, lists_of, offsets_of
+from loanmart.llm.batches import by_slice, list_offsets, lists_of
 
 ID_TYPE = np.dtype("<i4")
-REMEMBERED_PIECES = 1 << 19
+# Encoders take this much text at a time, since each slice is matched with all that they remember.
+ENCODER_SLICE = 1 << 21
+_REMEMBERED_BYTES = 1 << 25
+
+# The letters of ASCII and Latin-1, and punctuation that never shares a token with a letter.
+_PLAIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PLAIN_PUNCTUATION = ".,;:!?#$%&*"
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> Path:
@@ -32,52 +39,70 @@ class PieceEncoder(ABC):
     """
 
     def __init__(self):
-        self._known: dict[str | bytes, bytes] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self._pieces, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
     @abstractmethod
-    def split(self, text: str) -> list:
-        """The pieces of a text, in order."""
+    def split(self, texts: pa.StringArray) -> pa.ListArray:
+        """The pieces of each text, in order."""
 
     @abstractmethod
-    def encode_pieces(self, pieces: list) -> Iterable[bytes]:
-        """The ids of each piece as the bytes of an array of `ID_TYPE`."""
+    def encode_pieces(self, pieces: pa.StringArray) -> pa.ListArray:
+        """The ids of each piece."""
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. No text may be null."""
-        split = [self.split(text) for text in texts.to_pylist()]
-        if len(self._known) > REMEMBERED_PIECES:
-            self._known.clear()
-        new = list(set().union(*split).difference(self._known))
-        self._known.update(zip(new, self.encode_pieces(new), strict=True))
-        packed = [b"".join(map(self._known.__getitem__, pieces)) for pieces in split]
-        offsets = offsets_of([len(ids) // ID_TYPE.itemsize for ids in packed])
-        return lists_of(np.frombuffer(b"".join(packed), ID_TYPE), offsets)
+        if self._pieces.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        split = self.split(texts.cast(pa.string()))
+        pieces = split.flatten().dictionary_encode()
+        places = np.array(pc.index_in(pieces.dictionary, self._pieces).fill_null(-1))
+        unknown = np.flatnonzero(places < 0)
+        places[unknown] = len(self._pieces) + np.arange(len(unknown))
+        new = pieces.dictionary.take(unknown)
+        self._ids = pa.concat_arrays([self._ids, self.encode_pieces(new)])
+        self._pieces = pa.concat_arrays([self._pieces, new])
+        ids = self._ids.take(places[pieces.indices.to_numpy()])
+        return lists_of(ids.flatten(), list_offsets(ids)[list_offsets(split)])
 
 
 class WordEncoder(PieceEncoder):
-    """A tokenizer file of the `tokenizers` library whose tokens never hold or span white space.
+    """A tokenizer of the `tokenizers` library that lower-cases text and splits it into words.
 
-    Such a tokenizer gives a text the ids of its words in turn, so only new words are sent to it.
-    No special tokens are added.
+    It gives a text the ids of its words in turn, so only new words are sent to it. A word of plain
+    letters needs no more splitting, and goes straight to the library's model. A tokenizer for which
+    these shortcuts do not hold is refused. No special tokens are added.
     """
 
     def __init__(self, path: str | Path):
         super().__init__()
         self._tokenizer = Tokenizer.from_file(str(path))
-        probe = " One word,  then\n\tanother. "
-        whole = self._tokenizer.encode(probe, add_special_tokens=False).ids
-        if self.encode(pa.array([probe])).to_pylist() != [whole]:
-            raise ValueError(f"{path} encodes white space, so it cannot be run word by word")
-
-    def split(self, text: str) -> list[bytes]:
-        return text.encode().split()
-
-    def encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
-        words = [piece.decode() for piece in pieces]
-        encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        packed = np.array(encoded.ids, ID_TYPE).tobytes()
-        offsets = np.searchsorted(encoded.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
-        return [packed[start:end] for start, end in pairwise(offsets.tolist())]
+        spell = self._tokenizer.pre_tokenizer.pre_tokenize_str
+        self._spelling = str.maketrans({one: spell(one.lower())[0][0] for one in _PLAIN_LETTERS})
+        probe = f" It's {_PLAIN_LETTERS},  then\n\t" + "word".join(_PLAIN_PUNCTUATION)
+        if self.encode(pa.array([probe])).to_pylist() != [self._whole(probe)]:
+            raise ValueError(f"{path} cannot be run word by word")
+
+    def _whole(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def split(self, texts: pa.StringArray) -> pa.ListArray:
+        spaced = pc.replace_substring_regex(texts, f"([A-Za-z])([{_PLAIN_PUNCTUATION}])", r"\1 \2")
+        return pc.ascii_split_whitespace(spaced)
+
+    def encode_pieces(self, pieces: pa.StringArray) -> pa.ListArray:
+        plain = pc.match_substring_regex(pieces, f"^[{_PLAIN_LETTERS}]+$")
+        tokenize, ids, offsets = self._tokenizer.model.tokenize, [], [0]
+        for word, is_plain in zip(np.asarray(pieces), np.asarray(plain), strict=True):
+            if is_plain:
+                spelled = word.lower() if word.isascii() else word.translate(self._spelling)
+                ids += [token.id for token in tokenize(spelled)]
+            else:
+                ids += self._whole(word)
+            offsets.append(len(ids))
+        return lists_of(np.array(ids, ID_TYPE), np.array(offsets))
 
 
 def packed_ids(ids: Column) -> Column:
@@ -85,7 +110,7 @@ def packed_ids(ids: Column) -> Column:
 
     def pack(lists: pa.ListArray) -> pa.Array:
         packed = lists.flatten().to_numpy().astype(ID_TYPE).tobytes()
-        offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy()) * ID_TYPE.itemsize
+        offsets = list_offsets(lists) * ID_TYPE.itemsize
         return pa.array([packed[start:end] for start, end in pairwise(offsets)], pa.binary())
 
     return by_slice(pack, "binary")(ids)

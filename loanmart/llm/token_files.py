@@ -24,7 +24,7 @@ from loanmart.frames import column_named
 from loanmart.llm import pfor
 from loanmart.llm.batches import SLICE_ROWS, chunks, lists_of, map_records, offsets_of, slices
 from loanmart.llm.columns import text_of
-from loanmart.llm.encoders import ID_TYPE, PieceEncoder
+from loanmart.llm.encoders import ENCODER_SLICE, ID_TYPE, PieceEncoder
 
 MAGIC = b"PFOR"
 _HEADER = "<4siiiq"
@@ -114,7 +114,7 @@ def _packed_files(
 ) -> Iterator[pa.RecordBatch]:
     encoded = (
         batch.drop_columns("text").append_column("ids", encoder.encode(batch["text"]))
-        for batch in slices(batches, "text")
+        for batch in slices(batches, "text", ENCODER_SLICE)
     )
     filled = chunks(encoded, tokens_per_file, lambda batch: len(batch["ids"].values) + len(batch))
     for number, held in enumerate(filled):
