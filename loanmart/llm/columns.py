@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loanmart.frames import column_named
 
-ROW = "row"
+_CARRIED = "carried"
 
 
 def text_of(rows: DataFrame, name: str) -> Column:
@@ -24,13 +24,18 @@ def digest_of(text: Column) -> Column:
 
 
 def carrying(rows: DataFrame, **working: Column) -> DataFrame:
-    """The `working` columns, with each input row folded into one struct where no name can clash."""
-    named = (value.alias(name) for name, value in working.items())
-    return rows.select(F.struct("*").alias(ROW), *named)
+    """The `working` columns, with those of the input under names that none of them can have."""
+    carried = (f"{_CARRIED} {place} {name}" for place, name in enumerate(rows.columns))
+    return rows.select("*", *working.values()).toDF(*carried, *working)
 
 
 def with_results(carried: DataFrame, *results: Column | str) -> DataFrame:
-    """Unfold the rows that `carrying` has folded, and add `results` to them."""
-    taken = {name.lower() for name in carried.select(*results).columns}
-    passed = [name for name in carried.schema[ROW].dataType.names if name.lower() not in taken]
-    return carried.select(*(F.col(ROW)[name].alias(name) for name in passed), *results)
+    """The input of `carrying` under its own names, with `results` added or put in their places."""
+    held = [name for name in carried.columns if name.startswith(f"{_CARRIED} ")]
+    rows = carried.select(*(column_named(carried, name) for name in held), *results)
+    added = {name.lower(): rows[name] for name in rows.columns[len(held) :]}
+    restored = []
+    for name in held:
+        own_name = name.split(" ", 2)[2]
+        restored.append(added.pop(own_name.lower(), column_named(rows, name).alias(own_name)))
+    return rows.select(*restored, *added.values())
