@@ -34,13 +34,15 @@ class QualityRules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_character_distance: float = 0.2
-    max_word_distance: float = 0.25
+    max_character_distance: float = 0.15
+    max_word_distance: float = 0.22
     # A short text strays by chance. This many times the expected straying is excused.
     chance_allowance: float = 2.0
     # A language needs this many texts of `min_words` to have a reference.
     min_reference_texts: int = 10
-    common_words: int = 20
+    # A reference has up to so many common words. As function words do, they must be short.
+    common_words: int = 12
+    max_common_word_chars: int = 4
 
 
 def language_references(
@@ -51,9 +53,9 @@ def language_references(
 ) -> DataFrame:
     """Per `lang`, its `common_words` and the usual `character_shares` and `word_shares`.
 
-    All texts of `min_words` count. The common words are those found in the most texts, and in over
-    half of them. A share is the median over the texts. So neither junk nor a much-copied text can
-    bend a reference, unless it is half of its language.
+    All texts of `min_words` count. The common words are the short ones found in the most texts, and
+    in over half of them. A share is the median over the texts. So neither junk nor a much-copied
+    text can bend a reference, unless it is half of its language.
     """
     texts = _with_words(_language_and_text(docs, text_col, lang_col).select("lang", "text"))
     texts = texts.where(F.size("words") >= max(rules.min_words, 1))
@@ -108,7 +110,7 @@ def with_quality(
     if references is None:
         references = language_references(docs, rules, text_col, lang_col)
     texts = _language_and_text(docs, text_col, lang_col).join(references, "lang", "left")
-    counted = with_costly_column(_with_histograms(_with_words(texts)), "phrases", _sorted_phrases())
+    counted = _with_recurring_phrases(_with_histograms(_with_words(texts)))
     counted = with_costly_column(
         counted, "lines", F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
     )
@@ -127,18 +129,19 @@ def with_quality(
     )
     found = F.col("found")
 
-    def strays(name: str, limit: float, bins: str, size: Column) -> Column:
+    def strays(name: str, limit: float, bins: str) -> Column:
         # A sample of n from k bins diverges from its source by (k - 1) / (8 n ln 2) on average.
-        chance = F.try_divide(F.size(bins) - 1, 8 * math.log(2) * size)
-        return F.coalesce(found[name] ** 2 > limit**2 + rules.chance_allowance * chance, F.lit(False))
+        # Characters are drawn a word at a time, so n is the number of words for them too.
+        chance = F.try_divide(F.size(bins) - 1, 8 * math.log(2) * found["n_words"])
+        return (found[name] ** 2 > limit**2 + rules.chance_allowance * chance).eqNullSafe(True)
 
     base_failed = (found["n_words"] < rules.min_words) | (
         100 * found["n_repeat_words"] > rules.max_repeat_percent * found["n_words"]
     )
     rejected = (
         base_failed
-        | strays("character_distance", rules.max_character_distance, "characters", F.col("n_chars"))
-        | strays("word_distance", rules.max_word_distance, "common", found["n_words"])
+        | strays("character_distance", rules.max_character_distance, "characters")
+        | strays("word_distance", rules.max_word_distance, "common")
     )
     return with_results(
         with_costly_column(counted, "found", measures),
@@ -171,7 +174,11 @@ def _language_and_text(docs: DataFrame, text_col: str, lang_col: str) -> DataFra
 
 
 def _with_words(texts: DataFrame) -> DataFrame:
-    return with_costly_column(texts, "words", F.regexp_extract_all("text", F.lit(WORD), 0))
+    """Add the matches of `WORD`, found without a regular expression, which takes twice as long."""
+    spaced = F.col("text")
+    for blank in "\t\n\v\f\r":
+        spaced = F.replace(spaced, F.lit(blank), F.lit(" "))
+    return with_costly_column(texts, "words", F.array_remove(F.split(spaced, " "), ""))
 
 
 def _common_words(texts: DataFrame, rules: QualityRules) -> DataFrame:
@@ -181,6 +188,7 @@ def _common_words(texts: DataFrame, rules: QualityRules) -> DataFrame:
     common = F.when((F.col("word") != "") & (2 * F.col("count") > F.col("texts")), F.col("word"))
     return (
         texts.select("lang", present.alias("word"))
+        .where(F.length("word") <= rules.max_common_word_chars)
         .groupBy("lang", "word")
         .count()
         .withColumn("rank", F.row_number().over(ranked))
@@ -198,9 +206,17 @@ def _with_histograms(texts: DataFrame) -> DataFrame:
     texts = with_costly_column(texts, "marked", F.regexp_replace("text", _LETTERS_AND_SPACE, ""))
     n_words, n_marked = F.size("words"), F.length("marked")
     classes = [F.length(F.regexp_replace("marked", f"[^{one}]+", "")) for one in _COUNTED_CLASSES]
-    uses = F.transform("common_words", lambda word: n_words - F.size(F.array_remove("words", word)))
     texts = with_costly_column(texts, "classes", F.array(*classes))
-    texts = with_costly_column(texts, "uses", uses)
+
+    def framed(text: Column) -> Column:
+        return F.concat(F.lit(" "), text, F.lit(" "))
+
+    def uses(word: Column) -> Column:
+        without = F.replace("framed", framed(word))
+        return (F.octet_length("framed") - F.octet_length(without)) / F.octet_length(framed(word))
+
+    texts = with_costly_column(texts, "framed", framed(F.array_join("words", "  ")))
+    texts = with_costly_column(texts, "uses", F.transform("common_words", uses).cast("array<int>"))
     texts = texts.withColumns(
         {"n_chars": F.length("text"), "word_chars": F.length(F.array_join("words", ""))}
     )
@@ -217,12 +233,31 @@ def _with_histograms(texts: DataFrame) -> DataFrame:
     )
 
 
-def _sorted_phrases() -> Column:
-    """Every run of three words with its position, sorted, so that equal ones are neighbours."""
-    count = F.greatest(F.size("words") - _PHRASE_WORDS + 1, F.lit(0))
-    words = [F.slice("words", n + 1, count).alias(f"word_{n}") for n in range(_PHRASE_WORDS)]
-    positions = F.slice(F.sequence(F.lit(0), count), 1, count).alias("position")
-    return F.sort_array(F.arrays_zip(*words, positions))
+def _with_recurring_phrases(texts: DataFrame) -> DataFrame:
+    """Add the runs of three words that may recur, sorted, so that equal `phrases` are neighbours.
+
+    Numbers sort much faster than words. So each run first becomes one, with its hash in the high
+    half and its position in the low, and only those that share a hash are then sorted as words.
+    """
+
+    def words_at(position: Column) -> list[Column]:
+        return [F.get("words", position + n).alias(f"word_{n}") for n in range(_PHRASE_WORDS)]
+
+    def number(_: Column, position: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*words_at(position)), 32).bitwiseOR(position)
+
+    def shares_hash(own: Column, index: Column) -> Column:
+        before, after = (F.get("numbers", index + step).bitwiseXOR(own) for step in (-1, 1))
+        return (F.shiftright(before, 32) == 0) | (F.shiftright(after, 32) == 0)
+
+    def phrase(own: Column) -> Column:
+        position = own.bitwiseAND(0x7FFFFFFF).cast("int")
+        return F.struct(*words_at(position), position.alias("position"))
+
+    starts = F.slice("words", 1, F.greatest(F.size("words") - _PHRASE_WORDS + 1, F.lit(0)))
+    texts = with_costly_column(texts, "numbers", F.sort_array(F.transform(starts, number)))
+    phrases = F.sort_array(F.transform(F.filter("numbers", shares_hash), phrase))
+    return with_costly_column(texts, "phrases", phrases)
 
 
 def _words_in_repeats(phrases: Column) -> Column:
