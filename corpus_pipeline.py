@@ -41,15 +41,15 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document that loses all its words goes. Others stay as they are, null and empty ones too.
     """
-    rows = carrying(docs, doc_id=docs["doc_id"], text=docs["text"])
-    rows = rows.withColumn("row", F.col("row").dropFields("text"))
-    cut = with_repeats_removed(rows, PASSAGE_BYTES, whole_characters=True)
+    used = {name: docs[name] for name in ("doc_id", "text", "n_chars") if name in docs.columns}
+    cut = with_repeats_removed(carrying(docs, **used), PASSAGE_BYTES, whole_characters=True)
     untouched, rest = F.size("removed") == 0, F.col("kept").cast("string")
-    changed = [F.when(untouched, F.col("text")).otherwise(rest).alias("text")]
-    if "n_chars" in docs.columns:
-        n_chars = F.length(rest).cast(docs.schema["n_chars"].dataType)
-        changed.append(F.when(untouched, F.col("row.n_chars")).otherwise(n_chars).alias("n_chars"))
-    return with_results(cut.where(untouched | rest.rlike(WORD)), *changed).to(docs.schema.toNullable())
+    changed = [
+        F.when(untouched, F.col(name)).otherwise(value).alias(name)
+        for name, value in {"text": rest, "n_chars": F.length(rest)}.items()
+        if name in used
+    ]
+    return with_results(cut.where(untouched | rest.rlike(WORD)), *changed)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
