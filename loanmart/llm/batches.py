@@ -22,7 +22,7 @@ def slice_bounds(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
     start = 0
     while start < len(values):
         fitting = int(np.searchsorted(totals, totals[start] + size, "right")) - 1
-        end = min(max(fitting, start + 1), start + SLICE_ROWS * size // SLICE_SIZE)
+        end = max(min(fitting, start + SLICE_ROWS * size // SLICE_SIZE), start + 1)
         yield slice(start, end)
         start = end
 

@@ -116,7 +116,8 @@ def _packed_files(
         batch.drop_columns("text").append_column("ids", encoder.encode(batch["text"]))
         for batch in slices(batches, "text", ENCODER_SLICE)
     )
-    filled = chunks(encoded, tokens_per_file, lambda batch: len(batch["ids"].values) + len(batch))
+    small = slices(encoded, "ids", tokens_per_file // 8)
+    filled = chunks(small, tokens_per_file, lambda batch: len(batch["ids"].flatten()) + len(batch))
     for number, held in enumerate(filled):
         content = _file_content(pa.concat_batches(held), number, end_id, percentile)
         yield pa.record_batch({"content": pa.array([content], pa.binary())})
