@@ -87,7 +87,7 @@ def chunks(items: Iterable, full: int, weigh: Callable = lambda item: 1) -> Iter
 
 
 def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
-    """Where each of several pieces starts when they are laid end to end, and where the last ends."""
+    """Where pieces of these lengths start when laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 

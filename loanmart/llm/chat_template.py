@@ -9,7 +9,11 @@ from typing import NamedTuple
 SYSTEM, USER, ASSISTANT = "system", "user", "assistant"
 
 OPENING = "<s>"
-_MARKERS = {SYSTEM: ("[SYS]", "[/SYS]"), USER: ("[INST]", "[/INST]"), ASSISTANT: ("[REPLY]", "</s>")}
+_MARKERS = {
+    SYSTEM: ("[SYS]", "[/SYS]"),
+    USER: ("[INST]", "[/INST]"),
+    ASSISTANT: ("[REPLY]", "</s>"),
+}
 # Any other role is spelled out.
 _ROLE, _ROLE_END, _TURN_END = "[ROLE]", "[/ROLE]", "[/TURN]"
 CONTROL_STRINGS = (OPENING, *sum(_MARKERS.values(), ()), _ROLE, _ROLE_END, _TURN_END)

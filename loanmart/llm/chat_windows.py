@@ -92,7 +92,8 @@ def _history_of_next_section(own: DataFrame, budget: Budget) -> DataFrame:
 def _system_turn_of_later_sections(own: DataFrame) -> DataFrame:
     first = F.min(F.struct("section", "turn", "role", "text")).alias("first")
     systems = own.where(F.col("role") == SYSTEM).groupBy(F.col("conv_id").alias("of")).agg(first)
-    is_later = F.col("conv_id").eqNullSafe(F.col("of")) & (F.col("section") > F.col("first.section"))
+    is_own = F.col("conv_id").eqNullSafe(F.col("of"))
+    is_later = is_own & (F.col("section") > F.col("first.section"))
     later = own.select("conv_id", "section").distinct().join(systems, is_later)
     use = F.lit(_RETAINED).alias("use")
     return later.select("conv_id", "section", use, "first.turn", "first.role", "first.text")

@@ -67,7 +67,7 @@ def with_contamination(
     item_id_col: str = "item_id",
     item_text_col: str = "text",
 ) -> DataFrame:
-    """Add `contaminated`, the number of items found (`n_items`), and the best match if there is one.
+    """Add `contaminated`, the number of items found (`n_items`), and the best match if any.
 
     That is its `item_id`, its `score` (the alignment's worth over the item's words, up to 1) and
     the words `[first_word, end_word)` of the document that it covers. The least item id wins a tie.
@@ -79,7 +79,8 @@ def with_contamination(
     """
     text = text_of(docs, text_col)
     items = _items(benchmark, rules, item_id_col, item_text_col)
-    matches = _matches(docs.select(digest_of(text).alias("digest"), text.alias("text")), items, rules)
+    texts = docs.select(digest_of(text).alias("digest"), text.alias("text"))
+    matches = _matches(texts, items, rules)
     best = F.struct(-F.col("score"), "item_id", "score", "first_word", "end_word")
     verdicts = materialize(
         matches.groupBy("digest", "item")
@@ -107,7 +108,8 @@ def _items(benchmark: DataFrame, rules: LeakRules, id_col: str, text_col: str) -
     hashes = by_slice(hashed, "words array<long>, ngrams array<long>")("text")
     return materialize(
         benchmark.select(
-            column_named(benchmark, id_col).alias("item_id"), text_of(benchmark, text_col).alias("text")
+            column_named(benchmark, id_col).alias("item_id"),
+            text_of(benchmark, text_col).alias("text"),
         )
         .groupBy("text")
         .agg(F.min("item_id").alias("item_id"))
@@ -159,7 +161,8 @@ def _rare_seeds(texts: DataFrame, items: DataFrame, rules: LeakRules) -> DataFra
     ngram = Window.partitionBy("item").orderBy("position").rowsBetween(0, rules.seed_words - 1)
     ngrams = (
         words.join(counts, "word", "left")
-        .select("item", "level", F.col("ngrams").alias("seed"), F.product(frequency).over(ngram).alias("chance"))
+        .withColumn("chance", F.product(frequency).over(ngram))
+        .select("item", "level", F.col("ngrams").alias("seed"), "chance")
         .where(F.col("seed").isNotNull())
         .distinct()
     )
@@ -173,7 +176,7 @@ def _rare_seeds(texts: DataFrame, items: DataFrame, rules: LeakRules) -> DataFra
 
 
 def _sieve(entries: DataFrame) -> Broadcast:
-    """A Bloom filter of 16 MB, whose cells hold the highest `level` of any `key` that marks them."""
+    """A Bloom filter of 16 MB, whose cells hold the highest `level` of a `key` that marks them."""
     mask = (1 << _SIEVE_BITS) - 1
     cells = F.array(*(F.shiftright("key", shift).bitwiseAND(mask) for shift in _SIEVE_SHIFTS))
     marked = (
@@ -208,16 +211,19 @@ def _word_counts(sieve: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterato
             found.append(pa.table({"word": distinct[wanted], "uses": uses[wanted]}))
             others += len(words) - int(uses[wanted].sum())
         found.append(pa.table({"word": pa.nulls(1, pa.int64()), "uses": [others]}))
-        totals = pa.concat_tables(found).group_by("word", use_threads=False).aggregate([("uses", "sum")])
+        by_word = pa.concat_tables(found).group_by("word", use_threads=False)
+        totals = by_word.aggregate([("uses", "sum")])
         yield from totals.rename_columns(["word", "uses"]).to_batches()
 
 
 def _passages(
     sieve: Broadcast, seed_words: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Cut a text into stretches of 2^level words. One with seeds and its neighbours is a passage."""
+    """Cut texts into stretches of 2^level words: a passage is one with seeds and its neighbours."""
     hashes = pa.list_(pa.int64())
-    result = pa.struct({"digest": pa.binary(), "first_word": pa.int64(), "passage": hashes, "seeds": hashes})
+    result = pa.struct(
+        {"digest": pa.binary(), "first_word": pa.int64(), "passage": hashes, "seeds": hashes}
+    )
     for batch in slices(batches, "text"):
         words, offsets = word_hashes(batch["text"], keep_punctuation=False)
         ngrams, bounds = ngram_hashes(words, offsets, seed_words)

@@ -53,13 +53,13 @@ _FINAL = ""
 
 @dataclass(frozen=True)
 class Tournament:
-    """Sorted contestants, and a row of weights for each pair of them: positive favours the first."""
+    """Sorted contestants, and a row of weights for each pair: positive favours the first."""
 
     contestants: tuple[str, ...]
     weights: np.ndarray
 
     def decide(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each text, the index of who wins most duels, and the confidence of the closest one."""
+        """For each text, the index of who wins most duels, and its confidence in the closest."""
         count = len(self.contestants)
         first, second = np.triu_indices(count, 1)
         confidence = np.ones((len(features), count, count))
@@ -132,7 +132,8 @@ def train_language_model(
         for side, sign in ((first, 1), (second, -1))
         for lang in teams[name][side]
     ]
-    roster = docs.sparkSession.createDataFrame(entries, "duel int, lang string, sign int, quota int")
+    columns = "duel int, lang string, sign int, quota int"
+    roster = docs.sparkSession.createDataFrame(entries, columns)
     fitted = (
         examples.join(roster, "lang")
         .where(F.col("rank") <= F.col("quota"))
@@ -154,9 +155,12 @@ def _sample(docs: DataFrame, size: int, text_col: str, lang_col: str) -> DataFra
     text = text_of(docs, text_col)
     draw = F.shiftrightunsigned(F.xxhash64(text), 11) / 2.0**53
     labelled = docs.select(
-        column_named(docs, lang_col).cast("string").alias("lang"), text.alias("text"), draw.alias("draw")
+        column_named(docs, lang_col).cast("string").alias("lang"),
+        text.alias("text"),
+        draw.alias("draw"),
     ).where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    counts = materialize(labelled.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts")))
+    distinct_texts = F.approx_count_distinct("draw").alias("texts")
+    counts = materialize(labelled.groupBy("lang").agg(distinct_texts))
     return (
         labelled.join(counts, "lang")
         .where(F.col("draw") * F.col("texts") <= 1.25 * size + 50)
@@ -189,7 +193,9 @@ def _features(texts: pa.Array) -> np.ndarray:
     return np.sqrt(counts / counts.sum(axis=1, keepdims=True))
 
 
-def _fit_duel(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fit_duel(
+    key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     examples = []
     for batch in slices(batches, "text"):
         labels = list(zip(batch["draw"].to_pylist(), batch["sign"].to_pylist()))

@@ -1,4 +1,4 @@
-"""Merging the bytes of a piece into tokens: always the leftmost pair of least rank, while any has one.
+"""Merging the bytes of a piece into tokens, always taking the leftmost pair of least rank.
 
 A segment tree has a leaf for each byte position. Where a live token starts, the leaf holds the rank
 of that token joined with the next, and in its low bits the position. Every other node holds the

@@ -225,9 +225,10 @@ def _with_histograms(texts: DataFrame) -> DataFrame:
         return F.aggregate(counts, whole, lambda left, count: left - count)
 
     letters, spaces = F.col("word_chars") - n_marked, F.col("n_chars") - F.col("word_chars")
+    others = left_of(n_marked, "classes")
     return texts.withColumns(
         {
-            "characters": F.concat("classes", F.array(letters, spaces, left_of(n_marked, "classes"))),
+            "characters": F.concat("classes", F.array(letters, spaces, others)),
             "common": F.array_append("uses", left_of(n_words, "uses")),
         }
     )

@@ -82,7 +82,7 @@ def encoded_and_decoded(docs: DataFrame) -> DataFrame:
 
 
 def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's shard and slot, which its id decides, and its shard once there is one more."""
+    """Each document's shard, which its id decides, its slot, and its shard among one more."""
     docs, layout = _documents(spark, data_dir), even_layout(SHARDS)
     data = bytes_of(docs, "text")
     facts = docs.select(

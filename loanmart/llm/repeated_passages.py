@@ -37,6 +37,7 @@ MAX_SHARD_BYTES = 1 << 19
 _DOC = ["id_hash", "text_hash"]
 _SPAN = "id_hash long, text_hash long, start int, end int"
 _SEGMENT = f"{_SPAN}, anchor long, sightings int"
+_PIECE = f"{_SPAN}, anchor long, part int, parts int, data binary"
 _FINDING = f"anchor long, part int, run binary, {_SPAN}"
 _RUN = np.dtype(
     [("key", "S16"), ("repeated", "?"), ("id_hash", "<i8"), ("text_hash", "<i8"), ("start", "<i4")]
@@ -73,8 +74,8 @@ def with_repeats_removed(
 
     dealt = carrying(docs.repartition(*identity.values()), **identity, data=data)
     candidates = dealt.select(*_DOC, "data").join(_candidates(segments, shard_bytes), _DOC)
-    pieces = map_records(candidates, _cut_out, f"{_SPAN}, anchor long, part int, parts int, data binary")
-    findings = map_records(_by_anchor(pieces), partial(_search_shards, window, shard_bytes), _FINDING)
+    pieces = _by_anchor(map_records(candidates, _cut_out, _PIECE))
+    findings = map_records(pieces, partial(_search_shards, window, shard_bytes), _FINDING)
     spans = (
         map_records(_by_anchor(findings), partial(_merge_shards, window), _SPAN)
         .groupBy(*_DOC)
@@ -127,7 +128,7 @@ def _segments(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
 
 
 def _anchors(data: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where each window's anchor starts, the leftmost among equals, and the hashes of all pieces."""
+    """Where each window's anchor starts, the leftmost among equals, and all pieces' hashes."""
     piece = window // 4
     hashes = span_hashes(data, slice(0, len(data) - piece + 1), slice(piece, None))
     least = hashes & ~_POSITION_MASK | np.arange(len(hashes), dtype=np.uint64)
@@ -162,10 +163,15 @@ def _cut_out(docs: Iterator[tuple]) -> Iterator[tuple]:
 
 def _search_shards(window: int, shard_bytes: int, segments: Iterator[tuple]) -> Iterator[tuple]:
     groups = (list(_at_most_twice(group)) for _, group in groupby(segments, _anchor_part))
-    for shard in chunks(groups, shard_bytes, lambda group: sum(len(one.data) for one in group)):
+    for shard in chunks(groups, shard_bytes, _weight):
         yield from _search_shard(list(chain.from_iterable(shard)), window)
 
 
+def _weight(segments: list[tuple]) -> int:
+    """Their bytes and a few more for each, since a suffix array has room for only so many texts."""
+    return sum(len(segment.data) + WINDOW_SIZES.start for segment in segments)
+
+
 def _at_most_twice(segments: Iterator[tuple]) -> Iterator[tuple]:
     """Rows equal in id and text share their findings, so two of them prove as much as all."""
     seen = {}
@@ -176,7 +182,7 @@ def _at_most_twice(segments: Iterator[tuple]) -> Iterator[tuple]:
 
 
 def _search_shard(segments: Sequence[tuple], window: int) -> Iterator[tuple]:
-    """The spans that repeat within the shard, then the runs of the anchors it shares with others."""
+    """The spans that repeat within the shard, then the runs of anchors that others hold too."""
     symbols, offsets = symbols_of([segment.data for segment in segments])
     order = suffix_array(symbols)
     like_previous = common_prefixes(symbols, order) >= window
@@ -186,14 +192,16 @@ def _search_shard(segments: Sequence[tuple], window: int) -> Iterator[tuple]:
 
     firsts, ends = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
     owners = np.searchsorted(offsets, firsts, "right") - 1
-    for owner, first, count in np.stack([owners, firsts - offsets[owners], ends - firsts], 1).tolist():
+    stretches = np.stack([owners, firsts - offsets[owners], ends - firsts], axis=1)
+    for owner, first, count in stretches.tolist():
         one = segments[owner]
         span = one.start + first, one.start + first + count + window - 1
         yield one.anchor, one.part, None, one.id_hash, one.text_hash, *span
 
     shared = ((one, offset) for one, offset in zip(segments, offsets) if one.parts > 1)
     for (anchor, parts), held in groupby(shared, lambda pair: (pair[0].anchor, pair[0].parts)):
-        run = np.concatenate([_windows(one, distinct[at:], repeated[at:], window) for one, at in held])
+        found = [_windows(one, distinct[at:], repeated[at:], window) for one, at in held]
+        run = np.concatenate(found)
         for part, records in _ranges(run[np.argsort(run["key"])], parts):
             yield anchor, part, records.tobytes(), None, None, None, None
 

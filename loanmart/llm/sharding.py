@@ -116,9 +116,9 @@ def with_shards(
         cell=F.shiftright(order, 64 - cell_bits),
         order=F.struct(order, key, *ties),
     )
-    earlier_cells = F.sum("count").over(Window.partitionBy("shard").orderBy("cell")) - F.col("count")
+    earlier = F.sum("count").over(Window.partitionBy("shard").orderBy("cell")) - F.col("count")
     first_slots = (
-        placed.groupBy("shard", "cell").count().select("shard", "cell", earlier_cells.alias("first"))
+        placed.groupBy("shard", "cell").count().select("shard", "cell", earlier.alias("first"))
     )
     within = F.row_number().over(Window.partitionBy("shard", "cell").orderBy("order")) - 1
     numbered = placed.withColumn("within", within).join(F.broadcast(first_slots), ["shard", "cell"])

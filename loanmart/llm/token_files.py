@@ -53,7 +53,8 @@ def write_token_files(
     empty table gives a store that reads as empty.
     """
     texts = docs.select(
-        column_named(docs, id_col).cast("long").alias("doc_id"), text_of(docs, text_col).alias("text")
+        column_named(docs, id_col).cast("long").alias("doc_id"),
+        text_of(docs, text_col).alias("text"),
     )
     order = F.col("doc_id").asc_nulls_last(), F.xxhash64("text")
     pack = partial(_packed_files, encoder, end_id, tokens_per_file, percentile)

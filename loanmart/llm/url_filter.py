@@ -126,9 +126,8 @@ def with_url_verdicts(
     ]
     learned = F.when(F.col("block_score") > threshold, BLOCK).otherwise(ALLOW)
     decision = F.coalesce(*fitting, F.array(F.lit(None), learned))
-    return with_results(
-        scored, "host", "path", decision[0].alias("rule"), decision[1].alias("verdict"), "block_score"
-    )
+    decided = decision[0].alias("rule"), decision[1].alias("verdict")
+    return with_results(scored, "host", "path", *decided, "block_score")
 
 
 def _with_parts(urls: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Language identification: accuracy on unseen texts of made-up languages, two pairs of them close."""
+"""Language identification on unseen texts of made-up languages, two pairs of which are close."""
 
 import numpy as np
 import pyarrow as pa

@@ -1,4 +1,4 @@
-"""ProbMinHash against the similarity's definition, and classes against a comparison of all pairs."""
+"""ProbMinHash against the similarity's definition, and classes against those of all pairs."""
 
 import random
 from collections import Counter
@@ -45,7 +45,8 @@ def hard_corpus() -> list[str]:
     """Texts on both sides of the threshold: a family, a chain, and pairs that share a template."""
     chance, base = random.Random(1), PROSE.words(200, "family")
     family = [
-        [f"new{member}" if chance.random() < 0.015 else word for word in base] for member in range(70)
+        [f"new{member}" if chance.random() < 0.015 else word for word in base]
+        for member in range(70)
     ]
     scroll = PROSE.words(400, "chain")
     chain = [scroll[at : at + 150] for at in range(0, 240, 12)]

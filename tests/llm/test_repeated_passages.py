@@ -20,6 +20,8 @@ from tests.llm.texts import (
     with_clashing_columns,
 )
 
+PATTERNS = st.text("ab\0ÿ", max_size=9)
+
 
 def removed_plainly(texts: list[str | None], window: int) -> dict[str | None, tuple]:
     encoded = [(text or "").encode() for text in texts]
@@ -44,7 +46,7 @@ def assert_exact(found: list, rows: list[tuple], window: int) -> None:
 
 
 @settings(deadline=None, derandomize=True)
-@given(st.lists(st.tuples(st.text("ab\0ÿ", max_size=9), st.integers(1, 40)), min_size=1, max_size=5))
+@given(st.lists(st.tuples(PATTERNS, st.integers(1, 40)), min_size=1, max_size=5))
 def test_the_array_and_its_common_prefixes_are_those_of_sorted_suffixes(repeats):
     symbols, _ = symbols_of([text.encode("latin-1") * times for text, times in repeats])
     suffixes = [symbols[at:].tolist() for at in range(len(symbols))]
@@ -90,7 +92,8 @@ def test_odd_rows_and_passages_at_the_limit(spark):
 
 def test_spans_can_shrink_to_whole_characters(spark):
     docs = numbered(spark, ["é0123456789abcdefä", "©0123456789abcdefö"])
-    assert {row.kept for row in with_repeats_removed(docs, 16).collect()} == {b"\xc3\xa4", b"\xc2\xb6"}
+    by_byte = with_repeats_removed(docs, 16).collect()
+    assert {row.kept for row in by_byte} == {b"\xc3\xa4", b"\xc2\xb6"}
     whole = with_repeats_removed(docs, 16, whole_characters=True).collect()
     assert {row.kept.decode() for row in whole} == {"éä", "©ö"}
 

@@ -64,7 +64,9 @@ def test_a_tokenizer_that_encodes_spaces_is_not_run_word_by_word():
         WordEncoder(vocabulary_file("byte_bpe_50k.json"))
 
 
-def test_documents_come_back_in_order_from_many_files(spark, tmp_path, encoder, library_ids, configure):
+def test_documents_come_back_in_order_from_many_files(
+    spark, tmp_path, encoder, library_ids, configure
+):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     texts = [*ODD_TEXTS, *(PROSE.text(40, seed) for seed in range(40)), PROSE.text(150_000, 0)]
     rows = [(-5, "first"), *enumerate(texts), (99, "twice"), (99, "twice"), (None, "last")]

@@ -41,7 +41,8 @@ def model(spark):
 
 
 def test_the_trees_judge_unseen_urls(spark, model):
-    found = with_url_verdicts(table(spark, labelled_urls(range(200, 300)), LABELLED), model).collect()
+    unseen = table(spark, labelled_urls(range(200, 300)), LABELLED)
+    found = with_url_verdicts(unseen, model).collect()
     assert sum((row.verdict == BLOCK) == row.blocked for row in found) >= 0.98 * len(found)
 
 
@@ -71,7 +72,8 @@ def test_urls_that_no_rule_fits_are_left_to_the_trees(spark, model):
     found = with_url_verdicts(pages, model, URL_RULES).collect()
     assert len(found) == 2 * len(expected)
     assert {row.url: (row.host, row.path) for row in found} == expected
-    assert all(row.rule is None and (row.verdict == BLOCK) == (row.block_score > 0.5) for row in found)
+    assert {row.rule for row in found} == {None}
+    assert all((row.verdict == BLOCK) == (row.block_score > 0.5) for row in found)
     assert has_clashing_columns_intact(found)
 
 

@@ -50,7 +50,8 @@ class Language:
 
     def text(self, count: int, seed: object) -> str:
         words = self.words(count, seed)
-        return " ".join(f"{' '.join(words[at : at + 9]).capitalize()}." for at in range(0, count, 9))
+        sentences = (" ".join(words[at : at + 9]) for at in range(0, count, 9))
+        return " ".join(f"{sentence.capitalize()}." for sentence in sentences)
 
 
 LANGUAGES = {
