@@ -32,7 +32,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that of least id, of each class of copies. Texts without words are one class."""
+    """Keep the row of least id in each class of copies. Texts without words are one class."""
     return without_near_duplicates(docs)
 
 
