@@ -1,16 +1,23 @@
 """Reading ledger text as typed values. Unreadable text gives null and never fails a run.
 
-As in all of Spark's casts, white space and control characters around a value are ignored.
+White space around a value is ignored. Spark's casts would ignore control characters there too, so
+the ends of a text are checked first.
 """
 
-from string import ascii_lowercase, ascii_uppercase
+from string import ascii_lowercase, ascii_uppercase, whitespace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, IntegerType, StringType
+from pyspark.sql.types import DataType, DateType, DoubleType, IntegerType, StringType
 
 from loanmart.dates import DATE_ARGUMENT
 
+_DAY_WITH_TAIL = rf"\A\s*{DATE_ARGUMENT}[ T]"
+_TIME_WITH_ZONE = r":\d+(\.\d*)?\s*[^\d\s:.]"
+# A double holds 15 digits. Each later one is matched in turn, with all that leads up to it.
+_DOUBLE_DIGITS = 15
+_SURPLUS_DIGIT = rf"(\A\s*[+-]?[0.]*+(?:\.?\d){{{_DOUBLE_DIGITS}}}\.?|\G(?!\A)\.?)\d"
+
 
 def empty_as_null(text: Column) -> Column:
     """The text unchanged, or null if it is empty."""
@@ -24,12 +31,19 @@ def ascii_lower(text: Column) -> Column:
 
 def parse_date(text: Column) -> Column:
     """A ledger date: year-month-day, with any time of day ignored."""
-    return F.try_to_date(text)
+    return F.try_to_date(F.when(_has_clean_ends(text) | text.rlike(_DAY_WITH_TAIL), text))
+
+
+def parse_arrival(text: Column) -> Column:
+    """A point in time as UTC without a zone. Text that names no zone or offset is UTC already."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    converted = F.timestamp_add("MICROSECOND", F.unix_micros(text.try_cast("timestamp_ltz")), epoch)
+    return F.when(text.rlike(_TIME_WITH_ZONE), converted).otherwise(text.try_cast("timestamp_ntz"))
 
 
 def parse_date_argument(text: Column) -> Column:
     """A date typed as an argument: year-month-day with nothing around it."""
-    return parse_date(F.when(text.rlike(rf"\A{DATE_ARGUMENT}\z"), text))
+    return F.try_to_date(F.when(text.rlike(rf"\A{DATE_ARGUMENT}\z"), text))
 
 
 def parse_as(text: Column, data_type: DataType) -> Column:
@@ -40,13 +54,27 @@ def parse_as(text: Column, data_type: DataType) -> Column:
         case DateType():
             return parse_date(text)
         case IntegerType():
-            return text.try_cast("double").try_cast("int")
+            # With its surplus digits set to 0, no fraction can round up to the next integer.
+            shortened = F.regexp_replace(text, _SURPLUS_DIGIT, r"$1\0")
+            exact = F.when(F.octet_length(text) > _DOUBLE_DIGITS, shortened).otherwise(text)
+            return F.when(_has_clean_ends(text), exact).try_cast("double").try_cast("int")
         case _:
-            return text.try_cast(data_type)
+            return F.when(_has_clean_ends(text), text).try_cast(data_type)
 
 
 def parse_money(text: Column) -> Column:
     """The text as an exact amount, rounded half up to cents."""
     # The double decides what is readable, and keeps absurd exponents out of decimal arithmetic.
-    size = F.abs(text.try_cast("double"))
+    size = F.abs(parse_as(text, DoubleType()))
     return F.when(size < 1e-3, "0").when(size < 1e17, text).try_cast("decimal(18,2)")
+
+
+def _has_clean_ends(text: Column) -> Column:
+    """Whether, white space aside, the text starts and ends in a visible ASCII character."""
+
+    def visible_ends(value: Column) -> Column:
+        first, last = (F.substring(value, at, 1).between("!", "~") for at in (1, -1))
+        return first & last
+
+    # Few values are padded, and the others are spared the trimming.
+    return visible_ends(text) | visible_ends(F.btrim(text, F.lit(whitespace)))
