@@ -33,10 +33,10 @@ def csv_fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(written, _unquote)).otherwise(F.split(line, ","))
 
 
-def has_loose_quote(line: Column) -> Column:
-    """Whether a line has a quote outside its whole quoted fields, as where a value runs on."""
-    rest = F.regexp_replace(line, rf"(?<![^,]){_QUOTED}(?![^,])", "")
-    return line.contains('"') & rest.contains('"')
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line that starts a record leaves a quoted value open. Other quotes are text."""
+    fields = rf'(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+'
+    return line.contains('"') & line.rlike(rf'\A{fields}"[^"]*+(?:""[^"]*+)*+\z')
 
 
 def _unquote(field: Column) -> Column:

@@ -3,25 +3,43 @@
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanmart.frames import is_on
-from loanmart.functions.parsing import parse_date
+from loanmart.functions.parsing import parse_arrival, parse_date
 from loanmart.schemas import DECLARED, SchemaError
 
+ARRIVAL = "received_at"
+
 
 def source_text(source: DataFrame) -> DataFrame:
     """Source rows with the declared columns as text under their own names, and empty text as null.
 
-    Names match whatever their case and order. Undeclared columns pass through.
+    Names match whatever their case and order. Undeclared columns pass through, except that
+    `received_at` becomes a timestamp if it is text.
     """
     lowered = [name.lower() for name in source.columns]
     if faults := [name for name in DECLARED if lowered.count(name) != 1]:
         raise SchemaError(f"the source must have exactly one column each for {', '.join(faults)}")
-    named = source.toDF(*[n.lower() if n.lower() in DECLARED else n for n in source.columns])
+    known = (*DECLARED, ARRIVAL)
+    named = source.toDF(*[n.lower() if n.lower() in known else n for n in source.columns])
     typed = [name for name, kind in named.dtypes if name in DECLARED and kind != "string"]
-    return named.withColumns({name: named[name].cast("string") for name in typed}).replace("", None)
+    converted = {name: named[name].cast("string") for name in typed}
+    if _has_arrival_text(source):
+        converted[ARRIVAL] = parse_arrival(named[ARRIVAL])
+    return named.withColumns(converted).replace("", None)
+
+
+def has_unreadable_arrival(source: DataFrame) -> Column:
+    """Whether a source row has text in `received_at` that is no point in time."""
+    if not _has_arrival_text(source):
+        return F.lit(False)
+    return (source[ARRIVAL] != "") & parse_arrival(source[ARRIVAL]).isNull()
+
+
+def _has_arrival_text(source: DataFrame) -> bool:
+    return (ARRIVAL, "string") in [(name.lower(), kind) for name, kind in source.dtypes]
 
 
 def bronze_rows(source: DataFrame) -> DataFrame:

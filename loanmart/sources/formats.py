@@ -1,6 +1,5 @@
 """The file formats of the mart, each with the options that make a round trip exact."""
 
-import csv
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -8,8 +7,11 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSessio
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loanmart.functions.csv_text import csv_fields
 from loanmart.session import in_parallel
 
+_MISFITS_NAMED = 5
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -45,17 +47,18 @@ class CsvFormat(FileFormat):
     """CSV, whose files tell their columns only by the names in their first line."""
 
     def misfits(self, spark: SparkSession, folders: list[str], schema: StructType) -> list[str]:
-        file_by_header = (
+        text, bare_header = F.col("value"), ",".join(schema.names).replace('"', "")
+        # Only a line that reads like the header is split into its fields.
+        alike = F.lower(F.replace(text, F.lit('"'))) == bare_header.lower()
+        is_header = alike & (F.size(csv_fields(text)) == len(schema))
+        # A task numbers its lines in their order, so a file's least number is its first line.
+        lines = (
             spark.read.text(folders)
             .where("_metadata.file_block_start = 0")
-            .groupBy("_metadata.file_path")
-            .agg(F.first("value").alias("header"))
-            .groupBy("header")
-            .agg(F.min("file_path"))
+            .select("_metadata.file_path", F.monotonically_increasing_id().alias("line"), text)
         )
-        # One writer gives one header, so if there are several, two are enough to show a wrong one.
-        examples = file_by_header.take(2)
-        return [file for header, file in examples if next(csv.reader([header])) != schema.names]
+        files = lines.groupBy("file_path").agg(F.min_by(is_header, "line").alias("fits"))
+        return [file.file_path for file in files.where(~F.col("fits")).take(_MISFITS_NAMED)]
 
 
 # RFC 4180: quotes are doubled, and a quoted value may span lines. Values are never trimmed.

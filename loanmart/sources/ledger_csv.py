@@ -3,28 +3,38 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanmart.functions.csv_text import has_loose_quote
+from loanmart.functions.csv_text import ends_inside_quotes
+from loanmart.schemas import SchemaError
+from loanmart.sources.csv_lines import read_records
 from loanmart.sources.formats import CSV
 
 
 def read_ledger_csv(spark: SparkSession, path: str, multiline: bool | None = None) -> DataFrame:
     """Read an export, one file or a folder of parts, by the names in its header.
 
-    Only the header is read up front. Values stay text, so `007` keeps its zeros; just
-    `received_at`, where the export has it, becomes a timestamp.
-
-    Spark can split a file over many tasks only if no value spans lines. Unless `multiline` tells,
-    a scan of the bare lines finds out, and stops at the first sign of one. A large export that
-    has such values should be delivered in parts.
+    All values stay text, so `007` keeps its zeros. No task reads more of a file than Spark's split
+    size. Spark's reader can split a larger file only if no value holds a line break; if one does,
+    the records are pieced together from the file's lines. Unless `multiline` tells, a scan of the
+    bare lines finds out, and stops at the first such value.
     """
+    path = str(path)
+    by_file = CSV.reader(spark).load(path)
+    if multiline is not False and not _has_file_to_split(spark, path):
+        return by_file
     if multiline is None:
-        multiline = not spark.read.text(str(path)).where(has_loose_quote(F.col("value"))).isEmpty()
-    rows = CSV.reader(spark).option("multiLine", multiline).load(str(path))
-    for name in rows.columns:
-        if name.lower() == "received_at":
-            typed = rows.withColumn(name, F.col(name).try_cast("timestamp_ntz"))
-            return typed.withColumnRenamed(name, "received_at")
-    return rows
+        multiline = not spark.read.text(path).where(ends_inside_quotes(F.col("value"))).isEmpty()
+    if not multiline:
+        return CSV.reader(spark).option("multiLine", False).schema(by_file.schema).load(path)
+    if misfits := CSV.misfits(spark, [path], by_file.schema):
+        raise SchemaError(f"{', '.join(misfits)} must have the same header as the other parts")
+    fields = F.from_csv("record", by_file.schema.toDDL(), dict(CSV.read_options))
+    return read_records(spark, path).select(F.inline(F.array(fields)))
+
+
+def _has_file_to_split(spark: SparkSession, path: str) -> bool:
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    files = spark.read.format("binaryFile").load(path)
+    return not files.where(F.col("length") > split_bytes).isEmpty()
 
 
 def write_ledger_csv(ledger: DataFrame, path: str) -> None:

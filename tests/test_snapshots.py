@@ -1,7 +1,11 @@
 """Stored layers: exact round trips, replacing single dates, and refusing unfinished ones."""
 
+import csv
+import io
+from collections import Counter
 from datetime import date, datetime
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark import TaskContext
@@ -48,16 +52,45 @@ def test_awkward_text_survives_the_source_csv_and_bronze(spark, tmp_path):
 
 
 @pytest.mark.parametrize("line_breaks", [False, True])
-def test_one_csv_file_is_split_unless_a_value_spans_lines(spark, tmp_path, configure, line_breaks):
+def test_one_csv_file_is_split_also_if_values_span_lines(spark, tmp_path, configure, line_breaks):
     configure({"spark.sql.files.maxPartitionBytes": "16k"})
     remarks = [text for text in ODD_REMARKS if line_breaks or not {"\n", "\r"} & set(text)]
     source = frame(spark, [ledger_row(text, remark=text) for text in remarks])
     write_ledger_csv(source.coalesce(1), tmp_path / "source")
     read = read_ledger_csv(spark, tmp_path / "source")
-    assert (read.rdd.getNumPartitions() == 1) == line_breaks
+    assert read.rdd.getNumPartitions() > 1
     assert values(bronze_rows(read)) == values(bronze_rows(source))
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_records_are_rejoined_wherever_the_splits_fall(spark, tmp_path, configure, line_end):
+    configure({"spark.sql.files.maxPartitionBytes": "200"})
+    random, pieces = Random(0), ["a", ",", '"', "\n", "\n", "\r\n", '","', "\n" * 150]
+    rows = [tuple("".join(random.choices(pieces, k=3)) for _ in "xy") for _ in range(60)]
+    for number, part in enumerate([rows[:40], rows[40:]]):
+        text = io.StringIO()
+        csv.writer(text, lineterminator=line_end).writerows([("x", "y"), *part, ()])
+        (tmp_path / f"{number}.csv").write_bytes(f'{text.getvalue()}a 5" disk,z'.encode())
+    assert values(read_ledger_csv(spark, tmp_path)) == Counter([*rows, *[('a 5" disk', "z")] * 2])
+
+
+def test_a_quote_inside_an_unquoted_field_costs_no_extra_work(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "1k"})
+    (tmp_path / "export.csv").write_text("x,y\n" + 'a 5" disk,z\n' * 300)
+    read = read_ledger_csv(spark, tmp_path)
+    assert (read.rdd.getNumPartitions(), values(read)) == (4, {('a 5" disk', "z"): 300})
+
+
+def test_only_the_first_line_of_a_file_is_its_header(spark, tmp_path):
+    bronze = SnapshotStore(spark, tmp_path, BRONZE)
+    fill(bronze, [JULY], **{f"L{number}": JULY for number in range(500)})
+    bronze.verify()
+    header = ",".join(bronze.read().columns)
+    Path(bronze.snapshot_path(JULY), "part-x.csv").write_text(f"x\n{header}")
+    with pytest.raises(SchemaError, match="part-x"):
+        bronze.verify()
+
+
 def test_a_rerun_replaces_its_date_and_touches_no_other(store):
     june_files = files_below(store.snapshot_path(JUNE))
     assert fill(store, [JULY], new=JULY, unasked=JUNE) == {JULY: 1}
