@@ -1,6 +1,5 @@
 """Bad-rate curves by month on book, the evidence from which a label definition is chosen."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -42,11 +41,12 @@ def bad_rate_curve(rows: DataFrame, min_dpd: int = BAD_DPD) -> DataFrame:
     return bad_counts_by_mob(rows, min_dpd).select("mob", "bad_rate").orderBy("mob")
 
 
-def threshold_sweep(rows: DataFrame, thresholds: Sequence[int]) -> DataFrame:
-    """One curve per days-past-due threshold, all read off one histogram of the rows."""
+def threshold_sweep(rows: DataFrame, definitions: DataFrame) -> DataFrame:
+    """One curve per distinct `min_dpd` of the definitions, all read off one histogram."""
+    thresholds = definitions.agg(F.collect_set("min_dpd")).scalar()
     histogram = rows.groupBy("mob", "dpd").agg(F.count("*").alias("rows"))
     return (
-        histogram.withColumn("min_dpd", F.explode(F.lit(list(thresholds)).cast("array<int>")))
+        histogram.withColumn("min_dpd", F.explode(thresholds))
         .groupBy("min_dpd", "mob")
         .agg(
             F.sum("rows").alias("row_count"),

@@ -1,7 +1,5 @@
 """Judging label definitions: how early, at what threshold, and how alike they call a loan bad."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,24 +64,25 @@ def best_cutoffs(months: DataFrame, final: int = FINAL_MOB, min_dpd: int = BAD_D
     )
 
 
-def definition_agreement(silver: DataFrame, definitions: Sequence[LabelDefinition]) -> DataFrame:
-    """For each two definitions, how often they agree on the loans that both judge.
+def definition_agreement(silver: DataFrame, definitions: DataFrame) -> DataFrame:
+    """For each two `complete_definitions`, how often they agree on the loans that both judge.
 
     Each loan is reduced to its list of verdicts, and loans with the same list to one count.
     Definitions are compared on those few patterns and never loan by loan.
     """
-    definitions = sorted(definitions, key=lambda definition: definition.name)
-    verdicts = [F.max(F.when(F.col("mob") == d.at_mob, is_bad(d.min_dpd))) for d in definitions]
+    verdict = F.struct("label_def", is_bad(F.col("min_dpd")))
+    judged = F.col("mob") == F.col("at_mob")
     patterns = (
         silver.where(F.col("loan_id").isNotNull())
-        .where(F.col("mob").isin([d.at_mob for d in definitions]))
+        .join(definitions, judged)
+        .groupBy("loan_id", "label_def", "min_dpd")
+        .agg(F.max("dpd").alias("dpd"))
         .groupBy("loan_id")
-        .agg(F.array(*verdicts).cast("array<boolean>").alias("verdicts"))
+        .agg(F.sort_array(F.collect_list(verdict)).alias("verdicts"))
         .groupBy("verdicts")
         .agg(F.count("*").alias("loans"))
     )
-    names = F.lit([d.name for d in definitions]).cast("array<string>")
-    by_name = F.map_from_arrays(names, "verdicts")
+    by_name = F.map_from_entries("verdicts")
     a, b = F.col("a_bad"), F.col("b_bad")
     return (
         patterns.select("*", F.explode(by_name).alias("def_a", "a_bad"))

@@ -1,19 +1,12 @@
 """Gold: default labels, the definitions behind them, and a look into the label store."""
 
-import logging
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanmart.functions.arrears import bad_flag
 from loanmart.policy import STANDARD_LABEL, LabelDefinition
 from loanmart.schemas import GOLD_SCHEMA
-
-log = logging.getLogger(__name__)
-
-# Definitions are job parameters, kept by hand. A longer table is a mistake and is refused.
-MAX_DEFINITIONS = 10_000
+from loanmart.sources.scratch import materialize
 
 
 def label_rows(silver: DataFrame, definition: LabelDefinition = STANDARD_LABEL) -> DataFrame:
@@ -23,46 +16,25 @@ def label_rows(silver: DataFrame, definition: LabelDefinition = STANDARD_LABEL)
     return judged.withColumns(verdict).select(*GOLD_SCHEMA.names)
 
 
-def label_rows_for_each(silver: DataFrame, definitions: Sequence[LabelDefinition]) -> DataFrame:
-    """`label_rows` under one or more definitions, in a single pass and without a join."""
-    rules_by_mob = {}
-    for definition in definitions:
-        rule = F.struct(
-            F.lit(definition.name).alias("label_def"), F.lit(definition.min_dpd).alias("min_dpd")
-        )
-        rules_by_mob.setdefault(definition.at_mob, []).append(rule)
-    rules = F.map_from_arrays(
-        F.lit(list(rules_by_mob)), F.array(*[F.array(*each) for each in rules_by_mob.values()])
-    )
-    return (
-        silver.where(F.col("mob").isin(list(rules_by_mob)))
-        .select("loan_id", "customer_id", "snapshot_date", "dpd", F.inline(rules[F.col("mob")]))
-        .withColumn("label", bad_flag(F.col("min_dpd")))
-        .select(*GOLD_SCHEMA.names)
-    )
-
+def label_rows_for_each(silver: DataFrame, definitions: DataFrame) -> DataFrame:
+    """`label_rows` under each of `complete_definitions`, in a single pass."""
+    judged = silver.join(definitions, F.col("mob") == F.col("at_mob"))
+    return judged.withColumn("label", bad_flag(F.col("min_dpd"))).select(*GOLD_SCHEMA.names)
 
-def complete_definitions(table: DataFrame) -> list[LabelDefinition]:
-    """The distinct definitions in a table, by name. Those that lack a parameter are reported."""
-    complete = set()
-    for row in _definition_rows(table):
-        if row.min_dpd is None or row.at_mob is None:
-            log.warning("label definition %s lacks a parameter and is left out", row.definition_id)
-        else:
-            complete.add(LabelDefinition(row.min_dpd, row.at_mob))
-    return sorted(complete, key=lambda definition: definition.name)
 
+def complete_definitions(table: DataFrame) -> DataFrame:
+    """The distinct pairs of `min_dpd` and `at_mob` that lack neither, each with its `label_def`.
 
-def candidate_thresholds(table: DataFrame) -> list[int]:
-    """The distinct days-past-due thresholds in a table of definitions, whatever their month."""
-    return sorted({row.min_dpd for row in _definition_rows(table)} - {None})
+    They are stored, so that a join knows their size and broadcasts them only if they are few.
+    """
+    name = F.concat("min_dpd", F.lit("dpd_"), "at_mob", F.lit("mob"))
+    pairs = table.select("min_dpd", "at_mob").dropna().distinct()
+    return materialize(pairs.withColumn("label_def", name))
 
 
-def _definition_rows(table: DataFrame) -> list:
-    rows = table.select("definition_id", "min_dpd", "at_mob").take(MAX_DEFINITIONS + 1)
-    if len(rows) > MAX_DEFINITIONS:
-        raise ValueError(f"more than {MAX_DEFINITIONS} label definitions; run them in groups")
-    return rows
+def incomplete_definitions(table: DataFrame) -> DataFrame:
+    """The definitions that lack a parameter."""
+    return table.where(F.col("min_dpd").isNull() | F.col("at_mob").isNull())
 
 
 def store_summary(labels: DataFrame) -> DataFrame:

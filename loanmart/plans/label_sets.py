@@ -1,9 +1,8 @@
 """Labels under many definitions, kept side by side."""
 
 from collections import Counter
-from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -11,12 +10,10 @@ from loanmart.dates import Dates, as_dates
 from loanmart.frames import empty_frame
 from loanmart.operators.bronze import on_dates
 from loanmart.operators.labels import label_rows_for_each
-from loanmart.policy import LabelDefinition
 from loanmart.session import in_parallel
 from loanmart.sources.folders import Folder
 from loanmart.sources.snapshots import GOLD, PARTITION, SnapshotStore
 
-_SMALL_GROUP_ROWS = 100_000
 _DEFINITION = "definition"
 # Each level of folders, with the column that it repeats.
 _FOLDERS = {_DEFINITION: "label_def", PARTITION: "snapshot_date"}
@@ -33,26 +30,22 @@ class LabelSets:
         """The labels of the definition with this name."""
         return SnapshotStore(self.spark, f"{self._folder.path}/{_DEFINITION}={name}", GOLD)
 
-    def build(
-        self, silver: DataFrame, dates: Dates, definitions: Sequence[LabelDefinition]
-    ) -> None:
-        """Replace `dates` under each of `definitions` in one write. Other definitions stay."""
-        dates, definitions = as_dates(dates), list(dict.fromkeys(definitions))
-        if not definitions:
-            return
-        judged = on_dates(silver, dates).where(F.col("mob").isin([d.at_mob for d in definitions]))
+    def build(self, silver: DataFrame, dates: Dates, definitions: DataFrame) -> None:
+        """Replace `dates` under each of `complete_definitions` in one write. Other ones stay."""
+        dates = as_dates(dates)
+        judged = on_dates(silver, dates).join(definitions, F.col("mob") == F.col("at_mob"), "semi")
         sizes = judged.groupBy("mob", "snapshot_date").count()
         row_counts = Counter({(mob, day): count for mob, day, count in sizes.collect()})
-        # Rows are gathered first and multiplied by their definitions after the shuffle.
-        labels = label_rows_for_each(_gathered(judged, row_counts), definitions)
+        labels = label_rows_for_each(on_dates(silver, dates), definitions)
+        labels = labels.hint("rebalance", *_FOLDERS.values())
         filed = labels.withColumns({folder: F.col(name) for folder, name in _FOLDERS.items()})
         GOLD.file_format.write_partitions(filed, self._folder.path, list(_FOLDERS))
 
-        def finish(definition: LabelDefinition) -> None:
+        def finish(definition: Row) -> None:
             counts = {day: row_counts[definition.at_mob, day] for day in dates}
-            self.store(definition.name).finish(GOLD.schema, counts)
+            self.store(definition.label_def).finish(GOLD.schema, counts)
 
-        in_parallel(self.spark, finish, definitions)
+        in_parallel(self.spark, finish, definitions.toLocalIterator())
 
     def read(self) -> DataFrame:
         """The labels of all definitions. Filters on `label_def` and the date prune folders."""
@@ -66,14 +59,3 @@ class LabelSets:
         rows = reader.load(self._folder.path)
         from_folders = {name: F.col(folder) for folder, name in _FOLDERS.items()}
         return rows.withColumns(from_folders).drop(*_FOLDERS)
-
-
-def _gathered(judged: DataFrame, row_counts: Counter) -> DataFrame:
-    """Bring the rows of each month on book and date together.
-
-    Small groups get a task each, since their cost lies in opening files. If any is large, adaptive
-    execution splits and merges them by size instead.
-    """
-    if max(row_counts.values(), default=0) <= _SMALL_GROUP_ROWS:
-        return judged.repartition(max(len(row_counts), 1), "mob", "snapshot_date")
-    return judged.hint("rebalance", "mob", "snapshot_date")

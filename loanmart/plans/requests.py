@@ -5,34 +5,32 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanmart.frames import calendar_frame
+from loanmart.operators.bronze import bronze_rows
 from loanmart.operators.requests import has_valid_dates, requested_snapshots
 from loanmart.plans.mart import Mart
 
 log = logging.getLogger(__name__)
 
-# A century of months. Requests that add up to more hold a mistyped year, and the run is refused.
-MAX_SNAPSHOTS = 1_200
-
 
 def serve_requests(requests: DataFrame, source: DataFrame, mart: Mart) -> DataFrame:
     """Build every month that any request asks for, and tell each request what its months hold.
 
-    However the requests overlap, the source is read once and each month is built once. `status` is
+    However the requests overlap, each month is built once. A month that neither the source nor the
+    mart knows counts as zeros and gets no folder, so a mistyped year costs nothing. `status` is
     `built`, `invalid` for a request with an unreadable date, or `empty` if its range has no month.
     """
     wanted = requested_snapshots(requests)
-    months = wanted.select("snapshot_date").distinct().take(MAX_SNAPSHOTS + 1)
-    if len(months) > MAX_SNAPSHOTS:
-        raise ValueError(f"the requests ask for more than {MAX_SNAPSHOTS} months")
-    dates = [month.snapshot_date for month in months]
-    log.info("the requests ask for %d months", len(dates))
+    stored = calendar_frame(mart.spark, [day for store in mart.stores for day in store.dates()])
+    known = bronze_rows(source).select("snapshot_date").union(stored).distinct()
+    dates = [day for (day,) in known.join(wanted, "snapshot_date", "semi").collect()]
+    log.info("the requests ask for %d months that hold rows", len(dates))
     mart.run(source, dates)
 
-    # One row per date, of which there are at most `MAX_SNAPSHOTS`.
     counts = mart.counts(dates)
     figures = [name for name in counts.columns if name != "snapshot_date"]
     served = (
-        wanted.join(F.broadcast(counts), "snapshot_date")
+        wanted.join(counts, "snapshot_date", "left")
         .groupBy("request_id")
         .agg(F.count("*").alias("snapshot_count"), *[F.sum(name).alias(name) for name in figures])
     )

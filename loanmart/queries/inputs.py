@@ -6,13 +6,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from loanmart.operators.bronze import bronze_rows, on_dates
-from loanmart.operators.labels import label_rows
+from loanmart.operators.labels import complete_definitions, incomplete_definitions, label_rows
 from loanmart.operators.loan_months import PRECEDENCE, loan_months
 from loanmart.operators.silver import silver_rows
 from loanmart.plans.layers import build_bronze
 from loanmart.policy import CALENDAR
 from loanmart.sources.ledger_csv import write_ledger_csv
 from loanmart.sources.scratch import scratch_folder
+from loanmart.sources.set_aside import set_aside
 from loanmart.sources.snapshots import (
     BRONZE,
     GOLD,
@@ -21,7 +22,7 @@ from loanmart.sources.snapshots import (
     SnapshotStore,
     gather_by_snapshot,
 )
-from loanmart.sources.tables import LEDGER
+from loanmart.sources.tables import DEFINITIONS, LEDGER
 
 
 def read_bronze(spark: SparkSession, data_dir: str, dates: Sequence[date] = CALENDAR) -> DataFrame:
@@ -36,6 +37,13 @@ def read_months(spark: SparkSession, data_dir: str, needs: Sequence[str] = PRECE
     return loan_months(read_silver(spark, data_dir), needs)
 
 
+def read_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complete label definitions. The others are reported."""
+    table = DEFINITIONS.read(spark, data_dir)
+    set_aside(incomplete_definitions(table), scratch_folder(spark), "definitions lack a parameter")
+    return complete_definitions(table)
+
+
 def ledger_export(spark: SparkSession, data_dir: str) -> str:
     """The path of the ledger's rows, unchanged, as the CSV in which a lender hands them over."""
     path = f"{scratch_folder(spark)}/ledger"

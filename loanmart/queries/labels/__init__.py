@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loanmart.operators import curves, label_design, label_monitoring
-from loanmart.operators.labels import candidate_thresholds, complete_definitions, label_rows
-from loanmart.queries.inputs import read_months, read_silver, stored_silver
+from loanmart.operators.labels import label_rows
+from loanmart.queries.inputs import read_definitions, read_months, read_silver, stored_silver
 from loanmart.sources.tables import DEFINITIONS
 
 
@@ -26,8 +26,8 @@ def final_installment_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bad_rate_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bad-rate curve of completed loans for every candidate threshold."""
-    thresholds = candidate_thresholds(DEFINITIONS.read(spark, data_dir))
-    return curves.threshold_sweep(curves.completed_loans(read_silver(spark, data_dir)), thresholds)
+    rows = curves.completed_loans(read_silver(spark, data_dir))
+    return curves.threshold_sweep(rows, DEFINITIONS.read(spark, data_dir))
 
 
 def vintage_bad_rate_curves(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def learned_dpd_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_definition_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each two label definitions judge the same loans alike."""
-    definitions = complete_definitions(DEFINITIONS.read(spark, data_dir))
+    definitions = read_definitions(spark, data_dir)
     return label_design.definition_agreement(read_silver(spark, data_dir), definitions)
 
 

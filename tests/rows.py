@@ -11,9 +11,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from loanmart.operators.bronze import bronze_rows
+from loanmart.operators.labels import complete_definitions
 from loanmart.operators.loan_months import loan_months
 from loanmart.operators.silver import silver_rows
-from loanmart.schemas import DECLARED, LEDGER_SCHEMA
+from loanmart.policy import LabelDefinition
+from loanmart.schemas import DECLARED, DEFINITION_SCHEMA, LEDGER_SCHEMA
 from loanmart.sources.tables import INPUT_TABLES
 
 INSTALLMENT = 100
@@ -86,6 +88,10 @@ def months_of(spark: SparkSession, rows: Sequence[Mapping]) -> DataFrame:
     return loan_months(silver_of(spark, rows))
 
 
+def definitions_of(spark: SparkSession, *definitions: LabelDefinition) -> DataFrame:
+    return complete_definitions(frame(spark, [vars(one) for one in definitions], DEFINITION_SCHEMA))
+
+
 def write_tables(folder: Path, rows_by_table: Mapping[str, Sequence[Mapping]]) -> str:
     """Write all input tables into `folder`; those not named get no rows."""
     for table in INPUT_TABLES:

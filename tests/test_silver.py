@@ -12,12 +12,12 @@ from loanmart.operators.curves import bad_rate_curve
 from loanmart.operators.labels import label_rows, label_rows_for_each
 from loanmart.operators.loan_months import loan_months
 from loanmart.operators.silver import silver_rows, typed_rows
-from loanmart.operators.source_audits import rounding_differences
+from loanmart.operators.source_audits import column_profile, rounding_differences, with_faults
 from loanmart.policy import LabelDefinition
 from loanmart.queries.inputs import read_silver
 from loanmart.schemas import SchemaError
 from tests.comparison import values
-from tests.rows import frame, ledger_row, months_of, silver_of
+from tests.rows import definitions_of, frame, ledger_row, months_of, silver_of
 
 # Due, overdue and snapshot date; then installments missed, first missed date, dpd and label.
 ARREARS = {
@@ -137,7 +137,7 @@ def test_labelling_under_many_definitions_equals_labelling_under_each(spark, dat
     silver = read_silver(spark, data_dirs["odd"])
     first, second, third = LabelDefinition(30, 6), LabelDefinition(0, 6), LabelDefinition(60, 9)
     apart = [values(label_rows(silver, definition)) for definition in (first, second, third)]
-    together = values(label_rows_for_each(silver, [first, second, third]))
+    together = values(label_rows_for_each(silver, definitions_of(spark, first, second, third)))
     assert together == apart[0] + apart[1] + apart[2]
 
 
@@ -153,3 +153,28 @@ def test_exact_money_shows_where_32_bit_amounts_count_one_too_many(spark):
     audit = rounding_differences(bronze_rows(frame(spark, rows)))
     found = values(audit, "loan_id", "installments_missed", "dpd", "exact_missed", "exact_dpd")
     assert found == {("off", 4, 122, 3, 91): 1}
+
+
+def test_control_characters_around_a_value_make_it_unreadable(spark):
+    # Deliberately corrupted text.
+    corrupt = {"tenure": "\x016", "balance": "100\x00 ", "snapshot_date": "\x1f2023-07-01"}
+    padded = {"tenure": "\t6\r\n", "balance": "\v100\f", "snapshot_date": "\n2023-07-01 \x01"}
+    source = frame(spark, [ledger_row("corrupt", **corrupt), ledger_row("padded", **padded)])
+    typed = typed_rows(bronze_rows(source)).select(*corrupt)
+    assert typed.collect() == [(None, None, None), (6, 100, date(2023, 7, 1))]
+    assert [set(row.faulty_columns) for row in with_faults(source).collect()] == [{*corrupt}, set()]
+    unreadable = column_profile(source).where("unreadable_count = 1")
+    assert {row.column_name for row in unreadable.collect()} == {*corrupt}
+
+
+def test_an_integer_drops_a_fraction_of_any_length(spark):
+    expected = {
+        "5.99999999999999999": 5,
+        "-0.0000599999999999999999999e5": -5,
+        "599999999999999999999e-20": 5,
+        "00000000000000000000012.5": 12,
+        "2147483647.9999999999999": 2147483647,
+        "1234567890123456789": None,
+    }
+    source = frame(spark, [ledger_row(text, tenure=text) for text in expected])
+    assert dict(typed_rows(bronze_rows(source)).select("loan_id", "tenure").collect()) == expected
