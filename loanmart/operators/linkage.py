@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanmart.operators.skew import with_group_totals
-from loanmart.sources.scratch import materialize
+from loanmart.sources.scratch import discard, materialize
 
 
 def customer_groups(source: DataFrame) -> DataFrame:
@@ -55,9 +55,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(_simple(edges))
     merges = []
     while not edges.isEmpty():
-        merged_into = materialize(_least_nearby(edges, seed=len(merges)))
+        merged_into = _least_nearby(edges, seed=len(merges))
         merges.append(merged_into)
-        edges = materialize(_simple(_renamed(_renamed(edges, "a", merged_into), "b", merged_into)))
+        renamed = _renamed(_renamed(edges, "a", merged_into), "b", merged_into)
+        contracted = materialize(_simple(renamed))
+        discard(edges)
+        edges = contracted
     if not merges:
         return edges.toDF("node", "component")
     resolved = merges.pop()
@@ -77,11 +80,13 @@ def _least_nearby(edges: DataFrame, seed: int) -> DataFrame:
     a, b = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in "ab")
     arcs = edges.union(edges.select("b", "a"))
     one_step = materialize(arcs.groupBy("b").agg(F.min(F.least(a, b)).alias("lowest")))
-    return (
+    two_steps = materialize(
         arcs.join(one_step, "b")
         .groupBy(F.col("a").alias("node"))
         .agg(F.min("lowest").id.alias("component"))
     )
+    discard(one_step)
+    return two_steps
 
 
 def _renamed(rows: DataFrame, column: str, merged_into: DataFrame) -> DataFrame:

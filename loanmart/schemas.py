@@ -4,6 +4,7 @@ from pyspark.sql.types import (
     BinaryType,
     DataType,
     DateType,
+    DoubleType,
     FloatType,
     IntegerType,
     LongType,
@@ -83,6 +84,16 @@ GOLD_SCHEMA = schema_of(
     snapshot_date=DateType(),
 )
 CORRECTED_SCHEMA = schema_of(**DECLARED_TYPES, **DERIVED_TYPES, change_id=LongType())
+FEATURE_SCHEMA = schema_of(
+    customer_id=StringType(),
+    snapshot_date=DateType(),
+    loans_6m=LongType(),
+    bad_loans_6m=LongType(),
+    max_dpd_6m=IntegerType(),
+    paid_ratio_6m=DoubleType(),
+    last_seen=DateType(),
+    last_balance=DoubleType(),
+)
 SKETCH_SCHEMA = schema_of(
     snapshot_date=DateType(), customers=BinaryType(), bad_customers=BinaryType()
 )

@@ -1,19 +1,17 @@
-"""Starting a Spark session, adjusting it briefly, and running independent actions side by side."""
+"""Starting a Spark session, deriving others from it, and running actions side by side."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-from threading import RLock
 from typing import TypeVar
+from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 PARALLEL_ACTIONS = 8
-_settings_lock = RLock()
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -35,24 +33,18 @@ def start_session(
     return spark
 
 
-@contextmanager
-def settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply `settings` for the length of a block, and then put back what the session had."""
-    with _settings_lock:
-        before = {name: spark.conf.get(name, None) for name in settings}
-        try:
-            _apply(spark, settings)
-            yield
-        finally:
-            _apply(spark, before)
-
-
-def _apply(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
-    for name, value in settings.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same frame in a session of its own, which differs from its present one by `settings`."""
+    spark, view = rows.sparkSession, f"handover_{uuid4().hex}"
+    own = spark.newSession()
+    inherited = dict(spark.conf.getAll.items() - own.conf.getAll.items())
+    for name, value in (inherited | dict(settings)).items():
+        own.conf.set(name, value)
+    rows.createGlobalTempView(view)
+    try:
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def in_parallel(

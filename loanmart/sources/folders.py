@@ -1,9 +1,13 @@
 """Folders and small text files on any file system that Spark can reach."""
 
+import json
+import logging
 from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 
 class Folder:
     """A directory on HDFS, an object store or a local disk, reached through Hadoop."""
@@ -11,6 +15,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
         self._spark = spark
+        self._is_temporary = False
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
 
     @cached_property
@@ -39,6 +44,10 @@ class Folder:
         """Whether anything below the folder matches a glob pattern."""
         return len(self._matches(pattern)) > 0
 
+    def names(self, pattern: str) -> list[str]:
+        """The own names of the files below the folder that match a glob pattern."""
+        return [file.getPath().getName() for file in self._matches(pattern)]
+
     def byte_count(self, pattern: str) -> int:
         """The total size of the files below the folder that match a glob pattern."""
         return sum(file.getLen() for file in self._matches(pattern))
@@ -54,17 +63,45 @@ class Folder:
         finally:
             stream.close()
 
-    def write_text(self, name: str, text: str) -> None:
-        """Create a small file below the folder. An existing file is an error."""
-        stream = self._file_system.create(self._locate(name), False)
+    def read_json(self, name: str) -> dict | None:
+        """The object in a small file below the folder, or None if it is missing or half-written."""
+        try:
+            return json.loads(self.read_text(name) or "null")
+        except json.JSONDecodeError:
+            log.warning("%s/%s is half-written", self.path, name)
+            return None
+
+    def write_text(self, name: str, text: str, replace: bool = False) -> None:
+        """Create a small file below the folder. Without `replace`, an existing one is an error."""
+        stream = self._file_system.create(self._locate(name), replace)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
 
+    def copy(self, name: str, to: str) -> None:
+        """Copy a small file below the folder to a new name there."""
+        files, source, target = self._file_system, self._locate(name), self._locate(to)
+        file_util = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        file_util.copy(files, source, files, target, False, False, files.getConf())
+
+    def move(self, name: str, to: str) -> None:
+        """Give a file below the folder a new name there."""
+        self._file_system.mkdirs(self._locate(to).getParent())
+        if not self._file_system.rename(self._locate(name), self._locate(to)):
+            raise OSError(f"cannot move {name} to {to} in {self.path}")
+
     def create_temporary(self) -> None:
         """Create the folder, which must be new, and have it removed when the application ends."""
         if self.exists():
             raise FileExistsError(self.path)
         self._file_system.mkdirs(self._locate())
         self._file_system.deleteOnExit(self._locate())
+        self._is_temporary = True
+
+    def remove_temporary(self) -> None:
+        """Remove the folder before the application ends. This very object must have created it."""
+        if not self._is_temporary:
+            raise PermissionError(f"{self.path} was not created as a temporary folder")
+        self._file_system.delete(self._locate(), True)
+        self._file_system.cancelDeleteOnExit(self._locate())

@@ -2,6 +2,7 @@
 
 import tempfile
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +10,8 @@ from loanmart.sources.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_folders_of_tables: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a local session may go without."""
@@ -22,9 +25,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder inside the shared one. It lasts as long as the application."""
+    return _new_folder(spark).path
+
+
+def _new_folder(spark: SparkSession) -> Folder:
     folder = Folder(spark, f"{shared_folder(spark).rstrip('/')}/loanmart-{uuid4().hex}")
     folder.create_temporary()
-    return folder.path
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -34,7 +41,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     size: a later join broadcasts the table only if it is under Spark's broadcast threshold, and
     is otherwise a plain shuffle join whose hot keys adaptive execution can split.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _new_folder(rows.sparkSession)
+    rows.write.parquet(f"{folder.path}/rows")
+    table = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _folders_of_tables[table] = folder
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the storage of tables that `materialize` returned and that nothing will read again."""
+    for table in tables:
+        _folders_of_tables.pop(table).remove_temporary()

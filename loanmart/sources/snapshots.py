@@ -6,32 +6,36 @@
 Spark's partition overwrite replaces a folder together with its receipt. A run that stops half-way
 thus leaves each snapshot as it was, finished anew, or without a receipt. One writer at a time may
 work on a snapshot.
+
+Streams add their files to the same folders, by way of `<path>/_staged/<stream>`.
 """
 
 import json
 import logging
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, NumericType, StructField, StructType
 
 from loanmart import schemas
-from loanmart.dates import Dates, as_dates
-from loanmart.frames import empty_frame, is_on, stack
+from loanmart.dates import Dates, as_date, as_dates
+from loanmart.frames import column_named, empty_frame, is_on, stack
 from loanmart.schemas import SchemaError, require_columns
 from loanmart.session import in_parallel
 from loanmart.sources.folders import Folder
 from loanmart.sources.formats import CSV, PARQUET, FileFormat
+from loanmart.sources.scratch import discard, materialize
 
 log = logging.getLogger(__name__)
 
 PARTITION = "snapshot"
 RECEIPT_FILE = "_receipt.json"
+_BATCH_FILE, _DONE_FILE = "_batch.json", "_done"
 # Enough for dates to seldom share a partition. This does not limit the number of writing tasks.
 _GATHER_PARTITIONS = 200
 
@@ -57,6 +61,7 @@ BRONZE = Layer("bronze", schemas.BRONZE_SCHEMA, CSV)
 SILVER = Layer("silver", schemas.SILVER_SCHEMA, sorted_by=("mob",))
 GOLD = Layer("gold", schemas.GOLD_SCHEMA)
 CORRECTED = Layer("corrected loan-months", schemas.CORRECTED_SCHEMA)
+FEATURES = Layer("features", schemas.FEATURE_SCHEMA)
 SKETCHES = Layer("borrower sketches", schemas.SKETCH_SCHEMA)
 
 
@@ -105,6 +110,10 @@ class SnapshotStore:
         """Every date that has a folder, finished or not."""
         return as_dates(self._folder.partition_values(PARTITION))
 
+    def file_names(self, day: date) -> list[str]:
+        """The names of a snapshot's data files."""
+        return self._folder.names(f"{PARTITION}={day}/part-*")
+
     def byte_count(self, day: date) -> int:
         """The size of a snapshot's data files."""
         return self._folder.byte_count(f"{PARTITION}={day}/part-*")
@@ -132,10 +141,23 @@ class SnapshotStore:
         return self.scan(self.require_finished(self.dates() if dates is None else as_dates(dates)))
 
     def scan(self, receipts: Mapping[date, Receipt]) -> DataFrame:
-        """`read` for a caller that has the receipts at hand. A column that some lack is null."""
+        """`read` for a caller that has the receipts at hand.
+
+        A column that some snapshots lack is null there. One that they have under different types is
+        text, unless all of these are numeric.
+        """
         if not receipts:
             return empty_frame(self.spark, self.layer.schema)
-        return stack([self._load(*group) for group in self._by_schema(receipts)])
+        groups = [self._load(*group) for group in self._by_schema(receipts)]
+        kinds = defaultdict(set)
+        for field in (field for rows in groups for field in rows.schema):
+            kinds[field.name].add(isinstance(field.dataType, NumericType) or field.dataType)
+
+        def aligned(rows: DataFrame) -> DataFrame:
+            mixed = [name for name in rows.columns if len(kinds[name]) > 1]
+            return rows.withColumns({n: column_named(rows, n).cast("string") for n in mixed})
+
+        return stack([aligned(rows) for rows in groups])
 
     def replace(
         self,
@@ -150,24 +172,50 @@ class SnapshotStore:
         other date is touched.
         """
         dates = as_dates(dates)
-        require_columns(rows.schema, self.layer.schema, f"input for {self.layer.name}")
-        if PARTITION in map(str.lower, rows.columns):
-            raise SchemaError(f"the column name {PARTITION} is kept for the partition folders")
+        self._require_fit(rows)
         if not dates:
             return {}
-        # Observed in the stage that writes, where a task that is run again counts only once.
+        # Observed in the stage that writes, where a task that is run again counts only once. With
+        # room for every date, this sketch is an exact hash table.
         written = Observation()
-        counted = rows.where(is_on(dates)).observe(
-            written, *[F.expr(f"count_if(snapshot_date = DATE '{d}') AS `{d}`") for d in dates]
-        )
-        filed = counted.withColumn(PARTITION, F.col("snapshot_date"))
-        ordered = filed.sortWithinPartitions(PARTITION, *self.layer.sorted_by)
-        self.layer.file_format.write_partitions(ordered, self.path, [PARTITION])
-        counts = written.get
-        row_counts = {d: counts[str(d)] for d in dates}
+        tally = F.expr(f"approx_top_k(snapshot_date, {len(dates)}, {2 * len(dates)})")
+        counted = rows.where(is_on(dates)).observe(written, F.to_json(tally).alias("tally"))
+        self.layer.file_format.write_partitions(self._filed(counted), self.path, [PARTITION])
+        counts = {entry["item"]: entry["count"] for entry in json.loads(written.get["tally"])}
+        row_counts = {day: counts.get(str(day), 0) for day in dates}
         self.finish(rows.schema, row_counts, built_from, attempt)
         return row_counts
 
+    def append(self, rows: DataFrame, stream: str, batch_id: int) -> bool:
+        """Add a stream's batch to the snapshots of its dates, once however often it is given.
+
+        The batch is first staged, together with the receipts that it will lead to. Its files are
+        then moved into place. After a stop, the same call goes on from there, and returns False
+        to tell that it did not read `rows` again. A snapshot that lacks some of the batch's columns
+        is rewritten once to gain them.
+        """
+        self._require_fit(rows)
+        staged = f"_staged/{stream}"
+        batch = self._folder.read_json(f"{staged}/{_BATCH_FILE}")
+        if batch and batch["id"] > batch_id:
+            raise ValueError(f"{self.path} has taken later batches from {stream}; use a new name")
+        is_new = not batch or batch["id"] < batch_id
+        if is_new:
+            batch = {"id": batch_id, "receipts": self._stage(rows, staged)}
+            self._folder.write_text(f"{staged}/{_BATCH_FILE}", json.dumps(batch))
+        elif self._folder.holds(f"{staged}/{_DONE_FILE}"):
+            return False
+
+        def take_in(day: str) -> None:
+            folder = f"{PARTITION}={day}"
+            for name in self._folder.names(f"{staged}/{folder}/part-*"):
+                self._folder.move(f"{staged}/{folder}/{name}", f"{folder}/{name}")
+            self.issue(as_date(day), Receipt(**batch["receipts"][day]))
+
+        in_parallel(self.spark, take_in, batch["receipts"])
+        self._folder.write_text(f"{staged}/{_DONE_FILE}", "")
+        return is_new
+
     def finish(
         self,
         schema: StructType,
@@ -177,25 +225,79 @@ class SnapshotStore:
     ) -> None:
         """Close a partitioned write: empty the dates that got no rows, and issue the receipts."""
         version = uuid4().hex
+        self._clear([day for day, row_count in row_counts.items() if not row_count], schema)
 
         def finish_snapshot(day: date) -> None:
-            if row_counts[day] == 0:
-                writer = self.layer.file_format.writer(empty_frame(self.spark, schema))
-                writer.mode("overwrite").save(self.snapshot_path(day))
             origin = built_from[day] if built_from else None
-            receipt = Receipt(row_counts[day], schema.json(), version, origin, attempt)
-            self._folder.write_text(self._receipt_name(day), json.dumps(asdict(receipt)))
+            self.issue(day, Receipt(row_counts[day], schema.json(), version, origin, attempt))
 
         in_parallel(self.spark, finish_snapshot, row_counts)
         for day, row_count in row_counts.items():
             log.info("%s: %d rows in %s", self.layer.name, row_count, self.snapshot_path(day))
 
+    def issue(self, day: date, receipt: Receipt) -> None:
+        """Declare a snapshot finished."""
+        self._folder.write_text(self._receipt_name(day), json.dumps(asdict(receipt)), replace=True)
+
     def verify(self) -> None:
         """Look into every snapshot's files, and fail if they depart from the layer's schema."""
         for folders, schema in self._by_schema(self.require_finished(self.dates())):
             if misfits := self.layer.file_format.misfits(self.spark, folders, schema):
                 raise SchemaError(f"{', '.join(misfits)} must hold {schema.simpleString()}")
 
+    def _require_fit(self, rows: DataFrame) -> None:
+        require_columns(rows.schema, self.layer.schema, f"input for {self.layer.name}")
+        if PARTITION in map(str.lower, rows.columns):
+            raise SchemaError(f"the column name {PARTITION} is kept for the partition folders")
+
+    def _filed(self, rows: DataFrame) -> DataFrame:
+        filed = rows.withColumn(PARTITION, F.col("snapshot_date"))
+        return filed.sortWithinPartitions(PARTITION, *self.layer.sorted_by)
+
+    def _clear(self, dates: list[date], schema: StructType) -> None:
+        """Leave one file without rows in each snapshot. New folders get a copy of the first."""
+        if not dates:
+            return
+        overwritten = {dates[0], *set(dates).intersection(self.dates())}
+
+        def overwrite(day: date) -> None:
+            writer = self.layer.file_format.writer(empty_frame(self.spark, schema))
+            writer.mode("overwrite").save(self.snapshot_path(day))
+
+        def copy_to(day: date) -> None:
+            self._folder.copy(f"{PARTITION}={dates[0]}/{name}", f"{PARTITION}={day}/{name}")
+
+        in_parallel(self.spark, overwrite, overwritten)
+        (name,) = self.file_names(dates[0])
+        in_parallel(self.spark, copy_to, set(dates) - overwritten)
+
+    def _stage(self, rows: DataFrame, staged: str) -> dict[str, dict]:
+        """Write dated rows aside in their snapshots' columns; return the receipts to come."""
+        folder, file_format = Folder(self.spark, f"{self.path}/{staged}"), self.layer.file_format
+        writer = file_format.writer(self._filed(rows.where(F.col("snapshot_date").isNotNull())))
+        writer.option("partitionOverwriteMode", "static").save(
+            folder.path, mode="overwrite", partitionBy=PARTITION
+        )
+        dates = as_dates(folder.partition_values(PARTITION))
+        stored = self.require_finished(sorted(set(dates).intersection(self.dates())))
+        columns = rows.schema.simpleString()
+        if unlike := {day: r for day, r in stored.items() if r.schema.simpleString() != columns}:
+            shape = empty_frame(self.spark, stack([self.scan(stored), rows]).schema)
+            if shape.schema.simpleString() != columns:
+                return self._stage(stack([shape, rows]), staged)
+            widened = materialize(stack([shape, self.scan(unlike)]))
+            self.replace(widened, unlike, {day: r.built_from for day, r in unlike.items()})
+            discard(widened)
+
+        fresh = Receipt(0, rows.schema.json(), uuid4().hex, None, 1)
+        reader = file_format.reader(self.spark).schema(_with_partition(rows.schema))
+        receipts = {}
+        for day, added in reader.load(folder.path).groupBy(PARTITION).count().collect():
+            old = stored.get(day, fresh)
+            kept = {"built_from": old.built_from, "attempt": old.attempt}
+            receipts[str(day)] = asdict(replace(fresh, row_count=old.row_count + added, **kept))
+        return receipts
+
     def _by_schema(self, receipts: Mapping[date, Receipt]) -> list[tuple[list[str], StructType]]:
         """The snapshots' folders in groups that share their columns, which must suit the layer."""
         groups = defaultdict(list)
@@ -206,19 +308,18 @@ class SnapshotStore:
         return [(folders, schema) for schema, folders in groups.items()]
 
     def _load(self, folders: list[str], schema: StructType) -> DataFrame:
-        with_partition = StructType([*schema, StructField(PARTITION, DateType())])
         reader = self.layer.file_format.reader(self.spark).option("basePath", self.path)
-        rows = reader.schema(with_partition).load(folders)
+        rows = reader.schema(_with_partition(schema)).load(folders)
         return rows.withColumn("snapshot_date", F.col(PARTITION)).drop(PARTITION)
 
     def _read_receipt(self, day: date) -> Receipt | None:
-        text = self._folder.read_text(self._receipt_name(day))
-        try:
-            return Receipt(**json.loads(text)) if text else None
-        except json.JSONDecodeError:
-            log.warning("%s has a half-written receipt", self.snapshot_path(day))
-            return None
+        fields = self._folder.read_json(self._receipt_name(day))
+        return Receipt(**fields) if fields else None
 
     @staticmethod
     def _receipt_name(day: date) -> str:
         return f"{PARTITION}={day}/{RECEIPT_FILE}"
+
+
+def _with_partition(schema: StructType) -> StructType:
+    return StructType([*schema, StructField(PARTITION, DateType())])

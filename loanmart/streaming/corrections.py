@@ -6,8 +6,6 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanmart.frames import stack
-from loanmart.operators.bronze import on_dates
 from loanmart.operators.corrections import (
     newest_corrections,
     unusable_corrections,
@@ -15,39 +13,30 @@ from loanmart.operators.corrections import (
 )
 from loanmart.policy import CALENDAR
 from loanmart.schemas import LOAN_MONTH_KEY
-from loanmart.sources.snapshots import Layer, SnapshotStore, gather_by_snapshot
-from loanmart.streaming.job import BatchLog, StreamJob
+from loanmart.streaming.job import StreamJob
+from loanmart.streaming.logs import BatchLog, UpsertLog
 
 
 class CorrectionUpsert(StreamJob):
-    """Upserts each micro-batch into a stored table, rewriting only the snapshots it touches.
+    """Upserts each micro-batch into a stored table, at a cost that follows the batch's size.
 
-    A delete stays in the table as a marked row, so that no older upsert can revive it. Usable
-    corrections also go to a journal first. Should a crash cost a snapshot while it is being
-    replaced, the replayed batch finds it unfinished and rebuilds it from there.
+    A delete stays in the table as a marked row, so that no older upsert can revive it.
     """
 
     def __init__(self, feed: DataFrame, path: str, dates: Sequence[date] = CALENDAR):
         super().__init__(feed, path)
         self.dates = dates
         schema = self._changes(feed).schema
-        self.table = SnapshotStore(self.spark, f"{path}/newest", Layer("corrections", schema))
-        self.journal = BatchLog(self.spark, f"{path}/journal", schema)
+        self.table = UpsertLog(
+            self.spark, f"{path}/newest", schema, LOAN_MONTH_KEY, newest_corrections
+        )
         self.unusable = BatchLog(
             self.spark, f"{path}/unusable", unusable_corrections(feed, dates).schema
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.unusable.append(unusable_corrections(batch, self.dates), batch_id)
-        self.journal.append(self._changes(batch), batch_id)
-        arrived = self.journal.read(batch_id)
-        touched = {day for (day,) in arrived.select("snapshot_date").distinct().collect()}
-        finished = self.table.receipts(touched)
-        candidates = [self.table.read(finished), on_dates(arrived, finished)]
-        if unfinished := touched - set(finished):
-            candidates.append(on_dates(self.journal.read(), unfinished))
-        newest = newest_corrections(stack(candidates)).select(*arrived.columns)
-        self.table.replace(gather_by_snapshot(newest), touched)
+        self.table.append(newest_corrections(self._changes(batch)), batch_id)
 
     def result(self) -> DataFrame:
         """The newest correction of every loan-month that has had one."""

@@ -2,8 +2,9 @@
 
 `dropDuplicates` and stream-to-stream joins shuffle every copy of a row to one task, and the join
 also pairs the copies up. An aggregate collapses them before the shuffle instead. Its state holds
-the time of the batch in which a thing was first seen. Spark fixes that time per batch and reuses
-it in a replay, so a thing is new exactly when that time is the latest one seen for its key.
+the least and the greatest time of the batches that have seen a thing. Spark fixes that time per
+batch and reuses it in a replay, so a thing is new exactly when both are this batch's. Times serve
+only to tell batches apart, so a clock that steps back does no harm.
 """
 
 from collections.abc import Sequence
@@ -17,7 +18,8 @@ from loanmart.operators.bronze import bronze_rows, on_dates
 from loanmart.operators.silver import silver_rows
 from loanmart.policy import CALENDAR, FINAL_MOB, STANDARD_LABEL, LabelDefinition
 from loanmart.schemas import DECLARED, LOAN_MONTH_KEY
-from loanmart.streaming.job import LARGE_STATE, BatchLog, StreamJob
+from loanmart.streaming.job import LARGE_STATE, StreamJob
+from loanmart.streaming.logs import BatchLog
 
 
 class FirstSightings(StreamJob):
@@ -47,7 +49,7 @@ class ResendFilter(FirstSightings):
         new_rows = (
             _with_batch_time(bronze_rows(ledger).where(F.col("snapshot_date").isNotNull()))
             .groupBy(*DECLARED)
-            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+            .agg(_is_new(F.col("batch_time")).alias("is_new"))
             .where("is_new")
             .drop("is_new")
         )
@@ -71,9 +73,10 @@ class OutcomeMatcher(FirstSightings):
     ):
         mob, months_between = F.col("mob"), final - definition.at_mob
 
-        def first_seen_by_flag(at_mob: int) -> Column:
+        def is_new_by_flag(at_mob: int) -> Column:
+            """For the flags 0 and 1, whether it is new in this batch; null if it is yet to come."""
             flag = F.when(mob == at_mob, bad_flag(definition.min_dpd))
-            return F.array(*[F.min(F.when(flag == value, F.col("batch_time"))) for value in (0, 1)])
+            return F.array(*[_is_new(F.when(flag == n, F.col("batch_time"))) for n in (0, 1)])
 
         sightings = (
             _with_batch_time(silver_rows(on_dates(bronze_rows(ledger), dates)))
@@ -81,17 +84,16 @@ class OutcomeMatcher(FirstSightings):
             .withColumn("snapshot_date", F.add_months("snapshot_date", definition.at_mob - mob))
             .groupBy(*LOAN_MONTH_KEY)
             .agg(
-                first_seen_by_flag(definition.at_mob).alias("labels"),
-                first_seen_by_flag(final).alias("outcomes"),
-                F.max("batch_time").alias("now"),
+                is_new_by_flag(definition.at_mob).alias("labels"),
+                is_new_by_flag(final).alias("outcomes"),
             )
         )
-        label_seen, outcome_seen = F.col("label_seen"), F.col("outcome_seen")
+        new_label, new_outcome = F.col("new_label"), F.col("new_outcome")
         new_matches = (
-            sightings.select("*", F.posexplode("labels").alias("label", "label_seen"))
-            .select("*", F.posexplode("outcomes").alias("outcome", "outcome_seen"))
-            .where(label_seen.isNotNull() & outcome_seen.isNotNull())
-            .where(F.greatest(label_seen, outcome_seen) == F.col("now"))
+            sightings.select("*", F.posexplode("labels").alias("label", "new_label"))
+            .select("*", F.posexplode("outcomes").alias("outcome", "new_outcome"))
+            .where(new_label.isNotNull() & new_outcome.isNotNull())
+            .where(new_label | new_outcome)
             .select(*LOAN_MONTH_KEY, "label", "outcome")
             .withColumn("outcome_date", F.add_months("snapshot_date", months_between))
         )
@@ -100,3 +102,8 @@ class OutcomeMatcher(FirstSightings):
 
 def _with_batch_time(rows: DataFrame) -> DataFrame:
     return rows.withColumn("batch_time", F.current_timestamp())
+
+
+def _is_new(batch_time: Column) -> Column:
+    now = F.current_timestamp()
+    return (F.min(batch_time) == now) & (F.max(batch_time) == now)

@@ -1,21 +1,12 @@
-"""What all streaming jobs share: a checkpoint, and output that a replayed batch cannot double."""
+"""What all streaming jobs share: a checkpoint, and the settings that suit their state."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, LongType, StructType
 
-from loanmart.frames import empty_frame
-from loanmart.schemas import schema_of
-from loanmart.session import settings_applied
-from loanmart.sources.folders import Folder
-from loanmart.sources.formats import PARQUET, FileFormat
-from loanmart.sources.snapshots import PARTITION
-
-BATCH = "batch"
+from loanmart.session import with_settings
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 # For state that grows with the book. RocksDB keeps it off the heap, and with a change log a batch
@@ -31,59 +22,6 @@ LARGE_STATE = {
 SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
 
-class BatchLog:
-    """A table that grows by one partition per micro-batch, optionally within each snapshot.
-
-    Spark replays a failed batch with the same rows and number. The replay overwrites that batch's
-    partitions, so every row is stored exactly once.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        by_snapshot: bool = False,
-        file_format: FileFormat = PARQUET,
-    ):
-        self._spark = spark
-        self._folder = Folder(spark, path)
-        self._schema = schema
-        self._by_snapshot = by_snapshot
-        self._format = file_format
-        snapshot = {PARTITION: DateType()} if by_snapshot else {}
-        self._partitions = schema_of(**snapshot, **{BATCH: LongType()})
-
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        rows = rows.select(*self._schema.names).withColumn(BATCH, F.lit(batch_id))
-        if self._by_snapshot:
-            rows = rows.withColumn(PARTITION, F.col("snapshot_date"))
-        self._format.write_partitions(rows, self._folder.path, self._partitions.names)
-
-    def read(self, batch_id: int | None = None) -> DataFrame:
-        """The rows of one batch, or of all."""
-        return self._numbered(batch_id).drop(BATCH)
-
-    def latest(self, *keys: str) -> DataFrame:
-        """For a log of updates: each key's row from the last batch that had one."""
-        values = F.struct(*[name for name in self._schema.names if name not in keys])
-        newest = self._numbered().groupBy(*keys).agg(F.max_by(values, BATCH).alias("values"))
-        return newest.select(*keys, "values.*")
-
-    def _numbered(self, batch_id: int | None = None) -> DataFrame:
-        schema = StructType([*self._schema, *self._partitions])
-        # One batch is picked by its folders, so that reading it does not list all earlier ones.
-        parent = f"{PARTITION}=*/" if self._by_snapshot else ""
-        folders = "" if batch_id is None else f"{parent}{BATCH}={batch_id}"
-        if not self._folder.holds(folders):
-            return empty_frame(self._spark, schema).drop(PARTITION)
-        reader = self._format.reader(self._spark).option("basePath", self._folder.path)
-        rows = reader.schema(schema).load(f"{self._folder.path}/{folders}")
-        if self._by_snapshot:
-            rows = rows.withColumn("snapshot_date", F.col(PARTITION)).drop(PARTITION)
-        return rows
-
-
 class StreamJob(ABC):
     """A streaming query with its checkpoint and its tables under `path`.
 
@@ -92,7 +30,7 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
-    # Where the job departs from the session. A query copies its settings as it starts.
+    # Where the job departs from the caller's session, which is left as it is.
     settings: Mapping[str, str] = {}
 
     def __init__(self, rows: DataFrame, path: str):
@@ -100,6 +38,10 @@ class StreamJob(ABC):
         self.path = str(path)
         self._rows = rows
 
+    @property
+    def checkpoint(self) -> str:
+        return f"{self.path}/_checkpoint"
+
     @abstractmethod
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Write one micro-batch. Doing so twice must leave the same as doing so once."""
@@ -110,14 +52,14 @@ class StreamJob(ABC):
 
     def start(self, **trigger) -> StreamingQuery:
         """Start the query with a trigger of Spark's, such as `processingTime="5 minutes"`."""
-        writer = (
-            self._rows.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.path}/_checkpoint")
+        rows = with_settings(self._rows, self.settings) if self.settings else self._rows
+        return (
+            rows.writeStream.outputMode(self.output_mode)
+            .option("checkpointLocation", self.checkpoint)
             .foreachBatch(self.store)
             .trigger(**trigger)
+            .start()
         )
-        with settings_applied(self.spark, self.settings):
-            return writer.start()
 
     def catch_up(self) -> DataFrame:
         """Take in everything that has arrived, stop, and return the result."""

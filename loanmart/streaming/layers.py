@@ -1,4 +1,8 @@
-"""Filling the layers continuously. These jobs only append, and keep no state but their offsets."""
+"""Filling the layers of a mart continuously, beside whatever batch jobs have stored there.
+
+These jobs only append, and keep no state but their offsets. They must not run while a batch job
+writes the same snapshots, and one that has crashed is restarted before any such job.
+"""
 
 import logging
 from collections.abc import Sequence
@@ -11,37 +15,50 @@ from loanmart.operators.bronze import bronze_rows, on_dates
 from loanmart.operators.deliveries import accepted_records, rejected_files
 from loanmart.operators.labels import label_rows
 from loanmart.operators.silver import silver_rows
+from loanmart.plans.mart import Mart
 from loanmart.policy import CALENDAR, STANDARD_LABEL, LabelDefinition
-from loanmart.schemas import GOLD_SCHEMA
-from loanmart.sources.formats import CSV
 from loanmart.sources.snapshots import gather_by_snapshot
-from loanmart.streaming.job import BatchLog, StreamJob
+from loanmart.streaming.job import StreamJob
+from loanmart.streaming.logs import BatchLog
 
 log = logging.getLogger(__name__)
 
 
-class BronzeIngest(StreamJob):
+class LayerFeed(StreamJob):
+    """A stream into the mart under `path`. Several may feed one mart, each under its `name`."""
+
+    def __init__(
+        self, rows: DataFrame, path: str, name: str, definition: LabelDefinition = STANDARD_LABEL
+    ):
+        super().__init__(rows, path)
+        self.name = name
+        self.mart = Mart(self.spark, path, definition)
+
+    @property
+    def checkpoint(self) -> str:
+        return f"{self.path}/_checkpoints/{self.name}"
+
+
+class BronzeIngest(LayerFeed):
     """Appends the records of delivered files to bronze, under whatever date each one bears."""
 
-    def __init__(self, deliveries: DataFrame, path: str):
-        super().__init__(deliveries, path)
-        schema = bronze_rows(accepted_records(deliveries)).schema
-        self.bronze = BatchLog(self.spark, f"{path}/bronze", schema, True, CSV)
-        self.rejected = BatchLog(self.spark, f"{path}/rejected", rejected_files(deliveries).schema)
+    def __init__(self, deliveries: DataFrame, path: str, name: str = "deliveries"):
+        super().__init__(deliveries, path, name)
+        schema = rejected_files(deliveries).schema
+        self.rejected = BatchLog(self.spark, f"{path}/rejected/{name}", schema)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        dated = F.col("snapshot_date").isNotNull()
         undated = Observation()
         records = gather_by_snapshot(bronze_rows(accepted_records(batch)))
-        records = records.observe(undated, F.count_if(~dated).alias("rows"))
-        self.bronze.append(records.where(dated), batch_id)
+        records = records.observe(undated, F.count_if(F.isnull("snapshot_date")).alias("rows"))
+        if self.mart.bronze.append(records, self.name, batch_id):
+            log.info("batch %d: %d records have no readable date", batch_id, undated.get["rows"])
         self.rejected.append(rejected_files(batch), batch_id)
-        log.info("batch %d: %d records have no readable date", batch_id, undated.get["rows"])
 
     def result(self) -> DataFrame:
         """Per snapshot, the records in bronze and the files and loans they stem from."""
         return (
-            self.bronze.read()
+            self.mart.bronze.read()
             .groupBy("snapshot_date")
             .agg(
                 F.count("*").alias("row_count"),
@@ -51,7 +68,7 @@ class BronzeIngest(StreamJob):
         )
 
 
-class LabelFeed(StreamJob):
+class LabelFeed(LayerFeed):
     """Appends arriving ledger rows to silver, and their labels to the label store."""
 
     def __init__(
@@ -60,17 +77,26 @@ class LabelFeed(StreamJob):
         path: str,
         dates: Sequence[date] = CALENDAR,
         definition: LabelDefinition = STANDARD_LABEL,
+        name: str = "ledger",
     ):
-        rows = silver_rows(on_dates(bronze_rows(ledger), dates))
-        super().__init__(rows, path)
-        self.definition = definition
-        self.silver = BatchLog(self.spark, f"{path}/silver", rows.schema, by_snapshot=True)
-        self.gold = BatchLog(self.spark, f"{path}/gold", GOLD_SCHEMA, by_snapshot=True)
+        super().__init__(on_dates(bronze_rows(ledger), dates), path, name, definition)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.silver.append(gather_by_snapshot(batch), batch_id)
-        self.gold.append(label_rows(self.silver.read(batch_id), self.definition), batch_id)
+        silver = self.mart.silver
+        receipts = silver.receipts(silver.dates()).values()
+        types = {field.name: field.dataType for receipt in receipts for field in receipt.schema}
+        silver.append(silver_rows(gather_by_snapshot(batch), types), self.name, batch_id)
+        labels = label_rows(silver_rows(batch), self.mart.definition)
+        self.mart.gold.append(gather_by_snapshot(labels), self.name, batch_id)
 
     def result(self) -> DataFrame:
         """The label store."""
-        return self.gold.read()
+        return self.mart.gold.read()
+
+
+class MartFeed(LabelFeed):
+    """A `LabelFeed` that also fills bronze, so that a rebuild of silver keeps the streamed rows."""
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        self.mart.bronze.append(gather_by_snapshot(batch), self.name, batch_id)
+        super().store(batch, batch_id)

@@ -11,24 +11,24 @@ from loanmart.operators.bronze import bronze_rows, on_dates
 from loanmart.operators.curves import bad_counts_by_mob, completed_loans
 from loanmart.operators.silver import silver_rows
 from loanmart.policy import BAD_DPD, CALENDAR, COMPLETED_BEFORE
-from loanmart.streaming.job import LARGE_STATE, SMALL_STATE, BatchLog, StreamJob
+from loanmart.streaming.job import LARGE_STATE, SMALL_STATE, StreamJob
+from loanmart.streaming.logs import UpsertLog
 
 
 class RunningAggregate(StreamJob):
-    """Publishes a streaming aggregate as a log of updates, from which the latest are read."""
+    """Publishes a streaming aggregate as a table in which each batch updates its keys."""
 
     output_mode = "update"
 
     def __init__(self, aggregate: DataFrame, path: str, key: str):
         super().__init__(aggregate, path)
-        self._key = key
-        self.updates = BatchLog(self.spark, f"{path}/updates", aggregate.schema)
+        self.updates = UpsertLog(self.spark, f"{path}/updates", aggregate.schema, [key])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.updates.append(batch, batch_id)
 
     def result(self) -> DataFrame:
-        return self.updates.latest(self._key)
+        return self.updates.read()
 
 
 class BadRateCurve(RunningAggregate):

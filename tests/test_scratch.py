@@ -1,11 +1,12 @@
-"""Where working tables go, and settings that last for one block."""
+"""Where working tables go, and settings that hold for one frame."""
 
 from types import SimpleNamespace
 
 import pytest
 
-from loanmart.session import settings_applied
-from loanmart.sources.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
+from loanmart.session import with_settings
+from loanmart.sources.folders import Folder
+from loanmart.sources.scratch import SHARED_FOLDER_SETTING, discard, materialize, shared_folder
 
 
 def session_on(master: str) -> SimpleNamespace:
@@ -26,9 +27,19 @@ def test_only_a_local_session_may_fall_back_on_its_own_disk():
         shared_folder(session_on("yarn"))
 
 
-def test_settings_are_taken_back_even_after_a_failure(spark):
+def test_only_a_working_table_can_be_discarded(spark, tmp_path):
+    table = materialize(spark.range(5))
+    file = Folder(spark, table.inputFiles()[0])
+    discard(table)
+    assert not file.exists()
+    with pytest.raises(PermissionError):
+        Folder(spark, tmp_path).remove_temporary()
+
+
+def test_settings_for_one_frame_leave_its_session_alone(spark, configure):
+    configure({"spark.sql.pivotMaxValues": "77"})
+    rows = with_settings(spark.range(5), {"spark.sql.shuffle.partitions": "3"})
     names = ["spark.sql.shuffle.partitions", "spark.sql.pivotMaxValues"]
-    with pytest.raises(LookupError), settings_applied(spark, dict.fromkeys(names, "3")):
-        assert [spark.conf.get(name) for name in names] == ["3", "3"]
-        raise LookupError
-    assert [spark.conf.get(name, None) for name in names] == ["8", None]
+    assert [rows.sparkSession.conf.get(name) for name in names] == ["3", "77"]
+    assert [spark.conf.get(name) for name in names] == ["8", "77"]
+    assert rows.count() == 5

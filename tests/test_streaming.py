@@ -1,5 +1,6 @@
 """Streaming jobs across micro-batches, stops, and a crash between output and checkpoint."""
 
+import re
 from datetime import date
 from pathlib import Path
 from uuid import uuid4
@@ -8,21 +9,25 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from loanmart import Mart, build_silver
 from loanmart.queries import streams
 from loanmart.queries.catalog import sql_for
+from loanmart.sources.folders import Folder
 from loanmart.sources.tables import CORRECTIONS, DELIVERIES, LEDGER, InputTable
 from loanmart.streaming.corrections import CorrectionUpsert
 from loanmart.streaming.first_sightings import OutcomeMatcher, ResendFilter
-from loanmart.streaming.layers import BronzeIngest, LabelFeed
+from loanmart.streaming.layers import BronzeIngest, LabelFeed, MartFeed
+from loanmart.streaming.logs import UpsertLog
 from loanmart.streaming.monitors import ArrivalMonitor, BadRateCurve, LoanStandings
-from tests.comparison import assert_matches_sql, values
+from tests.comparison import assert_matches_sql, files_below, values
 from tests.odd_tables import odd_rows
-from tests.rows import HEADER, arrow_table, correction, delivery, ledger_row
+from tests.rows import HEADER, arrow_table, correction, delivery, frame, ledger_row
 
 JULY, NOVEMBER = date(2023, 7, 1), date(2023, 11, 1)
 JOBS = {
     BronzeIngest: (DELIVERIES, streams.stream_bronze_ingest),
     LabelFeed: (LEDGER, streams.stream_gold_labels),
+    MartFeed: (LEDGER, streams.stream_gold_labels),
     BadRateCurve: (LEDGER, streams.stream_bad_rate_by_mob),
     LoanStandings: (LEDGER, streams.stream_loan_status),
     ArrivalMonitor: (LEDGER, streams.stream_arrival_monitor),
@@ -83,7 +88,7 @@ def test_a_late_row_worsens_a_loans_record_but_not_its_current_standing(job_afte
     job_after(LoanStandings, [ledger_row("L1", NOVEMBER), ledger_row("quiet")]).catch_up()
     job = job_after(LoanStandings, [ledger_row("L1", JULY, overdue_amt=100)])
     job.catch_up()
-    assert job.updates.read(1).collect() == [("L1", JULY, NOVEMBER, 0, 30, JULY)]
+    assert job.updates.changes(1).collect() == [("L1", JULY, NOVEMBER, 0, 30, JULY)]
 
 
 def test_a_delivery_of_only_rejected_files_is_set_aside(job_after):
@@ -92,13 +97,75 @@ def test_a_delivery_of_only_rejected_files_is_set_aside(job_after):
     assert job.rejected.read().select("file_id", "missing_columns").collect() == [(1, ["tenure"])]
 
 
-def test_a_snapshot_left_unfinished_is_rebuilt_and_a_delete_stays_a_delete(job_after):
+def test_a_half_written_batch_is_redone_and_a_delete_stays_a_delete(job_after, monkeypatch):
     job_after(CorrectionUpsert, [correction(1, "delete", day=9), correction(2, "merge")]).catch_up()
     crashing = job_after(CorrectionUpsert, [correction(3, loan_id="L2")])
-    crashing.table.finish = crash
-    with pytest.raises(StreamingQueryException):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Folder, "write_text", crash)
         crashing.catch_up()
 
     job = job_after(CorrectionUpsert, [correction(4, day=1)])
     assert values(job.catch_up(), "loan_id", "is_deleted") == {("L1", True): 1, ("L2", False): 1}
     assert values(job.unusable.read(), "change_id", "reason") == {(2, "unknown_kind"): 1}
+
+
+def test_a_stream_goes_on_where_a_backfill_ended(spark, job_after, tmp_path, monkeypatch):
+    early, late = [ledger_row("early")], [ledger_row("late"), ledger_row("new month", NOVEMBER)]
+    mart, whole = Mart(spark, tmp_path / "job"), Mart(spark, tmp_path / "whole")
+    mart.run(frame(spark, early), JULY)
+    crashing = job_after(MartFeed, late)
+    monkeypatch.setattr(crashing.mart.silver, "issue", crash)
+    with pytest.raises(StreamingQueryException, match="made up for the test"):
+        crashing.catch_up()
+
+    job_after(MartFeed, early).catch_up()
+
+    whole.run(frame(spark, early + late + early), [JULY, NOVEMBER])
+    for fed, built in zip(mart.stores, whole.stores):
+        assert values(fed.read()) == values(built.read())
+        assert [receipt.row_count for receipt in fed.receipts(fed.dates()).values()] == [3, 1]
+
+
+def test_silver_is_built_from_backfilled_and_streamed_bronze(spark, job_after, tmp_path):
+    mart = Mart(spark, tmp_path / "job")
+    mart.run(frame(spark, [ledger_row("backfilled", remark="kept")]), JULY)
+    record = "delivered,C1,2023-01-01,10,6,1000,100,100,0,400,2023-07-01"
+    for file_id in (1, 2):
+        job_after(BronzeIngest, [delivery(file_id, f"{HEADER}\n{record}")]).catch_up()
+    silver = build_silver(mart.bronze, mart.silver, JULY).read_back()
+    expected = [("backfilled", "kept", 0), ("delivered", None, 1), ("delivered", None, 2)]
+    assert values(silver, "loan_id", "remark", "file_id") == dict.fromkeys(expected, 1)
+
+
+def test_an_upsert_log_stays_small_through_replays_and_a_torn_compaction(spark, tmp_path):
+    def batch(number: int):
+        keys = spark.range(2, numPartitions=1)
+        return keys.selectExpr(f"nullif(id * {number + 1}, 0) AS key", f"{number} AS value")
+
+    log = UpsertLog(spark, tmp_path, batch(0).schema, ["key"], interval=2)
+    for number in (0, 1, 1, 2, 2, 3):
+        log.append(batch(number), number)
+    (tmp_path / "base-b" / "_batch.json").unlink()
+    assert dict(log.read().collect()) == {None: 3, 1: 0, 2: 1, 3: 2, 4: 3}
+
+    log.append(batch(3), 3)
+    base = files_below(tmp_path / "base-b")
+    log.append(batch(4), 4)
+    assert values(log.read()) == dict.fromkeys([(None, 4), *((n + 1, n) for n in range(5))], 1)
+    assert files_below(tmp_path / "base-b") == base
+    assert len(list(tmp_path.iterdir())) == 4
+
+
+def test_a_clock_that_steps_back_neither_loses_nor_doubles_a_match(job_after):
+    outcome = ledger_row("L1", NOVEMBER, installment_num=10)
+    job_after(OutcomeMatcher, [ledger_row("L1", JULY), outcome]).catch_up()
+    crashing = job_after(OutcomeMatcher, [ledger_row("L1", JULY, overdue_amt=100), outcome])
+    crashing.store = crash
+    with pytest.raises(StreamingQueryException):
+        crashing.catch_up()
+    offsets = Folder(crashing.spark, f"{crashing.checkpoint}/offsets")
+    long_ago = re.sub(r'"batchTimestampMs":\d+', '"batchTimestampMs":1000', offsets.read_text("1"))
+    offsets.write_text("1", long_ago, replace=True)
+
+    found = job_after(OutcomeMatcher, [outcome]).catch_up()
+    assert values(found, "label", "outcome") == {(0, 0): 1, (1, 0): 1}
