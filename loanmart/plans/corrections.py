@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from loanmart.dates import Dates, as_dates
 from loanmart.operators.bronze import on_dates
 from loanmart.operators.corrections import (
+    CHANGE_ORDER,
     apply_corrections,
     apply_label_changes,
     label_changes,
@@ -21,6 +22,8 @@ from loanmart.operators.corrections import (
 )
 from loanmart.operators.loan_months import loan_months
 from loanmart.policy import CALENDAR, STANDARD_LABEL, LabelDefinition
+from loanmart.schemas import LOAN_MONTH_KEY
+from loanmart.sources.folders import Folder
 from loanmart.sources.scratch import materialize
 from loanmart.sources.set_aside import SetAside, set_aside
 from loanmart.sources.snapshots import CORRECTED, SnapshotStore, gather_by_snapshot
@@ -47,13 +50,12 @@ def store_loan_months(silver: DataFrame, path: str, dates: Dates = CALENDAR) ->
 def merge_corrections(feed: DataFrame, table: SnapshotStore) -> MergeReport:
     """Merge the feed into a stored table of corrected loan-months.
 
-    `feed` is the whole feed so far, because a correction outranks whatever the table holds. Each
-    snapshot's receipt notes the corrections that it has taken, so merging again rewrites only the
-    snapshots that have new ones. Should a stop leave a snapshot unfinished, store that date anew
-    and merge again.
+    The feed may come whole or in parts, in any order. Each snapshot's receipt notes the corrections
+    that it took last, so merging again rewrites only the snapshots that have new ones. Should a
+    stop leave a snapshot unfinished, store that date anew and merge the whole feed again.
     """
     dates = table.dates()
-    newest = materialize(newest_corrections(usable_corrections(feed, dates)))
+    newest = _newest_so_far(feed, table)
     digest = F.format_string("%d corrections %x", F.count("*"), F.bit_xor(F.xxhash64("change_id")))
     origins = dict(newest.groupBy("snapshot_date").agg(digest).collect())
     behind = table.outdated(origins)
@@ -68,9 +70,9 @@ def merge_corrections(feed: DataFrame, table: SnapshotStore) -> MergeReport:
 def upsert_labels(
     feed: DataFrame, labels: SnapshotStore, definition: LabelDefinition = STANDARD_LABEL
 ) -> DataFrame:
-    """Bring stored labels of loan-months up to date with the whole feed; return what changed."""
+    """Apply the feed, or a part of it, to stored labels of loan-months; return what changed."""
     dates = labels.dates()
-    newest = newest_corrections(usable_corrections(feed, dates))
+    newest = _newest_so_far(feed, labels)
     # The changes are worked out against the old labels, so they are fixed before those go.
     changes = materialize(label_changes(labels.read(dates), newest, definition))
     counts = dict(changes.groupBy("snapshot_date").count().collect())
@@ -87,3 +89,20 @@ def write_history(
     history = version_history(usable_corrections(feed, as_dates(dates)), months)
     history.write.parquet(str(path))
     return feed.sparkSession.read.schema(history.schema).parquet(str(path))
+
+
+def _newest_so_far(feed: DataFrame, table: SnapshotStore) -> DataFrame:
+    """For each loan-month in `feed`, the newest correction that the table was ever given.
+
+    Every correction that has once been the newest, a delete too, is kept in a journal beside the
+    table. It only grows, and a repeated entry does no harm, so a stop cannot damage it.
+    """
+    spark, journal = table.spark, Folder(table.spark, f"{table.path}/_corrections")
+    news = newest = materialize(newest_corrections(usable_corrections(feed, table.dates())))
+    if journal.holds("part-*"):
+        earlier = spark.read.schema(newest.schema).parquet(f"{journal.path}/part-*")
+        earlier = materialize(earlier.join(newest, LOAN_MONTH_KEY, "semi"))
+        newest = materialize(newest_corrections(newest.unionByName(earlier)))
+        news = newest.join(earlier, LOAN_MONTH_KEY + CHANGE_ORDER, "anti")
+    news.write.parquet(journal.path, mode="append")
+    return newest

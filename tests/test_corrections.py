@@ -77,6 +77,14 @@ def test_merging_again_rewrites_only_snapshots_with_new_corrections(spark, feed,
     assert [row[0] for row in merged - values(table.read())] == ["new"]
 
 
+@pytest.mark.parametrize("order", [1, -1])
+def test_merging_a_feed_in_parts_in_either_order_equals_merging_it_whole(spark, table, order):
+    for part in [FEED[:2] + FEED[6:], FEED[2:6]][::order]:
+        merge_corrections(frame(spark, part, CORRECTION_SCHEMA), table)
+    expected = {"moved on": 3, "new": 7, "same label": 4, "untouched": None, "worsened": 1}
+    assert values(table.read(), "loan_id", "change_id") == dict.fromkeys(expected.items(), 1)
+
+
 def test_upserted_labels_equal_a_rebuild_and_a_repeat_changes_nothing(spark, feed, table, tmp_path):
     labels = SnapshotStore(spark, tmp_path / "labels", GOLD)
     labels.replace(label_rows(table.read()), DATES)
