@@ -27,8 +27,12 @@ def relations() -> dict[str, Column]:
         F.col(name).cast("double")
         for name in ("loan_amt", "due_amt", "paid_amt", "overdue_amt", "balance", "tenure", "mob")
     )
-    usual_amount, usual_tenure = F.col("usual_amount"), F.col("usual_tenure")
-    installment = F.try_divide(usual_amount, usual_tenure)
+    # A loan whose amount or tenure is unreadable is measured by what it usually has due. Without
+    # that either, it is measured in money, so that any amount stands out.
+    agreed = F.try_divide("usual_amount", "usual_tenure")
+    installment = F.coalesce(agreed, "usual_due", F.lit(1.0))
+    usual_amount = F.coalesce("usual_amount", F.col("usual_tenure") * installment, "top_balance")
+    usual_tenure = F.coalesce("usual_tenure", F.round(F.try_divide(usual_amount, installment)))
     scheduled = F.when(mob.between(1, usual_tenure), installment).otherwise(0.0)
     not_yet_due = installment * F.greatest(usual_tenure - mob, F.lit(0.0))
     months_since_start = F.floor(F.months_between("snapshot_date", "loan_start_date"))
@@ -44,8 +48,9 @@ def relations() -> dict[str, Column]:
         return in_installments(F.greatest(money - limit, F.lit(0.0)) + F.least(money, F.lit(0.0)))
 
     return {
-        "loan_amt_against_usual": in_installments(amount - usual_amount),
-        "tenure_against_usual": tenure - usual_tenure,
+        "terms_missing": agreed.isNull().cast("double"),
+        "loan_amt_against_usual": in_installments(amount - F.col("usual_amount")),
+        "tenure_against_usual": tenure - F.col("usual_tenure"),
         "start_date_missing": F.isnull("loan_start_date").cast("double"),
         "mob_against_start_date": mob - months_since_start,
         "due_against_schedule": in_installments(due - scheduled),
@@ -58,10 +63,16 @@ def relations() -> dict[str, Column]:
 
 def binned_relations(months: DataFrame) -> DataFrame:
     """Each loan-month's ids, with the bin of each of its relations."""
+
+    def usual(name: str) -> Column:
+        return F.median(F.when(F.col(name) > 0, F.col(name))).over(whole_loan())
+
     described = months.withColumns(
         {
-            "usual_amount": F.median("loan_amt").over(whole_loan()),
-            "usual_tenure": F.median("tenure").over(whole_loan()),
+            "usual_amount": usual("loan_amt"),
+            "usual_tenure": usual("tenure"),
+            "usual_due": usual("due_amt"),
+            "top_balance": F.max(F.col("balance").cast("double")).over(whole_loan()),
             "owed_before": month_before("balance"),
         }
     )

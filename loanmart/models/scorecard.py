@@ -3,7 +3,7 @@
 import logging
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +17,8 @@ log = logging.getLogger(__name__)
 TRAIN_BEFORE = date(2024, 7, 1)
 # The loss is the mean log loss plus this much of the sum of squared weights.
 WEIGHT_PENALTY = 0.005
+# Newton's method squares its error on each step, so a step this short leaves almost none.
+_LAST_STEP = 1e-6
 
 
 def scorecard_inputs() -> dict[str, Column]:
@@ -29,15 +31,49 @@ def scorecard_inputs() -> dict[str, Column]:
 
 
 def fit_scorecard(cases: DataFrame) -> LinearModel | None:
-    """The penalised logistic regression of `label`; None unless both labels occur."""
-    if cases.select("label").distinct().count() < 2:
+    """The penalised logistic regression of `label`; None unless both labels occur.
+
+    Each step of Newton's method is one aggregate over the cases. A step that would raise the loss
+    is halved.
+    """
+    inputs = scorecard_inputs()
+    bad_rate = cases.agg(F.avg("label")).first()[0]
+    if bad_rate in (None, 0, 1):
         return None
-    # MLlib's penalty is half of `regParam` times the squared weights. The fit runs to the limit of
-    # double precision, where the optimiser may log that its line search found nothing better.
-    estimator = LogisticRegression(
-        regParam=2 * WEIGHT_PENALTY, standardization=False, tol=1e-12, maxIter=200
+    weights = np.array([np.log(bad_rate / (1 - bad_rate)), *[0.0] * len(inputs)])
+    least_loss, step = np.inf, np.zeros_like(weights)
+    while least_loss == np.inf or np.abs(step).max() > _LAST_STEP:
+        loss, slope, curvature = _loss_and_derivatives(cases, list(inputs.values()), weights - step)
+        if loss > least_loss + 1e-12:
+            step /= 2
+        else:
+            weights, least_loss, step = weights - step, loss, np.linalg.solve(curvature, slope)
+    intercept, *others = (weights - step).tolist()
+    return LinearModel(intercept, dict(zip(inputs, others)))
+
+
+def _loss_and_derivatives(
+    cases: DataFrame, inputs: list[Column], weights: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """The loss at the given intercept and weights, with its gradient and its Hessian."""
+    x = [f"x{number}" for number in range(len(weights))]
+    # As one array, the weights are data to the generated code, which every step can then reuse.
+    given = F.explode(F.array(F.lit(weights.tolist())))
+    score = " + ".join(f"{name} * w[{number}]" for number, name in enumerate(x))
+    loss, *means = (
+        cases.select("label", F.lit(1.0), *inputs, given)
+        .toDF("y", *x, "w")
+        .selectExpr("*", f"{score} AS score", f"1 / (1 + exp(-({score}))) AS p")
+        .selectExpr(
+            "avg(log1p(exp(score)) - y * score)",
+            *(f"avg((p - y) * {a})" for a in x),
+            *(f"avg(p * (1 - p) * {a} * {b})" for a in x for b in x),
+        )
+        .first()
     )
-    return LinearModel.fit(estimator, cases, scorecard_inputs(), "label")
+    slope, curvature = np.array(means[: len(x)]), np.reshape(means[len(x) :], (len(x), len(x)))
+    penalty = np.diag([0, *[2 * WEIGHT_PENALTY] * len(inputs)])
+    return loss + weights @ penalty @ weights / 2, slope + penalty @ weights, curvature + penalty
 
 
 def train_and_score(

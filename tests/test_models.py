@@ -234,3 +234,18 @@ def test_planted_booking_errors_outrank_ordinary_arrears_and_early_repayment(spa
     assert planted["wrong year"].main_reason == "mob_against_start_date"
     scores = np.array([row.anomaly_score for row in ranked])
     assert [row.review_rank for row in ranked] == [(scores > score).sum() + 1 for score in scores]
+
+
+def test_errors_on_loans_with_unreadable_terms_outrank_ordinary_arrears(spark, tmp_path):
+    rows = [row for n in range(60) for row in loan(f"L{n}", [PAID_UP, range(11)][n % 2])]
+    # Booking errors made up for the test.
+    absurd = {"due_amt": "9999999", "paid_amt": "-77777", "balance": "-5000000"}
+    for unreadable in (["loan_amt"], ["tenure"], ["loan_amt", "tenure"]):
+        history = loan(" ".join(unreadable), PAID_UP, **dict.fromkeys(unreadable, "n/a"))
+        history[5] |= absurd
+        rows += history
+
+    ranked = rank_anomalies(months_of(spark, rows), tmp_path / "model")
+
+    top = ranked.where("review_rank <= 3").select("loan_id", "snapshot_date").collect()
+    assert sorted(top) == [(n, date(2023, 6, 1)) for n in ("loan_amt", "loan_amt tenure", "tenure")]
