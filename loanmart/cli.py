@@ -8,16 +8,24 @@ from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from loanmart.dates import as_date, month_starts
 from loanmart.operators import curves
 from loanmart.operators.labels import first_labels, store_summary
 from loanmart.plans.deliveries import load_into_bronze
 from loanmart.plans.export import export_gzip
-from loanmart.plans.layers import BuildReport, build_bronze, build_gold, build_silver
+from loanmart.plans.layers import (
+    BuildReport,
+    build_bronze,
+    build_features,
+    build_gold,
+    build_silver,
+)
 from loanmart.plans.mart import Mart
 from loanmart.plans.quarantine import screen_source
 from loanmart.plans.reconciliation import reconcile
+from loanmart.plans.upkeep import compact_mart, purge_customers
 from loanmart.policy import BAD_DPD, COMPLETED_BEFORE, STANDARD_LABEL, LabelDefinition
 from loanmart.queries.catalog import all_queries
 from loanmart.schemas import SchemaError
@@ -27,12 +35,13 @@ from loanmart.sources.snapshots import UnfinishedSnapshotError
 from loanmart.sources.tables import CORRECTIONS, DELIVERIES, LEDGER
 from loanmart.streaming.corrections import CorrectionUpsert
 from loanmart.streaming.first_sightings import OutcomeMatcher, ResendFilter
-from loanmart.streaming.layers import BronzeIngest, LabelFeed
+from loanmart.streaming.layers import BronzeIngest, LabelFeed, MartFeed
 from loanmart.streaming.monitors import ArrivalMonitor, BadRateCurve, LoanStandings
 
 STREAM_JOBS = {
     "bronze": (BronzeIngest, DELIVERIES),
     "labels": (LabelFeed, LEDGER),
+    "mart": (MartFeed, LEDGER),
     "bad-rate": (BadRateCurve, LEDGER),
     "standings": (LoanStandings, LEDGER),
     "arrivals": (ArrivalMonitor, LEDGER),
@@ -56,17 +65,17 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _run(args: Namespace) -> None:
     """Build bronze, silver and gold afresh for some dates."""
-    _print_reports(*_labelled_mart(args).run(_source(args), _dates(args)))
+    _print_reports(*_mart(args).run(_source(args), _dates(args)))
 
 
 def _resume(args: Namespace) -> None:
     """Complete a run that was stopped, leaving finished snapshots alone."""
-    _print_reports(*_labelled_mart(args).resume(_source(args), _dates(args)))
+    _print_reports(*_mart(args).resume(_source(args), _dates(args)))
 
 
 def _refresh(args: Namespace) -> None:
     """Rebuild the snapshots that late rows have made stale."""
-    rebuilt = _labelled_mart(args).refresh(_source(args), _dates(args), args.by_content)
+    rebuilt = _mart(args).refresh(_source(args), _dates(args), args.by_content)
     print("rebuilt:", ", ".join(map(str, rebuilt)) or "nothing")
 
 
@@ -92,15 +101,32 @@ def _bronze(args: Namespace) -> None:
 def _silver(args: Namespace) -> None:
     """Type some dates of bronze into silver."""
     mart = _mart(args)
-    _print_reports(build_silver(mart.bronze, mart.silver, _dates(args)))
+    _print_reports(build_silver(mart.bronze, mart.silver, _dates(args), mart.silver_types()))
 
 
 def _gold(args: Namespace) -> None:
     """Label some dates of silver into gold."""
-    mart = _labelled_mart(args)
+    mart = _mart(args)
     _print_reports(build_gold(mart.silver, mart.gold, _dates(args), mart.definition))
 
 
+def _features(args: Namespace) -> None:
+    """Build the borrowers' features for some dates from silver, as they were known then."""
+    mart = _mart(args)
+    _print_reports(build_features(mart.silver, mart.features, _dates(args)))
+
+
+def _compact(args: Namespace) -> None:
+    """Merge the small files that streams leave in the layers."""
+    _deliver(compact_mart(_mart(args)).orderBy("snapshot_date", "layer"), args)
+
+
+def _purge(args: Namespace) -> None:
+    """Erase for good the borrowers who were last seen before a day."""
+    report = purge_customers(_mart(args), args.last_seen_before)
+    _deliver(report.orderBy("snapshot_date", "layer"), args)
+
+
 def _status(args: Namespace) -> None:
     """Show which snapshots each layer has finished, and their rows."""
     _deliver(_mart(args).status(_dates(args)).orderBy("snapshot_date", "layer"), args)
@@ -108,7 +134,7 @@ def _status(args: Namespace) -> None:
 
 def _reconcile(args: Namespace) -> int:
     """Account for every source row, and fail if a layer holds too many or too few."""
-    reconciliation = reconcile(_source(args), _labelled_mart(args), _dates(args))
+    reconciliation = reconcile(_source(args), _mart(args), _dates(args))
     reconciliation.fates.show()
     return 0 if reconciliation.balances else 1
 
@@ -159,11 +185,10 @@ def _stream(args: Namespace) -> None:
 
 
 def _mart(args: Namespace) -> Mart:
-    return Mart(start_session(), args.mart)
-
-
-def _labelled_mart(args: Namespace) -> Mart:
-    return Mart(start_session(), args.mart, LabelDefinition(args.min_dpd, args.at_mob))
+    spark, definition = start_session(), LabelDefinition(args.min_dpd, args.at_mob)
+    declared = StructType.fromDDL(args.types) if args.types else []
+    extra_types = {field.name: field.dataType for field in declared}
+    return Mart(spark, args.mart, definition, extra_types, infer_types=True)
 
 
 def _source(args: Namespace) -> DataFrame:
@@ -183,6 +208,8 @@ def _print_reports(*reports: BuildReport) -> None:
             print(f"{layer}: nothing to do")
         if report.undated_rows:
             print(f"{layer}: {report.undated_rows} source rows have no readable snapshot date")
+        if report.unreadable_arrivals:
+            print(f"{layer}: {report.unreadable_arrivals} rows have an unreadable received_at")
 
 
 def _deliver(result: DataFrame, args: Namespace) -> None:
@@ -194,6 +221,7 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="loanmart", description=__doc__)
+    parser.set_defaults(types=None, min_dpd=STANDARD_LABEL.min_dpd, at_mob=STANDARD_LABEL.at_mob)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(name: str, command: Callable, *option_groups: Callable) -> ArgumentParser:
@@ -204,7 +232,7 @@ def _parser() -> ArgumentParser:
             add_options(options)
         return options
 
-    whole_run = (_source_options, _mart_option, _date_options, _label_options)
+    whole_run = (_source_options, _mart_option, _date_options, _label_options, _types_option)
     add("run", _run, *whole_run)
     add("resume", _resume, *whole_run)
     refresh = add("refresh", _refresh, *whole_run)
@@ -214,8 +242,12 @@ def _parser() -> ArgumentParser:
     load_files = add("load-files", _load_files, _mart_option, _date_options)
     load_files.add_argument("--folder", required=True, help="folder of delivered CSV files")
     add("bronze", _bronze, _source_options, _mart_option, _date_options)
-    add("silver", _silver, _mart_option, _date_options)
+    add("silver", _silver, _mart_option, _date_options, _types_option)
     add("gold", _gold, _mart_option, _date_options, _label_options)
+    add("features", _features, _mart_option, _date_options)
+    add("compact", _compact, _mart_option, _output_options)
+    purge = add("purge", _purge, _mart_option, _output_options)
+    purge.add_argument("--last-seen-before", type=_day, required=True, metavar="DAY")
     add("status", _status, _mart_option, _date_options, _output_options)
     add("reconcile", _reconcile, *whole_run)
     add("bad-rate", _bad_rate, _mart_option, _curve_options, _output_options)
@@ -243,6 +275,14 @@ def _source_options(parser: ArgumentParser) -> None:
     )
 
 
+def _types_option(parser: ArgumentParser) -> None:
+    parser.add_argument(
+        "--types",
+        help="types of undeclared columns, such as 'late_fee double, branch string';"
+        " those of the others are found from their values",
+    )
+
+
 def _data_option(parser: ArgumentParser) -> None:
     parser.add_argument("--data", required=True, help="folder of the Parquet input tables")
 

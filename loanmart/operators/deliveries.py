@@ -11,13 +11,10 @@ from pyspark.sql import functions as F
 
 from loanmart.frames import with_costly_column
 from loanmart.functions.csv_text import csv_fields, csv_header, csv_records
-from loanmart.functions.parsing import ascii_lower, empty_as_null, parse_date
+from loanmart.functions.inference import fitting_types, narrowest_type_of
+from loanmart.functions.parsing import ascii_lower, empty_as_null
 from loanmart.schemas import DECLARED
 
-_NUMBER_TYPES = ("int", "bigint", "double")
-_WHOLE_NUMBER = r"\A[+-]?\d++\z"
-_NUMBER = r"\A\s*+(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN|-?Infinity)\s*+\z"
-
 
 def with_header_check(files: DataFrame) -> DataFrame:
     """Add each file's `header`, what it lacks, repeats or adds, and whether it is `accepted`.
@@ -76,33 +73,18 @@ def accepted_records(files: DataFrame, extra_columns: Sequence[str] = ()) -> Dat
 def inferred_types(files: DataFrame) -> DataFrame:
     """Per accepted file and declared column, the narrowest type that holds all its values."""
     value = empty_as_null(F.col("value"))
-    number_type = F.get(F.lit(list(_NUMBER_TYPES)), F.max(_number_width(value)))
-    date_type = F.when(F.count(parse_date(value)) == F.count(value), "date")
-    narrowest = F.when(F.count(value) > 0, F.coalesce(number_type, date_type))
     # The outer explode gives a file without records one row of nulls, so it is listed as well.
     return (
         _records(files, DECLARED, F.explode_outer)
         .unpivot("file_id", list(DECLARED), "column_name", "value")
         .groupBy("file_id", "column_name")
         .agg(
-            F.coalesce(narrowest, F.lit("string")).alias("inferred_type"),
+            narrowest_type_of(F.bit_and(fitting_types(value))).alias("inferred_type"),
             F.count(value).alias("value_count"),
         )
     )
 
 
-def _number_width(value: Column) -> Column:
-    """The place in `_NUMBER_TYPES` of the first type that holds `value`; past its end if none."""
-    whole = value.try_cast("bigint")
-    whole_width = F.when(whole.between(-(2**31), 2**31 - 1), 0).when(whole.isNotNull(), 1)
-    # Patterns go before casts, since most values fail most types and a failed cast is slow.
-    return (
-        F.when(value.rlike(_WHOLE_NUMBER), whole_width.otherwise(2))
-        .when(value.rlike(_NUMBER), 2)
-        .when(value.isNotNull(), len(_NUMBER_TYPES))
-    )
-
-
 def _with_header(files: DataFrame) -> DataFrame:
     """Add a file's `header` as written, and the header's lower-case `names`."""
     headed = with_costly_column(files, "header", csv_header(F.col("csv_text")))

@@ -15,7 +15,8 @@ from pyspark.sql.types import DataType
 
 from loanmart.dates import Dates, as_dates
 from loanmart.frames import is_on
-from loanmart.operators.bronze import bronze_rows
+from loanmart.operators.bronze import bronze_rows, has_unreadable_arrival
+from loanmart.operators.features import WINDOW_MONTHS, borrower_features
 from loanmart.operators.labels import label_rows
 from loanmart.operators.silver import silver_rows
 from loanmart.policy import STANDARD_LABEL, LabelDefinition
@@ -23,6 +24,8 @@ from loanmart.sources.snapshots import Receipt, SnapshotStore, gather_by_snapsho
 
 log = logging.getLogger(__name__)
 
+_NO_ARRIVAL = "_has_unreadable_arrival"
+
 
 @dataclass(frozen=True)
 class BuildReport:
@@ -32,6 +35,7 @@ class BuildReport:
     rows_read: dict[date, int]
     rows_written: dict[date, int]
     undated_rows: int = 0
+    unreadable_arrivals: int = 0
 
     def read_back(self) -> DataFrame:
         """The snapshots that the job wrote, as stored."""
@@ -44,19 +48,29 @@ def build_bronze(
     dates: Dates,
     attempt: int = 1,
 ) -> BuildReport:
-    """Copy the source rows of `dates` into bronze, and count those that have no readable date."""
+    """Copy the source rows of `dates` into bronze.
+
+    Rows without a readable date are counted, and so are the copied ones whose `received_at` is
+    unreadable and becomes null.
+    """
     dates = as_dates(dates)
     if not dates:
         return BuildReport(bronze, {}, {})
     is_undated = F.isnull("snapshot_date")
     # Undated rows go along as far as the writing stage, where a retry cannot count them twice.
-    gathered = gather_by_snapshot(bronze_rows(source).where(is_undated | is_on(dates)))
-    undated = Observation()
-    rows = gathered.observe(undated, F.count_if(is_undated).alias("rows"))
-    written = bronze.replace(rows, dates, attempt=attempt)
-    undated_rows = undated.get["rows"]
-    log.info("%d source rows have no readable snapshot date", undated_rows)
-    return BuildReport(bronze, written, written, undated_rows)
+    flagged = bronze_rows(source.withColumn(_NO_ARRIVAL, has_unreadable_arrival(source)))
+    observed = Observation()
+    rows = gather_by_snapshot(flagged.where(is_undated | is_on(dates))).observe(
+        observed,
+        F.count_if(is_undated).alias("undated_rows"),
+        F.count_if(F.col(_NO_ARRIVAL) & ~is_undated).alias("unreadable_arrivals"),
+    )
+    written = bronze.replace(rows.drop(_NO_ARRIVAL), dates, attempt=attempt)
+    report = BuildReport(bronze, written, written, **observed.get)
+    log.info("%d source rows have no readable snapshot date", report.undated_rows)
+    if report.unreadable_arrivals:
+        log.warning("%d rows have an unreadable received_at", report.unreadable_arrivals)
+    return report
 
 
 def build_silver(
@@ -87,6 +101,17 @@ def build_gold(
     return BuildReport(gold, _rows_read(silver, inputs), written)
 
 
+def build_features(silver: SnapshotStore, features: SnapshotStore, dates: Dates) -> BuildReport:
+    """Replace the borrower features of `dates`, from the silver snapshots in their windows."""
+    own = silver.require_finished(as_dates(dates))
+    if any(day.day != 1 for day in own):
+        raise ValueError("features are built for first days of months")
+    months = {12 * day.year + day.month - back for day in own for back in range(WINDOW_MONTHS)}
+    window = [day for day in silver.dates() if day.day == 1 and 12 * day.year + day.month in months]
+    rows = gather_by_snapshot(borrower_features(silver.read(window), list(own)))
+    return BuildReport(features, _rows_read(silver, own), features.replace(rows, own))
+
+
 def silver_origins(bronze: Mapping[date, Receipt]) -> dict[date, str]:
     """What up-to-date silver snapshots say they were built from."""
     return {day: f"bronze {receipt.version}" for day, receipt in bronze.items()}

@@ -19,10 +19,11 @@ from loanmart.plans.layers import (
     gold_origins,
     silver_origins,
 )
+from loanmart.plans.undeclared import undeclared_types
 from loanmart.policy import STANDARD_LABEL, LabelDefinition
 from loanmart.session import in_parallel
 from loanmart.sources.ledger_csv import read_ledger_csv
-from loanmart.sources.snapshots import BRONZE, GOLD, SILVER, SnapshotStore
+from loanmart.sources.snapshots import BRONZE, FEATURES, GOLD, SILVER, SnapshotStore
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +31,8 @@ log = logging.getLogger(__name__)
 class Mart:
     """Bronze, silver and gold under `path`, with gold labelled by `definition`.
 
-    `extra_types` gives silver types to undeclared source columns, which otherwise stay text.
+    `extra_types` gives silver types to undeclared source columns. The others stay text, or with
+    `infer_types` get the narrowest type that holds all their values in bronze.
     """
 
     def __init__(
@@ -39,21 +41,24 @@ class Mart:
         path: str,
         definition: LabelDefinition = STANDARD_LABEL,
         extra_types: Mapping[str, DataType] | None = None,
+        infer_types: bool = False,
     ):
         self.spark = spark
         self.definition = definition
-        self.extra_types = extra_types
+        self.extra_types = dict(extra_types or {})
+        self.infer_types = infer_types
         self.bronze = SnapshotStore(spark, f"{path}/bronze", BRONZE)
         self.silver = SnapshotStore(spark, f"{path}/silver", SILVER)
         self.gold = SnapshotStore(spark, f"{path}/gold", GOLD)
         self.stores = (self.bronze, self.silver, self.gold)
+        self.features = SnapshotStore(spark, f"{path}/features", FEATURES)
 
     def run(self, source: DataFrame, dates: Dates) -> list[BuildReport]:
         """Build `dates` afresh in all three layers, whatever they held before."""
         dates = as_dates(dates)
         return [
             build_bronze(source, self.bronze, dates),
-            build_silver(self.bronze, self.silver, dates, self.extra_types),
+            build_silver(self.bronze, self.silver, dates, self.silver_types()),
             build_gold(self.silver, self.gold, dates, self.definition),
         ]
 
@@ -81,13 +86,18 @@ class Mart:
         store = self.bronze if by_content else self.silver
         stored = store.receipts(self.bronze.receipts(dates))
         sides = on_dates(bronze_rows(source), dates), store.scan(stored)
-        now, then = in_parallel(self.spark, lambda rows: _fingerprints(rows, by_content), sides)
+        now, then = in_parallel(self.spark, lambda rows: fingerprints(rows, by_content), sides)
         stale = [day for day in dates if day not in stored or now.get(day) != then.get(day)]
         log.info("%d of %d snapshots are stale", len(stale), len(dates))
         build_bronze(source, self.bronze, stale)
         self._catch_up(dates, attempt=1)
         return stale
 
+    def silver_types(self) -> dict[str, DataType]:
+        """The types that silver now gives to undeclared columns."""
+        found = undeclared_types(self.bronze, self.extra_types) if self.infer_types else {}
+        return found | self.extra_types
+
     def counts(self, dates: Dates) -> DataFrame:
         """Per date, the rows in each layer and the bad labels, counted from the stored files."""
         dates = as_dates(dates)
@@ -141,7 +151,7 @@ class Mart:
     def _catch_up(self, dates: list[date], attempt: int) -> list[BuildReport]:
         """Bring silver and then gold in step with the layer below."""
         behind = self.silver.outdated(silver_origins(self.bronze.require_finished(dates)))
-        silver = build_silver(self.bronze, self.silver, behind, self.extra_types, attempt)
+        silver = build_silver(self.bronze, self.silver, behind, self.silver_types(), attempt)
         behind = self.gold.outdated(gold_origins(self.silver.receipts(dates), self.definition))
         return [silver, build_gold(self.silver, self.gold, behind, self.definition, attempt)]
 
@@ -153,15 +163,19 @@ def run_mart(
     start: DateLike,
     end: DateLike,
     definition: LabelDefinition = STANDARD_LABEL,
+    extra_types: Mapping[str, DataType] | None = None,
 ) -> Mart:
-    """Build every month from `start` to `end` out of a CSV export, in all layers under `path`."""
+    """Build every month from `start` to `end` out of a CSV export, in all layers under `path`.
+
+    An undeclared column gets its type from `extra_types`, or else from its values.
+    """
     dates = month_starts(start, end)
-    mart = Mart(spark, path, definition)
+    mart = Mart(spark, path, definition, extra_types, infer_types=True)
     mart.run(read_ledger_csv(spark, source_csv), dates)
     return mart
 
 
-def _fingerprints(rows: DataFrame, by_content: bool) -> dict[date, tuple]:
+def fingerprints(rows: DataFrame, by_content: bool) -> dict[date, tuple]:
     """Each snapshot's row count and the sum of its rows' hashes, which no order of rows changes."""
     names = rows.columns if by_content else {"snapshot_date", "received_at"} & set(rows.columns)
     columns = [column_named(rows, name) for name in sorted(names)]

@@ -30,5 +30,8 @@ FINAL_MOB = 10
 # Loans paid out before this day have had time to run their course within the calendar.
 COMPLETED_BEFORE = date(2024, 1, 1)
 
+# A borrower last seen before this day has been off the book for a year, and is erased.
+RETAIN_FROM = date(2024, 1, 1)
+
 # Amounts that differ by no more than this are taken as equal when books are cross-checked.
 MONEY_TOLERANCE = 0.05

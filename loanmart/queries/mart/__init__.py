@@ -9,18 +9,20 @@ from loanmart.dates import month_starts
 from loanmart.functions.arrears import is_bad
 from loanmart.operators.bronze import bronze_rows
 from loanmart.operators.curves import with_dpd_flag
-from loanmart.operators.labels import complete_definitions, first_labels, store_summary
+from loanmart.operators.labels import first_labels, store_summary
 from loanmart.operators.requests import invalid_requests, requested_snapshots
 from loanmart.operators.silver import silver_rows, typed_rows
 from loanmart.plans.export import export_gzip, packing_list
 from loanmart.plans.label_sets import LabelSets
-from loanmart.plans.layers import build_bronze, build_gold, build_silver
+from loanmart.plans.layers import build_bronze, build_features, build_gold, build_silver
 from loanmart.plans.mart import Mart, run_mart
 from loanmart.plans.requests import serve_requests
-from loanmart.policy import CALENDAR, LATEST_SNAPSHOT, LabelDefinition
+from loanmart.plans.upkeep import purge_customers
+from loanmart.policy import CALENDAR, LATEST_SNAPSHOT, RETAIN_FROM, LabelDefinition
 from loanmart.queries.inputs import (
     ledger_export,
     new_store,
+    read_definitions,
     read_months,
     read_silver,
     stored_bronze,
@@ -31,8 +33,8 @@ from loanmart.schemas import DECLARED, DERIVED_TYPES, LOAN_MONTH_KEY
 from loanmart.sources.ledger_csv import read_ledger_csv
 from loanmart.sources.scratch import scratch_folder
 from loanmart.sources.set_aside import set_aside
-from loanmart.sources.snapshots import BRONZE, GOLD, SILVER
-from loanmart.sources.tables import DEFINITIONS, LEDGER, REQUESTS
+from loanmart.sources.snapshots import BRONZE, FEATURES, GOLD, SILVER
+from loanmart.sources.tables import LEDGER, REQUESTS
 
 log = logging.getLogger(__name__)
 
@@ -104,9 +106,15 @@ def gold_label_redefine(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.read()
 
 
+def gold_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each borrower's last six months as known on every snapshot date, stored and read back."""
+    silver = stored_silver(spark, data_dir)
+    return build_features(silver, new_store(spark, FEATURES), CALENDAR).read_back()
+
+
 def label_store_all_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels under every complete definition, stored side by side and read back."""
-    definitions = complete_definitions(DEFINITIONS.read(spark, data_dir))
+    definitions = read_definitions(spark, data_dir)
     label_sets = LabelSets(spark, scratch_folder(spark))
     label_sets.build(read_silver(spark, data_dir), CALENDAR, definitions)
     return label_sets.read()
@@ -130,6 +138,13 @@ def mart_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_mart(spark, source_csv, folder, CALENDAR[0], LATEST_SNAPSHOT).counts(CALENDAR)
 
 
+def mart_retention_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each layer's snapshots lose when borrowers who left a year ago are erased."""
+    mart = Mart(spark, scratch_folder(spark))
+    mart.run(LEDGER.read(spark, data_dir), CALENDAR)
+    return purge_customers(mart, RETAIN_FROM)
+
+
 def backfill_requests_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each backfill request's months hold, after one run over all the months asked for."""
     requests, source = REQUESTS.read(spark, data_dir), LEDGER.read(spark, data_dir)

@@ -2,6 +2,7 @@
 
 import pytest
 
+from loanmart import Mart
 from loanmart.cli import main
 from loanmart.queries.catalog import all_queries
 from tests.rows import HEADER
@@ -58,6 +59,18 @@ def test_layers_are_built_one_by_one_under_any_definition(loanmart, source, mart
     assert "|L1|C1|1|0dpd_5mob|" in loanmart("labels", *mart).replace(" ", "")
 
 
+def test_undeclared_columns_are_typed_as_told_or_by_their_values(spark, loanmart, mart, tmp_path):
+    extras = ["late_fee,reminders,branch,code", "2,1,007,1", ",,,", "3,,8,x", ",,,"]
+    lines = [f"{line},{extra}" for line, extra in zip(EXPORT.splitlines(), extras)]
+    (tmp_path / "wide.csv").write_text("\n".join(lines))
+    types = ["--types", "late_fee double, branch string"]
+    loanmart("run", "--source", tmp_path / "wide.csv", *mart, *MONTHS, *types)
+    silver = Mart(spark, mart[1]).silver.read().orderBy("loan_id", "mob")
+    added = silver.select(extras[0].split(","))
+    assert [kind for _, kind in added.dtypes] == ["double", "int", "string", "string"]
+    assert added.collect() == [(2, 1, "007", "1"), (0, 0, None, None), (3, 0, "8", "x")]
+
+
 def test_deliveries_are_screened_and_loaded(loanmart, source, mart, tmp_path):
     assert loanmart("screen", *source, "--to", tmp_path / "out") == "3 rows passed, 1 quarantined\n"
     printed = loanmart("load-files", "--folder", tmp_path / "in", *mart, *MONTHS)

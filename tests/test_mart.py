@@ -9,17 +9,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanmart import LabelDefinition, Mart, build_bronze, build_gold, build_silver, run_mart
-from loanmart.operators.labels import complete_definitions
 from loanmart.plans.export import export_gzip, packing_list
 from loanmart.plans.label_sets import LabelSets
 from loanmart.plans.quarantine import screen_source
 from loanmart.plans.reconciliation import reconcile
 from loanmart.plans.requests import serve_requests
+from loanmart.queries.inputs import read_definitions
 from loanmart.queries.mart import layer_gzip_export
-from loanmart.schemas import DECLARED, DEFINITION_SCHEMA, REQUEST_SCHEMA, SchemaError
+from loanmart.schemas import DECLARED, REQUEST_SCHEMA, SchemaError
 from loanmart.sources.snapshots import UnfinishedSnapshotError
 from tests.comparison import files_below, run_sql, values
-from tests.rows import HEADER, frame, ledger_row
+from tests.rows import HEADER, definitions_of, frame, ledger_row, write_tables
 
 DATES = JUNE, JULY, AUGUST = [date(2023, month, 1) for month in (6, 7, 8)]
 LEDGER = [
@@ -166,21 +166,22 @@ def test_silver_is_not_built_from_a_layer_that_lacks_declared_columns(mart):
 def test_definitions_lie_side_by_side_and_are_rerun_alone(mart, tmp_path):
     usual, early = LabelDefinition(30, 6), LabelDefinition(60, 3)
     label_sets = LabelSets(mart.spark, tmp_path / "label_sets")
-    label_sets.build(mart.silver.read(), DATES, [usual, early, usual])
+    label_sets.build(mart.silver.read(), DATES, definitions_of(mart.spark, usual, early, usual))
     assert values(label_sets.read(), "label_def") == {(usual.name,): 3, (early.name,): 1}
     assert values(label_sets.store(early.name).read(JULY), "loan_id") == {("young",): 1}
 
     usual_files = files_below(label_sets.store(usual.name).path)
-    label_sets.build(mart.silver.read().where("loan_id != 'young'"), JULY, [early])
+    without_young = mart.silver.read().where("loan_id != 'young'")
+    label_sets.build(without_young, JULY, definitions_of(mart.spark, early))
     assert values(label_sets.read()) == values(mart.gold.read())
     assert files_below(label_sets.store(usual.name).path) == usual_files
 
 
-def test_a_definition_without_a_parameter_is_reported(spark, caplog):
-    rows = [(1, 30, 6), (2, 30, 6), (3, None, 6)]
-    table = spark.createDataFrame(rows, DEFINITION_SCHEMA)
-    assert complete_definitions(table) == [LabelDefinition(30, 6)]
-    assert "definition 3 lacks a parameter" in caplog.text
+def test_a_definition_without_a_parameter_is_reported(spark, caplog, tmp_path):
+    rows = [{"min_dpd": min_dpd, "at_mob": 6} for min_dpd in (30, 30, None)]
+    data_dir = write_tables(tmp_path, {"label_definitions": rows})
+    assert read_definitions(spark, data_dir).collect() == [(30, 6, "30dpd_6mob")]
+    assert "1 definitions lack a parameter" in caplog.text
 
 
 def test_the_listed_schemas_are_those_that_readers_get(mart):
@@ -235,7 +236,34 @@ def test_screening_puts_every_source_row_in_one_of_two_tables(spark, tmp_path):
     assert quarantined.collect() == [(" ", ["loan_id", "tenure"])]
 
 
-def test_a_request_with_a_mistyped_year_is_refused(unbuilt, source):
-    requests = unbuilt.spark.createDataFrame([(1, "2023-01-01", "9023-01-01")], REQUEST_SCHEMA)
-    with pytest.raises(ValueError, match="more than"):
-        serve_requests(requests, source, unbuilt)
+def test_a_request_with_a_mistyped_year_is_served_beside_a_sound_one(mart, source):
+    rows = [(1, "2023-01-01", "2204-12-01"), (2, "2023-07-01", "2023-07-01")]
+    requests = mart.spark.createDataFrame(rows, REQUEST_SCHEMA)
+    served = serve_requests(requests, source.where("loan_id != 'good'"), mart)
+    assert sorted(served.collect()) == [(1, "built", 2184, 3, 3, 2, 2), (2, "built", 1, 3, 3, 2, 2)]
+    assert mart.gold.dates() == DATES
+
+
+def test_arrival_times_are_converted_to_utc_or_reported(spark, unbuilt):
+    texts = ["2023-07-01 10:00:00+02:00", "2023-07-01T08:00:00Z", "2023-07-01 08:00", "01/07/2023"]
+    source = frame(spark, [ledger_row(remark=text) for text in [*texts, None]])
+    report = build_bronze(source.withColumn("Received_At", F.col("remark")), unbuilt.bronze, JULY)
+    assert values(report.read_back(), "received_at") == {(datetime(2023, 7, 1, 8),): 3, (None,): 2}
+    assert report.unreadable_arrivals == 1
+
+
+def test_one_large_file_with_line_breaks_is_written_by_many_tasks(spark, tmp_path, configure):
+    configure(
+        {
+            "spark.sql.files.maxPartitionBytes": "16k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        }
+    )
+    remarks = {f"L{number}": f"first line\nsecond, {number}" for number in range(1000)}
+    fields = "C1,2023-01-01,10,6,1000,100,100,0,400,2023-07-01"
+    records = [f'{loan_id},{fields},"{remark}"' for loan_id, remark in remarks.items()]
+    (tmp_path / "export.csv").write_text("\n".join([f"{HEADER},remark", *records]))
+    mart = run_mart(spark, tmp_path / "export.csv", tmp_path / "mart", JULY, JULY)
+    assert values(mart.silver.read(), "loan_id", "remark") == dict.fromkeys(remarks.items(), 1)
+    assert all(len(store.file_names(JULY)) > 1 for store in mart.stores)
