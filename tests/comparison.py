@@ -5,6 +5,7 @@ from collections import Counter
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from loanmart.queries.catalog import with_common_tables
@@ -33,9 +34,10 @@ def run_sql(sql: str, data_dir: str) -> list[dict]:
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """The same columns and the same rows, in any order, with doubles equal to nine digits."""
+    """The same columns, kinds of type and rows, in any order, with doubles equal to nine digits."""
     actual, expected = result.toArrow(), _run(sql, data_dir)
     assert actual.column_names == expected.column_names
+    assert list(map(_kind, actual.schema.types)) == list(map(_kind, expected.schema.types))
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(*(sorted(t.to_pylist(), key=_sort_key) for t in (actual, expected))):
         assert all(map(_same, got.values(), wanted.values())), f"{got} is not {wanted}"
@@ -50,6 +52,14 @@ def _run(sql: str, data_dir: str):
         return database.sql(sql).to_arrow_table()
 
 
+def _kind(data_type: pa.DataType) -> str:
+    """The type, but for the width of whole numbers, which DuckDB widens in sums and differences."""
+    if pa.types.is_list(data_type):
+        return f"list of {_kind(data_type.value_type)}"
+    is_whole = pa.types.is_integer(data_type) or data_type == pa.decimal128(38, 0)
+    return "whole number" if is_whole else str(data_type)
+
+
 def _sort_key(row: dict) -> tuple:
     exact = [repr(value) for value in row.values() if not isinstance(value, float)]
     floats = [f"{value + 0.0:.9g}" for value in row.values() if isinstance(value, float)]

@@ -45,6 +45,8 @@ def configure(spark):
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory) -> dict[str, str]:
     """Folders of input tables: the samples by scale, odd rows, and tables without any rows."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder of the sample tables", pytrace=False)
     samples = Path(os.environ["TEST_DATA_DIR"])
     return {
         **{scale: str(samples / scale) for scale in ("sf0.001", "sf0.01", "sf0.1")},
