@@ -34,6 +34,8 @@ _SIEVE_SHIFTS = (0, 20, 40)
 # Word frequencies are taken as if the corpus had so many more words, all unseen. Otherwise a small
 # corpus would make every word look common.
 _UNSEEN_WORDS = 1_000_000
+# Aligning takes the product of two lengths, so a long item is aligned in overlapping sections.
+_SECTION_WORDS, _SECTION_OVERLAP = 512, 128
 _PASSAGE = "digest binary, first_word long, passage array<long>, seeds array<long>"
 
 
@@ -71,7 +73,8 @@ def with_contamination(
 
     That is its `item_id`, its `score` (the alignment's worth over the item's words, up to 1) and
     the words `[first_word, end_word)` of the document that it covers. The least item id wins a tie.
-    Words are runs of letters and digits, whatever their case.
+    Words are runs of letters and digits, whatever their case. An item of over 512 words has the
+    score of its best section of that length.
 
     Whole texts are searched. Null and empty ones are clean, and equal ones get the same answer.
     An item with fewer words than a seed, or a null one, matches nothing. Items with the same text
@@ -97,7 +100,7 @@ def with_contamination(
 
 
 def _items(benchmark: DataFrame, rules: LeakRules, id_col: str, text_col: str) -> DataFrame:
-    """Each distinct `item` with the hashes of its `words`, and of the `ngrams` that start there."""
+    """Each `section` of each distinct `item`, with the hashes of its `words` and its `ngrams`."""
 
     def hashed(texts: pa.Array) -> pa.StructArray:
         words, offsets = word_hashes(texts, keep_punctuation=False)
@@ -106,6 +109,8 @@ def _items(benchmark: DataFrame, rules: LeakRules, id_col: str, text_col: str) -
         return pa.StructArray.from_arrays(columns, ["words", "ngrams"])
 
     hashes = by_slice(hashed, "words array<long>, ngrams array<long>")("text")
+    last_start = F.greatest(F.size("words") - _SECTION_OVERLAP, F.lit(1))
+    starts = F.sequence(F.lit(1), last_start, F.lit(_SECTION_WORDS - _SECTION_OVERLAP))
     return materialize(
         benchmark.select(
             column_named(benchmark, id_col).alias("item_id"),
@@ -115,6 +120,11 @@ def _items(benchmark: DataFrame, rules: LeakRules, id_col: str, text_col: str) -
         .agg(F.min("item_id").alias("item_id"))
         .select(digest_of(F.col("text")).alias("item"), "item_id", F.inline(F.array(hashes)))
         .where(F.size("words") >= rules.seed_words)
+        .withColumn("start", F.explode(starts))
+        .withColumn("ngrams", F.slice("ngrams", "start", _SECTION_WORDS - rules.seed_words + 1))
+        .withColumn("words", F.slice("words", "start", _SECTION_WORDS))
+        .select("item", F.xxhash64("item", "words").alias("section"), "item_id", "words", "ngrams")
+        .distinct()
     )
 
 
@@ -131,23 +141,23 @@ def _matches(texts: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
     pairs = (
         passages.select(*place, F.explode("seeds").alias("seed"))
         .join(seeds, "seed")
-        .select(*place, "item")
+        .select(*place, "section")
         .distinct()
         .join(passages.drop("seeds"), place)
-        .join(items.select("item", "words"), "item")
+        .join(items.select("section", "words"), "section")
     )
-    scored = "digest binary, item binary, score double, first_word long, end_word long"
+    scored = "digest binary, section long, score double, first_word long, end_word long"
     matches = map_records(pairs, partial(_aligned, rules), scored)
-    return matches.join(items.select("item", "item_id"), "item")
+    return matches.join(items.select("section", "item", "item_id"), "section")
 
 
 def _rare_seeds(texts: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
-    """Each item's seeds, with a `level` such that a copy lies within 2^level words of them."""
-    # Only in a gap would a copy reach further than twice the item's length.
+    """Each section's seeds, with a `level` such that a copy lies within 2^level words of them."""
+    # Only in a gap would a copy reach further than twice the section's length.
     level = F.ceil(F.log2(2 * F.size("words"))).alias("level")
     entries = F.posexplode(F.arrays_zip("words", "ngrams")).alias("position", "entry")
-    words = items.select("item", level, entries).select(
-        "item", "level", "position", F.col("entry.words").alias("word"), "entry.ngrams"
+    words = items.select("section", level, entries).select(
+        "section", "level", "position", F.col("entry.words").alias("word"), "entry.ngrams"
     )
     sieve = _sieve(words.select(F.col("word").alias("key"), "level"))
     counts = materialize(
@@ -158,20 +168,20 @@ def _rare_seeds(texts: DataFrame, items: DataFrame, rules: LeakRules) -> DataFra
     )
     total = (counts.agg(F.sum("uses")).first()[0] or 0) + _UNSEEN_WORDS
     frequency = (F.coalesce("uses", F.lit(0)) + 1) / total
-    ngram = Window.partitionBy("item").orderBy("position").rowsBetween(0, rules.seed_words - 1)
+    ngram = Window.partitionBy("section").orderBy("position").rowsBetween(0, rules.seed_words - 1)
     ngrams = (
         words.join(counts, "word", "left")
         .withColumn("chance", F.product(frequency).over(ngram))
-        .select("item", "level", F.col("ngrams").alias("seed"), "chance")
+        .select("section", "level", F.col("ngrams").alias("seed"), "chance")
         .where(F.col("seed").isNotNull())
         .distinct()
     )
     cost = F.col("chance") * F.col("holders")
     return (
-        with_group_totals(ngrams, ["seed"], "item", F.count("*").alias("holders"))
-        .withColumn("rank", F.percent_rank().over(Window.partitionBy("item").orderBy(cost)))
+        with_group_totals(ngrams, ["seed"], "section", F.count("*").alias("holders"))
+        .withColumn("rank", F.percent_rank().over(Window.partitionBy("section").orderBy(cost)))
         .where((cost <= rules.max_seed_chance) | (F.col("rank") <= 0.25))
-        .select("seed", "item", "level")
+        .select("seed", "section", "level")
     )
 
 
@@ -245,4 +255,4 @@ def _aligned(rules: LeakRules, pairs: Iterator[tuple]) -> Iterator[tuple]:
         item, passage = np.array(pair.words), np.array(pair.passage)
         if found := align(item, passage, MATCH * rules.words_needed(len(item))):
             span = pair.first_word + found.start, pair.first_word + found.end
-            yield pair.digest, pair.item, found.score / (MATCH * len(item)), *span
+            yield pair.digest, pair.section, found.score / (MATCH * len(item)), *span

@@ -93,6 +93,14 @@ def test_the_best_match_tells_the_item_the_score_and_the_words(found):
     assert best["unrelated"] == (0, None, None, None, None)
 
 
+def test_any_part_of_a_very_long_item_is_found(spark):
+    item = PROSE.words(30_000, "book")
+    parts = [item, *(item[at : at + 15] for at in (0, 376, 505, 29_985))]
+    docs = numbered(spark, (in_prose(words, seed) for seed, words in enumerate(parts)))
+    found = with_contamination(docs, table(spark, [(1, " ".join(item))], ITEMS)).collect()
+    assert [(row.n_items, row.item_id) for row in found] == [(1, 1)] * len(parts)
+
+
 def test_empty_tables_give_no_rows_or_no_leaks(spark):
     assert with_contamination(numbered(spark, []), table(spark, BENCHMARK, ITEMS)).collect() == []
     judged = with_contamination(numbered(spark, [" ".join(ITEM)]), table(spark, [], ITEMS))
