@@ -2,7 +2,8 @@
 
 Unlike a build, a rewrite has no source to fall back on. So the new rows first go to a copy beside
 the layer, which is marked once it is complete. Only then are the snapshots replaced, and a run that
-finds a marked copy finishes that before it does anything else.
+finds a marked copy finishes that before it does anything else. A run removes only the copies that
+it has made itself, and names any other in a warning.
 """
 
 import json
@@ -11,12 +12,13 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable
 from dataclasses import asdict
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanmart.dates import DateLike, as_date
-from loanmart.frames import calendar_frame, column_named, empty_frame, per_snapshot, stack
+from loanmart.frames import calendar_frame, column_named, per_snapshot, stack
 from loanmart.plans.mart import Mart, fingerprints
 from loanmart.session import with_settings
 from loanmart.sources.folders import Folder
@@ -26,7 +28,7 @@ from loanmart.sources.snapshots import Receipt, SnapshotStore, gather_by_snapsho
 log = logging.getLogger(__name__)
 
 FILE_BYTES = 128 << 20
-_COPY, _MARK_FILE = "_rewrite", "_complete.json"
+_MARK_FILE = "_rewrite.json"
 
 
 def compact(store: SnapshotStore, file_bytes: int = FILE_BYTES) -> list[date]:
@@ -132,35 +134,38 @@ def _rewrite(
     by_schema = defaultdict(dict)
     for day, receipt in store.require_finished(dates).items():
         by_schema[receipt.schema.simpleString()][day] = receipt
-    copy = _copy_of(store)
     for receipts in by_schema.values():
-        old = store.scan(receipts)
+        name = f"_rewrite-{uuid4().hex}"
+        folder = Folder(store.spark, f"{store.path}/{name}")
+        folder.create_temporary(outlive_a_stop=True)
+        old, copy = store.scan(receipts), SnapshotStore(store.spark, folder.path, store.layer)
         copy.replace(change(old), receipts)
-        if same_rows and fingerprints(copy.read(receipts), True) != fingerprints(old, True):
-            raise RuntimeError(f"{store.path} stays as it is, since its copy has other rows")
+        if same_rows and fingerprints(copy.read(), True) != fingerprints(old, True):
+            raise RuntimeError(f"{store.path} stays as it is, since {copy.path} has other rows")
         issued = {str(day): asdict(receipt) for day, receipt in receipts.items()}
-        mark = {"same_rows": same_rows, "receipts": issued}
-        Folder(store.spark, copy.path).write_text(_MARK_FILE, json.dumps(mark), replace=True)
-        _finish_rewrite(store)
+        mark = {"copy": name, "same_rows": same_rows, "receipts": issued}
+        Folder(store.spark, store.path).write_text(_MARK_FILE, json.dumps(mark), replace=True)
+        _replace_from_copy(store, mark)
+        folder.remove_temporary()
 
 
 def _finish_rewrite(store: SnapshotStore) -> None:
-    copy = _copy_of(store)
-    folder = Folder(store.spark, copy.path)
-    if not (mark := folder.read_json(_MARK_FILE)):
-        return
+    """Complete what a stopped run has left."""
+    folder = Folder(store.spark, store.path)
+    if mark := folder.read_json(_MARK_FILE):
+        _replace_from_copy(store, mark)
+    for name in folder.names("_rewrite-*"):
+        log.warning("%s/%s holds rows of a stopped run and should be removed", store.path, name)
+
+
+def _replace_from_copy(store: SnapshotStore, mark: dict) -> None:
+    copy = SnapshotStore(store.spark, f"{store.path}/{mark['copy']}", store.layer)
     receipts = {as_date(day): Receipt(**fields) for day, fields in mark["receipts"].items()}
     # Each file of the copy is read by one task, and so becomes one file again.
     whole_files = {f"spark.sql.files.{n}": "1t" for n in ("maxPartitionBytes", "openCostInBytes")}
     origins = {day: receipt.built_from for day, receipt in receipts.items()}
-    store.replace(with_settings(copy.read(receipts), whole_files), receipts, origins)
+    store.replace(with_settings(copy.read(), whole_files), receipts, origins)
     if mark["same_rows"]:
         for day, receipt in receipts.items():
             store.issue(day, receipt)
-    folder.write_text(_MARK_FILE, "null", replace=True)
-    empty = empty_frame(store.spark, store.layer.schema)
-    store.layer.file_format.writer(empty).save(copy.path, mode="overwrite")
-
-
-def _copy_of(store: SnapshotStore) -> SnapshotStore:
-    return SnapshotStore(store.spark, f"{store.path}/{_COPY}", store.layer)
+    Folder(store.spark, store.path).write_text(_MARK_FILE, json.dumps(None), replace=True)

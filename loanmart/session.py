@@ -37,7 +37,11 @@ def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
     """The same frame in a session of its own, which differs from its present one by `settings`."""
     spark, view = rows.sparkSession, f"handover_{uuid4().hex}"
     own = spark.newSession()
-    inherited = dict(spark.conf.getAll.items() - own.conf.getAll.items())
+    inherited = {
+        name: value
+        for name, value in spark.conf.getAll.items() - own.conf.getAll.items()
+        if own.conf.isModifiable(name) or not name.startswith("spark.")
+    }
     for name, value in (inherited | dict(settings)).items():
         own.conf.set(name, value)
     rows.createGlobalTempView(view)

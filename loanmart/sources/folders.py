@@ -91,16 +91,17 @@ class Folder:
         if not self._file_system.rename(self._locate(name), self._locate(to)):
             raise OSError(f"cannot move {name} to {to} in {self.path}")
 
-    def create_temporary(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
+    def create_temporary(self, outlive_a_stop: bool = False) -> None:
+        """Create the folder, which must be new. By default it goes when the application ends."""
         if self.exists():
             raise FileExistsError(self.path)
         self._file_system.mkdirs(self._locate())
-        self._file_system.deleteOnExit(self._locate())
+        if not outlive_a_stop:
+            self._file_system.deleteOnExit(self._locate())
         self._is_temporary = True
 
     def remove_temporary(self) -> None:
-        """Remove the folder before the application ends. This very object must have created it."""
+        """Remove the folder now. This very object must have created it."""
         if not self._is_temporary:
             raise PermissionError(f"{self.path} was not created as a temporary folder")
         self._file_system.delete(self._locate(), True)

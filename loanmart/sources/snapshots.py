@@ -35,7 +35,6 @@ log = logging.getLogger(__name__)
 
 PARTITION = "snapshot"
 RECEIPT_FILE = "_receipt.json"
-_BATCH_FILE, _DONE_FILE = "_batch.json", "_done"
 # Enough for dates to seldom share a partition. This does not limit the number of writing tasks.
 _GATHER_PARTITIONS = 200
 
@@ -195,26 +194,33 @@ class SnapshotStore:
         is rewritten once to gain them.
         """
         self._require_fit(rows)
-        staged = f"_staged/{stream}"
-        batch = self._folder.read_json(f"{staged}/{_BATCH_FILE}")
-        if batch and batch["id"] > batch_id:
+        begun_file, done_file = (f"_staged/{stream}/{name}.json" for name in ("begun", "done"))
+        batch = self._folder.read_json(begun_file) or {"id": -1}
+        if batch["id"] > batch_id:
             raise ValueError(f"{self.path} has taken later batches from {stream}; use a new name")
-        is_new = not batch or batch["id"] < batch_id
-        if is_new:
-            batch = {"id": batch_id, "receipts": self._stage(rows, staged)}
-            self._folder.write_text(f"{staged}/{_BATCH_FILE}", json.dumps(batch))
-        elif self._folder.holds(f"{staged}/{_DONE_FILE}"):
-            return False
 
         def take_in(day: str) -> None:
             folder = f"{PARTITION}={day}"
-            for name in self._folder.names(f"{staged}/{folder}/part-*"):
-                self._folder.move(f"{staged}/{folder}/{name}", f"{folder}/{name}")
+            for name in self._folder.names(f"{batch['folder']}/{folder}/part-*"):
+                self._folder.move(f"{batch['folder']}/{folder}/{name}", f"{folder}/{name}")
             self.issue(as_date(day), Receipt(**batch["receipts"][day]))
 
-        in_parallel(self.spark, take_in, batch["receipts"])
-        self._folder.write_text(f"{staged}/{_DONE_FILE}", "")
-        return is_new
+        def complete() -> None:
+            in_parallel(self.spark, take_in, batch["receipts"])
+            self._folder.write_text(done_file, json.dumps({"id": batch_id}), replace=True)
+
+        if batch["id"] == batch_id:
+            if self._folder.read_json(done_file) != {"id": batch_id}:
+                complete()
+            return False
+        name = f"_staged/{stream}/{uuid4().hex}"
+        staged = Folder(self.spark, f"{self.path}/{name}")
+        staged.create_temporary(outlive_a_stop=True)
+        batch = {"id": batch_id, "folder": name, "receipts": self._stage(rows, staged)}
+        self._folder.write_text(begun_file, json.dumps(batch), replace=True)
+        complete()
+        staged.remove_temporary()
+        return True
 
     def finish(
         self,
@@ -271,9 +277,9 @@ class SnapshotStore:
         (name,) = self.file_names(dates[0])
         in_parallel(self.spark, copy_to, set(dates) - overwritten)
 
-    def _stage(self, rows: DataFrame, staged: str) -> dict[str, dict]:
+    def _stage(self, rows: DataFrame, folder: Folder) -> dict[str, dict]:
         """Write dated rows aside in their snapshots' columns; return the receipts to come."""
-        folder, file_format = Folder(self.spark, f"{self.path}/{staged}"), self.layer.file_format
+        file_format = self.layer.file_format
         writer = file_format.writer(self._filed(rows.where(F.col("snapshot_date").isNotNull())))
         writer.option("partitionOverwriteMode", "static").save(
             folder.path, mode="overwrite", partitionBy=PARTITION
@@ -284,7 +290,7 @@ class SnapshotStore:
         if unlike := {day: r for day, r in stored.items() if r.schema.simpleString() != columns}:
             shape = empty_frame(self.spark, stack([self.scan(stored), rows]).schema)
             if shape.schema.simpleString() != columns:
-                return self._stage(stack([shape, rows]), staged)
+                return self._stage(stack([shape, rows]), folder)
             widened = materialize(stack([shape, self.scan(unlike)]))
             self.replace(widened, unlike, {day: r.built_from for day, r in unlike.items()})
             discard(widened)

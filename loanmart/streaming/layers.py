@@ -11,12 +11,14 @@ from datetime import date
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from loanmart.frames import empty_frame, stack
 from loanmart.operators.bronze import bronze_rows, on_dates
 from loanmart.operators.deliveries import accepted_records, rejected_files
 from loanmart.operators.labels import label_rows
 from loanmart.operators.silver import silver_rows
 from loanmart.plans.mart import Mart
 from loanmart.policy import CALENDAR, STANDARD_LABEL, LabelDefinition
+from loanmart.schemas import DELIVERY_SCHEMA
 from loanmart.sources.snapshots import gather_by_snapshot
 from loanmart.streaming.job import StreamJob
 from loanmart.streaming.logs import BatchLog
@@ -57,8 +59,9 @@ class BronzeIngest(LayerFeed):
 
     def result(self) -> DataFrame:
         """Per snapshot, the records in bronze and the files and loans they stem from."""
+        file_ids = empty_frame(self.spark, DELIVERY_SCHEMA).select("file_id")
         return (
-            self.mart.bronze.read()
+            stack([self.mart.bronze.read(), file_ids])
             .groupBy("snapshot_date")
             .agg(
                 F.count("*").alias("row_count"),
