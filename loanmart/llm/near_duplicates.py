@@ -23,7 +23,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanmart.frames import column_named
-from loanmart.llm.batches import by_slice, lists_of, map_records, offsets_of, slice_bounds
+from loanmart.llm.batches import (
+    SLICE_SIZE,
+    by_slice,
+    lists_of,
+    map_records,
+    offsets_of,
+    slice_bounds,
+    slices,
+)
 from loanmart.llm.columns import carrying, digest_of, text_of, with_results
 from loanmart.llm.prob_minhash import (
     Shingles,
@@ -39,6 +47,8 @@ from loanmart.sources.scratch import materialize
 # What a text weighs in a block besides its bytes, so that a block of short texts is bounded too.
 _TEXT_OVERHEAD = 1024
 _ROUNDING = 1e-9
+# 16 MB of shingle counts are broadcast, however many shingles there are.
+_COUNTERS = 1 << 22
 _TILE = ("hub", "low", "high")
 
 
@@ -172,25 +182,39 @@ def _rarest_shingles(texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Put each text into a `bucket` for each of its rarest shingles, up to a share that must meet.
 
     Similarity is at most the share of a text that the other holds too. So if all texts list their
-    shingles in one order, the first one that a linked pair shares comes early in both.
+    shingles in one order, the first one that a linked pair shares comes early in both. Any common
+    order is right, and counts that are too high only make buckets fuller.
     """
-
-    def listed(values: pa.Array) -> pa.ListArray:
-        found = likeness.shingles(values)
-        hashes, shares = (np.concatenate(column) for column in zip(*found))
-        entries = pa.StructArray.from_arrays([hashes.view(np.int64), shares], ["bucket", "share"])
-        return lists_of(entries, offsets_of([len(text.hashes) for text in found]))
-
-    entries = by_slice(listed, "array<struct<bucket: long, share: double>>")("text")
-    shingles = texts.select("digest", "size", F.inline(entries))
-    recurring = materialize(shingles.groupBy("bucket").count().where(F.col("count") > 1))
-    from_here = F.sum("share").over(Window.partitionBy("digest").orderBy(F.desc("count"), "bucket"))
-    return materialize(
-        shingles.join(recurring, "bucket")
-        .withColumn("from_here", from_here)
-        .where(F.col("from_here") >= likeness.threshold - 2 * _ROUNDING)
-        .select("digest", "size", "bucket")
-    )
+    counters = texts.sparkSession.sparkContext.broadcast(_shingle_counters(texts, likeness))
+
+    def rarest(values: pa.Array) -> pa.ListArray:
+        chosen = []
+        for hashes, shares in likeness.shingles(values):
+            holders = counters.value[hashes % _COUNTERS]
+            order = np.argsort(holders, kind="stable")
+            from_here = np.cumsum(shares[order][::-1])[::-1]
+            early = order[from_here >= likeness.threshold - 2 * _ROUNDING]
+            chosen.append(hashes[early[holders[early] > 1]].view(np.int64))
+        return pa.array(chosen, pa.list_(pa.int64()))
+
+    buckets = F.explode(by_slice(rarest, "array<long>")("text"))
+    return materialize(texts.select("digest", "size", buckets.alias("bucket")))
+
+
+def _shingle_counters(texts: DataFrame, likeness: Likeness) -> np.ndarray:
+    """How many texts hold each shingle, in a fixed number of counters that shingles may share."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", 8 * SLICE_SIZE):
+            hashes = np.concatenate([text.hashes for text in likeness.shingles(batch["text"])])
+            counter, holders = np.unique((hashes % _COUNTERS).astype(np.int32), return_counts=True)
+            yield pa.record_batch({"counter": counter, "holders": holders})
+
+    counted = texts.select("text").mapInArrow(count, "counter int, holders long")
+    totals = counted.groupBy("counter").agg(F.sum("holders").alias("holders")).toArrow()
+    counters = np.zeros(_COUNTERS, np.float32)
+    counters[totals["counter"].to_numpy()] = totals["holders"].to_numpy()
+    return counters
 
 
 def _held_against_hub(circles: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
