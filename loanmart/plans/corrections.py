@@ -98,11 +98,14 @@ def _newest_so_far(feed: DataFrame, table: SnapshotStore) -> DataFrame:
     table. It only grows, and a repeated entry does no harm, so a stop cannot damage it.
     """
     spark, journal = table.spark, Folder(table.spark, f"{table.path}/_corrections")
-    news = newest = materialize(newest_corrections(usable_corrections(feed, table.dates())))
-    if journal.holds("part-*"):
-        earlier = spark.read.schema(newest.schema).parquet(f"{journal.path}/part-*")
-        earlier = materialize(earlier.join(newest, LOAN_MONTH_KEY, "semi"))
-        newest = materialize(newest_corrections(newest.unionByName(earlier)))
-        news = newest.join(earlier, LOAN_MONTH_KEY + CHANGE_ORDER, "anti")
-    news.write.parquet(journal.path, mode="append")
+    newest = materialize(newest_corrections(usable_corrections(feed, table.dates())))
+    if not journal.holds("part-*"):
+        newest.write.parquet(journal.path, mode="append")
+        return newest
+    earlier = spark.read.schema(newest.schema).parquet(f"{journal.path}/part-*")
+    earlier = materialize(earlier.join(newest, LOAN_MONTH_KEY, "semi"))
+    newest = materialize(newest_corrections(newest.unionByName(earlier)))
+    news = newest.join(earlier, LOAN_MONTH_KEY + CHANGE_ORDER, "anti")
+    if not news.isEmpty():
+        news.write.parquet(journal.path, mode="append")
     return newest
