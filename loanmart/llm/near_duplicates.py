@@ -175,7 +175,8 @@ def _circles(members: DataFrame) -> DataFrame:
     company = F.sum("count").over(Window.partitionBy("digest"))
     members = materialize(members.join(shared, "bucket").withColumn("company", company))
     hub = F.max(F.struct("company", "digest"))["digest"].alias("hub")
-    return with_group_totals(members, ["bucket"], "digest", hub).select("hub", "digest", "size").distinct()
+    with_hubs = with_group_totals(members, ["bucket"], "digest", hub)
+    return with_hubs.select("hub", "digest", "size").distinct()
 
 
 def _rarest_shingles(texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -235,7 +236,7 @@ def _held_against_hub(circles: DataFrame, texts: DataFrame, likeness: Likeness)
 
 
 def _tiled(members: DataFrame, block_bytes: int) -> DataFrame:
-    """Deal a circle into blocks, and seat each block with each other unless both are near the hub."""
+    """Deal a circle into blocks, and seat each with each other unless both are near the hub."""
     near, far_blocks, near_blocks = F.col("near_hub"), F.col("far_blocks"), F.col("near_blocks")
 
     def blocks_for(side: Column) -> Column:
