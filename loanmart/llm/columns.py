@@ -29,13 +29,19 @@ def carrying(rows: DataFrame, **working: Column) -> DataFrame:
     return rows.select("*", *working.values()).toDF(*carried, *working)
 
 
+def carried_names(carried: DataFrame) -> dict[str, str]:
+    """For each column that `carrying` has renamed, its own name."""
+    held = [name for name in carried.columns if name.startswith(f"{_CARRIED} ")]
+    return {name: name.split(" ", 2)[2] for name in held}
+
+
 def with_results(carried: DataFrame, *results: Column | str) -> DataFrame:
     """The input of `carrying` under its own names, with `results` added or put in their places."""
-    held = [name for name in carried.columns if name.startswith(f"{_CARRIED} ")]
+    held = carried_names(carried)
     rows = carried.select(*(column_named(carried, name) for name in held), *results)
     added = {name.lower(): rows[name] for name in rows.columns[len(held) :]}
-    restored = []
-    for name in held:
-        own_name = name.split(" ", 2)[2]
-        restored.append(added.pop(own_name.lower(), column_named(rows, name).alias(own_name)))
+    restored = [
+        added.pop(own_name.lower(), column_named(rows, name).alias(own_name))
+        for name, own_name in held.items()
+    ]
     return rows.select(*restored, *added.values())

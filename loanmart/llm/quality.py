@@ -13,8 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanmart.frames import with_costly_column
-from loanmart.llm.columns import carrying, text_of, with_results
+from loanmart.frames import column_named, with_costly_column
+from loanmart.llm.columns import carried_names, carrying, text_of, with_results
 from loanmart.sources.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -23,6 +23,7 @@ SYMBOLS = "#*$%&|<>"
 # other classes are small or caseless letters, white space, and all the rest.
 _COUNTED_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", ".,;:'\"()\\-", SYMBOLS)
 _LETTERS_AND_SPACE = r"[a-z\x20\x09-\x0D\p{Ll}\p{Lm}\p{Lo}\p{M}]+"
+_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _PHRASE_WORDS = 3
 # Shares are rounded to this many steps, so that an exact median needs only as many counters.
 _SHARE_STEPS = 2000
@@ -57,33 +58,9 @@ def language_references(
     in over half of them. A share is the median over the texts. So neither junk nor a much-copied
     text can bend a reference, unless it is half of its language.
     """
-    texts = _with_words(_language_and_text(docs, text_col, lang_col).select("lang", "text"))
-    texts = texts.where(F.size("words") >= max(rules.min_words, 1))
-    vocabulary = materialize(_common_words(texts, rules))
-    counted = _with_histograms(texts.join(vocabulary, "lang"))
-
-    def shares(counts: str, total: Column) -> Column:
-        return F.zip_with(counts, F.array_repeat(total, F.size(counts)), F.try_divide)
-
-    both = F.concat(shares("characters", F.col("n_chars")), shares("common", F.size("words")))
-    medians = (
-        counted.select("lang", F.posexplode(both).alias("bin", "share"))
-        .groupBy("lang", "bin", F.round(F.col("share") * _SHARE_STEPS).alias("step"))
-        .count()
-        .groupBy("lang", "bin")
-        .agg((F.percentile("step", 0.5, F.col("count")) / _SHARE_STEPS).alias("share"))
-        .groupBy("lang")
-        .agg(F.sort_array(F.collect_list(F.struct("bin", "share")))["share"].alias("shares"))
-    )
-    word_bins = F.size("common_words") + 1
-    return materialize(
-        medians.join(vocabulary, "lang").select(
-            "lang",
-            "common_words",
-            F.slice("shares", 1, F.size("shares") - word_bins).alias("character_shares"),
-            F.slice("shares", -word_bins, word_bins).alias("word_shares"),
-        )
-    )
+    texts = _language_and_text(docs, text_col, lang_col).select("lang", "text")
+    vocabulary = _common_words(texts, rules)
+    return _references(_measured(texts, vocabulary), vocabulary, rules)
 
 
 def with_quality(
@@ -92,6 +69,7 @@ def with_quality(
     references: DataFrame | None = None,
     text_col: str = "text",
     lang_col: str = "lang",
+    keep_text: bool = True,
 ) -> DataFrame:
     """Add each whole text's measures and the verdict. `references` default to those of `docs`.
 
@@ -106,67 +84,62 @@ def with_quality(
     The distances are null, and the base rules decide alone, where a text is under `min_words` or
     its language has no reference. A text of n words takes O(n log n) steps. Repeated rows are
     judged alike, and an empty table stays empty.
+
+    Measuring costs far more than writing, so if references have to be learned, the measured rows
+    are stored in between. Without `keep_text`, they are stored and returned without their text.
     """
+    texts = _language_and_text(docs, text_col, lang_col)
+    if not keep_text:
+        texts = texts.drop(*(name for name, own in carried_names(texts).items() if own == text_col))
     if references is None:
-        references = language_references(docs, rules, text_col, lang_col)
-    texts = _language_and_text(docs, text_col, lang_col).join(references, "lang", "left")
-    counted = _with_recurring_phrases(_with_histograms(_with_words(texts)))
-    counted = with_costly_column(
-        counted, "lines", F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
-    )
-    long_enough = F.size("words") >= rules.min_words
-    counts = {
-        "n_words": F.size("words"),
-        "word_chars": F.col("word_chars"),
-        "n_symbols": F.col("characters")[_COUNTED_CLASSES.index(SYMBOLS)],
-        "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": _words_in_repeats(F.col("phrases")),
+        vocabulary = _common_words(texts, rules)
+        measured = materialize(_measured(texts, vocabulary))
+        references = _references(measured, vocabulary, rules)
+    else:
+        measured = _measured(texts, references.select("lang", "common_words"))
+    n_words = F.col("n_words")
+    distances = {
+        "character_distance": distance("characters", "character_shares"),
+        "word_distance": distance("common", "word_shares"),
     }
-    measures = F.struct(
-        *(count.cast("long").alias(name) for name, count in counts.items()),
-        F.when(long_enough, distance("characters", "character_shares")).alias("character_distance"),
-        F.when(long_enough, distance("common", "word_shares")).alias("word_distance"),
+    compared = measured.join(references, "lang", "left").withColumns(
+        {name: F.when(n_words >= rules.min_words, value) for name, value in distances.items()}
     )
-    found = F.col("found")
 
     def strays(name: str, limit: float, bins: str) -> Column:
         # A sample of n from k bins diverges from its source by (k - 1) / (8 n ln 2) on average.
         # Characters are drawn a word at a time, so n is the number of words for them too.
-        chance = F.try_divide(F.size(bins) - 1, 8 * math.log(2) * found["n_words"])
-        return (found[name] ** 2 > limit**2 + rules.chance_allowance * chance).eqNullSafe(True)
+        chance = F.try_divide(F.size(bins) - 1, 8 * math.log(2) * n_words)
+        return (F.col(name) ** 2 > limit**2 + rules.chance_allowance * chance).eqNullSafe(True)
 
-    base_failed = (found["n_words"] < rules.min_words) | (
-        100 * found["n_repeat_words"] > rules.max_repeat_percent * found["n_words"]
+    base_failed = (n_words < rules.min_words) | (
+        100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
     )
     rejected = (
         base_failed
         | strays("character_distance", rules.max_character_distance, "characters")
         | strays("word_distance", rules.max_word_distance, "common")
     )
-    return with_results(
-        with_costly_column(counted, "found", measures),
-        *(f"found.{name}" for name in counts),
-        base_failed.alias("base_failed"),
-        (~rejected).alias("kept"),
-        "found.character_distance",
-        "found.word_distance",
-    )
+    verdicts = base_failed.alias("base_failed"), (~rejected).alias("kept")
+    return with_results(compared, *_COUNTS, *verdicts, *distances)
 
 
 def distance(first: Column | str, second: Column | str) -> Column:
     """The Jensen-Shannon distance in bits of two histograms. It is null if one is null or empty."""
 
-    def total(values: Column | str) -> Column:
-        return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
-
-    def shares(counts: Column | str) -> Column:
-        return F.zip_with(counts, F.array_repeat(total(counts), F.size(counts)), F.try_divide)
-
     def surplus(own: Column, other: Column) -> Column:
         return F.when(own == 0, 0.0).otherwise(own * F.log2(F.try_divide(2 * own, own + other)))
 
-    terms = F.zip_with(shares(first), shares(second), lambda p, q: surplus(p, q) + surplus(q, p))
-    return F.sqrt(F.abs(total(terms)) / 2)
+    terms = F.zip_with(_shares(first), _shares(second), lambda p, q: surplus(p, q) + surplus(q, p))
+    return F.sqrt(F.abs(_total(terms)) / 2)
+
+
+def _total(values: Column | str) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+
+def _shares(counts: Column | str) -> Column:
+    return F.zip_with(counts, F.array_repeat(_total(counts), F.size(counts)), F.try_divide)
 
 
 def _language_and_text(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
@@ -174,10 +147,8 @@ def _language_and_text(docs: DataFrame, text_col: str, lang_col: str) -> DataFra
 
 
 def _with_words(texts: DataFrame) -> DataFrame:
-    """Add the matches of `WORD`, found without a regular expression, which takes twice as long."""
-    spaced = F.col("text")
-    for blank in "\t\n\v\f\r":
-        spaced = F.replace(spaced, F.lit(blank), F.lit(" "))
+    """Add the matches of `WORD`. Splitting at one character is much faster than matching them."""
+    spaced = F.regexp_replace("text", r"[\x09-\x0D]", " ")
     return with_costly_column(texts, "words", F.array_remove(F.split(spaced, " "), ""))
 
 
@@ -186,8 +157,10 @@ def _common_words(texts: DataFrame, rules: QualityRules) -> DataFrame:
     present = F.explode(F.array_append(F.array_distinct("words"), ""))
     ranked = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
     common = F.when((F.col("word") != "") & (2 * F.col("count") > F.col("texts")), F.col("word"))
-    return (
-        texts.select("lang", present.alias("word"))
+    return materialize(
+        _with_words(texts)
+        .where(F.size("words") >= max(rules.min_words, 1))
+        .select("lang", present.alias("word"))
         .where(F.length("word") <= rules.max_common_word_chars)
         .groupBy("lang", "word")
         .count()
@@ -200,65 +173,115 @@ def _common_words(texts: DataFrame, rules: QualityRules) -> DataFrame:
     )
 
 
-def _with_histograms(texts: DataFrame) -> DataFrame:
-    """Add the counts of `characters` by class, and of the `common` words and then all others."""
-    # Few characters are left after the small letters and white space, so the rest is cheap.
-    texts = with_costly_column(texts, "marked", F.regexp_replace("text", _LETTERS_AND_SPACE, ""))
-    n_words, n_marked = F.size("words"), F.length("marked")
-    classes = [F.length(F.regexp_replace("marked", f"[^{one}]+", "")) for one in _COUNTED_CLASSES]
-    texts = with_costly_column(texts, "classes", F.array(*classes))
+def _references(measured: DataFrame, vocabulary: DataFrame, rules: QualityRules) -> DataFrame:
+    both = F.concat(_shares("characters"), _shares("common"))
+    medians = (
+        measured.where(F.col("n_words") >= max(rules.min_words, 1))
+        .select("lang", F.posexplode(both).alias("bin", "share"))
+        .groupBy("lang", "bin", F.round(F.col("share") * _SHARE_STEPS).alias("step"))
+        .count()
+        .groupBy("lang", "bin")
+        .agg((F.percentile("step", 0.5, F.col("count")) / _SHARE_STEPS).alias("share"))
+        .groupBy("lang")
+        .agg(F.sort_array(F.collect_list(F.struct("bin", "share")))["share"].alias("shares"))
+    )
+    word_bins = F.size("common_words") + 1
+    return materialize(
+        medians.join(vocabulary, "lang").select(
+            "lang",
+            "common_words",
+            F.slice("shares", 1, F.size("shares") - word_bins).alias("character_shares"),
+            F.slice("shares", -word_bins, word_bins).alias("word_shares"),
+        )
+    )
 
-    def framed(text: Column) -> Column:
-        return F.concat(F.lit(" "), text, F.lit(" "))
 
-    def uses(word: Column) -> Column:
-        without = F.replace("framed", framed(word))
-        return (F.octet_length("framed") - F.octet_length(without)) / F.octet_length(framed(word))
+def _measured(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """In place of `text`, its `_COUNTS`, its `characters` by class and its `common` words.
 
-    texts = with_costly_column(texts, "framed", framed(F.array_join("words", "  ")))
-    texts = with_costly_column(texts, "uses", F.transform("common_words", uses).cast("array<int>"))
-    texts = texts.withColumns(
-        {"n_chars": F.length("text"), "word_chars": F.length(F.array_join("words", ""))}
+    The last bin of each histogram holds all that the others leave.
+    """
+    # Few characters are left after the small letters and white space, so the rest is cheap.
+    parts = _with_words(texts.join(vocabulary, "lang", "left")).withColumns(
+        {
+            "marked": F.regexp_replace("text", _LETTERS_AND_SPACE, ""),
+            "framed": _framed(F.array_join("words", "  ")),
+            "lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
+            "numbers": _phrase_numbers(),
+        }
     )
 
+    def uses(word: Column) -> Column:
+        return F.regexp_count("framed", _framed(F.regexp_replace(word, r"\p{Punct}", r"\\$0")))
+
+    n_words, n_marked, word_chars = F.col("n_words"), F.col("n_marked"), F.col("word_chars")
+    classes = [F.length(F.regexp_replace("marked", f"[^{one}]+", "")) for one in _COUNTED_CLASSES]
+    tallies = {
+        "n_chars": F.length("text"),
+        "n_marked": F.length("marked"),
+        "n_words": F.size("words"),
+        "word_chars": F.length("framed") - 2 * F.greatest(F.size("words"), F.lit(1)),
+        "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
+        "classes": F.array(*classes),
+        "uses": F.transform("common_words", uses),
+        "phrases": _phrases_that_may_recur(),
+    }
+    # They come out of a generator, so that no later filter or lambda computes them again.
+    once = F.inline(F.array(F.struct(*(value.alias(name) for name, value in tallies.items()))))
+
     def left_of(whole: Column, counts: str) -> Column:
         return F.aggregate(counts, whole, lambda left, count: left - count)
 
-    letters, spaces = F.col("word_chars") - n_marked, F.col("n_chars") - F.col("word_chars")
-    others = left_of(n_marked, "classes")
-    return texts.withColumns(
-        {
-            "characters": F.concat("classes", F.array(letters, spaces, others)),
-            "common": F.array_append("uses", left_of(n_words, "uses")),
-        }
+    letters, spaces = word_chars - n_marked, F.col("n_chars") - word_chars
+    characters = F.concat("classes", F.array(letters, spaces, left_of(n_marked, "classes")))
+    return (
+        parts.select("*", once)
+        .withColumn("n_symbols", F.col("classes")[_COUNTED_CLASSES.index(SYMBOLS)])
+        .withColumn("n_repeat_words", _words_in_repeats(F.col("phrases")))
+        .select(
+            *(column_named(texts, name) for name in texts.drop("text").columns),
+            *(F.col(name).cast("long") for name in _COUNTS),
+            characters.alias("characters"),
+            F.array_append("uses", left_of(n_words, "uses")).alias("common"),
+        )
     )
 
 
-def _with_recurring_phrases(texts: DataFrame) -> DataFrame:
-    """Add the runs of three words that may recur, sorted, so that equal `phrases` are neighbours.
+def _framed(text: Column) -> Column:
+    return F.concat(F.lit(" "), text, F.lit(" "))
 
-    Numbers sort much faster than words. So each run first becomes one, with its hash in the high
-    half and its position in the low, and only those that share a hash are then sorted as words.
-    """
 
-    def words_at(position: Column) -> list[Column]:
-        return [F.get("words", position + n).alias(f"word_{n}") for n in range(_PHRASE_WORDS)]
+def _words_at(position: Column) -> list[Column]:
+    return [F.get("words", position + n).alias(f"word_{n}") for n in range(_PHRASE_WORDS)]
 
-    def number(_: Column, position: Column) -> Column:
-        return F.shiftleft(F.xxhash64(*words_at(position)), 32).bitwiseOR(position)
 
-    def shares_hash(own: Column, index: Column) -> Column:
-        before, after = (F.get("numbers", index + step).bitwiseXOR(own) for step in (-1, 1))
-        return (F.shiftright(before, 32) == 0) | (F.shiftright(after, 32) == 0)
+def _phrase_numbers() -> Column:
+    """Each run of three words as a number, with its hash above its position, in sorted order."""
 
-    def phrase(own: Column) -> Column:
-        position = own.bitwiseAND(0x7FFFFFFF).cast("int")
-        return F.struct(*words_at(position), position.alias("position"))
+    def number(first: Column, position: Column) -> Column:
+        return F.shiftleft(F.xxhash64(first, *_words_at(position)[1:]), 32).bitwiseOR(position)
 
     starts = F.slice("words", 1, F.greatest(F.size("words") - _PHRASE_WORDS + 1, F.lit(0)))
-    texts = with_costly_column(texts, "numbers", F.sort_array(F.transform(starts, number)))
-    phrases = F.sort_array(F.transform(F.filter("numbers", shares_hash), phrase))
-    return with_costly_column(texts, "phrases", phrases)
+    return F.sort_array(F.transform(starts, number))
+
+
+def _phrases_that_may_recur() -> Column:
+    """The runs whose `numbers` share a hash, sorted, so that equal ones are neighbours.
+
+    Numbers sort much faster than words, and leave few runs to be sorted as words.
+    """
+
+    def shares_hash(pair: Column) -> Column:
+        return F.shiftright(pair["numbers"].bitwiseXOR(pair["next"]), 32) == 0
+
+    def phrase(number: Column) -> Column:
+        position = number.bitwiseAND(0x7FFFFFFF).cast("int")
+        return F.struct(*_words_at(position), position.alias("position"))
+
+    neighbours = F.arrays_zip("numbers", F.slice("numbers", 2, F.size("numbers")).alias("next"))
+    pairs = F.filter(neighbours, shares_hash)
+    numbers = F.flatten(F.transform(pairs, lambda pair: F.array(pair["numbers"], pair["next"])))
+    return F.sort_array(F.transform(F.array_distinct(numbers), phrase))
 
 
 def _words_in_repeats(phrases: Column) -> Column:

@@ -110,7 +110,7 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality measures, and whether it is kept."""
-    return with_quality(_documents(spark, data_dir, "lang")).drop("text", "lang")
+    return with_quality(_documents(spark, data_dir, "lang"), keep_text=False).drop("lang")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
