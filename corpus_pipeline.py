@@ -27,7 +27,7 @@ PASSAGE_BYTES = 200
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality rules reject, null and empty texts included. Repeated rows stay."""
-    judged = with_quality(carrying(docs, text=docs["text"], lang=docs["lang"]))
+    judged = with_quality(carrying(docs, text=docs["text"], lang=docs["lang"]), keep_text=False)
     return with_results(judged.where("kept"))
 
 
