@@ -105,12 +105,13 @@ class WordEncoder(PieceEncoder):
         return lists_of(np.array(ids, ID_TYPE), np.array(offsets))
 
 
-def packed_ids(ids: Column) -> Column:
-    """An array of token ids as little-endian 32-bit integers, as checksums take them."""
+def id_bytes(lists: pa.ListArray) -> pa.BinaryArray:
+    """Each list of token ids as little-endian 32-bit integers."""
+    packed = lists.flatten().to_numpy().astype(ID_TYPE).tobytes()
+    offsets = list_offsets(lists) * ID_TYPE.itemsize
+    return pa.array([packed[start:end] for start, end in pairwise(offsets)], pa.binary())
 
-    def pack(lists: pa.ListArray) -> pa.Array:
-        packed = lists.flatten().to_numpy().astype(ID_TYPE).tobytes()
-        offsets = list_offsets(lists) * ID_TYPE.itemsize
-        return pa.array([packed[start:end] for start, end in pairwise(offsets)], pa.binary())
 
-    return by_slice(pack, "binary")(ids)
+def packed_ids(ids: Column) -> Column:
+    """`id_bytes` for a column."""
+    return by_slice(id_bytes, "binary")(ids)

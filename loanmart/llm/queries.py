@@ -19,7 +19,7 @@ from loanmart.llm.chat_template import read_turns, unescape
 from loanmart.llm.chat_windows import Budget, chat_windows
 from loanmart.llm.columns import bytes_of
 from loanmart.llm.decontamination import with_contamination
-from loanmart.llm.encoders import WordEncoder, packed_ids, vocabulary_file
+from loanmart.llm.encoders import ID_TYPE, WordEncoder, packed_ids, vocabulary_file
 from loanmart.llm.language_id import train_language_model, with_language
 from loanmart.llm.near_duplicates import with_duplicate_classes
 from loanmart.llm.quality import with_quality
@@ -100,11 +100,11 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{scratch_folder(spark)}/corpus"
     encoder = WordEncoder(vocabulary_file(WORD_VOCABULARY))
     write_token_files(_documents(spark, data_dir), path, encoder, END_OF_DOCUMENT)
-    return read_token_files(spark, path).select(
+    return read_token_files(spark, path, as_bytes=True).select(
         "doc_id",
         "start",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.crc32(packed_ids(F.col("ids"))).alias("ids_crc32"),
+        (F.length("ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
     )
 
 

@@ -24,7 +24,8 @@ from loanmart.frames import column_named
 from loanmart.llm import pfor
 from loanmart.llm.batches import SLICE_ROWS, chunks, lists_of, map_records, offsets_of, slices
 from loanmart.llm.columns import text_of
-from loanmart.llm.encoders import ENCODER_SLICE, ID_TYPE, PieceEncoder
+from loanmart.llm.encoders import ENCODER_SLICE, ID_TYPE, PieceEncoder, id_bytes
+from loanmart.sources.scratch import materialize
 
 MAGIC = b"PFOR"
 _HEADER = "<4siiiq"
@@ -70,11 +71,15 @@ def write_token_files(
     _manifest(_stored_files(docs.sparkSession, path)).write.parquet(f"{path}/manifest")
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per stored document: `doc_id`, its `start` in the whole stream, and its `ids`."""
+def read_token_files(spark: SparkSession, path: str, as_bytes: bool = False) -> DataFrame:
+    """One row per stored document: `doc_id`, its `start` in the whole stream, and its `ids`.
+
+    These are an array, or with `as_bytes` little-endian 32-bit integers, as tensors take them.
+    """
     manifest = spark.read.schema(f"{_FILE_FACTS}, start long").parquet(f"{path}/manifest")
     files = _stored_files(spark, path).join(manifest, "name").select("content", "start")
-    return files.mapInArrow(_documents, "doc_id long, start long, ids array<int>")
+    columns = f"doc_id long, start long, ids {'binary' if as_bytes else 'array<int>'}"
+    return files.mapInArrow(partial(_documents, as_bytes), columns)
 
 
 class TokenFile:
@@ -143,11 +148,12 @@ def _stored_files(spark: SparkSession, path: str) -> DataFrame:
 
 def _manifest(files: DataFrame) -> DataFrame:
     """Each file's header and `start`. Only one total per part passes through a single task."""
-    facts = map_records(
-        files.select("name", F.substring("content", 1, _HEADER_BYTES).alias("header")),
-        lambda found: ((file.name, *struct.unpack(_HEADER, file.header)[1:]) for file in found),
-        _FILE_FACTS,
-    )
+
+    def unpacked(found: Iterator[tuple]) -> Iterator[tuple]:
+        return ((file.name, *struct.unpack(_HEADER, file.header)[1:]) for file in found)
+
+    headers = files.select("name", F.substring("content", 1, _HEADER_BYTES).alias("header"))
+    facts = materialize(map_records(headers, unpacked, _FILE_FACTS))
     size = F.col("n_tokens")
     parts = (
         facts.groupBy("part")
@@ -159,18 +165,18 @@ def _manifest(files: DataFrame) -> DataFrame:
     return facts.join(parts, "part").select(*facts.columns, start.alias("start"))
 
 
-def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _documents(as_bytes: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for content, start in zip(batch["content"], batch["start"].to_pylist(), strict=True):
             file = TokenFile(memoryview(content.as_buffer()))
             for first in range(0, len(file.doc_ids), SLICE_ROWS):
                 offsets = file.doc_offsets[first : first + SLICE_ROWS + 1]
+                tokens = file.tokens(offsets[0], offsets[-1]).view(ID_TYPE)
+                ids = lists_of(tokens, offsets - offsets[0])
                 yield pa.record_batch(
                     {
                         "doc_id": file.doc_ids[first : first + SLICE_ROWS],
                         "start": start + offsets[:-1],
-                        "ids": lists_of(
-                            file.tokens(offsets[0], offsets[-1]).view(ID_TYPE), offsets - offsets[0]
-                        ),
+                        "ids": id_bytes(ids) if as_bytes else ids,
                     }
                 )
