@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 
 from loanmart.frames import column_named
 from loanmart.llm.batches import by_slice, list_offsets, lists_of
-from loanmart.llm.columns import text_of
-from loanmart.llm.encoders import ENCODER_SLICE, PieceEncoder
+from loanmart.llm.columns import carrying, text_of, with_results
+from loanmart.llm.encoders import ENCODER_SLICE, PieceEncoder, id_bytes
 from loanmart.llm.pair_merging import PairMerger
 
 # The pattern that GPT-2 and its relatives split text by. Merges never cross its matches.
@@ -73,3 +73,18 @@ def with_decoded_bytes(rows: DataFrame, vocabulary: ByteBPE, ids_col: str = "ids
     """
     ids = column_named(rows, ids_col)
     return rows.withColumn("decoded", by_slice(vocabulary.decode, "binary")(ids))
+
+
+def with_round_trip(rows: DataFrame, vocabulary: ByteBPE, text_col: str = "text") -> DataFrame:
+    """Add `ids` and what they are `decoded` to, and as `id_bytes` their little-endian 32-bit form.
+
+    It equals the two functions above in turn, but a task needs one Python worker, not one for each.
+    """
+
+    def round_trip(texts: pa.Array) -> pa.StructArray:
+        ids = vocabulary.encode(texts)
+        columns = ids, vocabulary.decode(ids), id_bytes(ids)
+        return pa.StructArray.from_arrays(columns, ["ids", "decoded", "id_bytes"])
+
+    both = by_slice(round_trip, "ids array<int>, decoded binary, id_bytes binary", ENCODER_SLICE)
+    return with_results(carrying(rows, result=both(text_of(rows, text_col))), "result.*")

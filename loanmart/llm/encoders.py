@@ -9,10 +9,9 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
 from tokenizers import Tokenizer
 
-from loanmart.llm.batches import by_slice, list_offsets, lists_of
+from loanmart.llm.batches import list_offsets, lists_of
 
 ID_TYPE = np.dtype("<i4")
 # Encoders take this much text at a time, since each slice is matched with all that they remember.
@@ -110,8 +109,3 @@ def id_bytes(lists: pa.ListArray) -> pa.BinaryArray:
     packed = lists.flatten().to_numpy().astype(ID_TYPE).tobytes()
     offsets = list_offsets(lists) * ID_TYPE.itemsize
     return pa.array([packed[start:end] for start, end in pairwise(offsets)], pa.binary())
-
-
-def packed_ids(ids: Column) -> Column:
-    """`id_bytes` for a column."""
-    return by_slice(id_bytes, "binary")(ids)

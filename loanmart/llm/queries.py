@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from loanmart.llm.batches import map_records
-from loanmart.llm.byte_bpe import ByteBPE, with_decoded_bytes, with_token_ids
+from loanmart.llm.byte_bpe import ByteBPE, with_round_trip
 from loanmart.llm.chat_template import read_turns, unescape
 from loanmart.llm.chat_windows import Budget, chat_windows
 from loanmart.llm.columns import bytes_of
 from loanmart.llm.decontamination import with_contamination
-from loanmart.llm.encoders import ID_TYPE, WordEncoder, packed_ids, vocabulary_file
+from loanmart.llm.encoders import ID_TYPE, WordEncoder, vocabulary_file
 from loanmart.llm.language_id import train_language_model, with_language
 from loanmart.llm.near_duplicates import with_duplicate_classes
 from loanmart.llm.quality import with_quality
@@ -71,11 +71,10 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_and_decoded(docs: DataFrame) -> DataFrame:
     """Per document, its byte-level `ids` and the figures of `bpe_round_trip`."""
     vocabulary = ByteBPE.from_file(vocabulary_file(BYTE_VOCABULARY))
-    encoded = with_token_ids(docs.select("doc_id", "text"), vocabulary)
-    return with_decoded_bytes(encoded, vocabulary).select(
+    return with_round_trip(docs, vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(packed_ids(F.col("ids")), 256).alias("ids_sha256"),
+        F.sha2("id_bytes", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
     )

@@ -1,6 +1,7 @@
 """Byte-level BPE against the tiktoken library, a plain merge loop, and its own decoding."""
 
 import base64
+import struct
 
 import pyarrow as pa
 import pytest
@@ -9,7 +10,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from loanmart.llm import encoders
-from loanmart.llm.byte_bpe import SPLIT_PATTERN, ByteBPE, with_decoded_bytes, with_token_ids
+from loanmart.llm.byte_bpe import (
+    SPLIT_PATTERN,
+    ByteBPE,
+    with_decoded_bytes,
+    with_round_trip,
+    with_token_ids,
+)
 from loanmart.llm.encoders import vocabulary_file
 from loanmart.llm.pair_merging import PairMerger
 from loanmart.llm.queries import BYTE_VOCABULARY
@@ -59,6 +66,9 @@ def test_odd_and_long_texts_get_the_librarys_ids_and_come_back(spark, vocabulary
     assert all(row.decoded == (row.text or "").encode() for row in found)
     assert has_clashing_columns_intact(found)
 
+    at_once = with_round_trip(with_clashing_columns(table(spark, rows)), vocabulary).collect()
+    assert at_once == [(*row, struct.pack(f"<{len(row.ids)}I", *row.ids)) for row in found]
+
 
 @settings(deadline=None, max_examples=60, derandomize=True)
 @given(st.lists(st.text(st.characters(exclude_categories=["Cs", "Cn"]) | st.sampled_from(" 's\n"))))
