@@ -92,6 +92,8 @@ class WordEncoder(PieceEncoder):
         return pc.ascii_split_whitespace(spaced)
 
     def encode_pieces(self, pieces: pa.StringArray) -> pa.ListArray:
+        # The model's own cache could never be hit, and would stay in a worker after each task.
+        self._tokenizer.model._resize_cache(0)
         plain = pc.match_substring_regex(pieces, f"^[{_PLAIN_LETTERS}]+$")
         tokenize, ids, offsets = self._tokenizer.model.tokenize, [], [0]
         for word, is_plain in zip(np.asarray(pieces), np.asarray(plain), strict=True):

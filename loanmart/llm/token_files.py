@@ -125,6 +125,8 @@ def _packed_files(
     small = slices(encoded, "ids", tokens_per_file // 8)
     filled = chunks(small, tokens_per_file, lambda batch: len(batch["ids"].flatten()) + len(batch))
     for number, held in enumerate(filled):
+        # Encoding leaves memory in Arrow's pool that packing, in NumPy, cannot use.
+        pa.default_memory_pool().release_unused()
         content = _file_content(pa.concat_batches(held), number, end_id, percentile)
         yield pa.record_batch({"content": pa.array([content], pa.binary())})
 
