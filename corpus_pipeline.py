@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from loanmart.llm.columns import carrying, with_results
 from loanmart.llm.decontamination import with_contamination
 from loanmart.llm.near_duplicates import without_near_duplicates
-from loanmart.llm.quality import WORD, with_quality
+from loanmart.llm.quality import WORD, language_references, with_quality
 from loanmart.llm.queries import encoded_and_decoded, read_table
 from loanmart.llm.repeated_passages import with_repeats_removed
 from loanmart.session import start_session
@@ -26,8 +26,12 @@ PASSAGE_BYTES = 200
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, null and empty texts included. Repeated rows stay."""
-    judged = with_quality(carrying(docs, text=docs["text"], lang=docs["lang"]), keep_text=False)
+    """Drop what the quality rules reject, null and empty texts included. Repeated rows stay.
+
+    The references are learned in a pass of their own, so that no copy of the corpus is stored.
+    """
+    texts = carrying(docs, text=docs["text"], lang=docs["lang"])
+    judged = with_quality(texts, references=language_references(docs), keep_text=False)
     return with_results(judged.where("kept"))
 
 
