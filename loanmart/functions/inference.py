@@ -6,14 +6,14 @@ The types that hold a value are a set of bits, so those that hold many are a bit
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loanmart.functions.parsing import parse_date
+from loanmart.functions.parsing import PADDING, parse_date
 
 # From the narrowest on. Text holds every value, and is the type of a column that has none.
 TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "date": 8}
 TEXT = "string"
 
 _WHOLE_NUMBER = r"\A[+-]?\d++\z"
-_NUMBER = r"\A\s*+(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN|-?Infinity)\s*+\z"
+_NUMBER = rf"\A{PADDING}(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN|-?Infinity){PADDING}\z"
 
 
 def fitting_types(text: Column) -> Column:

@@ -1,10 +1,10 @@
 """Reading ledger text as typed values. Unreadable text gives null and never fails a run.
 
-White space around a value is ignored. Spark's casts would ignore control characters there too, so
-the ends of a text are checked first.
+Padding around a date or a number is ignored: spaces and the control characters below them, such as
+tabs, line ends and the NULs that fill a fixed-width field. Spark's casts drop all of these.
 """
 
-from string import ascii_lowercase, ascii_uppercase, whitespace
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,11 +12,12 @@ from pyspark.sql.types import DataType, DateType, DoubleType, IntegerType, Strin
 
 from loanmart.dates import DATE_ARGUMENT
 
-_DAY_WITH_TAIL = rf"\A\s*{DATE_ARGUMENT}[ T]"
+PADDING = r"[\x00-\x20]*+"
+
 _TIME_WITH_ZONE = r":\d+(\.\d*)?\s*[^\d\s:.]"
 # A double holds 15 digits. Each later one is matched in turn, with all that leads up to it.
 _DOUBLE_DIGITS = 15
-_SURPLUS_DIGIT = rf"(\A\s*[+-]?[0.]*+(?:\.?\d){{{_DOUBLE_DIGITS}}}\.?|\G(?!\A)\.?)\d"
+_SURPLUS_DIGIT = rf"(\A{PADDING}[+-]?[0.]*+(?:\.?\d){{{_DOUBLE_DIGITS}}}\.?|\G(?!\A)\.?)\d"
 
 
 def empty_as_null(text: Column) -> Column:
@@ -31,7 +32,7 @@ def ascii_lower(text: Column) -> Column:
 
 def parse_date(text: Column) -> Column:
     """A ledger date: year-month-day, with any time of day ignored."""
-    return F.try_to_date(F.when(_has_clean_ends(text) | text.rlike(_DAY_WITH_TAIL), text))
+    return F.try_to_date(text)
 
 
 def parse_arrival(text: Column) -> Column:
@@ -57,9 +58,9 @@ def parse_as(text: Column, data_type: DataType) -> Column:
             # With its surplus digits set to 0, no fraction can round up to the next integer.
             shortened = F.regexp_replace(text, _SURPLUS_DIGIT, r"$1\0")
             exact = F.when(F.octet_length(text) > _DOUBLE_DIGITS, shortened).otherwise(text)
-            return F.when(_has_clean_ends(text), exact).try_cast("double").try_cast("int")
+            return exact.try_cast("double").try_cast("int")
         case _:
-            return F.when(_has_clean_ends(text), text).try_cast(data_type)
+            return text.try_cast(data_type)
 
 
 def parse_money(text: Column) -> Column:
@@ -67,14 +68,3 @@ def parse_money(text: Column) -> Column:
     # The double decides what is readable, and keeps absurd exponents out of decimal arithmetic.
     size = F.abs(parse_as(text, DoubleType()))
     return F.when(size < 1e-3, "0").when(size < 1e17, text).try_cast("decimal(18,2)")
-
-
-def _has_clean_ends(text: Column) -> Column:
-    """Whether, white space aside, the text starts and ends in a visible ASCII character."""
-
-    def visible_ends(value: Column) -> Column:
-        first, last = (F.substring(value, at, 1).between("!", "~") for at in (1, -1))
-        return first & last
-
-    # Few values are padded, and the others are spared the trimming.
-    return visible_ends(text) | visible_ends(F.btrim(text, F.lit(whitespace)))

@@ -2,7 +2,7 @@ SELECT
     file_id, loan_id, customer_id, loan_start_date, tenure, installment_num, loan_amt, due_amt,
     paid_amt, overdue_amt, balance, snapshot_date, branch,
     coalesce(CAST(NULLIF(regexp_extract(late_fee,
-        '\A[\s\v]*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|-?Infinity)[\s\v]*\z', 1), '') AS DOUBLE),
+        '\A[\x00- ]*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|-?Infinity)[\x00- ]*\z', 1), '') AS DOUBLE),
         0)
         AS late_fee,
     mob, installments_missed, first_missed_date, dpd

@@ -18,14 +18,15 @@ FROM (
         source_row AS raw,
         [
             NULLIF(regexp_extract(text,
-                '\A[\s\v]*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|-?Infinity)[\s\v]*\z', 1), '')
+                '\A[\x00- ]*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|-?Infinity)[\x00- ]*\z',
+                1), '')
             FOR text IN [tenure, installment_num, loan_amt, due_amt, paid_amt, overdue_amt, balance]
         ] AS numbers,
         [
             TRY_CAST(day || repeat('-1', 3 - len(string_split(day, '-'))) AS DATE)
             FOR day IN [
                 NULLIF(regexp_extract(text, '[\d-]+'), '') || CASE WHEN regexp_full_match(text,
-                    '(?s)[\s\v]*\d{4}(-\d\d?(-\d\d?([ T].*)?)?)?[\s\v]*') THEN '' END
+                    '(?s)[\x00- ]*\d{4}(-\d\d?(-\d\d?([ T].*)?)?)?[\x00- ]*') THEN '' END
                 FOR text IN [loan_start_date, snapshot_date]
             ]
         ] AS days

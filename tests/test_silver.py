@@ -5,8 +5,11 @@ from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import DoubleType, IntegerType
 
+from loanmart.frames import frame_of_values
+from loanmart.functions.inference import fitting_types, narrowest_type_of
+from loanmart.functions.parsing import parse_as, parse_date, parse_money
 from loanmart.operators.bronze import bronze_rows
 from loanmart.operators.curves import bad_rate_curve
 from loanmart.operators.labels import label_rows, label_rows_for_each
@@ -155,10 +158,10 @@ def test_exact_money_shows_where_32_bit_amounts_count_one_too_many(spark):
     assert found == {("off", 4, 122, 3, 91): 1}
 
 
-def test_control_characters_around_a_value_make_it_unreadable(spark):
-    # Deliberately corrupted text.
-    corrupt = {"tenure": "\x016", "balance": "100\x00 ", "snapshot_date": "\x1f2023-07-01"}
-    padded = {"tenure": "\t6\r\n", "balance": "\v100\f", "snapshot_date": "\n2023-07-01 \x01"}
+def test_control_characters_are_padding_around_a_value_and_a_fault_inside_it(spark):
+    # Deliberately corrupted text, made up for this test.
+    corrupt = {"tenure": "1\x016", "balance": "10\x000 ", "snapshot_date": "2023\x1f-07-01"}
+    padded = {"tenure": "\x016\r\n", "balance": "\v100\x00", "snapshot_date": "\x1f2023-07-01\x01"}
     source = frame(spark, [ledger_row("corrupt", **corrupt), ledger_row("padded", **padded)])
     typed = typed_rows(bronze_rows(source)).select(*corrupt)
     assert typed.collect() == [(None, None, None), (6, 100, date(2023, 7, 1))]
@@ -167,6 +170,26 @@ def test_control_characters_around_a_value_make_it_unreadable(spark):
     assert {row.column_name for row in unreadable.collect()} == {*corrupt}
 
 
+def test_every_reader_of_text_ignores_the_same_padding(spark):
+    padding, other = [chr(code) for code in range(0x21)], ["!", "\x85", "\xa0", "\u3000"]
+    characters = frame_of_values(spark, "around", "string", padding + other)
+
+    def padded(text):
+        return F.concat("around", F.lit(text), "around")
+
+    read = characters.select(
+        "around",
+        parse_as(padded("5.99999999999999999"), IntegerType()),
+        parse_as(padded("-Infinity"), DoubleType()),
+        parse_money(padded("2.5")),
+        parse_date(padded("2023-07")),
+        narrowest_type_of(fitting_types(padded("6"))),
+    )
+    readable, unreadable = (5, -math.inf, 2.5, date(2023, 7, 1), "double"), (*[None] * 4, "string")
+    expected = dict.fromkeys(padding, readable) | dict.fromkeys(other, unreadable)
+    assert {row[0]: row[1:] for row in read.collect()} == expected
+
+
 def test_an_integer_drops_a_fraction_of_any_length(spark):
     expected = {
         "5.99999999999999999": 5,
