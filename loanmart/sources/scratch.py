@@ -1,6 +1,9 @@
 """Working space on storage that every executor can reach and that outlives any of them."""
 
 import tempfile
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -11,6 +14,7 @@ from loanmart.sources.folders import Folder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _folders_of_tables: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
+_working_tables: ContextVar[list[DataFrame]] = ContextVar("working_tables")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,9 +49,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.parquet(f"{folder.path}/rows")
     table = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder.path}/rows")
     _folders_of_tables[table] = folder
+    _working_tables.get([]).append(table)
     return table
 
 
+def materialized(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Have a function return its rows as a scratch table, and free those that it made on the way.
+
+    A chain of such steps needs the room of its largest step, and not that of all together.
+    """
+
+    @wraps(compute)
+    def stored(*arguments, **keywords) -> DataFrame:
+        working = []
+        outer = _working_tables.set(working)
+        try:
+            rows = compute(*arguments, **keywords)
+        finally:
+            _working_tables.reset(outer)
+        result = materialize(rows)
+        discard(*(table for table in working if table in _folders_of_tables))
+        return result
+
+    return stored
+
+
 def discard(*tables: DataFrame) -> None:
     """Free the storage of tables that `materialize` returned and that nothing will read again."""
     for table in tables:

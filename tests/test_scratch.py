@@ -6,7 +6,13 @@ import pytest
 
 from loanmart.session import with_settings
 from loanmart.sources.folders import Folder
-from loanmart.sources.scratch import SHARED_FOLDER_SETTING, discard, materialize, shared_folder
+from loanmart.sources.scratch import (
+    SHARED_FOLDER_SETTING,
+    discard,
+    materialize,
+    materialized,
+    shared_folder,
+)
 
 
 def session_on(master: str) -> SimpleNamespace:
@@ -36,6 +42,27 @@ def test_only_a_working_table_can_be_discarded(spark, tmp_path):
         Folder(spark, tmp_path).remove_temporary()
 
 
+def test_a_stored_step_frees_its_own_tables_and_no_others(spark):
+    files = {}
+
+    def noted(name, table):
+        files[name] = Folder(spark, table.inputFiles()[0])
+        return table
+
+    @materialized
+    def inner(rows):
+        discard(materialize(rows))
+        return noted("inner work", materialize(rows)).where("id > 0")
+
+    @materialized
+    def outer(rows):
+        return noted("inner result", inner(rows)).where("id > 1")
+
+    result = noted("result", outer(noted("input", materialize(spark.range(5)))))
+    assert result.count() == 3
+    assert {name for name, file in files.items() if file.exists()} == {"input", "result"}
+
+
 def test_settings_for_one_frame_leave_its_session_alone(spark, configure):
     configure({"spark.sql.pivotMaxValues": "77"})
     rows = with_settings(spark.range(5), {"spark.sql.shuffle.partitions": "3"})
