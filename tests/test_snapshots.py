@@ -91,6 +91,24 @@ def test_only_the_first_line_of_a_file_is_its_header(spark, tmp_path):
         bronze.verify()
 
 
+@pytest.fixture
+def forced_spills(spark):
+    """Makes every hash aggregate fall back on sorting, and every sort spill after a few rows."""
+    spill = "spark.shuffle.spill.numElementsForceSpillThreshold"
+    fallback = "spark.sql.TungstenAggregate.testFallbackStartsAt"
+    of_executors = spark._jvm.org.apache.spark.SparkEnv.get().conf()
+    of_executors.set(spill, "40")
+    spark.conf.set(fallback, "0, 7")
+    yield
+    spark.conf.unset(fallback)
+    of_executors.remove(spill)
+
+
+@pytest.mark.usefixtures("forced_spills")
+def test_the_header_is_told_from_the_other_lines_when_memory_runs_out(spark, tmp_path):
+    test_only_the_first_line_of_a_file_is_its_header(spark, tmp_path)
+
+
 def test_a_rerun_replaces_its_date_and_touches_no_other(store):
     june_files = files_below(store.snapshot_path(JUNE))
     assert fill(store, [JULY], new=JULY, unasked=JUNE) == {JULY: 1}
