@@ -24,7 +24,7 @@ from loanmart.llm.language_id import train_language_model, with_language
 from loanmart.llm.near_duplicates import with_duplicate_classes
 from loanmart.llm.quality import with_quality
 from loanmart.llm.repeated_passages import with_repeats_removed
-from loanmart.llm.sharding import even_layout, grown, shard_of, with_shards
+from loanmart.llm.sharding import even_layout, shard_of, with_shards
 from loanmart.llm.token_files import read_token_files, write_token_files
 from loanmart.llm.url_filter import ALLOW, BLOCK, UrlRule, train_url_model, with_url_verdicts
 from loanmart.sources.scratch import materialize, scratch_folder
@@ -82,7 +82,7 @@ def encoded_and_decoded(docs: DataFrame) -> DataFrame:
 
 def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard, which its id decides, its slot, and its shard among one more."""
-    docs, layout = _documents(spark, data_dir), even_layout(SHARDS)
+    docs = _documents(spark, data_dir)
     data = bytes_of(docs, "text")
     facts = docs.select(
         "doc_id",
@@ -90,8 +90,8 @@ def shard_placement(spark: SparkSession, data_dir: str) -> DataFrame:
         F.crc32(data).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
-    placed = with_shards(materialize(facts), layout, tie_cols=["size", "text_crc32"])
-    return placed.withColumn("grown_shard", shard_of(F.col("doc_id"), grown(layout)))
+    placed = with_shards(materialize(facts), even_layout(SHARDS), tie_cols=["size", "text_crc32"])
+    return placed.withColumn("grown_shard", shard_of(F.col("doc_id"), even_layout(SHARDS + 1)))
 
 
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

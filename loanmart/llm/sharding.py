@@ -5,6 +5,9 @@ the key and its own name, at a rate of its weight, and the first to arrive takes
 thus gets its weight's share, and no draw depends on any other child. If a shard is added, removed
 or weighted anew, keys move only into or out of the subtrees that hold it.
 
+A shard may keep its place and weight without being in service, because it is planned or has failed.
+Its keys then go to their runners-up, so putting it into service or out of it moves no other key.
+
 Only Spark's own functions are used.
 """
 
@@ -25,50 +28,48 @@ LEVELS = ("region", "rack", "number")
 
 @dataclass(frozen=True)
 class Shard:
-    """A leaf of the tree. A rack or a region weighs as much as its shards together."""
+    """A leaf of the tree. A rack or a region weighs as much as its shards, in service or not."""
 
     number: int
     region: str
     rack: str
     weight: float = 1.0
+    in_service: bool = True
 
 
 def even_layout(count: int, shards_per_rack: int = 4, racks_per_region: int = 2) -> list[Shard]:
-    """Shards 0 to `count - 1` of equal weight, which fill one rack and one region after another."""
-    racks = [number // shards_per_rack for number in range(count)]
-    return [
-        Shard(number, f"region-{rack // racks_per_region}", f"rack-{rack}")
-        for number, rack in enumerate(racks)
-    ]
-
-
-def grown(layout: Sequence[Shard], weight: float = 1.0) -> list[Shard]:
-    """The layout with one more shard, in a new region, so that keys move only into that shard.
+    """Shards 0 to `count - 1` of equal weight, which fill one rack and one region after another.
 
-    A shard that joins an old region also draws keys from other regions to its neighbours there.
+    The rest of the last region is laid out already, but not in service. So from any count to the
+    next, keys move only into the new shard.
     """
-    number = max(shard.number for shard in layout) + 1
-    return [*layout, Shard(number, f"region-of-{number}", f"rack-of-{number}", weight)]
+    per_region = shards_per_rack * racks_per_region
+    return [
+        Shard(n, f"region-{n // per_region}", f"rack-{n // shards_per_rack}", in_service=n < count)
+        for n in range(math.ceil(count / per_region) * per_region)
+    ]
 
 
 def shard_of(key: Column, layout: Sequence[Shard]) -> Column:
     """The number of the shard that a key belongs to. Keys count as their text; null is one too."""
-    if not layout or len({shard.number for shard in layout}) < len(layout):
-        raise ValueError("a layout needs at least one shard, and no number twice")
+    if not any(shard.in_service for shard in layout):
+        raise ValueError("a layout needs at least one shard in service")
+    if len({shard.number for shard in layout}) < len(layout):
+        raise ValueError("no two shards may have the same number")
     if not all(0 < shard.weight < math.inf for shard in layout):
         raise ValueError("weights must be positive and finite")
     schema = "int"
     for _ in LEVELS:
         schema = f"array<struct<name: string, weight: double, below: {schema}>>"
-    below = F.from_json(F.lit(json.dumps(_subtrees(layout, LEVELS))), schema)
-    for _ in LEVELS:
-        below = _first_to_arrive(key.cast("string"), below)["below"]
-    return below
+    tree = F.from_json(F.lit(json.dumps(_subtrees(layout, LEVELS))), schema)
+    return F.coalesce(_descent(key.cast("string"), tree), _runner_up(key.cast("string"), tree))
 
 
-def _subtrees(shards: Sequence[Shard], levels: Sequence[str], path: str = "") -> list[dict] | int:
+def _subtrees(
+    shards: Sequence[Shard], levels: Sequence[str], path: str = ""
+) -> list[dict] | int | None:
     if not levels:
-        return shards[0].number
+        return shards[0].number if shards[0].in_service else None
     children = defaultdict(list)
     for shard in shards:
         children[f"{path}/{getattr(shard, levels[0])}"].append(shard)
@@ -82,12 +83,42 @@ def _subtrees(shards: Sequence[Shard], levels: Sequence[str], path: str = "") ->
     ]
 
 
-def _first_to_arrive(key: Column, children: Column) -> Column:
+def _arrivals(key: Column, children: Column) -> Column:
+    """Each child's waiting `time`, with what lies `below` it."""
+
     def arrival(child: Column) -> Column:
         uniform = (F.shiftrightunsigned(F.xxhash64(key, child["name"]), 12) + 0.5) / 2.0**52
-        return F.struct((-F.ln(uniform) / child["weight"]).alias("time"), child.alias("child"))
+        return _timed(-F.ln(uniform) / child["weight"], child)
+
+    return F.transform(children, arrival)
+
+
+def _timed(time: Column, node: Column) -> Column:
+    return F.struct(time.alias("time"), node["below"].alias("below"))
+
+
+def _descent(key: Column, tree: Column) -> Column:
+    """The shard that the first arrivals lead to, or null if it is not in service."""
+    for _ in LEVELS:
+        tree = F.array_min(_arrivals(key, tree))["below"]
+    return tree
+
+
+def _runner_up(key: Column, tree: Column) -> Column:
+    """The shard in service that trails the first arrivals least, summed over its three levels.
+
+    Waiting times have no memory, so in this race too each shard wins its weight's share.
+    """
+
+    def children_of(node: Column) -> Column:
+        arrivals = _arrivals(key, node["below"])
+        shift = F.array_repeat(node["time"] - F.array_min(arrivals)["time"], F.size(node["below"]))
+        return F.zip_with(arrivals, shift, lambda child, by: _timed(child["time"] + by, child))
 
-    return F.array_min(F.transform(children, arrival))["child"]
+    nodes = _arrivals(key, tree)
+    for _ in LEVELS[1:]:
+        nodes = F.flatten(F.transform(nodes, children_of))
+    return F.array_min(F.filter(nodes, lambda leaf: leaf["below"].isNotNull()))["below"]
 
 
 def with_shards(

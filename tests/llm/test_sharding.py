@@ -6,7 +6,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from loanmart.llm.sharding import Shard, even_layout, grown, shard_of, with_shards
+from loanmart.llm.sharding import Shard, even_layout, shard_of, with_shards
 from tests.comparison import plan_of, values
 from tests.llm.texts import (
     ODD_TEXTS,
@@ -29,18 +29,25 @@ def moves(spark, before: list[Shard], after: list[Shard]) -> Counter:
 def test_each_shard_gets_the_share_of_its_weight(spark):
     layout = [replace(shard, weight=1 + shard.number % 3) for shard in even_layout(11)]
     counts = values(spark.range(KEYS).select(shard_of(F.col("id"), layout).alias("shard")))
-    per_weight = KEYS / sum(shard.weight for shard in layout)
-    for shard in layout:
+    per_weight = KEYS / sum(shard.weight for shard in layout[:11])
+    assert len(counts) == 11
+    for shard in layout[:11]:
         assert counts[(shard.number,)] == pytest.approx(shard.weight * per_weight, rel=0.08)
 
 
-@pytest.mark.parametrize("count", [1, 5, 16])
+@pytest.mark.parametrize("count", [1, 4, 5, 15, 16, 17])
 def test_one_more_shard_takes_its_share_and_nothing_else_moves(spark, count):
-    moved = moves(spark, even_layout(count), grown(even_layout(count)))
+    moved = moves(spark, even_layout(count), even_layout(count + 1))
     assert {new for _, new in moved} == {count}
     assert moved.total() == pytest.approx(KEYS / (count + 1), rel=0.08)
 
 
+def test_a_failed_shard_spreads_its_keys_evenly_and_nothing_else_moves(spark):
+    moved = moves(spark, LAYOUT, [replace(one, in_service=one.number != 5) for one in LAYOUT])
+    assert set(moved) == {(5, new) for new in range(16) if new != 5}
+    assert list(moved.values()) == pytest.approx([KEYS / 16 / 15] * 15, rel=0.3)
+
+
 def test_a_heavier_shard_draws_keys_only_down_its_own_branch(spark):
     heavier = replace(LAYOUT[5], weight=3)
     moved = moves(spark, LAYOUT, [*LAYOUT[:5], heavier, *LAYOUT[6:]])
@@ -79,7 +86,9 @@ def test_an_empty_table_stays_empty(spark):
     assert with_shards(numbered(spark, []), LAYOUT).collect() == []
 
 
-@pytest.mark.parametrize("layout", [[], LAYOUT[:1] * 2, [Shard(0, "a", "b", weight=0)]])
+@pytest.mark.parametrize(
+    "layout", [[], LAYOUT[:1] * 2, [Shard(0, "a", "b", weight=0)], even_layout(1)[1:]]
+)
 def test_an_unusable_layout_is_refused(spark, layout):
     with pytest.raises(ValueError):
         with_shards(numbered(spark, []), layout)
