@@ -60,7 +60,8 @@ def language_references(
     """
     texts = _language_and_text(docs, text_col, lang_col).select("lang", "text")
     vocabulary = _common_words(texts, rules)
-    return _references(_measured(texts, vocabulary), vocabulary, rules)
+    histograms = _with_histograms(_with_words(texts.join(vocabulary, "lang")))
+    return _references(histograms, vocabulary, rules)
 
 
 def with_quality(
@@ -197,17 +198,37 @@ def _references(measured: DataFrame, vocabulary: DataFrame, rules: QualityRules)
 
 
 def _measured(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """In place of `text`, its `_COUNTS`, its `characters` by class and its `common` words.
+    """In place of `text`, its `_COUNTS` and its two histograms."""
+    parts = _with_words(texts.join(vocabulary, "lang", "left")).withColumns(
+        {
+            "lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
+            "numbers": _phrase_numbers(),
+        }
+    )
+    n_dup_lines = F.size("lines") - F.size(F.array_distinct("lines"))
+    return (
+        _with_histograms(parts, n_dup_lines=n_dup_lines, phrases=_phrases_that_may_recur())
+        .withColumn("n_symbols", F.col("classes")[_COUNTED_CLASSES.index(SYMBOLS)])
+        .withColumn("n_repeat_words", _words_in_repeats(F.col("phrases")))
+        .select(
+            *(column_named(texts, name) for name in texts.drop("text").columns),
+            *(F.col(name).cast("long") for name in _COUNTS),
+            "characters",
+            "common",
+        )
+    )
+
+
+def _with_histograms(texts: DataFrame, **more_tallies: Column) -> DataFrame:
+    """Add the tallies of a text and its `words`, its `characters` by class and its `common` words.
 
     The last bin of each histogram holds all that the others leave.
     """
     # Few characters are left after the small letters and white space, so the rest is cheap.
-    parts = _with_words(texts.join(vocabulary, "lang", "left")).withColumns(
+    parts = texts.withColumns(
         {
             "marked": F.regexp_replace("text", _LETTERS_AND_SPACE, ""),
             "framed": _framed(F.array_join("words", "  ")),
-            "lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
-            "numbers": _phrase_numbers(),
         }
     )
 
@@ -221,10 +242,9 @@ def _measured(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
         "n_marked": F.length("marked"),
         "n_words": F.size("words"),
         "word_chars": F.length("framed") - 2 * F.greatest(F.size("words"), F.lit(1)),
-        "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "classes": F.array(*classes),
         "uses": F.transform("common_words", uses),
-        "phrases": _phrases_that_may_recur(),
+        **more_tallies,
     }
     # They come out of a generator, so that no later filter or lambda computes them again.
     once = F.inline(F.array(F.struct(*(value.alias(name) for name, value in tallies.items()))))
@@ -234,17 +254,8 @@ def _measured(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
     letters, spaces = word_chars - n_marked, F.col("n_chars") - word_chars
     characters = F.concat("classes", F.array(letters, spaces, left_of(n_marked, "classes")))
-    return (
-        parts.select("*", once)
-        .withColumn("n_symbols", F.col("classes")[_COUNTED_CLASSES.index(SYMBOLS)])
-        .withColumn("n_repeat_words", _words_in_repeats(F.col("phrases")))
-        .select(
-            *(column_named(texts, name) for name in texts.drop("text").columns),
-            *(F.col(name).cast("long") for name in _COUNTS),
-            characters.alias("characters"),
-            F.array_append("uses", left_of(n_words, "uses")).alias("common"),
-        )
-    )
+    common = F.array_append("uses", left_of(n_words, "uses"))
+    return parts.select("*", once).withColumns({"characters": characters, "common": common})
 
 
 def _framed(text: Column) -> Column:
