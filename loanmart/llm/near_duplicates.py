@@ -42,7 +42,7 @@ from loanmart.llm.prob_minhash import (
 )
 from loanmart.operators.linkage import connected_components
 from loanmart.operators.skew import with_group_totals
-from loanmart.sources.scratch import materialize
+from loanmart.sources.scratch import materialize, materialized
 
 # What a text weighs in a block besides its bytes, so that a block of short texts is bounded too.
 _TEXT_OVERHEAD = 1024
@@ -94,9 +94,12 @@ def with_duplicate_classes(
     A task verifies about twice `block_bytes` of text at a time. The result does not depend on it.
     """
     rows = _identified(docs, id_col, text_col)
-    classes = _classes(rows.select("doc_id", "digest", "text"), likeness, block_bytes)
-    classed = rows.drop("text").join(classes, "digest", "left")
-    return with_results(classed, F.col("first.doc_id").alias("class_id"), _is_first().alias("kept"))
+    classes = _classes(rows.select("rank", "text"), likeness, block_bytes)
+    classed = rows.drop("text").join(classes, F.col("rank.digest") == F.col("digest"), "left")
+    first = F.col("first")
+    return with_results(
+        classed, first["doc_id"].alias("class_id"), (F.col("rank") == first).alias("kept")
+    )
 
 
 def without_near_duplicates(
@@ -108,29 +111,34 @@ def without_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each class: that which `with_duplicate_classes` keeps, without repeats."""
     rows = _identified(docs, id_col, text_col)
-    classes = _classes(rows.select("doc_id", "digest", "text"), likeness, block_bytes)
+    classes = _classes(rows.select("rank", "text"), likeness, block_bytes)
     firsts = classes.where(F.col("digest") == F.col("first.digest")).select("first")
-    kept = rows.drop("text").join(firsts, _is_first(), "left_semi")
-    return with_results(kept.dropDuplicates(["digest", "doc_id"]))
+    return with_results(_one_row_for_each(firsts, rows.drop("text")))
 
 
 def _identified(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    text = text_of(docs, text_col)
-    return carrying(docs, doc_id=column_named(docs, id_col), digest=digest_of(text), text=text)
+    """Add the `text`, and a `rank` by id and digest, which only repeated rows share."""
+    doc_id, text = column_named(docs, id_col), text_of(docs, text_col)
+    # Its type is the one it has once stored. A cast in a join would hide the key of the shuffle.
+    [(_, id_type)] = docs.select(doc_id).dtypes
+    as_stored = f"struct<nameless: boolean, doc_id: {id_type}, digest: binary>"
+    rank = F.struct(doc_id.isNull(), doc_id, digest_of(text)).cast(as_stored)
+    return carrying(docs, rank=rank, text=text)
 
 
-def _is_first() -> Column:
-    first = F.col("first")
-    return (F.col("digest") == first["digest"]) & F.col("doc_id").eqNullSafe(first["doc_id"])
+def _one_row_for_each(wanted: DataFrame, rows: DataFrame) -> DataFrame:
+    """Give each `first` one row of that rank. Both steps have one key, so they share a shuffle."""
+    return rows.join(wanted.withColumnRenamed("first", "rank"), "rank").dropDuplicates(["rank"])
 
 
+@materialized
 def _classes(docs: DataFrame, likeness: Likeness, block_bytes: int) -> DataFrame:
     """For the `digest` of each distinct text, the `first` document of its class."""
-    rank = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "digest")
+    digest, size = F.col("rank.digest"), F.octet_length("text") + _TEXT_OVERHEAD
     sketches = materialize(
         docs.withColumn("buckets", by_slice(likeness.buckets, "array<long>")("text"))
-        .groupBy("digest", (F.octet_length("text") + _TEXT_OVERHEAD).alias("size"), "buckets")
-        .agg(F.min(rank).alias("first"))
+        .groupBy(digest.alias("digest"), size.alias("size"), "buckets")
+        .agg(F.min("rank").alias("first"))
     )
     components = materialize(
         connected_components(_links(docs, sketches, likeness, block_bytes))
@@ -138,10 +146,8 @@ def _classes(docs: DataFrame, likeness: Likeness, block_bytes: int) -> DataFrame
         .join(sketches.select("digest", "first"), "digest")
     )
     linked = with_group_totals(components, ["component"], "digest", F.min("first").alias("least"))
-    return materialize(
-        sketches.join(linked.select("digest", "least"), "digest", "left").select(
-            "digest", F.coalesce("least", "first").alias("first")
-        )
+    return sketches.join(linked.select("digest", "least"), "digest", "left").select(
+        "digest", F.coalesce("least", "first").alias("first")
     )
 
 
@@ -150,12 +156,8 @@ def _links(docs: DataFrame, sketches: DataFrame, likeness: Likeness, block_bytes
     circles = _circles(sketches.select("digest", "size", F.explode("buckets").alias("bucket")))
     totals = F.sum("size").alias("bytes"), F.count("*").alias("texts")
     circles = materialize(with_group_totals(circles, ["hub"], "digest", *totals))
-    wanted = sketches.join(circles, "digest", "left_semi").drop("digest")
-    texts = materialize(
-        docs.join(wanted, _is_first())
-        .select("digest", "size", "buckets", "text")
-        .dropDuplicates(["digest"])
-    )
+    wanted = sketches.join(circles, "digest", "left_semi")
+    texts = materialize(_one_row_for_each(wanted, docs).drop("rank"))
 
     fits = (F.col("bytes") <= 2 * block_bytes) | (F.col("texts") <= 2)
     whole = dict.fromkeys(["low", "high", "block"], F.lit(0)) | {"near_hub": F.lit(False)}

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 
 from loanmart.llm.near_duplicates import with_duplicate_classes, without_near_duplicates
 from loanmart.llm.prob_minhash import probability_jaccard, shingles_of, signatures
+from tests.comparison import plan_of
 from tests.llm.texts import (
     ODD_TEXTS,
     PROSE,
@@ -104,5 +105,13 @@ def test_exactly_one_row_of_each_class_stays_whatever_the_rows(spark):
     assert has_clashing_columns_intact(kept)
 
 
+def test_choosing_the_rows_that_stay_shuffles_each_side_once(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = [(None, "nameless"), (None, "copy"), (2, "copy"), (3, "copy")]
+    kept = without_near_duplicates(table(spark, rows * 2))
+    assert Counter(kept.collect()) == Counter(rows[::2])
+    assert plan_of(kept).count("Exchange hash") == 2
+
+
 def test_an_empty_table_stays_empty(spark):
     assert with_duplicate_classes(numbered(spark, [])).collect() == []
