@@ -35,6 +35,12 @@ def carried_names(carried: DataFrame) -> dict[str, str]:
     return {name: name.split(" ", 2)[2] for name in held}
 
 
+def carried_name(carried: DataFrame, own_name: str) -> str | None:
+    """What `carrying` has called a column of its input; None if that had no such column."""
+    names = carried_names(carried).items()
+    return next((name for name, own in names if own.lower() == own_name.lower()), None)
+
+
 def with_results(carried: DataFrame, *results: Column | str) -> DataFrame:
     """The input of `carrying` under its own names, with `results` added or put in their places."""
     held = carried_names(carried)

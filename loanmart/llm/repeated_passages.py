@@ -23,9 +23,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanmart.frames import column_named
+from loanmart.frames import column_named, with_costly_column
 from loanmart.llm.batches import chunks, flat_bytes, map_records, slice_bounds
-from loanmart.llm.columns import bytes_of, carrying, with_results
+from loanmart.llm.columns import bytes_of, carried_name, carried_names, carrying, with_results
 from loanmart.llm.hashing import span_hashes
 from loanmart.llm.suffix_arrays import common_prefixes, merge_runs, suffix_array, symbols_of
 from loanmart.sources.scratch import materialize
@@ -72,8 +72,10 @@ def with_repeats_removed(
     scanned = carrying(docs, **identity, data=data).select(*_DOC, "data")
     segments = materialize(scanned.mapInArrow(partial(_segments, window), _SEGMENT))
 
-    dealt = carrying(docs.repartition(*identity.values()), **identity, data=data)
-    candidates = dealt.select(*_DOC, "data").join(_candidates(segments, shard_bytes), _DOC)
+    dealt = _by_document(carrying(docs, **identity))
+    text = carried_name(dealt, text_col)
+    texts = dealt.select(*_DOC, bytes_of(dealt, text).alias("data"))
+    candidates = texts.join(_candidates(segments, shard_bytes), _DOC)
     pieces = _by_anchor(map_records(candidates, _cut_out, _PIECE))
     findings = map_records(pieces, partial(_search_shards, window, shard_bytes), _FINDING)
     spans = (
@@ -88,8 +90,19 @@ def with_repeats_removed(
             for bounds in slice_bounds(texts):
                 yield _without_spans(texts[bounds], found[bounds], whole_characters)
 
-    cut = dealt.join(spans, _DOC, "left").withColumn("result", remove("data", "spans"))
-    return with_results(cut, "result.*")
+    # Only texts that lose something pass through Python.
+    marked, untouched = dealt.join(spans, _DOC, "left"), F.col("spans").isNull()
+    to_cut = F.when(untouched, b"").otherwise(bytes_of(marked, text))
+    cut = with_costly_column(marked, "result", remove(to_cut, "spans"))
+    kept = F.when(untouched, bytes_of(cut, text)).otherwise(F.col("result.kept"))
+    return with_results(cut, "result.removed", kept.alias("kept"))
+
+
+def _by_document(carried: DataFrame) -> DataFrame:
+    """Shuffle each row as one value, so that readers of different columns share the shuffle."""
+    row = F.struct(*(column_named(carried, name) for name in carried_names(carried)))
+    packed = carried.select(*_DOC, F.array(row).alias("row"))
+    return packed.repartition(*_DOC).select(F.inline("row"), *_DOC)
 
 
 def _by_anchor(rows: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from hypothesis import strategies as st
 
 from loanmart.llm.repeated_passages import with_repeats_removed
 from loanmart.llm.suffix_arrays import common_prefixes, suffix_array, symbols_of
+from loanmart.sources.scratch import materialize
+from tests.comparison import plan_of
 from tests.llm.texts import (
     ODD_TEXTS,
     PROSE,
@@ -100,3 +102,12 @@ def test_spans_can_shrink_to_whole_characters(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert with_repeats_removed(numbered(spark, [])).collect() == []
+
+
+def test_texts_are_shuffled_and_cut_once_whatever_else_the_rows_hold(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs = materialize(with_clashing_columns(numbered(spark, [PROSE.text(99, 0)] * 2 + ["own"])))
+    left = with_repeats_removed(docs).where("length(kept) > 0")
+    assert [row.kept for row in left.collect()] == [b"own"]
+    plan = plan_of(left)
+    assert plan.count("ReusedExchange") == plan.count("ArrowEvalPython") == 1
