@@ -31,9 +31,9 @@ def slices(
     batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_SIZE
 ) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold a slice's worth of `column`."""
-    for batch in batches:
-        for bounds in slice_bounds(batch[column], size):
-            yield batch[bounds]
+    return _then_release(
+        batch[bounds] for batch in batches for bounds in slice_bounds(batch[column], size)
+    )
 
 
 def by_slice(
@@ -42,9 +42,9 @@ def by_slice(
     """A column function that applies `compute` to its argument, one slice at a time."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for values in batches:
-            for bounds in slice_bounds(values, size):
-                yield compute(values[bounds])
+        yield from _then_release(
+            compute(values[bounds]) for values in batches for bounds in slice_bounds(values, size)
+        )
 
     return F.arrow_udf(apply, returns)
 
@@ -67,12 +67,19 @@ def map_records(
                 yield from map(record, *(column.to_pylist() for column in columns))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for results in chunks(compute(records(batches)), batch_rows):
+        for results in _then_release(chunks(compute(records(batches)), batch_rows)):
             yield pa.RecordBatch.from_struct_array(pa.array(results, result_type))
 
     return rows.mapInArrow(apply, schema)
 
 
+def _then_release(items: Iterable) -> Iterator:
+    """After the last item, hand free memory back. A worker outlives its task and would keep it."""
+    yield from items
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def chunks(items: Iterable, full: int, weigh: Callable = lambda item: 1) -> Iterator[list]:
     """Consecutive items in lists, each of which ends as soon as its weight reaches `full`."""
     chunk, weight = [], 0
