@@ -12,14 +12,14 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanmart.llm.columns import carrying, with_results
+from loanmart.llm.columns import carried_name, carrying, with_results
 from loanmart.llm.decontamination import with_contamination
 from loanmart.llm.near_duplicates import without_near_duplicates
 from loanmart.llm.quality import WORD, language_references, with_quality
 from loanmart.llm.queries import encoded_and_decoded, read_table
 from loanmart.llm.repeated_passages import with_repeats_removed
 from loanmart.session import start_session
-from loanmart.sources.scratch import materialize
+from loanmart.sources.scratch import discard, materialized
 
 # Fifty words of three letters, so that no repeated passage of over fifty ordinary words stays.
 PASSAGE_BYTES = 200
@@ -45,13 +45,16 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document that loses all its words goes. Others stay as they are, null and empty ones too.
     """
-    used = {name: docs[name] for name in ("doc_id", "text", "n_chars") if name in docs.columns}
-    cut = with_repeats_removed(carrying(docs, **used), PASSAGE_BYTES, whole_characters=True)
+    rows = carrying(docs)
+    held = {name: carried_name(rows, name) for name in ("doc_id", "text", "n_chars")}
+    cut = with_repeats_removed(
+        rows, PASSAGE_BYTES, whole_characters=True, id_col=held["doc_id"], text_col=held["text"]
+    )
     untouched, rest = F.size("removed") == 0, F.col("kept").cast("string")
     changed = [
-        F.when(untouched, F.col(name)).otherwise(value).alias(name)
+        F.when(untouched, F.col(held[name])).otherwise(value).alias(name)
         for name, value in {"text": rest, "n_chars": F.length(rest)}.items()
-        if name in used
+        if held[name]
     ]
     return with_results(cut.where(untouched | rest.rlike(WORD)), *changed)
 
@@ -78,10 +81,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each is stored in the shared folder and read from there."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to `documents`. Each is stored in the shared folder and read from there.
+
+    A stage's working tables go when it ends, and its result when the next one does.
+    """
+    docs, stored = read_table(spark, sf_dir, "documents"), []
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialized(stage)(spark, docs, sf_dir)
+        discard(*stored)
+        stored = [docs]
     return docs
 
 
