@@ -27,7 +27,7 @@ from loanmart.llm.batches import by_slice, lists_of, map_records, slices
 from loanmart.llm.columns import carrying, digest_of, text_of, with_results
 from loanmart.llm.hashing import ngram_hashes, word_hashes
 from loanmart.operators.skew import with_group_totals
-from loanmart.sources.scratch import materialize
+from loanmart.sources.scratch import materialize, materialized
 
 _SIEVE_BITS = 24
 _SIEVE_SHIFTS = (0, 20, 40)
@@ -83,14 +83,7 @@ def with_contamination(
     text = text_of(docs, text_col)
     items = _items(benchmark, rules, item_id_col, item_text_col)
     texts = docs.select(digest_of(text).alias("digest"), text.alias("text"))
-    matches = _matches(texts, items, rules)
-    best = F.struct(-F.col("score"), "item_id", "score", "first_word", "end_word")
-    verdicts = materialize(
-        matches.groupBy("digest", "item")
-        .agg(F.min(best).alias("best"))
-        .groupBy("digest")
-        .agg(F.count("*").alias("n_items"), F.min("best").alias("best"))
-    )
+    verdicts = _verdicts(texts, items, rules)
     return with_results(
         carrying(docs, digest=digest_of(text)).join(verdicts, "digest", "left"),
         F.col("n_items").isNotNull().alias("contaminated"),
@@ -99,6 +92,19 @@ def with_contamination(
     )
 
 
+@materialized
+def _verdicts(texts: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
+    """For the `digest` of each text that holds items, their number and the `best` match."""
+    best = F.struct(-F.col("score"), "item_id", "score", "first_word", "end_word")
+    return (
+        _matches(texts, items, rules)
+        .groupBy("digest", "item")
+        .agg(F.min(best).alias("best"))
+        .groupBy("digest")
+        .agg(F.count("*").alias("n_items"), F.min("best").alias("best"))
+    )
+
+
 def _items(benchmark: DataFrame, rules: LeakRules, id_col: str, text_col: str) -> DataFrame:
     """Each `section` of each distinct `item`, with the hashes of its `words` and its `ngrams`."""
 
