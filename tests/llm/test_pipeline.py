@@ -1,11 +1,12 @@
 """The corpus pipeline on a small made-up corpus with one planted case for each stage."""
 
 import hashlib
+from pathlib import Path
 
 import pytest
 
 from corpus_pipeline import STAGES, run
-from loanmart.sources.scratch import materialize
+from loanmart.sources.scratch import materialize, shared_folder
 from tests.llm.texts import (
     ODD_TEXTS,
     PROSE,
@@ -45,7 +46,9 @@ def folder(spark, tmp_path_factory):
 
 def test_every_stage_takes_effect_and_clean_documents_come_through_unchanged(spark, folder):
     expected = CLEAN | {doc_id: "".join(around) for doc_id, around in HOSTS.items()}
+    tables_before = set(Path(shared_folder(spark)).iterdir())
     found = run(spark, folder).select("doc_id", "decoded_sha256").collect()
+    assert len(set(Path(shared_folder(spark)).iterdir()) - tables_before) == 1
     assert sorted(found) == [
         (doc_id, hashlib.sha256(text.encode()).hexdigest()) for doc_id, text in expected.items()
     ]
@@ -64,6 +67,16 @@ def test_a_filtering_stage_returns_the_columns_of_odd_rows(spark, folder, stage,
     assert has_clashing_columns_intact(found)
 
 
+def test_the_last_stage_encodes_every_odd_row(spark, folder):
+    texts = [*enumerate(ODD_TEXTS), *[(50, CLEAN[0])] * 2, (None, PROSE.text(100_000, "long"))]
+    docs = with_clashing_columns(documents(spark, texts))
+    docs = docs.withColumns(dict.fromkeys(("ids", "decoded", "n_tokens"), docs["source"]))
+    found = dict(STAGES)["byte_bpe"](spark, docs, folder).select("doc_id", "decoded_sha256")
+    assert found.collect() == [
+        (doc_id, hashlib.sha256((text or "").encode()).hexdigest()) for doc_id, text in texts
+    ]
+
+
 def test_a_cut_text_gets_its_new_length(spark, folder):
     docs = documents(spark, [(1, f"é{PASSAGE}"), (2, f"{PASSAGE} two")])
     cut = dict(STAGES)["suffix_array_dedup"](spark, docs, folder)
