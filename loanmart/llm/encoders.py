@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from loanmart.llm.batches import list_offsets, lists_of
+from loanmart.llm.batches import flat_bytes, list_offsets, lists_of
 
 ID_TYPE = np.dtype("<i4")
 # Encoders take this much text at a time, since each slice is matched with all that they remember.
@@ -21,6 +21,8 @@ _REMEMBERED_BYTES = 1 << 25
 # The letters of ASCII and Latin-1, and punctuation that never shares a token with a letter.
 _PLAIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _PLAIN_PUNCTUATION = ".,;:!?#$%&*"
+_IS_PUNCTUATION = bytes(chr(byte) in _PLAIN_PUNCTUATION for byte in range(256))
+_LETTER_CODES = [int.from_bytes(letter.encode()) for letter in _PLAIN_LETTERS]
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> Path:
@@ -57,7 +59,10 @@ class PieceEncoder(ABC):
             self._forget()
         split = self.split(texts.cast(pa.string()))
         pieces = split.flatten().dictionary_encode()
-        places = np.array(pc.index_in(pieces.dictionary, self._pieces).fill_null(-1))
+        # The slice's pieces are the fewer, so it is they that are put into a hash table.
+        recurring = pc.index_in(self._pieces, pieces.dictionary)
+        places = np.full(len(pieces.dictionary), -1)
+        places[recurring.drop_null().to_numpy()] = np.flatnonzero(recurring.is_valid())
         unknown = np.flatnonzero(places < 0)
         places[unknown] = len(self._pieces) + np.arange(len(unknown))
         new = pieces.dictionary.take(unknown)
@@ -88,8 +93,14 @@ class WordEncoder(PieceEncoder):
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def split(self, texts: pa.StringArray) -> pa.ListArray:
-        spaced = pc.replace_substring_regex(texts, f"([A-Za-z])([{_PLAIN_PUNCTUATION}])", r"\1 \2")
-        return pc.ascii_split_whitespace(spaced)
+        """Split at white space, and between a plain letter and the punctuation after it."""
+        data, offsets = flat_bytes(texts)
+        marks = np.flatnonzero(np.frombuffer(data.tobytes().translate(_IS_PUNCTUATION), bool))
+        lead, last = (data.take(marks - back, mode="clip").astype(int) for back in (2, 1))
+        cuts = marks[np.isin(np.where(last < 0x80, last, lead << 8 | last), _LETTER_CODES)]
+        moved = (offsets + np.searchsorted(cuts, offsets)).astype(np.int32)
+        buffers = pa.py_buffer(moved), pa.py_buffer(np.insert(data, cuts, ord(" ")))
+        return pc.ascii_split_whitespace(pa.StringArray.from_buffers(len(texts), *buffers))
 
     def encode_pieces(self, pieces: pa.StringArray) -> pa.ListArray:
         # The model's own cache could never be hit, and would stay in a worker after each task.

@@ -16,6 +16,8 @@ import numpy as np
 from loanmart.llm.batches import offsets_of
 
 BLOCK = 128
+# So many values fill whole 32-bit words at any width.
+_LANES = 32
 # Blocks are worked on at their greatest size, so many at a time, and stored without the slack.
 _BLOCKS_AT_ONCE = 2048
 _HEAD = np.dtype([("minimum", "<u4"), ("width", "u1"), ("exceptions", "u1")])
@@ -62,9 +64,7 @@ def _packed(table: np.ndarray, percentile: float) -> np.ndarray:
     heads["width"] = np.frexp(fitting)[1]
     for width in np.unique(heads["width"]).tolist():
         chosen = np.flatnonzero(heads["width"] == width)
-        bits = np.unpackbits(distances[chosen].view(np.uint8), bitorder="little").reshape(-1, 32)
-        low = np.packbits(bits[:, :width], bitorder="little")
-        blocks["low"][chosen, : width * BLOCK // 8] = low.reshape(len(chosen), -1)
+        blocks["low"][chosen, : width * BLOCK // 8] = _low_bits(distances[chosen], width)
     high = distances >> heads["width"][:, None]
     owners, positions = np.nonzero(high)
     heads["exceptions"] = np.bincount(owners, minlength=len(table))
@@ -79,16 +79,33 @@ def _unpacked(blocks: np.ndarray) -> np.ndarray:
     table = np.empty((len(blocks), BLOCK), "<u4")
     for width in np.unique(heads["width"]).tolist():
         chosen = np.flatnonzero(heads["width"] == width)
-        low = np.unpackbits(blocks["low"][chosen, : width * BLOCK // 8], bitorder="little")
-        bits = np.zeros((len(chosen) * BLOCK, 32), np.uint8)
-        bits[:, :width] = low.reshape(len(bits), width)
-        table[chosen] = np.packbits(bits, bitorder="little").view("<u4").reshape(-1, BLOCK)
+        table[chosen] = _low_values(blocks["low"][chosen, : width * BLOCK // 8], width)
     listed = np.arange(BLOCK) < heads["exceptions"][:, None]
     owners = np.nonzero(listed)[0]
     table[owners, blocks["positions"][listed]] |= blocks["high"][listed] << heads["width"][owners]
     return table + heads["minimum"][:, None]
 
 
+def _low_bits(table: np.ndarray, width: int) -> np.ndarray:
+    """For each block, the bytes that hold `width` low bits of each of its values, end to end."""
+    lanes = np.ascontiguousarray(table.reshape(-1, _LANES).T) & (1 << width) - 1
+    words = np.zeros((width + 2, lanes.shape[1]), "<u4")
+    for lane, values in enumerate(lanes):
+        word, shift = divmod(lane * width, 32)
+        words[word] |= values << shift
+        words[word + 1] |= values >> 32 - shift
+    return words[:width].T.ravel().view(np.uint8).reshape(len(table), -1)
+
+
+def _low_values(low: np.ndarray, width: int) -> np.ndarray:
+    """The reverse of `_low_bits`."""
+    words = np.zeros((width + 2, len(low) * BLOCK // _LANES), "<u4")
+    words[:width] = low.ravel().view("<u4").reshape(words.shape[1], width).T
+    places = (divmod(lane * width, 32) for lane in range(_LANES))
+    lanes = np.array([words[at] >> shift | words[at + 1] << 32 - shift for at, shift in places])
+    return (lanes & (1 << width) - 1).T.reshape(-1, BLOCK)
+
+
 def _used_bytes(heads: np.ndarray) -> np.ndarray:
     """For each block at its greatest size, which bytes are stored."""
     width, exceptions = heads["width"].astype(np.int16), heads["exceptions"].astype(np.int16)
