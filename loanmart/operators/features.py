@@ -16,59 +16,60 @@ from loanmart.schemas import LOAN_MONTH_KEY
 WINDOW_MONTHS = 6
 
 
-def borrower_features(silver: DataFrame, dates: Sequence[date]) -> DataFrame:
+def borrower_features(
+    silver: DataFrame, dates: Sequence[date], tasks: int | None = None
+) -> DataFrame:
     """One row per customer and date, from the monthly rows that had arrived when that day ended.
 
-    Totals are built up by loan and then by last date, so no task sees all rows of a customer.
+    Totals are built up by loan first, so no task sees all rows of a customer. The loans are dealt
+    to `tasks` tasks, or else to as many as Spark chooses.
     """
-    customer, day = F.col("customer_id"), F.col("snapshot_date")
+    customer, day, age = F.col("customer_id"), F.col("snapshot_date"), F.col("age")
     loans = (
-        _months_as_known(silver)
+        _months_as_known(silver, tasks)
         .where(customer.isNotNull() & is_on(dates))
         .groupBy(customer, day, "loan_id")
         .agg(
             F.max("dpd").alias("dpd"),
             F.sum("paid_amt").alias("paid"),
             F.sum("due_amt").alias("due"),
-            F.max("month").alias("last_seen"),
-            F.max_by("balance", "month").alias("balance"),
+            F.min(age).alias("age"),
+            F.min_by("balance", age).alias("balance"),
         )
     )
-    by_last_seen = loans.groupBy(customer, day, "last_seen").agg(
-        F.count("*").alias("loans"),
-        F.count_if(is_bad()).alias("bad_loans"),
-        F.max("dpd").alias("dpd"),
-        *[F.sum(name).alias(name) for name in ("paid", "due", "balance")],
-    )
-    return by_last_seen.groupBy(customer, day).agg(
-        F.sum("loans").alias("loans_6m"),
-        F.sum("bad_loans").alias("bad_loans_6m"),
+    balances = [F.sum(F.when(age == months, F.col("balance"))) for months in range(WINDOW_MONTHS)]
+    return loans.groupBy(customer, day).agg(
+        F.count("*").alias("loans_6m"),
+        F.count_if(is_bad()).alias("bad_loans_6m"),
         F.max("dpd").alias("max_dpd_6m"),
         F.try_divide(F.sum("paid"), F.sum("due")).alias("paid_ratio_6m"),
-        F.max("last_seen").alias("last_seen"),
-        F.max_by("balance", "last_seen").alias("last_balance"),
+        F.add_months(day, -F.min(age)).alias("last_seen"),
+        F.array(*balances)[F.min(age)].alias("last_balance"),
     )
 
 
-def _months_as_known(silver: DataFrame) -> DataFrame:
-    """Each loan's `month` on every `snapshot_date` whose window holds it, as the row then in force.
+def _months_as_known(silver: DataFrame, tasks: int | None) -> DataFrame:
+    """Each loan's month on every `snapshot_date` whose window holds it, as the row then in force.
 
     A later arrival always wins, so a row is in force from the first snapshot that knows it until
-    the first that knows a later one.
+    the first that knows a later one. `age` counts the months from the row to the snapshot.
+
+    A loan's winners meet in one task before they are copied to their dates, so totals by loan need
+    no shuffle of the copies.
     """
     first_known = months_apart(F.date_sub(F.to_date("received_at"), 1), "snapshot_date") + 1
-    versions = Window.partitionBy(*LOAN_MONTH_KEY).orderBy("delay")
-    until = F.lead("delay", 1, WINDOW_MONTHS).over(versions)
-    return (
+    used = ["customer_id", "dpd", "paid_amt", "due_amt", "balance"]
+    winners = (
         silver.where(F.col("loan_id").isNotNull() & (first_known < WINDOW_MONTHS))
         .groupBy(*LOAN_MONTH_KEY, F.greatest(first_known, F.lit(0)).alias("delay"))
         .agg(F.max(F.struct(*PRECEDENCE, "dpd")).alias("winner"))
-        .withColumn("until", until)
+        .select(*LOAN_MONTH_KEY, "delay", *[f"winner.{name}" for name in used])
+    )
+    by_loan = winners.repartition(tasks, "loan_id") if tasks else winners.repartition("loan_id")
+    versions = Window.partitionBy(*LOAN_MONTH_KEY).orderBy("delay")
+    day = F.add_months("snapshot_date", "age").alias("snapshot_date")
+    return (
+        by_loan.withColumn("until", F.lead("delay", 1, WINDOW_MONTHS).over(versions))
         .select("*", F.explode(F.sequence("delay", F.col("until") - 1)).alias("age"))
-        .select(
-            "loan_id",
-            "winner.*",
-            F.col("snapshot_date").alias("month"),
-            F.add_months("snapshot_date", "age").alias("snapshot_date"),
-        )
+        .select("loan_id", *used, "age", day)
     )

@@ -25,6 +25,8 @@ from loanmart.sources.snapshots import Receipt, SnapshotStore, gather_by_snapsho
 log = logging.getLogger(__name__)
 
 _NO_ARRIVAL = "_has_unreadable_arrival"
+# A silver row counts towards six dates, whose totals a task holds in memory.
+_FEATURE_ROWS_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -108,7 +110,10 @@ def build_features(silver: SnapshotStore, features: SnapshotStore, dates: Dates)
         raise ValueError("features are built for first days of months")
     months = {12 * day.year + day.month - back for day in own for back in range(WINDOW_MONTHS)}
     window = [day for day in silver.dates() if day.day == 1 and 12 * day.year + day.month in months]
-    rows = gather_by_snapshot(borrower_features(silver.read(window), list(own)))
+    inputs = silver.require_finished(window)
+    row_count = sum(receipt.row_count for receipt in inputs.values())
+    tasks = max(row_count // _FEATURE_ROWS_PER_TASK, silver.spark.sparkContext.defaultParallelism)
+    rows = gather_by_snapshot(borrower_features(silver.scan(inputs), list(own), tasks))
     return BuildReport(features, _rows_read(silver, own), features.replace(rows, own))
 
 
