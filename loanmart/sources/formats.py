@@ -82,5 +82,11 @@ CSV = CsvFormat(
         "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     },
 )
+# A file whose values may span lines is read by one task anyway, so gzip costs no parallelism.
+GZIP_CSV = CsvFormat(
+    "csv",
+    CSV.read_options,
+    {**CSV.write_options, "compression": "gzip", "zlib.compress.level": "FOUR"},
+)
 PARQUET = FileFormat("parquet")
 GZIP_PARQUET = FileFormat("parquet", write_options={"compression": "gzip"})

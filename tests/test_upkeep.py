@@ -1,12 +1,15 @@
 """Compacting and purging stored layers, also when a run stops half-way."""
 
+import gzip
 from datetime import date
 
 import pytest
 
-from loanmart import SILVER, Mart, SnapshotStore
+from loanmart import BRONZE, SILVER, Mart, SnapshotStore
+from loanmart.operators.bronze import bronze_rows
 from loanmart.plans.upkeep import compact, purge_customers
 from tests.comparison import files_below, values
+from tests.costs import measured
 from tests.rows import frame, ledger_row, silver_of
 
 DATES = JUNE, JULY, AUGUST = [date(2023, month, 1) for month in (6, 7, 8)]
@@ -58,3 +61,15 @@ def test_a_stopped_purge_is_completed_and_leaves_no_trace_of_the_erased(
     assert sorted(mart.counts(DATES).collect()) == counts
     assert files_below(mart.silver.snapshot_path(AUGUST)) == august_files
     assert not [file for file in files_below(tmp_path) if b"former" in file.read_bytes()]
+    unpacked = b"".join(gzip.decompress(file.read_bytes()) for file in tmp_path.rglob("*.gz"))
+    assert b"L2" in unpacked and b"former" not in unpacked
+
+
+def test_compacting_bronze_neither_shuffles_nor_sorts_its_rows(spark, tmp_path):
+    rows = bronze_rows(frame(spark, [ledger_row(f"L{number}") for number in range(500)]))
+    store = SnapshotStore(spark, tmp_path, BRONZE)
+    store.replace(rows.repartition(5), JULY)
+    with measured(spark) as cost:
+        assert compact(store) == [JULY]
+    assert cost.shuffled_rows < 20 and cost.writers_memory == 0 < cost.written_bytes
+    assert (len(store.file_names(JULY)), values(store.read())) == (1, values(rows))
