@@ -4,35 +4,103 @@ A task that starts in the middle of a file cannot see whether it is inside quote
 of text has an *effect*: whether it ends inside quotes if it starts outside (`opens`), and whether
 starting inside would change that (`varies`). Effects are chained over the lines of each split, and
 then over the splits of each file. Only the records that do span lines are put together again.
+
+A *bare* line has no quote and as many fields as the header. It has no effect, and is a whole record
+unless a quoted value encloses it. Bare lines thus go straight from the file to the reader, and only
+the others are shuffled and stored.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loanmart.functions.csv_text import ends_inside_quotes
+from loanmart.session import read_with
 from loanmart.sources.scratch import materialize
 
 _SPLIT = ["file", "split"]
+_LINE = [*_SPLIT, "line"]
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
+def read_records(spark: SparkSession, path: str, field_count: int) -> DataFrame:
     """The text of each `record`, without the files' header lines and without empty lines."""
-    text = F.col("value")
+    text, line, is_header = F.col("value"), F.col("line"), F.col("is_header")
+    commas = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(",")))
+    is_bare = ~text.contains('"') & (commas == field_count - 1)
+    lines = _numbered_lines(spark, path)
+    bare, marks = lines.where(is_bare), _marks(lines, is_bare)
+
+    first_bare = line + text.isNotNull().cast("long")
+    enclosed = materialize(
+        marks.where(~F.col("ends") & (first_bare <= F.col("through"))).select(
+            *_SPLIT, F.explode(F.sequence(first_bare, "through")).alias("line")
+        )
+    )
+    pieces = marks.where(text.isNotNull() & ~is_header).select(*_LINE, text, "begins", "ends")
+    if not enclosed.isEmpty():
+        midway = dict.fromkeys(["begins", "ends"], F.lit(False))
+        pieces = pieces.unionByName(bare.join(enclosed, _LINE, "semi").withColumns(midway))
+    no_records = materialize(enclosed.union(marks.where(is_header).select(*_LINE)))
+
+    whole = F.col("begins") & F.col("ends")
+    broken = pieces.where(~whole).withColumn("place", F.struct("split", "line"))
+    rejoined = materialize(_rejoined(broken, _SPLIT))
+    # At most two pieces of each split are left for this.
+    across_splits = _rejoined(rejoined.where(~whole), ["file"])
+    records = (
+        bare.join(no_records, _LINE, "anti")
+        .select(text)
+        .union(marks.where(whole & ~is_header).select(text))
+        .union(rejoined.where(whole).select(text))
+        .union(across_splits.select(text))
+    )
+    record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return records.select(record.alias("record")).where(F.col("record") != "")
+
+
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line with its `file`, `split` and number, which are the same in every scan."""
+
+    def read(own: SparkSession) -> DataFrame:
+        return own.read.text(path, lineSep="\n").select(
+            F.xxhash64("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("split"),
+            # A task numbers the lines of a split in their order, without gaps.
+            F.monotonically_increasing_id().alias("line"),
+            "value",
+        )
+
+    # The splits must not move when executors come or go, or when the caller changes a setting.
+    cores = str(spark.sparkContext.defaultParallelism)
+    return read_with(spark, {"spark.sql.files.minPartitionNum": cores}, read)
+
+
+def _marks(lines: DataFrame, is_bare: Column) -> DataFrame:
+    """The lines that are not bare, and without its text the first bare line of each split.
+
+    Each tells whether it `begins` and `ends` a record. Bare lines follow it `through` some number.
+    """
+    text, line = F.col("value"), F.col("line")
     opens, stays_open = ends_inside_quotes(text), ends_inside_quotes(F.concat(F.lit('"'), text))
-    lines = spark.read.text(path, lineSep="\n").select(
-        F.xxhash64("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        # A task numbers the lines of a split in their order, and in the same way when run again.
-        F.monotonically_increasing_id().alias("line"),
-        text,
-        opens.alias("opens"),
-        (~text.contains('"') | (opens != stays_open)).alias("varies"),
+    marks = (
+        lines.groupBy(*_SPLIT, F.when(~is_bare, line), F.when(~is_bare, text).alias("value"))
+        .agg(F.min(line).alias("line"), F.max(line).alias("through"))
+        .select(
+            *_LINE,
+            "through",
+            text,
+            (text.isNotNull() & opens).alias("opens"),
+            (text.isNull() | ~text.contains('"') | (opens != stays_open)).alias("varies"),
+        )
     )
-    in_split = Window.partitionBy(*_SPLIT).orderBy("line")
-    is_header = (F.col("split") == 0) & (F.row_number().over(in_split) == 1)
-    lines = materialize(_chained(lines, in_split).withColumn("is_header", is_header))
+    split = Window.partitionBy(*_SPLIT)
+    in_split = split.orderBy("line")
+    placed = {
+        "is_header": (F.col("split") == 0) & (F.row_number().over(in_split) == 1),
+        "through": F.coalesce(F.lead(line).over(in_split) - 1, F.max("through").over(split)),
+    }
+    marks = materialize(_chained(marks, in_split).withColumns(placed))
 
-    effects = lines.groupBy(*_SPLIT).agg(
+    effects = marks.groupBy(*_SPLIT).agg(
         *(F.max_by(f"after.{name}", "line").alias(name) for name in ("opens", "varies"))
     )
     starts = _chained(effects, Window.partitionBy("file").orderBy("split"))
@@ -41,21 +109,13 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     def is_inside(effect: Column) -> Column:
         return effect["opens"] != (effect["varies"] & F.col("inside").isNotNull())
 
-    pieces = lines.where(~F.col("is_header")).join(inside, _SPLIT, "left").select(
-        *_SPLIT,
-        F.struct("split", "line").alias("place"),
+    return marks.join(inside, _SPLIT, "left").select(
+        *_LINE,
+        *placed,
         text,
         (~is_inside(F.col("before"))).alias("begins"),
         (~is_inside(F.col("after"))).alias("ends"),
     )
-    whole = F.col("begins") & F.col("ends")
-    rejoined = materialize(_rejoined(pieces.where(~whole), _SPLIT))
-    # At most two pieces of each split are left for this.
-    across_splits = _rejoined(rejoined.where(~whole), ["file"])
-    records = pieces.where(whole).select(text).union(rejoined.where(whole).select(text))
-    record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    records = records.union(across_splits.select(text))
-    return records.select(record.alias("record")).where(F.col("record") != "")
 
 
 def _chained(stretches: DataFrame, order: WindowSpec) -> DataFrame:

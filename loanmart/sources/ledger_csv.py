@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from loanmart.functions.csv_text import ends_inside_quotes
 from loanmart.schemas import SchemaError
+from loanmart.session import split_bytes
 from loanmart.sources.csv_lines import read_records
 from loanmart.sources.formats import CSV
 
@@ -28,13 +29,12 @@ def read_ledger_csv(spark: SparkSession, path: str, multiline: bool | None = Non
     if misfits := CSV.misfits(spark, [path], by_file.schema):
         raise SchemaError(f"{', '.join(misfits)} must have the same header as the other parts")
     fields = F.from_csv("record", by_file.schema.toDDL(), dict(CSV.read_options))
-    return read_records(spark, path).select(F.inline(F.array(fields)))
+    return read_records(spark, path, len(by_file.columns)).select(F.inline(F.array(fields)))
 
 
 def _has_file_to_split(spark: SparkSession, path: str) -> bool:
-    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     files = spark.read.format("binaryFile").load(path)
-    return not files.where(F.col("length") > split_bytes).isEmpty()
+    return not files.where(F.col("length") > split_bytes(spark)).isEmpty()
 
 
 def write_ledger_csv(ledger: DataFrame, path: str) -> None:
