@@ -42,3 +42,10 @@ def test_a_value_may_fill_whole_splits_with_lines_like_records(spark, tmp_path,
     (tmp_path / "export.csv").write_text(f'x,y\n{value}long,"{value}"\n{value}')
     found = values(loanmart.read_ledger_csv(spark, tmp_path))
     assert found == {("a", "b"): 160, ("long", value): 1}
+
+
+def test_a_backfill_shuffles_its_rows_once(spark, export, tmp_path):
+    bronze = loanmart.Mart(spark, tmp_path / "mart").bronze
+    with measured(spark) as cost:
+        loanmart.build_bronze(loanmart.read_ledger_csv(spark, export), bronze, [JUNE, JULY])
+    assert bronze.read().count() == len(ROWS) <= cost.shuffled_rows < 1.1 * len(ROWS)
