@@ -49,3 +49,10 @@ def test_a_backfill_shuffles_its_rows_once(spark, export, tmp_path):
     with measured(spark) as cost:
         loanmart.build_bronze(loanmart.read_ledger_csv(spark, export), bronze, [JUNE, JULY])
     assert bronze.read().count() == len(ROWS) <= cost.shuffled_rows < 1.1 * len(ROWS)
+
+
+def test_a_full_run_writes_less_than_its_export_holds(spark, export, tmp_path):
+    with measured(spark) as cost:
+        mart = loanmart.run_mart(spark, export, tmp_path / "mart", JUNE, JULY)
+    assert mart.gold.read().count() == len(ROWS)
+    assert 0 < cost.written_bytes < export.stat().st_size
