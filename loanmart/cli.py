@@ -32,7 +32,7 @@ from loanmart.schemas import SchemaError
 from loanmart.session import start_session
 from loanmart.sources.ledger_csv import read_delivery_folder, read_ledger_csv
 from loanmart.sources.snapshots import UnfinishedSnapshotError
-from loanmart.sources.tables import CORRECTIONS, DELIVERIES, LEDGER
+from loanmart.sources.tables import BYTES_PER_BATCH, CORRECTIONS, DELIVERIES, LEDGER
 from loanmart.streaming.corrections import CorrectionUpsert
 from loanmart.streaming.first_sightings import OutcomeMatcher, ResendFilter
 from loanmart.streaming.layers import BronzeIngest, LabelFeed, MartFeed
@@ -177,7 +177,9 @@ def _query(args: Namespace) -> None:
 def _stream(args: Namespace) -> None:
     """Let a streaming job take in what has arrived since it last ran."""
     job_type, table = STREAM_JOBS[args.job]
-    job = job_type(table.stream(start_session(), args.data), args.to)
+    spark = start_session()
+    batch_bytes = ResendFilter.batch_bytes(spark) if job_type is ResendFilter else BYTES_PER_BATCH
+    job = job_type(table.stream(spark, args.data, batch_bytes), args.to)
     if args.every:
         job.start(processingTime=args.every).awaitTermination()
     else:

@@ -37,7 +37,8 @@ def stream_arrival_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_drop_resent_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dated ledger row once, although the source sends some again."""
-    return ResendFilter(LEDGER.stream(spark, data_dir), scratch_folder(spark)).catch_up()
+    ledger = LEDGER.stream(spark, data_dir, ResendFilter.batch_bytes(spark))
+    return ResendFilter(ledger, scratch_folder(spark)).catch_up()
 
 
 def stream_label_outcome_match(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from loanmart import schemas
+from loanmart.session import packed_splits, read_with
 
 # A stream works off its backlog in batches of about this size, so a failure repeats only one.
 BYTES_PER_BATCH = 256 << 30
@@ -25,9 +26,13 @@ class InputTable:
         self, spark: SparkSession, data_dir: str, bytes_per_batch: int = BYTES_PER_BATCH
     ) -> DataFrame:
         """The table as a stream that picks up its files as they appear."""
-        reader = spark.readStream.schema(self.schema).option("maxBytesPerTrigger", bytes_per_batch)
-        # A file stream takes a plain path for a folder; as a pattern, it may also be one file.
-        return reader.parquet(f"{data_dir}/{{{self.name}.parquet}}")
+
+        def read(own: SparkSession) -> DataFrame:
+            reader = own.readStream.option("maxBytesPerTrigger", bytes_per_batch)
+            # A file stream takes a plain path for a folder; as a pattern, it may also be one file.
+            return reader.schema(self.schema).parquet(f"{data_dir}/{{{self.name}.parquet}}")
+
+        return read_with(spark, packed_splits(spark), read)
 
 
 LEDGER = InputTable("loan_ledger", schemas.LEDGER_SCHEMA)

@@ -10,7 +10,7 @@ only to tell batches apart, so a clock that steps back does no harm.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanmart.functions.arrears import bad_flag
@@ -21,6 +21,9 @@ from loanmart.schemas import DECLARED, LOAN_MONTH_KEY
 from loanmart.streaming.job import LARGE_STATE, StreamJob
 from loanmart.streaming.logs import BatchLog
 
+# So much of the stored ledger fills a few hundred MB when each of its rows is a key of the state.
+_BYTES_PER_STATE_TASK = 8 << 20
+
 
 class FirstSightings(StreamJob):
     """Appends the rows of an aggregate that has been filtered down to what is new."""
@@ -55,6 +58,11 @@ class ResendFilter(FirstSightings):
         )
         super().__init__(new_rows, path)
 
+    @staticmethod
+    def batch_bytes(spark: SparkSession) -> int:
+        """The size of a batch of stored rows of which each task can hold its share in memory."""
+        return int(spark.conf.get("spark.sql.shuffle.partitions")) * _BYTES_PER_STATE_TASK
+
 
 class OutcomeMatcher(FirstSightings):
     """Pairs each label with its loan's outcome at the final installment, once both have come.
