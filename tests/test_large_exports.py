@@ -56,3 +56,10 @@ def test_a_full_run_writes_less_than_its_export_holds(spark, export, tmp_path):
         mart = loanmart.run_mart(spark, export, tmp_path / "mart", JUNE, JULY)
     assert mart.gold.read().count() == len(ROWS)
     assert 0 < cost.written_bytes < export.stat().st_size
+
+
+def test_one_snapshot_is_loaded_without_shuffling_the_others(spark, export, tmp_path):
+    bronze = loanmart.Mart(spark, tmp_path / "mart").bronze
+    with measured(spark) as cost:
+        loanmart.build_bronze(loanmart.read_ledger_csv(spark, export), bronze, JUNE)
+    assert bronze.read().count() == len(ROWS) / 20 <= cost.shuffled_rows < len(ROWS) / 5
