@@ -6,9 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from loanmart.plans.quarantine import screen_source
 from loanmart.queries.streams import stream_drop_resent_rows
 from loanmart.sources.tables import LEDGER
 from tests.comparison import values
+from tests.costs import measured
 from tests.rows import arrow_table, ledger_row
 
 FILES, ROWS_PER_FILE = 3, 100
@@ -41,3 +43,11 @@ def test_a_stream_reads_its_batch_in_bounded_splits(spark, data_dir):
     writer = tasks.writeStream.foreachBatch(lambda batch, _: seen.extend(batch.collect()))
     writer.trigger(availableNow=True).start(checkpointLocation=f"{data_dir}/job").awaitTermination()
     assert len(set(seen)) == FILES
+
+
+def test_screening_holds_no_rows_back_for_a_sort(spark, data_dir):
+    source = LEDGER.read(spark, data_dir).replace("L7", "")
+    with measured(spark) as cost:
+        screening = screen_source(source, f"{data_dir}/screened")
+    assert screening.quarantined.count() == FILES
+    assert cost.writers_memory == 0 < cost.written_bytes
