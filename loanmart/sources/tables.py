@@ -20,7 +20,12 @@ class InputTable:
     schema: StructType
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
+        """The table in splits that a task can sort or aggregate in memory."""
+
+        def read(own: SparkSession) -> DataFrame:
+            return own.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
+
+        return read_with(spark, packed_splits(spark), read)
 
     def stream(
         self, spark: SparkSession, data_dir: str, bytes_per_batch: int = BYTES_PER_BATCH

@@ -1,12 +1,14 @@
 """What one task holds in memory must not grow with the ledger."""
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from loanmart.plans.quarantine import screen_source
+from loanmart.queries import models
 from loanmart.queries.streams import stream_drop_resent_rows
 from loanmart.sources.tables import LEDGER
 from tests.comparison import values
@@ -51,3 +53,16 @@ def test_screening_holds_no_rows_back_for_a_sort(spark, data_dir):
         screening = screen_source(source, f"{data_dir}/screened")
     assert screening.quarantined.count() == FILES
     assert cost.writers_memory == 0 < cost.written_bytes
+
+
+def tasks_that_settle(months) -> float:
+    """Every task that reads the ledger hands on one winner for each loan."""
+    with measured(months.sparkSession) as cost:
+        assert [month.row_count for month in months.collect()] == [FILES] * ROWS_PER_FILE
+    return cost.shuffled_rows / ROWS_PER_FILE
+
+
+def test_the_backtest_sorts_the_ledger_in_bounded_splits(spark, data_dir):
+    with patch.object(models, "run_backtest") as fit:
+        models.default_model_backtest(spark, data_dir)
+    assert tasks_that_settle(fit.call_args.args[0]) == FILES
