@@ -15,12 +15,14 @@ def with_outcome(months: DataFrame, at_mob: int, outcome_mob: int, **outcome: Co
     """The loan-months at `at_mob` whose loan reaches `outcome_mob` on schedule.
 
     Each gains `outcome_date` and the `outcome` columns, which are taken from that later month.
+    A loan's other months play no part, and so are not sorted.
     """
     ahead = outcome_mob - at_mob
     values = {"outcome_date": F.col("snapshot_date"), **outcome}
     later = F.when(F.col("mob") == outcome_mob, F.struct(*[v.alias(n) for n, v in values.items()]))
     return (
-        months.withColumn("later", F.max(later).over(loan_timeline().rangeBetween(ahead, ahead)))
+        months.where(F.col("mob").isin(at_mob, outcome_mob))
+        .withColumn("later", F.max(later).over(loan_timeline().rangeBetween(ahead, ahead)))
         .where((F.col("mob") == at_mob) & F.col("later").isNotNull())
         .select(*months.columns, "later.*")
     )

@@ -7,13 +7,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from loanmart.models.cases import with_outcome
 from loanmart.plans.quarantine import screen_source
 from loanmart.queries import models
 from loanmart.queries.streams import stream_drop_resent_rows
+from loanmart.sources.scratch import materialize
 from loanmart.sources.tables import LEDGER
 from tests.comparison import values
 from tests.costs import measured
-from tests.rows import arrow_table, ledger_row
+from tests.rows import arrow_table, ledger_row, loan, months_of
 
 FILES, ROWS_PER_FILE = 3, 100
 
@@ -66,3 +68,16 @@ def test_the_backtest_sorts_the_ledger_in_bounded_splits(spark, data_dir):
     with patch.object(models, "run_backtest") as fit:
         models.default_model_backtest(spark, data_dir)
     assert tasks_that_settle(fit.call_args.args[0]) == FILES
+
+
+def test_only_the_two_months_of_a_case_are_brought_together(spark):
+    months = materialize(months_of(spark, loan("L1", [0] * 10 + [1])))
+    with measured(spark) as cost:
+        cases = values(with_outcome(months, 6, 10, owed=F.col("overdue_amt")), "mob", "owed")
+    assert (cases, cost.shuffled_rows) == ({(6, 100.0): 1}, 2)
+
+
+def test_the_overdue_forecast_sorts_the_ledger_in_bounded_splits(spark, data_dir):
+    with patch.object(models, "forecast_overdue") as fit:
+        models.final_overdue_regression(spark, data_dir)
+    assert tasks_that_settle(fit.call_args.args[0]) == FILES
