@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from loanmart.llm.near_duplicates import with_duplicate_classes, without_near_duplicates
 from loanmart.llm.prob_minhash import probability_jaccard, shingles_of, signatures
 from tests.comparison import plan_of
+from tests.costs import measured
 from tests.llm.texts import (
     ODD_TEXTS,
     PROSE,
@@ -115,3 +116,14 @@ def test_choosing_the_rows_that_stay_shuffles_each_side_once(spark, configure):
 
 def test_an_empty_table_stays_empty(spark):
     assert with_duplicate_classes(numbered(spark, [])).collect() == []
+
+
+def test_texts_that_meet_no_other_are_never_shuffled(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    # Made up for the test: random hex digits, which a shuffle cannot compress.
+    texts = [random.Random(seed).randbytes(20_000).hex(" ", 50) for seed in range(50)]
+    with measured(spark) as cost:
+        classed = with_duplicate_classes(numbered(spark, [*texts, f"{texts[0]} more"]))
+        found = dict(classed.select("doc_id", "class_id").collect())
+    assert found == {doc_id: doc_id % 50 for doc_id in range(51)}
+    assert 0 < cost.shuffled_bytes < sum(map(len, texts)) / 3
