@@ -42,6 +42,7 @@ from loanmart.llm.prob_minhash import (
 )
 from loanmart.operators.linkage import connected_components
 from loanmart.operators.skew import with_group_totals
+from loanmart.sieve import Sieve
 from loanmart.sources.scratch import materialize, materialized
 
 # What a text weighs in a block besides its bytes, so that a block of short texts is bounded too.
@@ -49,8 +50,6 @@ _TEXT_OVERHEAD = 1024
 _ROUNDING = 1e-9
 # 16 MB of shingle counts are broadcast, however many shingles there are.
 _COUNTERS = 1 << 22
-# A sieve is broadcast as at most 2^20 words of 64 bits, however many texts it stands for.
-_SIEVE_WORD_BITS = 20
 _TILE = ("hub", "low", "high")
 
 
@@ -158,8 +157,10 @@ def _links(docs: DataFrame, sketches: DataFrame, likeness: Likeness, block_bytes
     circles = _circles(sketches.select("digest", "size", F.explode("buckets").alias("bucket")))
     totals = F.sum("size").alias("bytes"), F.count("*").alias("texts")
     circles = materialize(with_group_totals(circles, ["hub"], "digest", *totals))
-    wanted = sketches.join(circles, "digest", "left_semi")
-    texts = materialize(_one_row_for_each(wanted, _sieved(docs, circles)).drop("rank"))
+    in_circle = Sieve(circles, "digest")
+    wanted = in_circle.passed(sketches, "digest").join(circles, "digest", "left_semi")
+    candidates = in_circle.passed(docs, "rank.digest")
+    texts = materialize(_one_row_for_each(wanted, candidates).drop("rank"))
 
     fits = (F.col("bytes") <= 2 * block_bytes) | (F.col("texts") <= 2)
     whole = dict.fromkeys(["low", "high", "block"], F.lit(0)) | {"near_hub": F.lit(False)}
@@ -173,26 +174,12 @@ def _links(docs: DataFrame, sketches: DataFrame, likeness: Likeness, block_bytes
     return _verified(seats.unionByName(_tiled(members, block_bytes)), texts, likeness).union(spokes)
 
 
-def _sieved(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """All documents with a wanted `digest` and few others, so that a join shuffles only those."""
-
-    def word_and_bit(digest: str) -> tuple[Column, Column]:
-        draw = F.xxhash64(digest)
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), draw.bitwiseAND(63).cast("int"))
-        return F.shiftrightunsigned(draw, 64 - _SIEVE_WORD_BITS), bit
-
-    word, bit = word_and_bit("digest")
-    sieve = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
-    word, bit = word_and_bit("rank.digest")
-    passes = (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0)
-    return docs.join(F.broadcast(sieve), passes, "left_semi")
-
-
 def _circles(members: DataFrame) -> DataFrame:
     """Each text once for every `hub` of a `bucket` that it shares with another text."""
     shared = materialize(members.groupBy("bucket").count().where(F.col("count") > 1))
     company = F.sum("count").over(Window.partitionBy("digest"))
-    members = materialize(members.join(shared, "bucket").withColumn("company", company))
+    meeting = Sieve(shared, "bucket").passed(members, "bucket")
+    members = materialize(meeting.join(shared, "bucket").withColumn("company", company))
     hub = F.max(F.struct("company", "digest"))["digest"].alias("hub")
     with_hubs = with_group_totals(members, ["bucket"], "digest", hub)
     return with_hubs.select("hub", "digest", "size").distinct()

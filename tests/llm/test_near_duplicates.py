@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from loanmart.llm.near_duplicates import with_duplicate_classes, without_near_duplicates
+from loanmart.llm.near_duplicates import Likeness, with_duplicate_classes, without_near_duplicates
 from loanmart.llm.prob_minhash import probability_jaccard, shingles_of, signatures
 from tests.comparison import plan_of
 from tests.costs import measured
@@ -127,3 +127,13 @@ def test_texts_that_meet_no_other_are_never_shuffled(spark, configure):
         found = dict(classed.select("doc_id", "class_id").collect())
     assert found == {doc_id: doc_id % 50 for doc_id in range(51)}
     assert 0 < cost.shuffled_bytes < sum(map(len, texts)) / 3
+
+
+def test_buckets_of_one_text_are_shuffled_only_to_be_counted(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    texts = [f"text number {number}" for number in range(500)]
+    with measured(spark) as cost:
+        classed = with_duplicate_classes(numbered(spark, [*texts, texts[0].upper()]))
+        found = dict(classed.select("doc_id", "class_id").collect())
+    assert found == {doc_id: doc_id % 500 for doc_id in range(501)}
+    assert 0 < cost.shuffled_rows < 1.5 * Likeness().bands * len(texts)
