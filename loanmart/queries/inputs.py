@@ -47,7 +47,7 @@ def read_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_export(spark: SparkSession, data_dir: str) -> str:
     """The path of the ledger's rows, unchanged, as the CSV in which a lender hands them over."""
     path = f"{scratch_folder(spark)}/ledger"
-    write_ledger_csv(LEDGER.read(spark, data_dir), path)
+    write_ledger_csv(LEDGER.read(spark, data_dir), path, gzip=True)
     return path
 
 

@@ -7,7 +7,10 @@ from loanmart.functions.csv_text import ends_inside_quotes
 from loanmart.schemas import SchemaError
 from loanmart.session import split_bytes
 from loanmart.sources.csv_lines import read_records
-from loanmart.sources.formats import CSV
+from loanmart.sources.formats import CSV, GZIP_CSV
+
+# A gzipped part is read by one task, so it must not grow with the ledger.
+_ROWS_PER_PART = 500_000
 
 
 def read_ledger_csv(spark: SparkSession, path: str, multiline: bool | None = None) -> DataFrame:
@@ -37,9 +40,15 @@ def _has_file_to_split(spark: SparkSession, path: str) -> bool:
     return not files.where(F.col("length") > split_bytes(spark)).isEmpty()
 
 
-def write_ledger_csv(ledger: DataFrame, path: str) -> None:
-    """Export ledger rows to a new folder of CSV parts, each with a header."""
-    CSV.writer(ledger).save(str(path))
+def write_ledger_csv(ledger: DataFrame, path: str, gzip: bool = False) -> None:
+    """Export ledger rows to a new folder of CSV parts, each with a header.
+
+    With `gzip` the parts take a fraction of the room, and each holds a bounded number of rows.
+    """
+    if gzip:
+        GZIP_CSV.writer(ledger).option("maxRecordsPerFile", _ROWS_PER_PART).save(str(path))
+    else:
+        CSV.writer(ledger).save(str(path))
 
 
 def read_delivery_folder(spark: SparkSession, path: str) -> DataFrame:

@@ -5,10 +5,11 @@ import csv
 import pytest
 
 import loanmart
+from loanmart.queries.mart import bronze_backfill
 from loanmart.schemas import DECLARED
 from tests.comparison import values
 from tests.costs import measured
-from tests.rows import HEADER, ledger_row
+from tests.rows import HEADER, ledger_row, write_tables
 
 JUNE, JULY = "2023-06-01", "2023-07-01"
 # Made up for the test: a remark whose inner lines look like whole records.
@@ -63,3 +64,11 @@ def test_one_snapshot_is_loaded_without_shuffling_the_others(spark, export, tmp_
     with measured(spark) as cost:
         loanmart.build_bronze(loanmart.read_ledger_csv(spark, export), bronze, JUNE)
     assert bronze.read().count() == len(ROWS) / 20 <= cost.shuffled_rows < len(ROWS) / 5
+
+
+def test_export_and_bronze_together_take_less_room_than_the_plain_text(spark, export, tmp_path):
+    data_dir = write_tables(tmp_path, {"loan_ledger": ROWS})
+    with measured(spark) as cost:
+        found = values(bronze_backfill(spark, data_dir), "loan_id", "remark")
+    assert found == {(row["loan_id"], row["remark"]): 1 for row in ROWS}
+    assert 0 < cost.written_bytes < export.stat().st_size / 2
