@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loanmart.functions.csv_text import ends_inside_quotes
 from loanmart.schemas import SchemaError
-from loanmart.session import split_bytes
+from loanmart.session import packed_splits, read_with, split_bytes
 from loanmart.sources.csv_lines import read_records
 from loanmart.sources.formats import CSV, GZIP_CSV
 
@@ -20,9 +20,11 @@ def read_ledger_csv(spark: SparkSession, path: str, multiline: bool | None = Non
     size. Spark's reader can split a larger file only if no value holds a line break; if one does,
     the records are pieced together from the file's lines. Unless `multiline` tells, a scan of the
     bare lines finds out, and stops at the first such value.
+
+    Gzipped files are the exception: nothing can split them, so each is parsed whole in one scan.
     """
     path = str(path)
-    by_file = CSV.reader(spark).load(path)
+    by_file = read_with(spark, packed_splits(spark), lambda own: CSV.reader(own).load(path))
     if multiline is not False and not _has_file_to_split(spark, path):
         return by_file
     if multiline is None:
@@ -37,7 +39,8 @@ def read_ledger_csv(spark: SparkSession, path: str, multiline: bool | None = Non
 
 def _has_file_to_split(spark: SparkSession, path: str) -> bool:
     files = spark.read.format("binaryFile").load(path)
-    return not files.where(F.col("length") > split_bytes(spark)).isEmpty()
+    can_be_split = ~F.col("path").endswith(".gz")
+    return not files.where(can_be_split & (F.col("length") > split_bytes(spark))).isEmpty()
 
 
 def write_ledger_csv(ledger: DataFrame, path: str, gzip: bool = False) -> None:

@@ -1,6 +1,7 @@
 """Loading an export that is larger than a split and has values that span lines."""
 
 import csv
+import gzip
 
 import pytest
 
@@ -72,3 +73,15 @@ def test_export_and_bronze_together_take_less_room_than_the_plain_text(spark, ex
         found = values(bronze_backfill(spark, data_dir), "loan_id", "remark")
     assert found == {(row["loan_id"], row["remark"]): 1 for row in ROWS}
     assert 0 < cost.written_bytes < export.stat().st_size / 2
+
+
+def test_a_full_run_shuffles_no_lines_of_a_gzipped_export(spark, export, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "8k"})
+    packed = tmp_path / "export.csv.gz"
+    assert packed.write_bytes(gzip.compress(export.read_bytes())) > 8 << 10
+    with measured(spark) as cost:
+        mart = loanmart.run_mart(spark, packed, tmp_path / "mart", JUNE, JULY)
+    found = values(mart.silver.read(), "loan_id", "remark")
+    assert found == {(row["loan_id"], row["remark"]): 1 for row in ROWS}
+    # Besides the rows for bronze, only the one that settles the type of the remarks.
+    assert cost.shuffled_rows == len(ROWS) + 1
