@@ -31,11 +31,17 @@ class InputTable:
         self, spark: SparkSession, data_dir: str, bytes_per_batch: int = BYTES_PER_BATCH
     ) -> DataFrame:
         """The table as a stream that picks up its files as they appear."""
+        # A file stream takes a plain path for a folder; as a pattern, it may also be one file.
+        return self.stream_from(spark, f"{data_dir}/{{{self.name}.parquet}}", bytes_per_batch)
+
+    def stream_from(
+        self, spark: SparkSession, path: str, bytes_per_batch: int = BYTES_PER_BATCH
+    ) -> DataFrame:
+        """`stream` for files of the table's rows that arrive in a folder of any name."""
 
         def read(own: SparkSession) -> DataFrame:
             reader = own.readStream.option("maxBytesPerTrigger", bytes_per_batch)
-            # A file stream takes a plain path for a folder; as a pattern, it may also be one file.
-            return reader.schema(self.schema).parquet(f"{data_dir}/{{{self.name}.parquet}}")
+            return reader.schema(self.schema).parquet(path)
 
         return read_with(spark, packed_splits(spark), read)
 
