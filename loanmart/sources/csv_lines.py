@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from loanmart.functions.csv_text import ends_inside_quotes
 from loanmart.session import read_with
+from loanmart.sieve import Sieve
 from loanmart.sources.scratch import materialize
 
 _SPLIT = ["file", "split"]
@@ -38,8 +39,12 @@ def read_records(spark: SparkSession, path: str, field_count: int) -> DataFrame:
     pieces = marks.where(text.isNotNull() & ~is_header).select(*_LINE, text, "begins", "ends")
     if not enclosed.isEmpty():
         midway = dict.fromkeys(["begins", "ends"], F.lit(False))
-        pieces = pieces.unionByName(bare.join(enclosed, _LINE, "semi").withColumns(midway))
-    no_records = materialize(enclosed.union(marks.where(is_header).select(*_LINE)))
+        sieve = Sieve(enclosed, *_LINE)
+        doubtful = materialize(sieve.passed(bare, *_LINE))
+        pieces = pieces.unionByName(doubtful.join(enclosed, _LINE, "semi").withColumns(midway))
+        bare = sieve.held_back(bare, *_LINE).unionByName(doubtful.join(enclosed, _LINE, "anti"))
+    # One row for each file, and thus smaller than the list of files that Spark holds anyway.
+    headers = F.broadcast(materialize(marks.where(is_header).select(*_LINE)))
 
     whole = F.col("begins") & F.col("ends")
     broken = pieces.where(~whole).withColumn("place", F.struct("split", "line"))
@@ -47,7 +52,7 @@ def read_records(spark: SparkSession, path: str, field_count: int) -> DataFrame:
     # At most two pieces of each split are left for this.
     across_splits = _rejoined(rejoined.where(~whole), ["file"])
     records = (
-        bare.join(no_records, _LINE, "anti")
+        bare.join(headers, _LINE, "anti")
         .select(text)
         .union(marks.where(whole & ~is_header).select(text))
         .union(rejoined.where(whole).select(text))

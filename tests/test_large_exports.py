@@ -85,3 +85,16 @@ def test_a_full_run_shuffles_no_lines_of_a_gzipped_export(spark, export, tmp_pat
     assert found == {(row["loan_id"], row["remark"]): 1 for row in ROWS}
     # Besides the rows for bronze, only the one that settles the type of the remarks.
     assert cost.shuffled_rows == len(ROWS) + 1
+
+
+def test_other_snapshots_stay_unshuffled_where_no_table_is_small_enough_to_broadcast(
+    spark, export, tmp_path, configure
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    test_one_snapshot_is_loaded_without_shuffling_the_others(spark, export, tmp_path)
+
+
+def test_lines_that_pass_a_full_sieve_by_chance_stay_records(spark, export, monkeypatch):
+    monkeypatch.setattr("loanmart.sieve._WORD_BITS", 1)
+    found = values(loanmart.read_ledger_csv(spark, export), "loan_id", "remark")
+    assert found == {(row["loan_id"], row["remark"]): 1 for row in ROWS}
