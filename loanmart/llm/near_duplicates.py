@@ -168,8 +168,9 @@ def _links(docs: DataFrame, sketches: DataFrame, likeness: Likeness, block_bytes
     crowded = circles.where(~fits)
     if crowded.isEmpty():
         return _verified(seats, texts, likeness)
-    regrouped = _circles(_rarest_shingles(texts.join(crowded, "digest", "left_semi"), likeness))
-    members = materialize(_held_against_hub(regrouped, texts, likeness))
+    crowd = Sieve(crowded, "digest").passed(texts, "digest")
+    regrouped = _circles(_rarest_shingles(crowd.join(crowded, "digest", "left_semi"), likeness))
+    members = materialize(_held_against_hub(regrouped, crowd, likeness))
     spokes = members.where("near_hub").select("hub", "digest")
     return _verified(seats.unionByName(_tiled(members, block_bytes)), texts, likeness).union(spokes)
 

@@ -137,3 +137,16 @@ def test_buckets_of_one_text_are_shuffled_only_to_be_counted(spark, configure):
         found = dict(classed.select("doc_id", "class_id").collect())
     assert found == {doc_id: doc_id % 500 for doc_id in range(501)}
     assert 0 < cost.shuffled_rows < 1.5 * Likeness().bands * len(texts)
+
+
+def test_one_large_class_does_not_shuffle_the_texts_of_the_small_ones_again(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    # Made up for the test: random hex digits, which a shuffle cannot compress.
+    texts = [random.Random(seed).randbytes(10_000).hex(" ", 50) for seed in range(100)]
+    texts += [f"{text} more" for text in texts]
+    crowd = ["the same few words" + " " * number for number in range(80)]
+    with measured(spark) as cost:
+        kept = without_near_duplicates(numbered(spark, texts + crowd), block_bytes=30_000)
+        found = sorted(row.doc_id for row in kept.select("doc_id").collect())
+    assert found == [*range(100), 200]
+    assert 0 < cost.shuffled_bytes < 4 * sum(map(len, texts))
