@@ -1,6 +1,7 @@
 """The ready-made reports on the sample corpus, against what plain Python makes of it."""
 
 import hashlib
+import random
 import zlib
 from collections import Counter
 
@@ -14,6 +15,7 @@ from loanmart.llm.encoders import vocabulary_file
 from tests.llm.test_near_duplicates import classes_from_all_pairs
 from tests.llm.test_quality import counted_plainly
 from tests.llm.test_repeated_passages import removed_plainly
+from tests.llm.texts import numbered
 
 
 @pytest.fixture(scope="module")
@@ -100,3 +102,12 @@ def test_repeated_passages_are_those_of_all_windows(report, texts):
     for row, text in zip(report(queries.repeated_passages), texts):
         (spans, kept), size = expected[text], len(text.encode())
         assert row[1:] == (size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+
+
+def test_a_passage_is_removed_by_its_bytes_and_not_by_its_words(spark, tmp_path):
+    # Made up for the test: passages of 80 words of random hex digits.
+    short, long = (random.Random(size).randbytes(200).hex(" ", 2)[:size] for size in (399, 400))
+    docs = numbered(spark, [f"({short})", f"[{short}]", f"({long})", f"[{long}]"])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = sorted(queries.repeated_passages(spark, str(tmp_path)).collect())
+    assert [row[1:4] for row in found] == [(401, 0, 0)] * 2 + [(402, 400, 1)] * 2
